@@ -1,0 +1,10 @@
+"""DuckDB SQL for the tables of ``starledger.streaming.appends`` once everything has arrived."""
+
+from starledger.plans.deliveries_sql import JUDGED_LINES
+
+INGESTED_RECORDS = f"""
+SELECT * REPLACE (if(status = 'good', NULL, raw_line) AS raw_line)
+FROM ({JUDGED_LINES})
+WHERE status NOT IN ('header', 'blank')"""
+
+DISTINCT_SALES = "SELECT DISTINCT * FROM fact_internet_sales"
