@@ -1,41 +1,40 @@
-"""Fit and apply the two classifiers, on examples with a ``features`` vector and a ``label``."""
-
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.feature import StandardScaler
+"""Fit and apply the two classifiers, on stored vectors of a ``FeatureSpace`` with a ``label``."""
+
+from pyspark.ml import Model
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from starledger.operators.evaluation import predict
 from starledger.operators.splitting import SEED
+from starledger.operators.vectors import FEATURES, TREE_FEATURES, VECTOR_COLUMNS
 
 # The models' settings, and the probability above which each predicts label 1.
 LOGISTIC_SETTINGS = {"maxIter": 100, "regParam": 0.05, "elasticNetParam": 0.0}
 LOGISTIC_THRESHOLD = 0.45
-BOOSTING_SETTINGS = {"maxIter": 50, "maxDepth": 5, "stepSize": 0.1, "seed": SEED}
+BOOSTING_SETTINGS = {"maxIter": 50, "maxDepth": 5, "stepSize": 0.1}
 BOOSTING_THRESHOLD = 0.5
 
 
-def scaler(*, centre: bool) -> StandardScaler:
-    """Scales ``features`` to sample standard deviation 1, as ``scaled``. A constant gives 0."""
-    return StandardScaler(inputCol="features", outputCol="scaled", withMean=centre, withStd=True)
-
-
-def fit_logistic(train: DataFrame, **settings) -> PipelineModel:
-    """Standardise the features and fit an L2 logistic regression; both learn from ``train`` only.
+def fit_logistic(train: DataFrame, **settings) -> LogisticRegressionModel:
+    """Standardise the features by the ``train`` rows, and fit an L2 logistic regression on them.
 
-    The features are not centred. That would make every vector dense and change nothing but the
-    intercept, which is not penalised. ``settings`` are MLlib parameters, such as ``weightCol``.
+    The estimator does the standardising. Unlike a scaler ahead of it, that takes no further pass
+    and keeps the vectors sparse. ``settings`` are MLlib parameters, such as ``weightCol``.
     """
-    regression = LogisticRegression(
-        featuresCol="scaled", family="binomial", **(LOGISTIC_SETTINGS | settings)
-    )
-    return Pipeline(stages=[scaler(centre=False), regression]).fit(_require_rows(train))
+    regression = LogisticRegression(featuresCol=FEATURES, family="binomial", standardization=True)
+    return regression.setParams(**LOGISTIC_SETTINGS | settings).fit(_require_rows(train))
 
 
 def fit_boosted_trees(train: DataFrame, **settings) -> GBTClassificationModel:
     """Fit gradient-boosted trees for log loss on the unscaled features."""
-    return GBTClassifier(**(BOOSTING_SETTINGS | settings)).fit(_require_rows(train))
+    boosting = GBTClassifier(featuresCol=TREE_FEATURES, seed=SEED)
+    return boosting.setParams(**BOOSTING_SETTINGS | settings).fit(_require_rows(train))
 
 
 def _require_rows(train: DataFrame) -> DataFrame:
@@ -44,9 +43,9 @@ def _require_rows(train: DataFrame) -> DataFrame:
     return train
 
 
-def score(model: Transformer, examples: DataFrame, threshold: float) -> DataFrame:
-    """Replace the examples' ``features`` by the ``probability`` of label 1 and a ``prediction``."""
-    kept = [name for name in examples.columns if name != "features"]
+def score(model: Model, examples: DataFrame, threshold: float) -> DataFrame:
+    """Replace the examples' vectors by the ``probability`` of label 1 and a ``prediction``."""
+    kept = [name for name in examples.columns if name not in VECTOR_COLUMNS]
     probability = vector_to_array("probability")[1].alias("probability")
     scored = model.transform(examples).select(*kept, probability)
     return scored.withColumn("prediction", predict("probability", threshold))

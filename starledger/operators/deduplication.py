@@ -1,0 +1,26 @@
+"""One row per key.
+
+Spark reduces each input partition ahead of the shuffle too, so a key with very many copies arrives
+as one row per partition.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """The row of each key that comes first in ``order``."""
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+
+
+def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Any one row of each key.
+
+    ``dropDuplicates`` cannot keep text in its hash table, and is then twice as slow as a window.
+    """
+    if any(data_type == "string" for name, data_type in rows.dtypes if name not in key):
+        return first_per_key(rows, key, *key)
+    return rows.dropDuplicates(list(key))

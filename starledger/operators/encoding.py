@@ -1,21 +1,15 @@
-"""Category indexes, one-hot vectors and sparse feature vectors, as plain column expressions.
+"""Category indexes and one-hot arrays, as plain column expressions.
 
-MLlib's indexer, encoder and assembler build objects for every row and column, and reject empty text
-as a category. These expressions give the same vectors and stay in generated code.
+They give the numbering of MLlib's ``StringIndexer``. Unlike it they learn from counted rows, can be
+applied to each dimension by itself, and accept empty text as a category.
 """
 
-import json
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from starledger.runtime import literal_table
-from starledger.sources.scratch import materialize
+from starledger.runtime import literal_array
 
 # For each categorical column, its values in index order.
 Categories = Mapping[str, Sequence[str]]
@@ -28,11 +22,6 @@ def index_column(column: str) -> str:
     return f"{column}_idx"
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
-    """An array literal made in one call to Spark, where ``lit`` would make one per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
 def count_categories(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
     """``n_rows`` per ``column_name`` and ``category``, where a row stands for ``weight`` rows."""
     values = rows.unpivot(weight, list(columns), "column_name", "category")
@@ -63,8 +52,9 @@ def index_categories(rows: DataFrame, categories: Categories) -> DataFrame:
     indexes = {}
     for name, values in categories.items():
         if name in rows.columns:
-            position = F.array_position(constant_array(values, "string"), F.col(name))
-            index = F.coalesce(F.nullifzero(position) - 1, F.lit(len(values)))
+            position = F.array_position(literal_array(values, "string"), F.col(name))
+            # Positions count from 1 and are 0 for no match, which wraps around to the last index.
+            index = F.pmod(F.zeroifnull(position) - 1, len(values) + 1)
             indexes[index_column(name)] = index.cast("int")
     return rows.withColumns(indexes)
 
@@ -73,72 +63,3 @@ def one_hot_array(index: str, size: int) -> Column:
     """``size`` zeros with a 1 at the index; the index of null and unseen values sets none."""
     zeros = f"array_repeat(0D, {size})"
     return F.expr(f"slice(concat({zeros}, array(1D), {zeros}), {size + 1} - `{index}`, {size})")
-
-
-class Slot(NamedTuple):
-    """What one position of the feature vector holds."""
-
-    kind: str
-    source_column: str
-    category: str | None
-
-
-@dataclass(frozen=True)
-class FeatureSpace:
-    """The layout of a feature vector: the numeric columns, then one slot per category."""
-
-    numeric: Sequence[str]
-    categories: Categories
-
-    def slots(self) -> list[Slot]:
-        """The slots in vector order."""
-        return [Slot("numeric", name, None) for name in self.numeric] + [
-            Slot("one_hot", name, value)
-            for name, values in self.categories.items()
-            for value in values
-        ]
-
-    def one_hot_blocks(self) -> Iterator[tuple[str, int, int]]:
-        """For each categorical column: its index column, its first slot and its number of slots."""
-        start = len(self.numeric)
-        for name, values in self.categories.items():
-            yield index_column(name), start, len(values)
-            start += len(values)
-
-    def describe(self, spark: SparkSession, **figures: Sequence[float]) -> DataFrame:
-        """One row per ``slot``, with a double column for each list of per-slot ``figures``."""
-        columns = ["slot int", "kind string", "source_column string", "category string"]
-        columns += [f"{name} double" for name in figures]
-        rows = [
-            (at, *slot, *(float(values[at]) for values in figures.values()))
-            for at, slot in enumerate(self.slots())
-        ]
-        return literal_table(spark, rows, ", ".join(columns))
-
-    def sparse_vector(self) -> Column:
-        """A struct of the vector's ``size`` and the ``indices`` and ``values`` that are not 0.
-
-        The rows need the index columns, and no null in a numeric column.
-        """
-        entries = [(f"`{name}` <> 0", at, f"`{name}`") for at, name in enumerate(self.numeric)]
-        for index, start, size in self.one_hot_blocks():
-            entries.append((f"`{index}` < {size}", f"{start} + `{index}`", 1))
-        indices = ", ".join(f"if({is_set}, {slot}, -1)" for is_set, slot, _ in entries)
-        values = ", ".join(f"if({is_set}, double({value}), 0D)" for is_set, _, value in entries)
-        return F.expr(f"""named_struct(
-            'type', 0Y,
-            'size', {len(self.slots())},
-            'indices', array_remove(array({indices}), -1),
-            'values', array_remove(array({values}), 0D))""")
-
-
-def store_vectors(rows: DataFrame, column: str = "features") -> DataFrame:
-    """Store the rows, and return them with the ``sparse_vector`` in ``column`` as an MLlib vector.
-
-    That struct is how MLlib saves a sparse vector in Parquet, so reading it back converts it.
-    Models pass over their input many times and need it stored in any case.
-    """
-    fields = [
-        StructField(column, VectorUDT()) if field.name == column else field for field in rows.schema
-    ]
-    return materialize(rows, read_as=StructType(fields))

@@ -29,11 +29,15 @@ def confusion_counts(cases: DataFrame) -> DataFrame:
     )
 
 
+def as_matrix(counts: DataFrame, *kept: str) -> DataFrame:
+    """Each row of confusion counts as two: per actual ``label``, its cases by prediction."""
+    matrix = "stack(2, 0, tn, fp, 1, fn, tp) AS (label, predicted_0, predicted_1)"
+    return counts.selectExpr(*kept, matrix)
+
+
 def confusion_matrix(cases: DataFrame) -> DataFrame:
     """Two rows, one per actual ``label``, with its cases ``predicted_0`` and ``predicted_1``."""
-    return confusion_counts(cases).selectExpr(
-        "stack(2, 0, tn, fp, 1, fn, tp) AS (label, predicted_0, predicted_1)"
-    )
+    return as_matrix(confusion_counts(cases))
 
 
 def _ratio(part: Column, whole: Column) -> Column:
@@ -69,7 +73,7 @@ def with_weighted_measures(counts: DataFrame) -> DataFrame:
 
 
 def threshold_sweep(
-    cases: DataFrame, score: str, percents: Sequence[int] = range(5, 100, 5)
+    cases: DataFrame, score: str = "probability", percents: Sequence[int] = range(5, 100, 5)
 ) -> DataFrame:
     """Confusion counts and weighted measures for each threshold, in one pass over the cases."""
     above = [
@@ -97,7 +101,7 @@ def _cut_offs(cases: DataFrame, score: str) -> DataFrame:
     return running_totals(counts, F.desc("score"), _CLASSES)
 
 
-def roc_curve(cases: DataFrame, score: str) -> DataFrame:
+def roc_curve(cases: DataFrame, score: str = "probability") -> DataFrame:
     """One point per distinct ``score``: the cases at or above it, as counts and as rates."""
     return _cut_offs(cases, score).selectExpr(
         "score",
@@ -114,7 +118,7 @@ _AREA = """try_divide(sum(negative * (running_positive - positive / 2)),
                       double(sum(positive)) * sum(negative)) AS auc"""
 
 
-def exact_auc(cases: DataFrame, score: str) -> DataFrame:
+def exact_auc(cases: DataFrame, score: str = "probability") -> DataFrame:
     """One row: ``n_positive``, ``n_negative`` and the area under the ROC curve.
 
     The area is the share of pairs of a positive and a negative case that the scores put in the
@@ -125,7 +129,9 @@ def exact_auc(cases: DataFrame, score: str) -> DataFrame:
     )
 
 
-def approx_auc(cases: DataFrame, score: str, n_points: int = 500, n_shards: int = 64) -> DataFrame:
+def approx_auc(
+    cases: DataFrame, score: str = "probability", n_points: int = 500, n_shards: int = 64
+) -> DataFrame:
     """Like ``exact_auc`` to within ``1.5 / n_points``, in one pass that shuffles only sketches.
 
     The scores of each class are summed up by evenly spaced quantiles. That moves a class's

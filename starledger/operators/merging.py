@@ -5,28 +5,15 @@ Every merge is a single commit, and merging the same load again changes nothing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.deduplication import first_per_key, one_per_key
 from starledger.sources.versioned import VersionedTable
 
 
-def _month(timestamp: str) -> Column:
-    return F.year(timestamp) * 100 + F.month(timestamp)
-
-
-def _partitions_of(rows: DataFrame, partition: Column) -> set[int]:
-    return {number for (number,) in rows.select(partition).distinct().collect()}
-
-
-def latest_per_key(rows: DataFrame, key: Sequence[str], timestamp: str) -> DataFrame:
-    """The row with the greatest ``timestamp`` for each key.
-
-    Spark applies the limit of one row per key ahead of the shuffle too, so a hot key arrives as one
-    row per input partition.
-    """
-    newest_first = Window.partitionBy(*key).orderBy(F.desc(timestamp))
-    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+def _month(timestamp: str) -> str:
+    return f"year(`{timestamp}`) * 100 + month(`{timestamp}`)"
 
 
 def upsert_latest(
@@ -45,7 +32,7 @@ def upsert_latest(
             load.groupBy(*key)
             .agg(F.max(timestamp).alias("_arrived"))
             .join(stored, list(key), "left")
-            .groupBy(_month("_stored"))
+            .groupBy(F.expr(_month("_stored")))
             .agg(F.bool_or(is_newer))
             .collect()
         )
@@ -53,7 +40,7 @@ def upsert_latest(
             return
         months = has_news.keys() - {None}
         load = load.unionByName(table.read(months))
-    table.commit(latest_per_key(load, key, timestamp), _month(timestamp), replacing=months)
+    table.commit(first_per_key(load, key, F.desc(timestamp)), _month(timestamp), replacing=months)
 
 
 def append_unseen(
@@ -61,13 +48,16 @@ def append_unseen(
 ) -> None:
     """Append one row for each key that ``table`` does not hold yet. The key is never null.
 
-    ``timestamp`` is part of the key and the table is divided by its month, so a repeat's twin can
-    only lie in the load's own months. The table itself is thus the memory of what was seen, however
-    long ago, and no more of it than those months' key columns is read.
+    The table itself is the memory of what was seen, however long ago. ``timestamp`` is part of the
+    key and the table is divided by its month, so a repeat's twin can only lie within the times that
+    the load covers in each month. No more than the key columns of those files is read.
     """
-    unseen = load.dropDuplicates(list(key))
+    unseen = one_per_key(load, key)
     if table.version:
-        seen = table.read(_partitions_of(load, _month(timestamp)))
+        ends = [F.min(timestamp).cast("string"), F.max(timestamp).cast("string")]
+        spans = load.groupBy(F.expr(_month(timestamp))).agg(*ends).collect()
+        covered = [f"`{timestamp}` BETWEEN '{first}' AND '{last}'" for _, first, last in spans]
+        seen = table.read({month for month, _, _ in spans}).where(" OR ".join(["false", *covered]))
         unseen = unseen.join(seen, list(key), "left_anti").select(load.columns)
     table.commit(unseen, _month(timestamp))
 
@@ -82,10 +72,11 @@ def add_totals(
     """
     if table.has_batch(batch_id):
         return
-    bucket = F.pmod(F.xxhash64(*key), F.lit(n_buckets))
+    bucket = f"pmod(xxhash64({', '.join(key)}), {n_buckets})"
     sums = [F.sum(name).cast(kind).alias(name) for name, kind in totals.dtypes if name not in key]
-    buckets = set()
+    touched = set(table.partitions)
+    if len(touched) > 1:
+        touched = {number for (number,) in totals.selectExpr(bucket).distinct().collect()}
     if table.version:
-        buckets = _partitions_of(totals, bucket) if n_buckets > 1 else {0}
-        totals = totals.unionByName(table.read(buckets)).groupBy(*key).agg(*sums)
-    table.commit(totals, bucket, replacing=buckets, batch_id=batch_id)
+        totals = totals.unionByName(table.read(touched)).groupBy(*key).agg(*sums)
+    table.commit(totals, bucket, replacing=touched, batch_id=batch_id)

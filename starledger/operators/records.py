@@ -18,7 +18,9 @@ from starledger.functions.csv_fields import (
 from starledger.functions.parsing import ISO_DATE, cast_if_matches, matches
 
 STATUSES = ("header", "blank", "malformed", "mistyped", "good")
-REJECTED = ("malformed", "mistyped")
+
+_IS_HEADER = "line_no = 1"
+_IS_BLANK = r"raw_line IN ('', '\r')"
 
 # Each numeric type holds all values of the ones before it.
 _INFERRED_TYPES = ("int", "bigint", "double", "date", "string")
@@ -26,19 +28,20 @@ _INFERRED_TYPES = ("int", "bigint", "double", "date", "string")
 
 def _split_lines(lines: DataFrame, n_fields: int) -> DataFrame:
     """Add ``fields``, and a ``status`` for all lines but the well-formed records."""
-    line, fields = F.col("line"), F.col("fields")
-    status = (
-        F.when(F.col("line_no") == 1, "header")
-        .when(line == "", "blank")
-        .when(fields.isNull() | (F.size(fields) != n_fields), "malformed")
-    )
+    status = f"""CASE WHEN {_IS_HEADER} THEN 'header' WHEN {_IS_BLANK} THEN 'blank'
+                      WHEN fields IS NULL OR size(fields) <> {n_fields} THEN 'malformed' END"""
     return (
         lines.withColumn("line", without_carriage_return(F.col("raw_line")))
-        .withColumn("fields", split_fields(line))
-        .withColumn("status", status)
+        .withColumn("fields", split_fields(F.col("line")))
+        .withColumn("status", F.expr(status))
     )
 
 
+def records_only(lines: DataFrame) -> DataFrame:
+    """The lines that are neither a header nor blank."""
+    return lines.where(f"NOT ({_IS_HEADER} OR {_IS_BLANK})")
+
+
 def judge_lines(lines: DataFrame, field_types: Mapping[str, str]) -> DataFrame:
     """Add each line's ``status``, one of ``STATUSES``, and its fields as typed columns.
 

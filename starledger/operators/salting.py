@@ -10,11 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.deduplication import one_per_key
 from starledger.runtime import fits_broadcast, literal_table, shuffle_partitions
 
 _SALT = "_salt"
 _N_SALTS = "_n_salts"
 
+# Pieces are kept well below the size of a shuffle partition, since several may land in one.
+_PIECES_PER_PARTITION = 8
+
 # The sample only decides how keys are spread. It has no bearing on the joined rows.
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
@@ -23,16 +27,16 @@ _MIN_SAMPLED_ROWS = 10
 def hot_keys(rows: DataFrame, key: str) -> dict:
     """Keys that would fill over half a shuffle partition, with the number of pieces each needs.
 
-    With P partitions there are at most 2P such keys, and at most 4P pieces in all.
+    With P partitions there are at most 2P such keys, and at most 10P pieces in all.
     """
-    slots = 2 * shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).dropna()
-    counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(slots + 1))
-    total = counts.pop(None, 0)
+    counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(2 * partitions + 1))
+    per_partition = counts.pop(None, 0) / partitions
     return {
-        value: math.ceil(count * slots / total)
+        value: math.ceil(_PIECES_PER_PARTITION * count / per_partition)
         for value, count in counts.items()
-        if count * slots > total and count >= _MIN_SAMPLED_ROWS
+        if count > per_partition / 2 and count >= _MIN_SAMPLED_ROWS
     }
 
 
@@ -49,19 +53,15 @@ def salted_lookup(rows: DataFrame, key: str, dimensions: Sequence[DataFrame]) ->
         pieces = F.broadcast(pieces)
 
     # Null keys match nothing, so they can go anywhere without a copy of a dimension row.
-    unlisted = F.when(F.isnull(key), 2 * shuffle_partitions(spark)).otherwise(1)
-    salt = F.spark_partition_id() % F.coalesce(_N_SALTS, unlisted)
+    everywhere = _PIECES_PER_PARTITION * shuffle_partitions(spark)
+    n_salts = F.coalesce(_N_SALTS, F.when(F.isnull(key), everywhere).otherwise(1))
+    salt = F.spark_partition_id() % n_salts
     rows = rows.join(pieces, key, "left").withColumn(_SALT, salt).drop(_N_SALTS)
 
+    further_salts = F.explode(F.sequence(F.lit(1), F.col(_N_SALTS) - 1))
     for dimension in dimensions:
-        further_salts = F.explode(F.sequence(F.lit(1), F.col(_N_SALTS) - 1))
-        copies = (
-            dimension.where(F.col(key).isin(list(hot)))
-            .dropDuplicates([key])
-            .join(pieces, key)
-            .withColumn(_SALT, further_salts)
-            .drop(_N_SALTS)
-        )
+        hot_members = one_per_key(dimension.where(F.col(key).isin(list(hot))), [key])
+        copies = hot_members.join(pieces, key).withColumn(_SALT, further_salts).drop(_N_SALTS)
         members = dimension.withColumn(_SALT, F.lit(0)).unionByName(copies)
-        rows = rows.join(members.dropDuplicates([key, _SALT]), [key, _SALT], "left")
+        rows = rows.join(one_per_key(members, [key, _SALT]), [key, _SALT], "left")
     return rows.drop(_SALT)

@@ -1,16 +1,18 @@
 """A fitted logistic regression as plain data, with everything needed to score new rows."""
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import StandardScalerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators.encoding import FeatureSpace, constant_array
 from starledger.operators.evaluation import predict
+from starledger.operators.vectors import FeatureSpace
+from starledger.runtime import literal_array
 from starledger.sources.files import list_names, publish_text, read_text
 
 _FILE_NAME = "scorecard.json"
@@ -31,15 +33,19 @@ class Scorecard:
     threshold: float
 
     @classmethod
-    def from_model(cls, model: PipelineModel, space: FeatureSpace, threshold: float) -> "Scorecard":
-        """Take the numbers from a model of ``fit_logistic``, restated for centred features."""
-        scaling, regression = model.stages
-        means, stds, coefficients = (
-            vector.toArray().tolist()
-            for vector in (scaling.mean, scaling.std, regression.coefficients)
-        )
-        intercept = float(regression.intercept + _per_unit(coefficients, stds) @ means)
-        return cls(space, means, stds, coefficients, intercept, threshold)
+    def from_models(
+        cls,
+        space: FeatureSpace,
+        scaler: StandardScalerModel,
+        regression: LogisticRegressionModel,
+        threshold: float,
+    ) -> "Scorecard":
+        """Take the numbers from fitted models. MLlib states coefficients per unit of a feature."""
+        means, stds = scaler.mean.toArray(), scaler.std.toArray()
+        per_unit = regression.coefficients.toArray()
+        coefficients = (per_unit * stds).tolist()
+        intercept = float(regression.intercept + per_unit @ means)
+        return cls(space, means.tolist(), stds.tolist(), coefficients, intercept, threshold)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the scorecard as JSON. A saved one is never replaced; use a folder per model."""
@@ -65,15 +71,10 @@ class Scorecard:
         return scored.withColumn("prediction", predict("probability", self.threshold))
 
     def _margin(self) -> Column:
-        weights = _per_unit(self.coefficients, self.stds).tolist()
-        terms = [f"`{name}` * {weights[at]!r}D" for at, name in enumerate(self.space.numeric)]
+        pairs = zip(self.coefficients, self.stds, strict=True)
+        per_unit = [coefficient / std if std else 0.0 for coefficient, std in pairs]
+        terms = [f"`{name}` * {per_unit[at]!r}D" for at, name in enumerate(self.space.numeric)]
         margin = F.expr(" + ".join(["0D", *terms]))
         for index, start, size in self.space.one_hot_blocks():
-            margin += F.get(constant_array([*weights[start : start + size], 0.0], "double"), index)
-        return margin + float(self.intercept - np.dot(weights, self.means))
-
-
-def _per_unit(coefficients: Sequence[float], stds: Sequence[float]) -> np.ndarray:
-    """Coefficients per unit of the raw feature instead of per standard deviation."""
-    stds = np.asarray(stds)
-    return np.divide(coefficients, stds, out=np.zeros_like(stds), where=stds > 0)
+            margin += F.get(literal_array([*per_unit[start : start + size], 0.0], "double"), index)
+        return margin + (self.intercept - math.sumprod(per_unit, self.means))

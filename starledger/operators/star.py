@@ -6,17 +6,26 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.deduplication import one_per_key
 from starledger.operators.salting import salted_lookup
 from starledger.runtime import fits_broadcast
 
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
-    """A dimension table whose ``key`` is named like the column that refers to it."""
+    """A dimension table whose ``key`` is named like the column that refers to it.
+
+    It may repeat a key, unless it is known to be ``unique``.
+    """
 
     name: str
     key: str
     rows: DataFrame
+    unique: bool = False
+
+    def members(self) -> DataFrame:
+        """One row per key, which is what keeps a join from multiplying fact rows."""
+        return self.rows if self.unique else one_per_key(self.rows, [self.key])
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Dimension":
         """This dimension with changed rows. Work done here is done per member, not per fact row."""
@@ -60,27 +69,29 @@ def join_dimensions(
     large = [dimension for dimension in narrowed if not fits_broadcast(dimension.rows)]
     first_keys = [dimension.key for dimension in large if dimension.key in rows.columns]
     for key in dict.fromkeys(first_keys + [dimension.key for dimension in narrowed]):
-        if shuffled := [dimension.rows for dimension in large if dimension.key == key]:
+        if shuffled := [dimension for dimension in large if dimension.key == key]:
             rows = _shuffle_lookup(rows, key, shuffled, key == unique_key)
         for dimension in narrowed:
             if dimension.key == key and dimension not in large:
-                rows = rows.join(F.broadcast(dimension.rows.dropDuplicates([key])), key, "left")
+                rows = rows.join(F.broadcast(dimension.members()), key, "left")
     return rows.select([name for name in columns if wanted is None or name in wanted])
 
 
 def _shuffle_lookup(
-    rows: DataFrame, key: str, dimensions: Sequence[DataFrame], key_is_unique: bool
+    rows: DataFrame, key: str, dimensions: Sequence[Dimension], key_is_unique: bool
 ) -> DataFrame:
     """Left-join dimensions that are too large to broadcast."""
-    keys = rows.select(key)
-    if fits_broadcast(keys):
+    if fits_broadcast(rows.select(key)):
         # A small load needs few members, so only those are shuffled.
-        keys = F.broadcast(keys.distinct())
-        dimensions = [dimension.join(keys, key, "left_semi") for dimension in dimensions]
+        needed = F.broadcast(rows.select(key).distinct())
+        dimensions = [
+            dimension.transform(lambda members: members.join(needed, key, "left_semi"))
+            for dimension in dimensions
+        ]
     if not key_is_unique:
-        return salted_lookup(rows, key, dimensions)
+        return salted_lookup(rows, key, [dimension.rows for dimension in dimensions])
     for dimension in dimensions:
-        rows = rows.join(dimension.dropDuplicates([key]), key, "left")
+        rows = rows.join(dimension.members(), key, "left")
     return rows
 
 
@@ -93,13 +104,13 @@ def flag_matches(rows: DataFrame, flags: Mapping[str, Dimension]) -> DataFrame:
 def flatten(dimensions: Sequence[Dimension]) -> DataFrame:
     """One row per key of the first dimension, with the columns of those it leads to."""
     first, *others = dimensions
-    return join_dimensions(first.rows.dropDuplicates([first.key]), others)
+    return join_dimensions(first.members(), others)
 
 
 def shared_column_conflicts(
     fact_name: str, fact: DataFrame, dimensions: Sequence[Dimension]
 ) -> DataFrame:
-    """Per column name that several tables supply, the rows on which keeping the first loses a value.
+    """Per column name that several tables supply, the rows where keeping the first loses a value.
 
     Returns ``column_name``, ``n_occurrences``, ``kept_from`` (the first table) and ``n_conflicts``:
     rows in which a later column of that name is filled and the first is null or different.

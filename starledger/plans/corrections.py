@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions.money import money_as_double
+from starledger.operators.deduplication import first_per_key
 from starledger.operators.merging import upsert_latest
-from starledger.plans.measures import loaded_before
+from starledger.operators.unions import union_all
+from starledger.plans.measures import loaded_before, sales_totals
 from starledger.sources.folders import read_table
 from starledger.sources.schemas import ORDER_LINE_KEY, SALES
 from starledger.sources.scratch import scratch_folder
@@ -29,3 +32,20 @@ def fact_upsert_latest(spark: SparkSession, folder: str, output: str | None = No
         in_year = ~loaded_before(f"{year:04d}-01-01") & loaded_before(f"{year + 1:04d}-01-01")
         merge_load(table, sales.where(in_year))
     return table.read() if table.version else sales
+
+
+def restated_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Set each order month's reported sales against those of the latest order lines alone.
+
+    Reports count every fact row, so ``overstated_sales`` is what repeats and corrected lines add.
+    """
+    sales = read_table(spark, folder, SALES).withColumn("order_month", F.trunc("order_date", "month"))
+    latest = first_per_key(sales, ORDER_LINE_KEY, F.desc("loaded_at"))
+    restated = sales_totals(latest, "order_month").toDF("order_month", "n_lines", "restated_sales")
+    both = union_all([sales_totals(sales, "order_month"), restated])
+    return (
+        both.groupBy("order_month")
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in both.columns[1:]])
+        .withColumn("overstated_sales", F.col("total_sales") - F.col("restated_sales"))
+        .transform(money_as_double)
+    )

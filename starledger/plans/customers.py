@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.money import money_as_double, money_total
@@ -73,7 +73,12 @@ class CustomerValues:
 
     def label_dimension(self) -> Dimension:
         """The labels as one more dimension of the fact."""
-        return Dimension("labels", "customer_key", self.labelled().select("customer_key", "label"))
+        labels = self.labelled().select("customer_key", "label")
+        return Dimension("labels", "customer_key", labels, unique=True)
+
+    def draw_sides(self, seed: int = SEED) -> Column:
+        """'train' or 'test' for a row's ``customer_key``, in an ``exact_split`` of the customers."""
+        return exact_split(self.revenue, "customer_key", seed=seed)
 
     def summary(self) -> DataFrame:
         """The threshold and how many customers reach it; no row if there are no customers."""
@@ -152,6 +157,23 @@ def split_assignment(spark: SparkSession, folder: str, seed: int = SEED) -> Data
     return customers.withColumn("split", exact_split(customers, "customer_key", seed=seed))
 
 
+def split_balance(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """Show how the classes fall on the two sides, and how far one customer dominates each.
+
+    Metrics count sales, so a single large account on the test side can decide them.
+    """
+    customers = CustomerValues.exact(read_table(spark, folder, SALES))
+    return (
+        customers.labelled()
+        .groupBy(customers.draw_sides(seed).alias("split"), "label")
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.sum("n_rows").alias("n_rows"),
+            (F.max("n_rows") / F.sum("n_rows")).alias("largest_customer_share"),
+        )
+    )
+
+
 def split_assignment_stable(
     spark: SparkSession, folder: str, new_from: str = NEW_SALES_FROM, seed: int = SEED
 ) -> DataFrame:
@@ -178,7 +200,7 @@ def split_rows(
     output = output or scratch_folder(spark)
     sales = read_table(spark, folder, SALES).select(*DELIVERY_KEY, "customer_key", "sales_amount")
     customers = CustomerValues.exact(sales)
-    side = exact_split(customers.revenue, "customer_key", seed=seed)
+    side = customers.draw_sides(seed)
 
     def store(name: str) -> DataFrame:
         own_sales = with_customer_key(sales).where(side == name).fillna(0, ["sales_amount"])

@@ -1,16 +1,13 @@
 """Load sales that are delivered as lines of CSV text, and account for every line."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.money import money_total
-from starledger.operators.records import REJECTED, STATUSES, infer_field_types, judge_lines
-from starledger.runtime import concurrently, use_all_cores
+from starledger.operators.records import STATUSES, infer_field_types, judge_lines, records_only
+from starledger.runtime import use_all_cores
 from starledger.sources.folders import read_table
-from starledger.sources.parquet_tables import write_parquet
-from starledger.sources.schemas import DELIVERED_LINES
+from starledger.sources.schemas import COLUMN_TYPES, DELIVERED_LINES, ddl
 from starledger.sources.scratch import scratch_folder
 
 # The fields of a delivered record, in order.
@@ -29,33 +26,45 @@ SALES_FIELDS = {
 LINE_ORIGIN = ("line_id", "file_name", "line_no")
 
 
-def load_lines(lines: DataFrame, sales_path: str, quarantine_path: str) -> DataFrame:
-    """Store good records as typed sales and the others in quarantine; return the stored sales.
+def load_lines(lines: DataFrame, path: str) -> None:
+    """Store good records in ``<path>/table=sales`` and the others in ``<path>/table=quarantine``.
 
-    The quarantine keeps each rejected line as it came, with its origin and, as the reason, its
-    ``status``.
+    One write fills both tables, so each line is parsed once and nothing has to be cached.
     """
-    judged = judge_lines(use_all_cores(lines), SALES_FIELDS).persist()
-    good = judged.where(F.col("status") == "good").select(*LINE_ORIGIN, *SALES_FIELDS)
-    bad = judged.where(F.col("status").isin(*REJECTED)).select(*LINE_ORIGIN, "status", "raw_line")
-    try:
-        sales, _ = concurrently(
-            lines.sparkSession,
-            [partial(write_parquet, good, sales_path), partial(write_parquet, bad, quarantine_path)],
-        )
-    finally:
-        judged.unpersist()
-    return sales
+    judged = judge_lines(use_all_cores(records_only(lines)), SALES_FIELDS)
+    routed = judged.selectExpr(
+        *LINE_ORIGIN,
+        "status",
+        *[f"if(status = 'good', {name}, NULL) AS {name}" for name in SALES_FIELDS],
+        "if(status = 'good', NULL, raw_line) AS raw_line",
+        "if(status = 'good', 'sales', 'quarantine') AS table",
+    )
+    routed.write.partitionBy("table").parquet(path, mode="overwrite")
+
+
+def read_loaded_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The typed sales that ``load_lines`` has stored at or under ``path``."""
+    return _read_loaded(spark, path, "sales").select(*LINE_ORIGIN, *SALES_FIELDS)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that ``load_lines`` has rejected, as they came, with the reason as ``status``."""
+    return _read_loaded(spark, path, "quarantine").select(*LINE_ORIGIN, "status", "raw_line")
+
+
+def _read_loaded(spark: SparkSession, path: str, table: str) -> DataFrame:
+    columns = COLUMN_TYPES[DELIVERED_LINES] | SALES_FIELDS | {"status": "string", "table": "string"}
+    return spark.read.schema(ddl(columns)).parquet(path).where(F.col("table") == table)
 
 
 def csv_sales_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the good delivered records, and set the others aside without stopping.
 
-    The tables are ``<output>/delivered_sales`` and ``<output>/quarantine``.
+    The typed sales and the quarantine are stored under ``<output>/deliveries``.
     """
-    output = output or scratch_folder(spark)
-    lines = read_table(spark, folder, DELIVERED_LINES)
-    return load_lines(lines, f"{output}/delivered_sales", f"{output}/quarantine")
+    path = f"{output or scratch_folder(spark)}/deliveries"
+    load_lines(read_table(spark, folder, DELIVERED_LINES), path)
+    return read_loaded_sales(spark, path)
 
 
 def csv_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

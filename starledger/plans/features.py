@@ -8,20 +8,20 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators import encoding
-from starledger.operators.classifiers import scaler
+from starledger.operators import encoding, scaling
 from starledger.operators.cleaning import NUMERIC_TYPES, fill_by_type, with_date_parts
-from starledger.operators.encoding import Categories, FeatureSpace, index_column
+from starledger.operators.encoding import Categories, index_column
 from starledger.operators.star import Dimension, join_dimensions
 from starledger.operators.unions import union_all
+from starledger.operators.vectors import FEATURES, FeatureSpace
 from starledger.plans.customers import CustomerValues, with_customer_key
 from starledger.plans.measures import NEW_SALES_FROM, loaded_before
 from starledger.runtime import concurrently, literal_table, use_all_cores
 from starledger.sources.schemas import DELIVERY_KEY, DIMENSIONS, SALES
+from starledger.sources.scratch import materialize
 from starledger.warehouse import CUSTOMER_BRANCH, PRODUCT_BRANCH, Warehouse
 
 # The text columns that become features, in the order of their slots.
@@ -56,6 +56,9 @@ LEAKING_MEASURES = ("order_quantity", "sales_amount")
 
 DATE_PARTS = ("order_year", "order_month", "order_day")
 
+# What is kept of a sale beside its features.
+EXAMPLE_COLUMNS = (*DELIVERY_KEY, "customer_key", "label")
+
 _CATEGORY_TABLES = (*PRODUCT_BRANCH, *CUSTOMER_BRANCH)
 
 
@@ -79,32 +82,31 @@ def category_counts(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     return union_all(counts or [literal_table(warehouse.spark, [], schema)])
 
 
-def learn_categories(warehouse: Warehouse, sales: DataFrame) -> Categories:
-    """The values that ``sales`` have in each categorical column, most frequent first."""
-    columns = categorical_columns(warehouse.dimensions(_CATEGORY_TABLES))
-    return encoding.collect_categories(category_counts(warehouse, sales), columns)
-
-
-def learn_feature_space(
-    warehouse: Warehouse, sales: DataFrame, *, identifiers: bool = True
+def choose_features(
+    warehouse: Warehouse, counts: DataFrame, *, identifiers: bool = True
 ) -> FeatureSpace:
-    """Choose the features by type, and learn their categories from ``sales``.
+    """Choose the numeric features by type, and the categories from ``category_counts``.
 
     Args:
         identifiers: whether keys and category indexes count as numbers. They carry no magnitude,
             and a customer's key lets a model recognise the customer instead of learning a pattern.
     """
     columns = warehouse.wide_fact_columns()
-    categories = learn_categories(warehouse, sales)
+    texts = [name for name in CATEGORICAL_COLUMNS if name in columns]
     numbers = {name for name, data_type in columns.items() if data_type in NUMERIC_TYPES}
     numeric = [
         *sorted(numbers.difference(LEAKING_MEASURES)),
         *(DATE_PARTS if "order_date" in columns else ()),
-        *map(index_column, categories),
+        *map(index_column, texts),
     ]
     if not identifiers:
         numeric = [name for name in numeric if not name.endswith(("_key", "_idx"))]
-    return FeatureSpace(numeric, categories)
+    return FeatureSpace(numeric, encoding.collect_categories(counts, texts))
+
+
+def learn_feature_space(warehouse: Warehouse, sales: DataFrame) -> FeatureSpace:
+    """All numeric features, and the categories that occur in ``sales``, most frequent first."""
+    return choose_features(warehouse, category_counts(warehouse, sales))
 
 
 def _join_indexed(
@@ -159,27 +161,18 @@ class Examples:
         sales = use_all_cores(self.sales)
         return encode_sales(sales, dimensions, self.space.categories, [*attributes, "label"])
 
-    def assembled(self) -> DataFrame:
-        """Each sale's identity, customer and label, and its sparse ``features`` as a struct."""
-        table = self.table(self.space.numeric).withColumn("features", self.space.sparse_vector())
-        return table.select(*DELIVERY_KEY, "customer_key", "label", "features")
-
-    def store(self) -> DataFrame:
-        """Store ``assembled`` and return it with ``features`` as MLlib vectors."""
-        return encoding.store_vectors(self.assembled())
+    def store(self, columns: Collection[str] = (FEATURES,)) -> DataFrame:
+        """Store ``EXAMPLE_COLUMNS`` and the given vector columns for the models to read."""
+        return self.space.store(self.table(self.space.numeric), EXAMPLE_COLUMNS, columns)
 
 
-def slot_usage(warehouse: Warehouse) -> DataFrame:
-    """Each slot of the feature vector, with the number of sales in which it is not 0."""
+def feature_statistics(warehouse: Warehouse) -> DataFrame:
+    """Each slot of the feature vector, with the sales in which it is not 0, its mean and std."""
     sales = warehouse.clean(SALES)
-    space = learn_feature_space(warehouse, sales)
-    used = (
-        encode_sales(sales, warehouse.dimensions(DIMENSIONS), space.categories, space.numeric)
-        .select(F.explode(space.sparse_vector()["indices"]).alias("slot"))
-        .groupBy("slot")
-        .agg(F.count("*").alias("n_nonzero"))
-    )
-    return space.describe(warehouse.spark).join(used, "slot", "left").fillna(0, ["n_nonzero"])
+    counts = materialize(category_counts(warehouse, sales))
+    space = choose_features(warehouse, counts)
+    encoded = encode_sales(sales, warehouse.dimensions(DIMENSIONS), space.categories, space.numeric)
+    return scaling.slot_statistics(space, encoded, counts)
 
 
 def string_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +192,7 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Encode the categorical columns of every sale as one-hot arrays; null gives all zeros."""
     warehouse = Warehouse.open(spark, folder)
     sales = warehouse.clean(SALES)
-    categories = learn_categories(warehouse, sales)
+    categories = learn_feature_space(warehouse, sales).categories
     vectors = [
         encoding.one_hot_array(index_column(name), len(values)).alias(f"{name}_vec")
         for name, values in categories.items()
@@ -213,7 +206,7 @@ def encode_new_rows(spark: SparkSession, folder: str, new_from: str = NEW_SALES_
     """Encode newly loaded sales with indexes learned from earlier ones, counting unseen values."""
     warehouse = Warehouse.open(spark, folder)
     sales, is_old = warehouse.clean(SALES), loaded_before(new_from)
-    categories = learn_categories(warehouse, sales.where(is_old))
+    categories = learn_feature_space(warehouse, sales.where(is_old)).categories
     unseen = [
         f"int({name} IS NOT NULL AND {index_column(name)} = {len(values)})"
         for name, values in categories.items()
@@ -241,24 +234,22 @@ def feature_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Assemble one labelled sparse feature vector per sale."""
-    assembled = Examples.learn(Warehouse.open(spark, folder)).assembled()
-    return assembled.selectExpr(
-        "* EXCEPT (features)",
-        "features.size AS n_slots",
-        "features.indices AS slots",
-        "features.values AS slot_values",
+    examples = Examples.learn(Warehouse.open(spark, folder))
+    vector = examples.space.vector()
+    return examples.table(examples.space.numeric).select(
+        *EXAMPLE_COLUMNS,
+        vector["size"].alias("n_slots"),
+        vector["indices"].alias("slots"),
+        vector["values"].alias("slot_values"),
     )
 
 
 def scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the mean and the sample standard deviation of every feature."""
-    examples = Examples.learn(Warehouse.open(spark, folder))
-    scaling = scaler(centre=True).fit(examples.store())
-    return examples.space.describe(spark, mean=scaling.mean, std=scaling.std).drop("kind")
+    return feature_statistics(Warehouse.open(spark, folder)).drop("kind", "n_nonzero")
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Standardise every sale's features to mean 0 and standard deviation 1."""
     vectors = Examples.learn(Warehouse.open(spark, folder)).store()
-    scaled = scaler(centre=True).fit(vectors).transform(vectors)
-    return scaled.select(*DELIVERY_KEY, "label", vector_to_array("scaled").alias("scaled_features"))
+    return scaling.standardise(vectors).select(*DELIVERY_KEY, "label", scaling.SCALED_FEATURES)

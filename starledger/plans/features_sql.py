@@ -93,7 +93,9 @@ MODEL_DATASET = f"{_WITH_VECTORS} SELECT * FROM dataset"
 
 FEATURE_COLUMNS = f"{_WITH_VECTORS} SELECT * FROM layout"
 
-SLOT_USAGE = f"{_WITH_VECTORS} SELECT layout.*, n_nonzero FROM layout JOIN figures USING (slot)"
+FEATURE_STATISTICS = f"""{_WITH_VECTORS}
+SELECT layout.*, {_for_each(["n_nonzero", "mean", "std"], "coalesce({0}, 0) AS {0}")}
+FROM layout LEFT JOIN figures USING (slot)"""
 
 ASSEMBLE_FEATURES = f"""{_WITH_VECTORS}
 SELECT * EXCLUDE (vector),
@@ -102,8 +104,7 @@ SELECT * EXCLUDE (vector),
        list_filter(vector, lambda value: value <> 0) AS slot_values
 FROM vectors"""
 
-SCALER_STATISTICS = f"""{_WITH_VECTORS}
-SELECT layout.* EXCLUDE (kind), mean, std FROM layout JOIN figures USING (slot)"""
+SCALER_STATISTICS = f"SELECT * EXCLUDE (kind, n_nonzero) FROM ({FEATURE_STATISTICS})"
 
 STANDARD_SCALE = f"""{_WITH_VECTORS}
 SELECT {DELIVERY}, label,

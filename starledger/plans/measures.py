@@ -9,14 +9,10 @@ from starledger.functions.money import MONEY, money_total
 NEW_SALES_FROM = "2024-01-01"
 
 
-def sales_measures() -> list[Column]:
-    """Aggregates over fact rows: ``n_rows`` and the exact ``total_sales``."""
-    return [F.count("*").alias("n_rows"), money_total("sales_amount").alias("total_sales")]
-
-
 def sales_totals(sales: DataFrame, *keys: str | Column) -> DataFrame:
-    """``n_rows`` and ``total_sales`` of fact rows per key. Repeats and corrections all count."""
-    return sales.groupBy(*keys).agg(*sales_measures())
+    """``n_rows`` and the exact ``total_sales`` per key. Repeats and corrections all count."""
+    total = money_total("sales_amount").alias("total_sales")
+    return sales.groupBy(*keys).agg(F.count("*").alias("n_rows"), total)
 
 
 def added_measures() -> list[Column]:

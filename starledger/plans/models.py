@@ -1,10 +1,8 @@
 """Train, apply and compare the classifiers that recognise sales of high-value customers."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators import encoding, evaluation
@@ -17,116 +15,18 @@ from starledger.operators.classifiers import (
     score,
 )
 from starledger.operators.labelling import class_weight
-from starledger.operators.scorecard import Scorecard
-from starledger.operators.splitting import SEED, TEST, TRAIN, exact_folds, exact_split
+from starledger.operators.splitting import SEED, TRAIN, exact_folds
 from starledger.operators.star import join_dimensions
 from starledger.operators.unions import stack
-from starledger.plans.customers import CustomerValues, with_customer_key
-from starledger.plans.features import (
-    Examples,
-    categorical_columns,
-    encode_sales,
-    learn_feature_space,
-)
-from starledger.plans.measures import NEW_SALES_FROM, loaded_before
+from starledger.operators.vectors import FEATURES, TREE_FEATURES, FeatureSpace
+from starledger.plans.customers import CustomerValues
+from starledger.plans.experiment import Experiment
+from starledger.plans.features import EXAMPLE_COLUMNS, Examples, categorical_columns
 from starledger.runtime import concurrently, literal_table
-from starledger.sources.schemas import DELIVERY_KEY, DIMENSIONS, SALES
-from starledger.sources.scratch import materialize, scratch_folder
+from starledger.sources.schemas import SALES
+from starledger.sources.scratch import materialize
 from starledger.warehouse import CUSTOMER_BRANCH, Warehouse
 
-# The models to compare: how each is fitted, and its decision threshold.
-CLASSIFIERS = {
-    "lr": (fit_logistic, LOGISTIC_THRESHOLD),
-    "gbt": (fit_boosted_trees, BOOSTING_THRESHOLD),
-}
-
-_METRICS_SCHEMA = """
-    model string, n_train_customers bigint, n_test_customers bigint, n_train_rows bigint,
-    n_test_rows bigint, tn bigint, fp bigint, fn bigint, tp bigint, auc double"""
-
-
-@dataclass(frozen=True)
-class Experiment:
-    """Stored examples, each on the train or the test ``side`` of its customer."""
-
-    examples: Examples
-    side: Column
-    vectors: DataFrame
-
-    @classmethod
-    def prepare(cls, warehouse: Warehouse, seed: int = SEED) -> "Experiment":
-        """Use every numeric column, keys included, and the categories of all sales."""
-        examples = Examples.learn(warehouse)
-        draw = partial(exact_split, examples.customers.revenue, "customer_key", seed=seed)
-        return cls(examples, *concurrently(warehouse.spark, [draw, examples.store]))
-
-    @classmethod
-    def prepare_leak_free(cls, warehouse: Warehouse, seed: int = SEED) -> "Experiment":
-        """Split first, learn the categories from the train side, and leave out keys and indexes."""
-        sales = with_customer_key(warehouse.clean(SALES))
-        customers = CustomerValues.exact(sales)
-        side = exact_split(customers.revenue, "customer_key", seed=seed)
-        space = learn_feature_space(warehouse, sales.where(side == TRAIN), identifiers=False)
-        examples = Examples(warehouse, sales, customers, space)
-        return cls(examples, side, examples.store())
-
-    @property
-    def train(self) -> DataFrame:
-        """The examples of the train customers."""
-        return self.vectors.where(self.side == TRAIN)
-
-    @property
-    def test(self) -> DataFrame:
-        """The examples of the test customers."""
-        return self.vectors.where(self.side == TEST)
-
-    @property
-    def both_sides(self) -> DataFrame:
-        """All examples, with their side as ``split``."""
-        return self.vectors.withColumn("split", self.side)
-
-    def compare(self, classifiers: Mapping[str, tuple] = CLASSIFIERS) -> DataFrame:
-        """Fit each classifier on the train side, and measure it on the test side."""
-        spark = self.vectors.sparkSession
-
-        def measure(fit: Callable, threshold: float) -> tuple:
-            scored = score(fit(self.train), self.test, threshold)
-            cases = materialize(scored.select("label", "probability", "prediction"))
-            auc = evaluation.approx_auc(cases, "probability").first().auc
-            return (*evaluation.confusion_counts(cases).first(), auc)
-
-        steps = [partial(measure, *classifier) for classifier in classifiers.values()]
-        sizes, *results = concurrently(spark, [self._side_sizes, *steps])
-        rows = [(name, *sizes, *result) for name, result in zip(classifiers, results, strict=True)]
-        return evaluation.with_weighted_measures(literal_table(spark, rows, _METRICS_SCHEMA))
-
-    def _side_sizes(self) -> tuple[int, int, int, int]:
-        """The customers on the train and on the test side, then the rows."""
-        sides = [self.side == TRAIN, self.side == TEST]
-        rows = [F.zeroifnull(F.sum(F.when(side, F.col("n_rows")))) for side in sides]
-        return self.examples.customers.revenue.agg(*map(F.count_if, sides), *rows).first()
-
-
-def fit_scorecard(warehouse: Warehouse, sales: DataFrame | None = None) -> Scorecard:
-    """Learn labels, encoders, scaling and the logistic regression from all of ``sales``."""
-    examples = Examples.learn(warehouse, sales)
-    return Scorecard.from_model(fit_logistic(examples.store()), examples.space, LOGISTIC_THRESHOLD)
-
-
-def saved_scorecard(warehouse: Warehouse, folder: str, sales: DataFrame | None = None) -> Scorecard:
-    """Load the scorecard in ``folder``, after fitting and saving one if there is none yet."""
-    if not Scorecard.is_saved(warehouse.spark, folder):
-        fit_scorecard(warehouse, sales).save(warehouse.spark, folder)
-    return Scorecard.load(warehouse.spark, folder)
-
-
-def score_sales(warehouse: Warehouse, sales: DataFrame, scorecard: Scorecard) -> DataFrame:
-    """Score raw fact rows. Nothing is learned from them."""
-    space = scorecard.space
-    encoded = encode_sales(sales, warehouse.dimensions(DIMENSIONS), space.categories, space.numeric)
-    scored = scorecard.score(encoded)
-    return scored.select(*DELIVERY_KEY, "customer_key", "probability", "prediction")
-
 
 def model_metrics(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Compare logistic regression and boosted trees on one customer-disjoint split."""
@@ -143,25 +43,24 @@ def model_metrics_leak_free(spark: SparkSession, folder: str, seed: int = SEED)
 
 def lr_predict(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Train the logistic regression on the train customers' sales, and score every sale."""
-    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed)
+    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed, [FEATURES])
     return score(fit_logistic(experiment.train), experiment.both_sides, LOGISTIC_THRESHOLD)
 
 
 def lr_weighted_predict(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Train the logistic regression with both classes weighing the same, and score every sale."""
-    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed)
+    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed, [FEATURES])
     weight = class_weight(experiment.examples.customers.labelled(), "n_rows")
     weighted = experiment.vectors.withColumns({"class_weight": weight, "split": experiment.side})
     model = fit_logistic(weighted.where(F.col("split") == TRAIN), weightCol="class_weight")
     return score(model, weighted, LOGISTIC_THRESHOLD)
 
 
-def lr_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the logistic regression on all sales, and show each standardised feature's weight."""
-    scorecard = fit_scorecard(Warehouse.open(spark, folder))
-    slots = scorecard.space.describe(spark, coefficient=scorecard.coefficients).drop("kind")
-    intercept = [(-1, "intercept", None, scorecard.intercept)]
-    return literal_table(spark, intercept, slots.schema.toDDL()).unionByName(slots)
+def lr_threshold_sweep(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """Compare decision thresholds for the logistic regression on the test customers' sales."""
+    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed, [FEATURES])
+    scored = score(fit_logistic(experiment.train), experiment.test, LOGISTIC_THRESHOLD)
+    return evaluation.threshold_sweep(scored, "probability")
 
 
 def lr_cross_validation(
@@ -178,23 +77,22 @@ def lr_cross_validation(
 
     numbers = range(1, n_folds + 1)
     scored = concurrently(spark, [partial(hold_out, number) for number in numbers])
-    return stack(dict(zip(numbers, scored, strict=True)), "fold").select(
-        *DELIVERY_KEY, "customer_key", "label", "fold", "probability", "prediction"
-    )
+    by_fold = stack(dict(zip(numbers, scored, strict=True)), "fold")
+    return by_fold.select(*EXAMPLE_COLUMNS, "fold", "probability", "prediction")
 
 
 def gbt_predict(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Train the boosted trees on the train customers' sales, and score every sale."""
-    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed)
+    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed, [TREE_FEATURES])
     return score(fit_boosted_trees(experiment.train), experiment.both_sides, BOOSTING_THRESHOLD)
 
 
 def gbt_loss_by_round(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Trace train and test loss as trees are added, and mark where the test loss is least."""
-    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed)
+    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed, [TREE_FEATURES])
     model = fit_boosted_trees(experiment.train)
-    train_losses = log_loss_by_trees(model, experiment.train)
-    test_losses = log_loss_by_trees(model, experiment.test)
+    traces = [partial(log_loss_by_trees, model, side) for side in (experiment.train, experiment.test)]
+    train_losses, test_losses = concurrently(spark, traces)
     best = test_losses.index(min(test_losses))
     rows = [(at + 1, loss, test_losses[at], at == best) for at, loss in enumerate(train_losses)]
     schema = "n_trees int, train_log_loss double, test_log_loss double, is_best boolean"
@@ -202,18 +100,21 @@ def gbt_loss_by_round(spark: SparkSession, folder: str, seed: int = SEED) -> Dat
 
 
 def gbt_feature_importance(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
-    """Show each feature's share of the boosted trees' gain. A key that ranks high is a leak."""
-    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed)
-    importance = fit_boosted_trees(experiment.train).featureImportances
+    """Show each feature's share of the boosted trees' gain. A key that ranks high is a leak.
+
+    The trees learn from the plain vector here, so that each category's gain has its own slot.
+    """
+    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed, [FEATURES])
+    importance = fit_boosted_trees(experiment.train, featuresCol=FEATURES).featureImportances
     return experiment.examples.space.describe(spark, importance=importance).drop("kind")
 
 
 def customer_level_predict(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Predict high-value customers from demographics and place, counting each customer once."""
     warehouse = Warehouse.open(spark, folder)
-    customers = CustomerValues.exact(warehouse.raw(SALES)).labelled()
-    side = exact_split(customers, "customer_key", seed=seed).alias("split")
-    labels = customers.select("customer_key", "label", side)
+    customers = CustomerValues.exact(warehouse.raw(SALES))
+    side = customers.draw_sides(seed).alias("split")
+    labels = customers.labelled().select("customer_key", "label", side)
     dimensions = warehouse.dimensions(CUSTOMER_BRANCH)
     numeric, texts = ["yearly_income"], categorical_columns(dimensions)
     people = join_dimensions(labels, dimensions, [*numeric, *texts], unique_key="customer_key")
@@ -221,22 +122,6 @@ def customer_level_predict(spark: SparkSession, folder: str, seed: int = SEED) -
 
     in_train = F.col("split") == TRAIN
     counts = encoding.count_categories(people.where(in_train).withColumn("n", F.lit(1)), texts, "n")
-    space = encoding.FeatureSpace(numeric, encoding.collect_categories(counts, texts))
-    indexed = encoding.index_categories(people, space.categories)
-    features = space.sparse_vector().alias("features")
-    vectors = encoding.store_vectors(indexed.select(*labels.columns, features))
+    space = FeatureSpace(numeric, encoding.collect_categories(counts, texts))
+    vectors = space.store(encoding.index_categories(people, space.categories), labels.columns)
     return score(fit_logistic(vectors.where(in_train)), vectors, LOGISTIC_THRESHOLD)
-
-
-def saved_model_scoring(
-    spark: SparkSession, folder: str, output: str | None = None, new_from: str = NEW_SALES_FROM
-) -> DataFrame:
-    """Score newly loaded sales with the model saved in ``<output>/model``.
-
-    If there is none yet, it is first fitted on the sales loaded before ``new_from`` and saved.
-    """
-    warehouse = Warehouse.open(spark, folder)
-    output = output or scratch_folder(spark)
-    sales, is_old = warehouse.clean(SALES), loaded_before(new_from)
-    scorecard = saved_scorecard(warehouse, f"{output}/model", sales.where(is_old))
-    return score_sales(warehouse, sales.where(~is_old), scorecard)

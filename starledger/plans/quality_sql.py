@@ -91,3 +91,13 @@ DIMENSION_KEY_FANOUT = union_all(
         ("dim_geography", "geography_key", "dim_customer"),
     ]
 )
+
+ORDER_DATE_CONFLICTS = f"""
+SELECT CASE WHEN order_date IS NULL THEN 'no_order_date'
+            WHEN full_date IS NULL THEN 'no_calendar_day'
+            WHEN strftime(order_date, '%Y-%m') <> strftime(full_date, '%Y-%m') THEN 'other_month'
+            WHEN order_date <> full_date THEN 'other_day'
+            ELSE 'same_day' END AS finding,
+       {SALES_MEASURES}
+FROM fact_internet_sales LEFT JOIN dim_date ON order_date_key = date_key AND date_key <> 0
+GROUP BY finding"""

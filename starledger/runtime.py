@@ -1,18 +1,23 @@
-"""Helpers around the Spark session: side-by-side actions, size checks and literal tables."""
+"""Helpers around the Spark session: side-by-side actions, size checks and literals."""
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # By default Spark does not cut files into smaller splits than this.
 _MIN_SPLIT_BYTES = 4 * 2**20
 
+# For less input than this, starting a task costs more than it saves.
+_MIN_TASK_BYTES = 128 * 2**10
+
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side and return their results in order.
@@ -48,7 +53,14 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     A table that is large enough to keep every core busy is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 + size // _MIN_SPLIT_BYTES else rows
+
+
+def literal_array(values: Iterable, element_type: str) -> Column:
+    """An array literal made in one call to Spark, where ``lit`` would make one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -31,11 +31,11 @@ def snake_case(name: str) -> str:
     return re.sub(r"[\W_]+", "_", words).strip("_").lower()
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of headed CSV files in place of the earlier one. Null is an empty field."""
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write a folder of headed CSV files, in one of Spark's save modes. Null is an empty field."""
     rows.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).options(
         **_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
-    ).csv(path, mode="overwrite")
+    ).csv(path, mode=mode)
 
 
 def read_csv(
@@ -44,8 +44,9 @@ def read_csv(
     """Read a headed CSV file, or a folder of such files, as a typed table.
 
     The header decides which columns there are; its names are put in snake case and looked up in
-    ``types``. Columns without a declared type stay text. Empty fields are null. A record of the
-    wrong length, a file with another header or a value that does not fit its type stops the read.
+    ``types``. The types of any further columns are inferred, which takes an extra pass. Empty fields
+    are null. A record of the wrong length, a file with another header or a value that does not fit
+    its type stops the read.
 
     Pass ``multiline=False`` if no value holds a line break; Spark can then split large files.
     """
@@ -57,9 +58,12 @@ def read_csv(
     if multiline and header.endswith("\r") and _files_agree_on_crlf(spark, path):
         # Spark can detect line ends by itself, but then also rewrites those inside quoted values.
         reader = reader.option("lineSep", "\r\n")
+    columns = list(map(snake_case, names))
+    if not set(columns) <= set(types):
+        types = dict(reader.csv(path, inferSchema=True).toDF(*columns).dtypes) | dict(types)
     all_text = StructType([StructField(name, StringType()) for name in names])
-    texts = reader.csv(path, all_text, mode="FAILFAST").toDF(*map(snake_case, names))
-    typed = [name for name in texts.columns if types.get(name, "string") != "string"]
+    texts = reader.csv(path, all_text, mode="FAILFAST").toDF(*columns)
+    typed = [name for name in columns if types[name] != "string"]
     return texts.withColumns({name: _typed(name, types[name]) for name in typed})
 
 

@@ -9,7 +9,7 @@ import json
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.runtime import literal_table
@@ -32,7 +32,7 @@ class VersionedTable:
         if commits := [name for name in names if name.endswith(".json")]:
             self._state = json.loads(read_text(spark, f"{folder}/commits/{commits[-1]}"))
         else:
-            self._state = {"version": 0, "batch_id": -1, "schema": None, "partitions": {}}
+            self._state = {"version": 0, "batch_id": -1, "partitions": {}}
 
     @property
     def version(self) -> int:
@@ -65,16 +65,18 @@ class VersionedTable:
     def commit(
         self,
         rows: DataFrame,
-        partition: Column,
+        partition: str,
         replacing: Collection[int] = (),
         batch_id: int | None = None,
     ) -> None:
         """In one step, drop the partitions ``replacing`` and add ``rows``.
 
         Args:
-            partition: each row's partition, a non-null integer.
+            partition: SQL for each row's partition, a non-null integer; the same in every commit.
             batch_id: the stream batch that this commit stores, for ``has_batch``.
         """
+        if self.version and partition != self._state["partition"]:
+            raise ValueError(f"{self._folder} is divided by {self._state['partition']}")
         partitions = {key: old for key, old in self.partitions.items() if key not in replacing}
         for number, folder in self._write(rows, partition).items():
             partitions[number] = [*partitions.get(number, []), folder]
@@ -82,6 +84,7 @@ class VersionedTable:
             "version": self.version + 1,
             "batch_id": self._state["batch_id"] if batch_id is None else batch_id,
             "schema": rows.schema.toNullable().toDDL(),
+            "partition": partition,
             "partitions": partitions,
         }
         commit_file = f"{self._folder}/commits/{state['version']:012d}.json"
@@ -92,7 +95,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """In one step, make ``rows`` the whole table, as a single partition."""
-        self.commit(rows, F.lit(0), replacing=self.partitions)
+        self.commit(rows, "0", replacing=self.partitions)
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest commit does not use, for a retention job to delete.
@@ -106,10 +109,10 @@ class VersionedTable:
         }
         return [f"{self._folder}/{folder}" for folder in sorted(stored - self._live_folders())]
 
-    def _write(self, rows: DataFrame, partition: Column) -> dict[int, str]:
+    def _write(self, rows: DataFrame, partition: str) -> dict[int, str]:
         """Write to a new folder. Rebalancing merges small files and splits a hot partition."""
         write = f"data/{uuid.uuid4().hex}"
-        divided = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        divided = rows.withColumn(_PARTITION, F.expr(partition)).hint("rebalance", _PARTITION)
         divided.write.partitionBy(_PARTITION).parquet(f"{self._folder}/{write}")
         folders = {
             int(name.partition("=")[2]): f"{write}/{name}" for name in self._partition_names(write)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starledger.operators.merging import append_unseen
 from starledger.operators.unions import union_all
-from starledger.plans.deliveries import LINE_ORIGIN, SALES_FIELDS, load_lines
+from starledger.plans import deliveries
 from starledger.plans.exports import EXPORT_COLUMNS, reporting_rows
-from starledger.plans.models import saved_scorecard, score_sales
+from starledger.plans.scoring import saved_scorecard, score_sales
 from starledger.sources.parquet_tables import write_parquet
 from starledger.sources.schemas import COLUMN_TYPES, DELIVERED_LINES, DELIVERY_KEY, SALES
 from starledger.streaming.job import StreamJob
@@ -20,13 +20,14 @@ class CsvIngest(StreamJob):
     source_table = DELIVERED_LINES
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sales_path = self.batch_path("delivered_sales", batch_id)
-        load_lines(batch, sales_path, self.batch_path("quarantine", batch_id))
+        deliveries.load_lines(batch, self.batch_path("deliveries", batch_id))
 
     def result(self) -> DataFrame:
-        good = self.read_batches("delivered_sales").withColumn("status", F.lit("good"))
-        records = union_all([good, self.read_batches("quarantine")])
-        return records.select(*LINE_ORIGIN, "status", *SALES_FIELDS, "raw_line")
+        path = f"{self.output}/deliveries"
+        good = deliveries.read_loaded_sales(self.spark, path).withColumn("status", F.lit("good"))
+        return union_all([good, deliveries.read_quarantine(self.spark, path)]).select(
+            *deliveries.LINE_ORIGIN, "status", *deliveries.SALES_FIELDS, "raw_line"
+        )
 
 
 class FactExport(StreamJob):
