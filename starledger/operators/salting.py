@@ -7,14 +7,13 @@ side has just been de-duplicated on the join key, and a dimension always has.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.deduplication import one_per_key
-from starledger.runtime import fits_broadcast, literal_table, shuffle_partitions
+from starledger.runtime import shuffle_partitions
 
 _SALT = "_salt"
-_N_SALTS = "_n_salts"
 
 # Pieces are kept well below the size of a shuffle partition, since several may land in one.
 _PIECES_PER_PARTITION = 8
@@ -27,41 +26,43 @@ _MIN_SAMPLED_ROWS = 10
 def hot_keys(rows: DataFrame, key: str) -> dict:
     """Keys that would fill over half a shuffle partition, with the number of pieces each needs.
 
-    With P partitions there are at most 2P such keys, and at most 10P pieces in all.
+    That number is a power of two. With P partitions there are at most 2P such keys, and at most
+    16P pieces in all.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).dropna()
     counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(2 * partitions + 1))
     per_partition = counts.pop(None, 0) / partitions
     return {
-        value: math.ceil(_PIECES_PER_PARTITION * count / per_partition)
+        value: 2 ** math.ceil(math.log2(_PIECES_PER_PARTITION * count / per_partition))
         for value, count in counts.items()
         if count > per_partition / 2 and count >= _MIN_SAMPLED_ROWS
     }
 
 
-def salted_lookup(rows: DataFrame, key: str, dimensions: Sequence[DataFrame]) -> DataFrame:
-    """Left-join one row per ``key`` of each dimension. ``rows`` is shuffled once for all of them.
+def _pieces(key: str, hot: dict, for_null: int) -> Column:
+    """The number of pieces of a row's key: one set lookup for each number that occurs."""
+    pieces = F.when(F.isnull(key), for_null)
+    for number in set(hot.values()):
+        pieces = pieces.when(F.col(key).isin([each for each in hot if hot[each] == number]), number)
+    return pieces.otherwise(1)
+
+
+def salted_lookup(
+    rows: DataFrame, key: str, dimensions: Sequence[DataFrame], hot: dict
+) -> DataFrame:
+    """Left-join one row per ``key`` of each dimension, in one shuffle that splits the ``hot_keys``.
 
     A row's salt is the number of the partition it comes from. Unlike a random salt it is the same
     when a lost task is run again, and unlike a hash of the row it also spreads identical rows.
     """
-    spark = rows.sparkSession
-    hot = hot_keys(rows, key)
-    pieces = literal_table(spark, hot.items(), f"{key} {dict(rows.dtypes)[key]}, {_N_SALTS} int")
-    if fits_broadcast(pieces):
-        pieces = F.broadcast(pieces)
-
     # Null keys match nothing, so they can go anywhere without a copy of a dimension row.
-    everywhere = _PIECES_PER_PARTITION * shuffle_partitions(spark)
-    n_salts = F.coalesce(_N_SALTS, F.when(F.isnull(key), everywhere).otherwise(1))
-    salt = F.spark_partition_id() % n_salts
-    rows = rows.join(pieces, key, "left").withColumn(_SALT, salt).drop(_N_SALTS)
-
-    further_salts = F.explode(F.sequence(F.lit(1), F.col(_N_SALTS) - 1))
+    everywhere = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    pieces = _pieces(key, hot, for_null=everywhere)
+    rows = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
     for dimension in dimensions:
         hot_members = one_per_key(dimension.where(F.col(key).isin(list(hot))), [key])
-        copies = hot_members.join(pieces, key).withColumn(_SALT, further_salts).drop(_N_SALTS)
+        copies = hot_members.withColumn(_SALT, F.explode(F.sequence(F.lit(1), pieces - 1)))
         members = dimension.withColumn(_SALT, F.lit(0)).unionByName(copies)
         rows = rows.join(one_per_key(members, [key, _SALT]), [key, _SALT], "left")
     return rows.drop(_SALT)

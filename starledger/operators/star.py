@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.deduplication import one_per_key
-from starledger.operators.salting import salted_lookup
+from starledger.operators.salting import hot_keys, salted_lookup
 from starledger.runtime import fits_broadcast
 
 
@@ -23,6 +24,11 @@ class Dimension:
     rows: DataFrame
     unique: bool = False
 
+    @property
+    def attributes(self) -> list[str]:
+        """The columns other than the key."""
+        return [name for name in self.rows.columns if name != self.key]
+
     def members(self) -> DataFrame:
         """One row per key, which is what keeps a join from multiplying fact rows."""
         return self.rows if self.unique else one_per_key(self.rows, [self.key])
@@ -49,50 +55,81 @@ def join_dimensions(
     row per key, however often it repeats that key. Of columns with the same name the first is kept.
 
     Dimensions within the session's broadcast limit are broadcast. The others are joined by a
-    shuffle, and first, so that the rows are still narrow when they move.
+    shuffle, and first, so that the rows are still narrow when they move. They move at most once
+    for each foreign key of their own, however deep the snowflake behind it is.
 
     Args:
         attributes: the dimension columns to add; all of them by default.
         unique_key: a column in which ``rows`` has no value twice, and which needs no salting.
     """
-    links = {dimension.key for dimension in dimensions}
-    wanted = None if attributes is None else {*rows.columns, *attributes}
-    columns = list(rows.columns)
+    dimensions = _narrowed(rows, dimensions, attributes)
+    shuffled, broadcast = [], []
+    for root, *outer in _branches(rows, dimensions):
+        if all(fits_broadcast(dimension.rows) for dimension in outer):
+            (broadcast if fits_broadcast(root.rows) else shuffled).append(root)
+            broadcast += outer
+        else:
+            shuffled.append(root.transform(partial(join_dimensions, dimensions=outer)))
+
+    joined = _join_by_shuffle(rows, shuffled, unique_key)
+    for dimension in broadcast:
+        joined = joined.join(F.broadcast(dimension.members()), dimension.key, "left")
+    added = [name for dimension in dimensions for name in dimension.attributes]
+    wanted = [name for name in added if attributes is None or name in attributes]
+    return joined.select(*rows.columns, *wanted)
+
+
+def _narrowed(
+    rows: DataFrame, dimensions: Sequence[Dimension], attributes: Collection[str] | None
+) -> list[Dimension]:
+    """The dimensions with just the new columns that are wanted or lead to another dimension."""
+    needed = {*(attributes or ()), *(dimension.key for dimension in dimensions)}
+    taken = set(rows.columns)
     narrowed = []
     for dimension in dimensions:
-        added = [name for name in dimension.rows.columns if name not in columns]
-        if wanted is not None:
-            added = [name for name in added if name in wanted or name in links]
-        columns += added
+        new = [name for name in dimension.attributes if name not in taken]
+        added = [name for name in new if attributes is None or name in needed]
+        taken.update(added)
         narrowed.append(replace(dimension, rows=dimension.rows.select(dimension.key, *added)))
+    return narrowed
+
 
-    large = [dimension for dimension in narrowed if not fits_broadcast(dimension.rows)]
-    first_keys = [dimension.key for dimension in large if dimension.key in rows.columns]
-    for key in dict.fromkeys(first_keys + [dimension.key for dimension in narrowed]):
-        if shuffled := [dimension for dimension in large if dimension.key == key]:
-            rows = _shuffle_lookup(rows, key, shuffled, key == unique_key)
-        for dimension in narrowed:
-            if dimension.key == key and dimension not in large:
-                rows = rows.join(F.broadcast(dimension.members()), key, "left")
-    return rows.select([name for name in columns if wanted is None or name in wanted])
+def _branches(rows: DataFrame, dimensions: Sequence[Dimension]) -> list[list[Dimension]]:
+    """Each dimension that ``rows`` refers to, followed by those that are reached through it."""
+    branches, branch_with_column = [], {}
+    for dimension in dimensions:
+        if dimension.key in rows.columns:
+            branches.append(branch := [])
+        elif (branch := branch_with_column.get(dimension.key)) is None:
+            raise ValueError(f"No column {dimension.key} refers to {dimension.name}")
+        branch.append(dimension)
+        branch_with_column |= dict.fromkeys(dimension.attributes, branch)
+    return branches
 
 
-def _shuffle_lookup(
-    rows: DataFrame, key: str, dimensions: Sequence[Dimension], key_is_unique: bool
+def _join_by_shuffle(
+    rows: DataFrame, dimensions: Sequence[Dimension], unique_key: str | None
 ) -> DataFrame:
-    """Left-join dimensions that are too large to broadcast."""
-    if fits_broadcast(rows.select(key)):
-        # A small load needs few members, so only those are shuffled.
-        needed = F.broadcast(rows.select(key).distinct())
-        dimensions = [
-            dimension.transform(lambda members: members.join(needed, key, "left_semi"))
-            for dimension in dimensions
-        ]
-    if not key_is_unique:
-        return salted_lookup(rows, key, [dimension.rows for dimension in dimensions])
-    for dimension in dimensions:
-        rows = rows.join(dimension.members(), key, "left")
-    return rows
+    """Left-join dimensions that are too large to broadcast, the narrowest first."""
+    by_width = sorted(dimensions, key=lambda dimension: len(dimension.attributes))
+    joined = rows
+    for key in dict.fromkeys(dimension.key for dimension in by_width):
+        on_key = [_used_by(rows, dimension) for dimension in by_width if dimension.key == key]
+        if key == unique_key:
+            for dimension in on_key:
+                joined = joined.join(dimension.members(), key, "left")
+        else:
+            joined = salted_lookup(joined, key, [each.rows for each in on_key], hot_keys(rows, key))
+    return joined
+
+
+def _used_by(rows: DataFrame, dimension: Dimension) -> Dimension:
+    """A small load needs few members of a large dimension, so only those have to be shuffled."""
+    keys = rows.select(dimension.key)
+    if not fits_broadcast(keys):
+        return dimension
+    used = dimension.rows.join(F.broadcast(keys.distinct()), dimension.key, "left_semi")
+    return replace(dimension, rows=used)
 
 
 def flag_matches(rows: DataFrame, flags: Mapping[str, Dimension]) -> DataFrame:
@@ -119,7 +156,7 @@ def shared_column_conflicts(
     later_copies: dict[str, list[str]] = {}
     renamed = []
     for dimension in dimensions:
-        own = [name for name in dimension.rows.columns if name != dimension.key]
+        own = dimension.attributes
         aliases = {name: f"{name}_of_{dimension.name}" for name in own if name in kept_from}
         for name, alias in aliases.items():
             later_copies.setdefault(name, []).append(alias)

@@ -40,6 +40,7 @@ numbering AS (
 indexed AS (SELECT *, {_for_each(_CATEGORICAL, index)} FROM star)"""
 
 
+_BEFORE_2024 = "loaded_at < TIMESTAMP '2024-01-01'"
 _SIZE = "(SELECT max(idx) FROM numbering WHERE column_name = '{0}')"
 _ONE_HOT = "list_transform(range(" + _SIZE + "), lambda slot: (slot = {0}_idx)::DOUBLE)"
 _UNSEEN = "({0} IS NOT NULL AND {0}_idx = " + _SIZE + ")::INT"
@@ -49,18 +50,18 @@ STRING_INDEX = f"{_with_indexes()} SELECT * FROM numbering"
 ONE_HOT = f"""{_with_indexes()}
 SELECT {DELIVERY}, {_for_each(_CATEGORICAL, _ONE_HOT + " AS {0}_vec")} FROM indexed"""
 
-ENCODE_NEW_ROWS = f"""{_with_indexes("loaded_at < TIMESTAMP '2024-01-01'")}
+ENCODE_NEW_ROWS = f"""{_with_indexes(_BEFORE_2024)}
 SELECT {DELIVERY}, {_for_each(_CATEGORICAL, "{0}_idx")},
        {_for_each(_CATEGORICAL, _UNSEEN, " + ")} AS n_unseen
-FROM indexed WHERE loaded_at >= TIMESTAMP '2024-01-01'"""
+FROM indexed WHERE NOT {_BEFORE_2024}"""
 
 _ZEROS = _for_each([*_NUMBERS, "order_quantity", "sales_amount"], "coalesce(i.{0}, 0) AS {0}")
 _UNKNOWNS = _for_each(
     [*_CATEGORICAL, "english_country_region_name"], "coalesce({0}, 'Unknown') AS {0}"
 )
 
-# Adds the model's table, the slots of its vector, and each row's dense vector.
-_WITH_VECTORS = f"""{_with_indexes()},
+# Follows ``_with_indexes``: the model's table, the slots of its vector and each row's dense vector.
+_VECTORS = f"""
 dataset AS (
     SELECT i.* EXCLUDE (english_product_name, french_product_name, spanish_product_name, first_name,
                         middle_name, last_name, address_line1, address_line2, phone, email_address,
@@ -79,7 +80,7 @@ layout AS (
           SELECT list_position({_CATEGORICAL}, column_name), idx, 'one_hot', column_name, category
           FROM numbering WHERE category IS NOT NULL)),
 vectors AS (
-    SELECT {DELIVERY}, customer_key, label,
+    SELECT {DELIVERY}, customer_key, label, sales_amount,
            flatten([[{_for_each(_NUMERIC_SLOTS, "{0}::DOUBLE")}],
                     {_for_each(_CATEGORICAL, _ONE_HOT)}]) AS vector
     FROM dataset),
@@ -88,6 +89,11 @@ figures AS (
            count(*) FILTER (value <> 0) AS n_nonzero
     FROM (SELECT unnest(range(len(vector))) AS slot, unnest(vector) AS value FROM vectors)
     GROUP BY slot)"""
+_WITH_VECTORS = f"{_with_indexes()}, {_VECTORS}"
+
+DENSE_VECTORS = f"{_WITH_VECTORS} SELECT * FROM vectors"
+
+DENSE_VECTORS_LEARNED_BEFORE_2024 = f"{_with_indexes(_BEFORE_2024)}, {_VECTORS} SELECT * FROM vectors"
 
 MODEL_DATASET = f"{_WITH_VECTORS} SELECT * FROM dataset"
 
@@ -98,7 +104,7 @@ SELECT layout.*, {_for_each(["n_nonzero", "mean", "std"], "coalesce({0}, 0) AS {
 FROM layout LEFT JOIN figures USING (slot)"""
 
 ASSEMBLE_FEATURES = f"""{_WITH_VECTORS}
-SELECT * EXCLUDE (vector),
+SELECT * EXCLUDE (sales_amount, vector),
        len(vector)::INT AS n_slots,
        list_filter(range(len(vector)), lambda slot: vector[slot + 1] <> 0)::INT[] AS slots,
        list_filter(vector, lambda value: value <> 0) AS slot_values

@@ -11,11 +11,12 @@ pytest.register_assert_rewrite("tests.helpers")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session in a time zone other than UTC, on which no result may depend."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -1,14 +1,16 @@
 """Comparison with DuckDB, and brute-force versions of what SQL cannot state."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.sources.schemas import COLUMN_TYPES, DELIVERY_KEY
+from starledger.sources.schemas import COLUMN_TYPES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -19,8 +21,10 @@ _EXACT_SUFFIXES = ("_sales", "_revenue", "_amount", "threshold")
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a warehouse."""
     with duckdb.connect() as connection:
-        for table in COLUMN_TYPES:
-            connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in COLUMN_TYPES:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -78,9 +82,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def delivery_of(row) -> tuple:
-    """What identifies a fact row, up to exact repeats."""
-    return tuple(row[name] for name in DELIVERY_KEY)
+def bag(rows: DataFrame) -> Counter:
+    """The rows with how often each occurs, for comparing in any order."""
+    return Counter(map(tuple, rows.collect()))
+
+
+def confusion(labels, predictions) -> tuple[int, int, int, int]:
+    """The true negatives, false positives, false negatives and true positives."""
+    return tuple(np.bincount(2 * np.asarray(labels) + np.asarray(predictions), minlength=4))
 
 
 def pairwise_auc(labels, scores) -> float:
