@@ -111,10 +111,11 @@ def _parser() -> ArgumentParser:
         parsers = {}
         for name, job in jobs.items():
             text = inspect.getdoc(job).replace("``", "")
-            own = parsers[job] = choices.add_parser(name, help=text.split("\n")[0], description=text)
+            own = choices.add_parser(name, help=text.splitlines()[0], description=text)
             own.set_defaults(action=partial(action, job))
             own.add_argument("--save", help="new folder for the result: CSV if *.csv, else Parquet")
             own.add_argument("--show", type=int, default=50, help="rows to print without --save")
+            parsers[job] = own
         return parsers
 
     for job, own in add_jobs("run", "run a batch job", BATCH_JOBS, _run).items():

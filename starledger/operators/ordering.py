@@ -78,7 +78,8 @@ def running_totals(rows: DataFrame, order: Column, measures: list[str]) -> DataF
     its own task, starting from the total of the ranges before it. The ranges are stored, because
     Spark could draw other boundaries for each of the two branches that read them.
     """
-    ranges = materialize(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    numbered = rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(numbered)
 
     # One row per range, so the windows over it and its broadcast are bounded by the partitions.
     subtotals = ranges.groupBy("_range").agg(*[F.sum(name).alias(name) for name in measures])

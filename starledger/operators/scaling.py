@@ -28,7 +28,7 @@ def standardise(vectors: DataFrame) -> DataFrame:
 
 
 def slot_statistics(space: FeatureSpace, rows: DataFrame, category_counts: DataFrame) -> DataFrame:
-    """Each slot of ``space`` with its ``n_nonzero``, ``mean`` and ``std``, without building vectors.
+    """Each slot of ``space`` with its ``n_nonzero``, ``mean`` and ``std``. No vector is built.
 
     Args:
         rows: the rows to describe, with the numeric columns.
@@ -36,7 +36,7 @@ def slot_statistics(space: FeatureSpace, rows: DataFrame, category_counts: DataF
     """
     figures = union_all([_numeric_figures(rows, space.numeric), _one_hot_figures(category_counts)])
     slots = space.describe(rows.sparkSession)
-    same_slot = [slots.source_column == figures.column_name, slots.category.eqNullSafe(figures.value)]
+    same_slot = F.expr("source_column = column_name AND category <=> value")
     return slots.join(figures, same_slot, "left").drop("column_name", "value").fillna(0)
 
 

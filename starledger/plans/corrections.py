@@ -39,7 +39,8 @@ def restated_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
     Reports count every fact row, so ``overstated_sales`` is what repeats and corrected lines add.
     """
-    sales = read_table(spark, folder, SALES).withColumn("order_month", F.trunc("order_date", "month"))
+    order_month = F.trunc("order_date", "month")
+    sales = read_table(spark, folder, SALES).withColumn("order_month", order_month)
     latest = first_per_key(sales, ORDER_LINE_KEY, F.desc("loaded_at"))
     restated = sales_totals(latest, "order_month").toDF("order_month", "n_lines", "restated_sales")
     both = union_all([sales_totals(sales, "order_month"), restated])

@@ -18,12 +18,12 @@ from starledger.operators.ordering import Number
 from starledger.operators.splitting import SEED, TEST, TRAIN, check_split, exact_split, stable_split
 from starledger.operators.star import Dimension, join_dimensions
 from starledger.operators.unions import stack
-from starledger.plans.measures import NEW_SALES_FROM, loaded_before
+from starledger.plans.measures import NEW_SALES_FROM, identity_columns, loaded_before
 from starledger.plans.reports import INCOME_REGION, with_region
 from starledger.runtime import concurrently
 from starledger.sources.folders import read_table
 from starledger.sources.parquet_tables import write_parquet
-from starledger.sources.schemas import DELIVERY_KEY, SALES
+from starledger.sources.schemas import SALES
 from starledger.sources.scratch import materialize, scratch_folder
 from starledger.warehouse import Warehouse
 
@@ -77,7 +77,7 @@ class CustomerValues:
         return Dimension("labels", "customer_key", labels, unique=True)
 
     def draw_sides(self, seed: int = SEED) -> Column:
-        """'train' or 'test' for a row's ``customer_key``, in an ``exact_split`` of the customers."""
+        """'train' or 'test' for a row's ``customer_key``, by an ``exact_split``."""
         return exact_split(self.revenue, "customer_key", seed=seed)
 
     def summary(self) -> DataFrame:
@@ -129,7 +129,8 @@ def label_rows(spark: SparkSession, folder: str) -> DataFrame:
     sales = read_table(spark, folder, SALES)
     customers = CustomerValues.exact(sales)
     weight = labelling.class_weight(customers.labelled(), "n_rows").alias("class_weight")
-    return labelled_sales(sales, customers).select(*DELIVERY_KEY, "customer_key", "label", weight)
+    labelled = labelled_sales(sales, customers)
+    return labelled.select(*identity_columns(sales), "customer_key", "label", weight)
 
 
 def high_value_by_income_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +199,8 @@ def split_rows(
     The tables, ``<output>/train_sales`` and ``<output>/test_sales``, are checked and returned.
     """
     output = output or scratch_folder(spark)
-    sales = read_table(spark, folder, SALES).select(*DELIVERY_KEY, "customer_key", "sales_amount")
+    fact = read_table(spark, folder, SALES)
+    sales = fact.select(*identity_columns(fact), "customer_key", "sales_amount")
     customers = CustomerValues.exact(sales)
     side = customers.draw_sides(seed)
 

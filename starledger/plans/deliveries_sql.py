@@ -12,7 +12,8 @@ _FITS = {
                AND {0} NOT LIKE '0000%' AND try_cast({0} AS DATE) IS NOT NULL""",
 }
 _TEXTS = ", ".join(
-    f"""nullif(if(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '') AS {name}"""
+    f"""nullif(if(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '')
+        AS {name}"""
     for name in SALES_FIELDS
 )
 _ALL_FIT = " AND ".join(

@@ -18,9 +18,9 @@ from starledger.operators.star import Dimension, join_dimensions
 from starledger.operators.unions import union_all
 from starledger.operators.vectors import FEATURES, FeatureSpace
 from starledger.plans.customers import CustomerValues, with_customer_key
-from starledger.plans.measures import NEW_SALES_FROM, loaded_before
+from starledger.plans.measures import NEW_SALES_FROM, identity_columns, loaded_before
 from starledger.runtime import concurrently, literal_table, use_all_cores
-from starledger.sources.schemas import DELIVERY_KEY, DIMENSIONS, SALES
+from starledger.sources.schemas import DIMENSIONS, SALES
 from starledger.sources.scratch import materialize
 from starledger.warehouse import CUSTOMER_BRANCH, PRODUCT_BRANCH, Warehouse
 
@@ -56,9 +56,6 @@ LEAKING_MEASURES = ("order_quantity", "sales_amount")
 
 DATE_PARTS = ("order_year", "order_month", "order_day")
 
-# What is kept of a sale beside its features.
-EXAMPLE_COLUMNS = (*DELIVERY_KEY, "customer_key", "label")
-
 _CATEGORY_TABLES = (*PRODUCT_BRANCH, *CUSTOMER_BRANCH)
 
 
@@ -155,6 +152,11 @@ class Examples:
         )
         return cls(warehouse, sales, customers, space)
 
+    @property
+    def header(self) -> list[str]:
+        """What is kept of a sale beside its features: its identity, customer and label."""
+        return [*identity_columns(self.sales), "customer_key", "label"]
+
     def table(self, attributes: Collection[str]) -> DataFrame:
         """One encoded and filled row per sale, with its ``label``."""
         dimensions = [*self.warehouse.dimensions(DIMENSIONS), self.customers.label_dimension()]
@@ -162,8 +164,8 @@ class Examples:
         return encode_sales(sales, dimensions, self.space.categories, [*attributes, "label"])
 
     def store(self, columns: Collection[str] = (FEATURES,)) -> DataFrame:
-        """Store ``EXAMPLE_COLUMNS`` and the given vector columns for the models to read."""
-        return self.space.store(self.table(self.space.numeric), EXAMPLE_COLUMNS, columns)
+        """Store the ``header`` and the given vector columns for the models to read."""
+        return self.space.store(self.table(self.space.numeric), self.header, columns)
 
 
 def feature_statistics(warehouse: Warehouse) -> DataFrame:
@@ -198,8 +200,8 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
         for name, values in categories.items()
     ]
     dimensions = warehouse.dimensions(_CATEGORY_TABLES)
-    indexed = _join_indexed(use_all_cores(sales), dimensions, categories, attributes=[])
-    return indexed.select(*DELIVERY_KEY, *vectors)
+    indexed = _join_indexed(use_all_cores(sales), dimensions, categories, [])
+    return indexed.select(*identity_columns(sales), *vectors)
 
 
 def encode_new_rows(spark: SparkSession, folder: str, new_from: str = NEW_SALES_FROM) -> DataFrame:
@@ -212,14 +214,14 @@ def encode_new_rows(spark: SparkSession, folder: str, new_from: str = NEW_SALES_
         for name, values in categories.items()
     ]
     dimensions = warehouse.dimensions(_CATEGORY_TABLES)
-    return _join_indexed(sales.where(~is_old), dimensions, categories, list(categories)).selectExpr(
-        *DELIVERY_KEY, *map(index_column, categories), f"{' + '.join(['0', *unseen])} AS n_unseen"
-    )
+    indexed = _join_indexed(sales.where(~is_old), dimensions, categories, list(categories))
+    n_unseen = F.expr(" + ".join(["0", *unseen])).alias("n_unseen")
+    return indexed.select(*identity_columns(sales), *map(index_column, categories), n_unseen)
 
 
 def model_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Build the labelled, encoded and filled table from which the classifiers learn."""
-    warehouse = Warehouse.open(spark, folder)
+    warehouse = Warehouse.load(spark, folder)
     examples = Examples.learn(warehouse)
     table = examples.table(warehouse.wide_fact_columns().keys() - FREE_TEXT_COLUMNS)
     last = [*map(index_column, examples.space.categories), "label"]
@@ -234,10 +236,10 @@ def feature_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Assemble one labelled sparse feature vector per sale."""
-    examples = Examples.learn(Warehouse.open(spark, folder))
+    examples = Examples.learn(Warehouse.load(spark, folder))
     vector = examples.space.vector()
     return examples.table(examples.space.numeric).select(
-        *EXAMPLE_COLUMNS,
+        *examples.header,
         vector["size"].alias("n_slots"),
         vector["indices"].alias("slots"),
         vector["values"].alias("slot_values"),
@@ -246,10 +248,10 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the mean and the sample standard deviation of every feature."""
-    return feature_statistics(Warehouse.open(spark, folder)).drop("kind", "n_nonzero")
+    return feature_statistics(Warehouse.load(spark, folder)).drop("kind", "n_nonzero")
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Standardise every sale's features to mean 0 and standard deviation 1."""
-    vectors = Examples.learn(Warehouse.open(spark, folder)).store()
-    return scaling.standardise(vectors).select(*DELIVERY_KEY, "label", scaling.SCALED_FEATURES)
+    vectors = Examples.learn(Warehouse.load(spark, folder)).store()
+    return scaling.standardise(vectors).drop("customer_key", FEATURES)

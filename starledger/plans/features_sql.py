@@ -93,7 +93,8 @@ _WITH_VECTORS = f"{_with_indexes()}, {_VECTORS}"
 
 DENSE_VECTORS = f"{_WITH_VECTORS} SELECT * FROM vectors"
 
-DENSE_VECTORS_LEARNED_BEFORE_2024 = f"{_with_indexes(_BEFORE_2024)}, {_VECTORS} SELECT * FROM vectors"
+DENSE_VECTORS_LEARNED_BEFORE_2024 = f"""{_with_indexes(_BEFORE_2024)}, {_VECTORS}
+SELECT * FROM vectors"""
 
 MODEL_DATASET = f"{_WITH_VECTORS} SELECT * FROM dataset"
 

@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.money import MONEY, money_total
+from starledger.sources.schemas import DELIVERY_KEY
 
 # Jobs that set newly loaded sales against earlier ones divide them here unless told otherwise.
 NEW_SALES_FROM = "2024-01-01"
 
 
+def identity_columns(sales: DataFrame) -> list[str]:
+    """The columns of ``DELIVERY_KEY`` that are present. A plain export has no load time."""
+    return [name for name in DELIVERY_KEY if name in sales.columns]
+
+
 def sales_totals(sales: DataFrame, *keys: str | Column) -> DataFrame:
     """``n_rows`` and the exact ``total_sales`` per key. Repeats and corrections all count."""
     total = money_total("sales_amount").alias("total_sales")

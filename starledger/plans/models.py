@@ -21,7 +21,7 @@ from starledger.operators.unions import stack
 from starledger.operators.vectors import FEATURES, TREE_FEATURES, FeatureSpace
 from starledger.plans.customers import CustomerValues
 from starledger.plans.experiment import Experiment
-from starledger.plans.features import EXAMPLE_COLUMNS, Examples, categorical_columns
+from starledger.plans.features import Examples, categorical_columns
 from starledger.runtime import concurrently, literal_table
 from starledger.sources.schemas import SALES
 from starledger.sources.scratch import materialize
@@ -30,12 +30,12 @@ from starledger.warehouse import CUSTOMER_BRANCH, Warehouse
 
 def model_metrics(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Compare logistic regression and boosted trees on one customer-disjoint split."""
-    return Experiment.prepare(Warehouse.open(spark, folder), seed).compare()
+    return Experiment.prepare(Warehouse.load(spark, folder), seed).compare()
 
 
 def model_metrics_leak_free(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Compare both classifiers without keys as features, learning nothing from the test side."""
-    experiment = Experiment.prepare_leak_free(Warehouse.open(spark, folder), seed)
+    experiment = Experiment.prepare_leak_free(Warehouse.load(spark, folder), seed)
     kinds = [slot.kind for slot in experiment.examples.space.slots()]
     slots = {f"n_{kind}_slots": F.lit(kinds.count(kind)) for kind in ("numeric", "one_hot")}
     return experiment.compare().withColumns(slots)
@@ -43,13 +43,13 @@ def model_metrics_leak_free(spark: SparkSession, folder: str, seed: int = SEED)
 
 def lr_predict(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Train the logistic regression on the train customers' sales, and score every sale."""
-    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed, [FEATURES])
+    experiment = Experiment.prepare(Warehouse.load(spark, folder), seed, [FEATURES])
     return score(fit_logistic(experiment.train), experiment.both_sides, LOGISTIC_THRESHOLD)
 
 
 def lr_weighted_predict(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Train the logistic regression with both classes weighing the same, and score every sale."""
-    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed, [FEATURES])
+    experiment = Experiment.prepare(Warehouse.load(spark, folder), seed, [FEATURES])
     weight = class_weight(experiment.examples.customers.labelled(), "n_rows")
     weighted = experiment.vectors.withColumns({"class_weight": weight, "split": experiment.side})
     model = fit_logistic(weighted.where(F.col("split") == TRAIN), weightCol="class_weight")
@@ -58,7 +58,7 @@ def lr_weighted_predict(spark: SparkSession, folder: str, seed: int = SEED) -> D
 
 def lr_threshold_sweep(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Compare decision thresholds for the logistic regression on the test customers' sales."""
-    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed, [FEATURES])
+    experiment = Experiment.prepare(Warehouse.load(spark, folder), seed, [FEATURES])
     scored = score(fit_logistic(experiment.train), experiment.test, LOGISTIC_THRESHOLD)
     return evaluation.threshold_sweep(scored, "probability")
 
@@ -67,7 +67,7 @@ def lr_cross_validation(
     spark: SparkSession, folder: str, n_folds: int = 5, seed: int = SEED
 ) -> DataFrame:
     """Score every sale with a logistic regression that never saw its customer."""
-    examples = Examples.learn(Warehouse.open(spark, folder))
+    examples = Examples.learn(Warehouse.load(spark, folder))
     deal = partial(exact_folds, examples.customers.revenue, "customer_key", n_folds, seed)
     fold, vectors = concurrently(spark, [deal, examples.store])
 
@@ -78,20 +78,21 @@ def lr_cross_validation(
     numbers = range(1, n_folds + 1)
     scored = concurrently(spark, [partial(hold_out, number) for number in numbers])
     by_fold = stack(dict(zip(numbers, scored, strict=True)), "fold")
-    return by_fold.select(*EXAMPLE_COLUMNS, "fold", "probability", "prediction")
+    return by_fold.select(*examples.header, "fold", "probability", "prediction")
 
 
 def gbt_predict(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Train the boosted trees on the train customers' sales, and score every sale."""
-    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed, [TREE_FEATURES])
+    experiment = Experiment.prepare(Warehouse.load(spark, folder), seed, [TREE_FEATURES])
     return score(fit_boosted_trees(experiment.train), experiment.both_sides, BOOSTING_THRESHOLD)
 
 
 def gbt_loss_by_round(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Trace train and test loss as trees are added, and mark where the test loss is least."""
-    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed, [TREE_FEATURES])
+    experiment = Experiment.prepare(Warehouse.load(spark, folder), seed, [TREE_FEATURES])
     model = fit_boosted_trees(experiment.train)
-    traces = [partial(log_loss_by_trees, model, side) for side in (experiment.train, experiment.test)]
+    sides = (experiment.train, experiment.test)
+    traces = [partial(log_loss_by_trees, model, side) for side in sides]
     train_losses, test_losses = concurrently(spark, traces)
     best = test_losses.index(min(test_losses))
     rows = [(at + 1, loss, test_losses[at], at == best) for at, loss in enumerate(train_losses)]
@@ -104,7 +105,7 @@ def gbt_feature_importance(spark: SparkSession, folder: str, seed: int = SEED) -
 
     The trees learn from the plain vector here, so that each category's gain has its own slot.
     """
-    experiment = Experiment.prepare(Warehouse.open(spark, folder), seed, [FEATURES])
+    experiment = Experiment.prepare(Warehouse.load(spark, folder), seed, [FEATURES])
     importance = fit_boosted_trees(experiment.train, featuresCol=FEATURES).featureImportances
     return experiment.examples.space.describe(spark, importance=importance).drop("kind")
 

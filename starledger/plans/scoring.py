@@ -8,9 +8,9 @@ from starledger.operators.classifiers import LOGISTIC_THRESHOLD, fit_logistic
 from starledger.operators.scaling import fit_scaler
 from starledger.operators.scorecard import Scorecard
 from starledger.plans.features import Examples, encode_sales
-from starledger.plans.measures import NEW_SALES_FROM, loaded_before
+from starledger.plans.measures import NEW_SALES_FROM, identity_columns, loaded_before
 from starledger.runtime import concurrently, literal_table
-from starledger.sources.schemas import DELIVERY_KEY, DIMENSIONS, SALES
+from starledger.sources.schemas import DIMENSIONS, SALES
 from starledger.sources.scratch import scratch_folder
 from starledger.warehouse import Warehouse
 
@@ -36,12 +36,12 @@ def score_sales(warehouse: Warehouse, sales: DataFrame, scorecard: Scorecard) ->
     space = scorecard.space
     encoded = encode_sales(sales, warehouse.dimensions(DIMENSIONS), space.categories, space.numeric)
     scored = scorecard.score(encoded)
-    return scored.select(*DELIVERY_KEY, "customer_key", "probability", "prediction")
+    return scored.select(*identity_columns(sales), "customer_key", "probability", "prediction")
 
 
 def lr_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the logistic regression on all sales, and show each standardised feature's weight."""
-    scorecard = fit_scorecard(Warehouse.open(spark, folder))
+    scorecard = fit_scorecard(Warehouse.load(spark, folder))
     slots = scorecard.space.describe(spark, coefficient=scorecard.coefficients).drop("kind")
     intercept = [(-1, "intercept", None, scorecard.intercept)]
     return literal_table(spark, intercept, slots.schema.toDDL()).unionByName(slots)
@@ -55,7 +55,7 @@ def saved_model_scoring(
     The model is the one in ``<output>/model``. If there is none yet, it is first fitted on the
     sales loaded before ``new_from`` and saved.
     """
-    warehouse = Warehouse.open(spark, folder)
+    warehouse = Warehouse.load(spark, folder)
     output = output or scratch_folder(spark)
     sales, is_old = warehouse.clean(SALES), loaded_before(new_from)
     scorecard = saved_scorecard(warehouse, f"{output}/model", sales.where(is_old))

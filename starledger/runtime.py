@@ -37,8 +37,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The session's ``spark.sql.files.maxPartitionBytes``."""
+    return _settings(spark).filesMaxPartitionBytes()
+
+
+def _settings(spark: SparkSession) -> Any:
+    """The session's settings with sizes as numbers; ``spark.conf`` gives them as text."""
+    return spark._jsparkSession.sessionState().conf()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -50,12 +59,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan of only a few splits over the cluster, ahead of work that is heavy per row.
 
-    A table that is large enough to keep every core busy is returned as it is, without a shuffle.
+    A table that is large enough to keep half the cores busy is returned as it is, unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 + size // _MIN_SPLIT_BYTES else rows
+    splits, tasks = 1 + size // _MIN_SPLIT_BYTES, min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks >= 2 * splits else rows
 
 
 def literal_array(values: Iterable, element_type: str) -> Column:

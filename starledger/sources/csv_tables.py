@@ -10,18 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starledger.runtime import concurrently
+from starledger.runtime import concurrently, estimated_bytes, split_bytes
 
-# Quotes are escaped by doubling, as in RFC 4180. Spark's default would eat backslashes.
+# Quotes are escaped by doubling, as in RFC 4180. Spark's defaults would eat backslashes and NULs.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 # A file whose values may hold line breaks is read by one task, so written files stay moderate.
 _MAX_ROWS_PER_FILE = 2_000_000
+_MAX_SPLITS_PER_TASK = 8
+
 _LINE_END_PROBES = 32
 
 
@@ -38,24 +41,22 @@ def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
     ).csv(path, mode=mode)
 
 
-def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str], *, multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read a headed CSV file, or a folder of such files, as a typed table.
 
     The header decides which columns there are; its names are put in snake case and looked up in
-    ``types``. The types of any further columns are inferred, which takes an extra pass. Empty fields
-    are null. A record of the wrong length, a file with another header or a value that does not fit
-    its type stops the read.
-
-    Pass ``multiline=False`` if no value holds a line break; Spark can then split large files.
+    ``types``. The types of any further columns are inferred, which takes an extra pass. Empty
+    fields are null. A record of the wrong length, a file with another header or a value that does
+    not fit its type stops the read.
     """
     header = _first_line(spark, path)
     if not header:
         raise FileNotFoundError(f"No CSV file with a header at {path}")
     names = next(csv.reader([header.removesuffix("\r")]))
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    if multiline and header.endswith("\r") and _files_agree_on_crlf(spark, path):
+    lines = spark.read.text(path)
+    whole_files = not _should_split(lines)
+    reader = spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False)
+    if whole_files and header.endswith("\r") and _files_agree_on_crlf(lines):
         # Spark can detect line ends by itself, but then also rewrites those inside quoted values.
         reader = reader.option("lineSep", "\r\n")
     columns = list(map(snake_case, names))
@@ -73,12 +74,23 @@ def _first_line(spark: SparkSession, path: str) -> str:
     return row.value if row else ""
 
 
-def _files_agree_on_crlf(spark: SparkSession, path: str) -> bool:
+def _should_split(lines: DataFrame) -> bool:
+    """Whether some file is too large for one task, and files can safely be cut at any line end.
+
+    They can unless a value holds a line break, which leaves a line with an odd number of quotes.
+    """
+    limit = _MAX_SPLITS_PER_TASK * split_bytes(lines.sparkSession)
+    if estimated_bytes(lines) <= limit or lines.where(f"_metadata.file_size > {limit}").isEmpty():
+        return False
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def _files_agree_on_crlf(lines: DataFrame) -> bool:
     """Probe files from all over the folder. One that slips through fails the header check."""
-    files = spark.read.text(path).inputFiles()
+    spark, files = lines.sparkSession, lines.inputFiles()
     probes = files[:: 1 + len(files) // _LINE_END_PROBES]
-    lines = concurrently(spark, [partial(_first_line, spark, unquote(file)) for file in probes])
-    return all(line.endswith("\r") for line in lines if line)
+    headers = concurrently(spark, [partial(_first_line, spark, unquote(file)) for file in probes])
+    return all(header.endswith("\r") for header in headers if header)
 
 
 def _typed(name: str, data_type: str) -> Column:

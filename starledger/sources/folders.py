@@ -8,22 +8,28 @@ from starledger.sources.schemas import COLUMN_TYPES
 from starledger.sources.scratch import materialize
 
 
-def read_table(
-    spark: SparkSession, folder: str, table: str, *, multiline: bool = True, staged: bool = False
-) -> DataFrame:
-    """Open one raw table.
+class TableFolder:
+    """A folder in which ``<table>.parquet`` is Parquet, and ``<table>.csv`` or ``<table>`` is CSV.
 
-    ``<table>.parquet`` is Parquet; ``<table>.csv`` or plain ``<table>`` is headed CSV. Each may be
-    a file or a folder of files, and the name may be in CamelCase. Parquet wins if both are there.
-
-    Args:
-        multiline: whether CSV values may hold line breaks; see ``read_csv``.
-        staged: whether to parse CSV now, into a scratch table, rather than on every use.
+    Each may be a file or a folder of files, and the name may be in CamelCase. Parquet wins if both
+    are there.
     """
-    entries = {snake_case(name): f"{folder}/{name}" for name in list_names(spark, folder)}
-    if path := entries.get(f"{table}_parquet"):
-        return spark.read.parquet(path)
-    if path := entries.get(f"{table}_csv") or entries.get(table):
-        rows = read_csv(spark, path, COLUMN_TYPES[table], multiline=multiline)
-        return materialize(rows) if staged else rows
-    raise FileNotFoundError(f"Table {table} has no Parquet or CSV files in {folder}")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._paths = {snake_case(name): f"{folder}/{name}" for name in list_names(spark, folder)}
+
+    def read(self, table: str, *, staged: bool = False) -> DataFrame:
+        """Open one raw table. If ``staged``, CSV is parsed now and not on every use."""
+        if path := self._paths.get(f"{table}_parquet"):
+            return self._spark.read.parquet(path)
+        if path := self._paths.get(f"{table}_csv") or self._paths.get(table):
+            rows = read_csv(self._spark, path, COLUMN_TYPES[table])
+            return materialize(rows) if staged else rows
+        raise FileNotFoundError(f"Table {table} has no Parquet or CSV files in {self._folder}")
+
+
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Open a single raw table of a ``TableFolder``."""
+    return TableFolder(spark, folder).read(table)

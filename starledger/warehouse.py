@@ -14,7 +14,7 @@ from starledger.functions.parsing import parse_date, parse_integer, parse_number
 from starledger.operators.cleaning import CleaningRules, clean
 from starledger.operators.star import Dimension, join_dimensions
 from starledger.runtime import concurrently
-from starledger.sources.folders import read_table
+from starledger.sources.folders import TableFolder
 from starledger.sources.schemas import (
     CATEGORY,
     CUSTOMER,
@@ -74,14 +74,14 @@ class Warehouse:
         self._clean: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, *, multiline: bool = True) -> "Warehouse":
-        """The warehouse whose tables lie in ``folder`` as Parquet or CSV; see ``read_table``."""
-        return cls(spark, partial(read_table, spark, folder, multiline=multiline))
+    def open(cls, spark: SparkSession, folder: str) -> "Warehouse":
+        """The warehouse whose tables lie in ``folder`` as Parquet or CSV; see ``TableFolder``."""
+        return cls(spark, TableFolder(spark, folder).read)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, *, multiline: bool = True) -> "Warehouse":
+    def load(cls, spark: SparkSession, folder: str) -> "Warehouse":
         """Like ``open``, for work that reads the tables many times: CSV is parsed just once."""
-        warehouse = cls(spark, partial(read_table, spark, folder, multiline=multiline, staged=True))
+        warehouse = cls(spark, partial(TableFolder(spark, folder).read, staged=True))
         warehouse.raw_tables(STAR_TABLES)
         return warehouse
 

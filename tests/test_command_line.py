@@ -15,8 +15,8 @@ from starledger.sources.schemas import COUNTRY, SALES, STAR_TABLES
 from tests.helpers import assert_matches_sql, run_sql, sql_rows
 
 
-def test_full_run_from_csv_files(spark, small, tmp_path):
-    for table, rows in Warehouse.open(spark, small).raw_tables(STAR_TABLES).items():
+def test_full_run_from_csv_files(spark, awkward, tmp_path):
+    for table, rows in Warehouse.open(spark, awkward).raw_tables(STAR_TABLES).items():
         # CSV cannot tell empty text from null, so the tables to compare with do not either.
         rows.replace("", None).write.parquet(f"{tmp_path}/tables/{table}.parquet")
         write_csv(rows, f"{tmp_path}/csv/{table}")
@@ -57,6 +57,27 @@ def test_full_run_from_csv_files(spark, small, tmp_path):
     assert len(learned) == 15
 
 
+def test_jobs_run_on_plain_exports_without_load_times(spark, small, tmp_path):
+    def camel_case(name: str) -> str:
+        return name.title().replace("_", "")
+
+    for table, rows in Warehouse.open(spark, small).raw_tables(STAR_TABLES).items():
+        plain = rows.drop("loaded_at", "sales_order_line_number", "sales_territory_key")
+        if table == SALES:
+            plain = plain.selectExpr("*", "0.5 * order_quantity AS freight")
+        renamed = plain.toDF(*map(camel_case, plain.columns))
+        write_csv(renamed, f"{tmp_path}/{camel_case(table)}.csv")
+
+    def run(job: str):
+        cli.main(["run", job, str(tmp_path), "--save", f"{tmp_path}/{job}"])
+        return spark.read.parquet(f"{tmp_path}/{job}")
+
+    assert run("quality_audit").count() == 17
+    assert run("feature_columns").where("source_column = 'freight'").count() == 1
+    assert run("lr_predict").count() == Warehouse.open(spark, small).raw(SALES).count()
+    assert_matches_sql(run("sales_by_income_region"), small, reports_sql.SALES_BY_INCOME_REGION)
+
+
 def test_a_jobs_parameters_are_options_and_its_result_can_be_saved(spark, small, tmp_path):
     arguments = ["run", "table_previews", small, "--n-rows", "2", "--save", f"{tmp_path}/rows.csv"]
     cli.main(arguments)

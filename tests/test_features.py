@@ -25,7 +25,7 @@ def rows(spark):
         "array('red', 'green', 'blue', 'Blue', 'grey', NULL)[id % 6] AS colour",
         "array('round', 'flat', 'flat', NULL)[pmod(hash(id, 2), 4)] AS shape",
     )
-    merit = "size + 4 * int(colour <=> 'red') - 3 * int(colour <=> 'blue') + 2 * int(shape <=> 'flat')"
+    merit = "size + decode(colour, 'red', 4, 'blue', -3, 0) + decode(shape, 'flat', 2, 0)"
     return rows.withColumn("label", F.expr(f"int({merit} > pmod(hash(id, 3), 7))"))
 
 
@@ -49,8 +49,8 @@ def test_vectors_equal_those_of_indexer_encoder_and_assembler(rows, vectors):
         VectorAssembler(inputCols=["size", *blocks], outputCol="features"),
     ]
     assembled = Pipeline(stages=stages).fit(rows).transform(rows)
-    ours, theirs = (dict(table.select("id", "features").collect()) for table in (vectors, assembled))
-    assert ours == theirs
+    ours, theirs = (table.select("id", "features").collect() for table in (vectors, assembled))
+    assert dict(ours) == dict(theirs)
 
 
 def test_trees_learn_the_same_from_paired_slots_as_from_one_hot_slots(vectors):

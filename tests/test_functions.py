@@ -23,6 +23,7 @@ amounts = st.one_of(
     st.integers(-(10**9), 10**9).map(lambda thousandths: thousandths / 1000),
     st.floats(-1e15, 1e15, exclude_min=True, exclude_max=True),
 )
+fields = st.text(' ,"\\aé😀', max_size=6)
 
 
 def apply(spark, function, texts) -> list:
@@ -55,7 +56,7 @@ def test_money_total_adds_amounts_rounded_half_up_to_cents(spark, values):
         ),
         (
             parse_date,
-            dict.fromkeys(["1980-02-29", " 1980-02-29 at\nnoon", "1980-02-29T1"], date(1980, 2, 29)),
+            dict.fromkeys(["1980-02-29", " 1980-02-29 at\n9", "1980-02-29T1"], date(1980, 2, 29)),
             [None, "", "1981-02-29", "1990", "1990-1-5", "05/01/1990", "1990-01-051"],
         ),
         (
@@ -72,7 +73,7 @@ def test_text_is_read_strictly_and_gives_null_otherwise(spark, function, readabl
 
 @few_examples
 @given(
-    records=st.lists(st.lists(st.text(' ,"\\aé😀', max_size=6), min_size=2, max_size=5), max_size=40),
+    records=st.lists(st.lists(fields, min_size=2, max_size=5), max_size=40),
     quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
 )
 def test_fields_written_by_the_csv_module_are_read_back(spark, records, quoting):

@@ -70,7 +70,8 @@ def test_the_fact_is_shuffled_once_for_all_large_dimensions_on_one_key(spark, sk
 
 
 def test_a_report_reads_only_the_columns_it_uses(spark, small):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(reports.region_map(spark, small)))
+    plan = physical_plan(reports.region_map(spark, small))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert {re.sub(r"#\w+", "", columns) for columns in scans} == {
         "customer_key,sales_amount",
         "customer_key,geography_key",

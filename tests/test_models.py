@@ -3,13 +3,15 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starledger import Warehouse
 from starledger.operators.evaluation import CELLS
 from starledger.operators.scorecard import Scorecard
 from starledger.plans import customers, customers_sql, features_sql, models, scoring, star_sql
-from starledger.plans.features import CATEGORICAL_COLUMNS, EXAMPLE_COLUMNS
-from starledger.sources.schemas import DELIVERY_KEY, SALES
+from starledger.plans.experiment import Experiment
+from starledger.plans.features import CATEGORICAL_COLUMNS
+from starledger.sources.schemas import CUSTOMER, DELIVERY_KEY, SALES
 from tests.helpers import ExactLogistic, bag, confusion, pairwise_auc, run_sql
 
 TOLERANCE = 0.002
@@ -38,7 +40,7 @@ def scored_with_vectors(job, spark, folder) -> tuple[pd.DataFrame, np.ndarray, n
     """The rows that a job scores, their dense feature vectors according to SQL, and the labels."""
     scored = in_order(job(spark, folder).toPandas())
     examples = table_of(folder, features_sql.DENSE_VECTORS)
-    identity = list(EXAMPLE_COLUMNS)
+    identity = [*DELIVERY_KEY, "customer_key", "label"]
     pd.testing.assert_frame_equal(scored[identity], examples[identity], check_dtype=False)
     return scored, np.stack(examples.vector), examples.label.to_numpy()
 
@@ -132,13 +134,13 @@ def test_an_empty_fact_cannot_be_learned_from(spark, empty):
 
 
 @pytest.fixture(scope="module")
-def predictions(spark, medium):
+def predictions(spark, awkward):
     jobs = {"lr": models.lr_predict, "gbt": models.gbt_predict}
-    return {name: job(spark, medium).toPandas() for name, job in jobs.items()}
+    return {name: job(spark, awkward).toPandas() for name, job in jobs.items()}
 
 
-def test_metrics_are_those_of_the_predictions_on_the_test_side(spark, medium, predictions):
-    metrics = models.model_metrics(spark, medium).collect()
+def test_metrics_are_those_of_the_predictions_on_the_test_side(spark, awkward, predictions):
+    metrics = models.model_metrics(spark, awkward).collect()
     assert [row.model for row in metrics] == list(predictions)
     for row in metrics:
         sides = dict(iter(predictions[row.model].groupby("split")))
@@ -148,17 +150,16 @@ def test_metrics_are_those_of_the_predictions_on_the_test_side(spark, medium, pr
         test = sides["test"]
         assert tuple(row[cell] for cell in CELLS) == confusion(test.label, test.prediction)
         assert row.auc == pytest.approx(pairwise_auc(test.label, test.probability), abs=0.003)
-        assert row.auc >= 0.65
 
 
-def test_thresholds_are_compared_on_the_test_side(spark, medium, predictions):
+def test_thresholds_are_compared_on_the_test_side(spark, awkward, predictions):
     test = predictions["lr"].query("split == 'test'")
     wanted = [(at, *confusion(test.label, test.probability > at / 100)) for at in range(5, 100, 5)]
-    assert [row[:5] for row in models.lr_threshold_sweep(spark, medium).collect()] == wanted
+    assert [row[:5] for row in models.lr_threshold_sweep(spark, awkward).collect()] == wanted
 
 
-def test_the_loss_of_all_trees_is_that_of_the_predictions(spark, medium, predictions):
-    losses = models.gbt_loss_by_round(spark, medium).toPandas().set_index("n_trees")
+def test_the_loss_of_all_trees_is_that_of_the_predictions(spark, awkward, predictions):
+    losses = models.gbt_loss_by_round(spark, awkward).toPandas().set_index("n_trees")
     assert list(losses.index) == list(range(1, 51))
     for name, side in predictions["gbt"].groupby("split"):
         assert losses.at[50, f"{name}_log_loss"] == pytest.approx(log_loss(side))
@@ -166,6 +167,11 @@ def test_the_loss_of_all_trees_is_that_of_the_predictions(spark, medium, predict
     assert list(losses.index[losses.is_best]) == [losses.test_log_loss.idxmin()]
 
 
+def test_both_models_recognise_held_out_customers(spark, medium):
+    areas = dict(models.model_metrics(spark, medium).select("model", "auc").collect())
+    assert areas["lr"] >= 0.65 and areas["gbt"] >= 0.65
+
+
 def test_the_trees_rely_on_income(spark, medium):
     found = in_order(models.gbt_feature_importance(spark, medium).toPandas())
     slots = table_of(medium, features_sql.FEATURE_COLUMNS)
@@ -175,7 +181,7 @@ def test_the_trees_rely_on_income(spark, medium):
 
 
 def test_leak_free_models_see_no_keys_and_no_categories_of_the_test_side(spark, medium):
-    sides = dict(customers.split_assignment(spark, medium).select("customer_key", "split").collect())
+    sides = {key: side for key, _, side in customers.split_assignment(spark, medium).collect()}
     star = table_of(medium, star_sql.STAR_FACT)
     train = star[star.customer_key.fillna(0).map(sides) == "train"]
     numeric = table_of(medium, features_sql.FEATURE_COLUMNS).query("kind == 'numeric'")
@@ -186,3 +192,21 @@ def test_leak_free_models_see_no_keys_and_no_categories_of_the_test_side(spark,
         assert row.n_numeric_slots == sum(~numeric.source_column.str.endswith(("_key", "_idx")))
         assert row.n_one_hot_slots == train[list(CATEGORICAL_COLUMNS)].nunique().sum()
         assert row.auc >= 0.65
+
+
+def test_changing_the_test_customers_leaves_a_leak_free_model_as_it_is(spark, awkward):
+    def with_other_test_customers(table: str):
+        rows = original.examples.warehouse.raw(table)
+        if table != CUSTOMER:
+            return rows
+        changes = {"yearly_income": 123_000, "english_occupation": "Lighthouse keeper"}
+        in_test = original.side == "test"
+        return rows.withColumns(
+            {name: F.when(in_test, value).otherwise(F.col(name)) for name, value in changes.items()}
+        )
+
+    original = Experiment.prepare_leak_free(Warehouse.open(spark, awkward))
+    changed = Experiment.prepare_leak_free(Warehouse(spark, with_other_test_customers))
+    assert changed.examples.space == original.examples.space
+    assert bag(changed.train) == bag(original.train)
+    assert bag(changed.test) != bag(original.test)

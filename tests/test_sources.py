@@ -3,6 +3,7 @@
 import csv
 from collections import Counter
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from starledger.sources.csv_tables import read_csv, snake_case, write_csv
 from starledger.sources.schemas import CATEGORY, CUSTOMER, SALES, STAR_TABLES
 from starledger.sources.scratch import materialize, scratch_folder
 from tests.awkward_warehouse import TEXTS, awkward_tables
-from tests.helpers import bag
+from tests.helpers import bag, session_settings
 
 TYPES = {"id": "int", "text": "string"}
 
@@ -38,9 +39,11 @@ def test_round_trip_changes_nothing_but_empty_text(spark, awkward, tmp_path, ope
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_values_survive_either_line_end_and_a_byte_order_mark(spark, tmp_path, line_end, encoding):
-    rows = list(enumerate(filter(None, TEXTS)))
+    mixtures = map("".join, product('a ,"\\\n\r\t\0#', repeat=3))
+    rows = list(enumerate([*filter(None, TEXTS), *mixtures]))
     path = write_file(tmp_path / "rows.csv", [list(TYPES), *rows], line_end, encoding)
-    assert bag(read_csv(spark, path, TYPES)) == Counter(rows)
+    write_csv(read_csv(spark, path, TYPES), f"{tmp_path}/copy")
+    assert bag(read_csv(spark, f"{tmp_path}/copy", TYPES)) == Counter(rows)
 
 
 def test_a_folder_may_mix_line_ends(spark, tmp_path):
@@ -50,11 +53,21 @@ def test_a_folder_may_mix_line_ends(spark, tmp_path):
     assert bag(read_csv(spark, str(tmp_path), TYPES)) == Counter(rows * 3)
 
 
+@pytest.mark.parametrize(("last_text", "is_split"), [('a, "b"', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last_text, is_split):
+    rows = list(enumerate([' back\\, "slash" '] * 2000 + [last_text]))
+    path = write_file(tmp_path / "rows.csv", [list(TYPES), *rows], "\r\n", "utf-8-sig")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        table = read_csv(spark, path, TYPES)
+        assert (table.rdd.getNumPartitions() > 1) == is_split
+        assert bag(table) == Counter(rows)
+
+
 def test_database_export_with_camel_case_names_and_further_columns(spark, tmp_path):
     header = ["CustomerKey", "YearlyIncome", "Phone", "TotalChildren", "LastVisit", "Title"]
     rows = [[1, "NULL", "007", 2, "2024-02-29", "NULL"], [2, 10000, "008", "", "", "Dr"]]
     write_file(tmp_path / "DimCustomer.csv", [header, *rows], "\r\n")
-    customers = Warehouse.open(spark, str(tmp_path), multiline=False).raw(CUSTOMER)
+    customers = Warehouse.open(spark, str(tmp_path)).raw(CUSTOMER)
     assert customers.columns == list(map(snake_case, header))
     assert sorted(customers.collect()) == [
         (1, None, "007", 2, date(2024, 2, 29), "NULL"),

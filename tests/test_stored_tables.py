@@ -79,12 +79,13 @@ def test_totals_are_added_once_and_only_to_the_buckets_they_touch(spark, tmp_pat
         add_totals(table, one_more, ["id"], 2, n_buckets=5)
 
 
-def test_a_refresh_leaves_stored_files_alone_and_adds_nothing_twice(spark, awkward, sales, tmp_path):
+def test_a_refresh_keeps_stored_files_and_adds_nothing_twice(spark, awkward, sales, tmp_path):
     warehouse, path = Warehouse.open(spark, awkward), str(tmp_path)
-    exports.build_monthly_table(warehouse, sales.where("loaded_at < '2024-12-01'"), path)
+    is_old = sales.loaded_at < "2024-12-01"
+    exports.build_monthly_table(warehouse, sales.where(is_old), path)
     before = data_files(tmp_path)
     for _ in range(2):
-        exports.refresh_monthly_table(warehouse, sales.where("loaded_at >= '2024-12-01'"), path, "a")
+        exports.refresh_monthly_table(warehouse, sales.where(~is_old), path, "december")
     assert before < data_files(tmp_path)
     stored = exports.read_monthly_table(spark, path).select(*exports.EXPORT_COLUMNS)
     assert_matches_sql(stored, awkward, REPORTING_ROWS)
