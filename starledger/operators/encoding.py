@@ -22,10 +22,10 @@ def index_column(column: str) -> str:
     return f"{column}_idx"
 
 
-def count_categories(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
-    """``n_rows`` per ``column_name`` and ``category``, where a row stands for ``weight`` rows."""
-    values = rows.unpivot(weight, list(columns), "column_name", "category")
-    return values.groupBy("column_name", "category").agg(F.sum(weight).alias("n_rows"))
+def count_categories(counted: DataFrame) -> DataFrame:
+    """``n_rows`` per ``column_name`` and ``category``, from categorical columns and a ``count``."""
+    values = counted.unpivot("count", None, "column_name", "category")
+    return values.groupBy("column_name", "category").agg(F.sum("count").alias("n_rows"))
 
 
 def number_categories(counts: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
-"""One row per key.
-
-Spark reduces each input partition ahead of the shuffle too, so a key with very many copies arrives
-as one row per partition.
-"""
+"""Choose rows by their key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.runtime import fits_broadcast
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
-    """The row of each key that comes first in ``order``."""
+    """The row of each key that comes first in ``order``.
+
+    Spark also reduces each input partition ahead of the shuffle, so a key with very many rows
+    arrives as one row per partition.
+    """
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
@@ -24,3 +26,14 @@ def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if any(data_type == "string" for name, data_type in rows.dtypes if name not in key):
         return first_per_key(rows, key, *key)
     return rows.dropDuplicates(list(key))
+
+
+def prefilter(table: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Ahead of a join, leave out the rows of a large table that a small load has no key for.
+
+    That spares the table a shuffle. If the load's keys are too many to broadcast, all rows stay.
+    """
+    keys = load.select(*key)
+    if not fits_broadcast(keys) or fits_broadcast(table):
+        return table
+    return table.join(F.broadcast(keys.distinct()), list(key), "left_semi")

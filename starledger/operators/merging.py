@@ -1,6 +1,6 @@
 """Merge a load into a stored table, touching only the partitions that the load concerns.
 
-Every merge is a single commit, and merging the same load again changes nothing.
+A merge that was interrupted can be run again, and merging the same load twice changes nothing.
 """
 
 from collections.abc import Sequence
@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.deduplication import first_per_key, one_per_key
+from starledger.operators.keys import first_per_key, one_per_key, prefilter
+from starledger.sources.files import list_names
+from starledger.sources.parquet_tables import write_partitions
 from starledger.sources.versioned import VersionedTable
 
 
@@ -31,7 +33,7 @@ def upsert_latest(
         has_news = dict(
             load.groupBy(*key)
             .agg(F.max(timestamp).alias("_arrived"))
-            .join(stored, list(key), "left")
+            .join(prefilter(stored, load, key), list(key), "left")
             .groupBy(F.expr(_month("_stored")))
             .agg(F.bool_or(is_newer))
             .collect()
@@ -44,22 +46,34 @@ def upsert_latest(
 
 
 def append_unseen(
-    table: VersionedTable, load: DataFrame, key: Sequence[str], timestamp: str
+    path: str, batch: DataFrame, key: Sequence[str], timestamp: str, batch_id: int
 ) -> None:
-    """Append one row for each key that ``table`` does not hold yet. The key is never null.
+    """Append one row for each key that no earlier batch brought. The key is never null.
 
-    The table itself is the memory of what was seen, however long ago. ``timestamp`` is part of the
-    key and the table is divided by its month, so a repeat's twin can only lie within the times that
-    the load covers in each month. No more than the key columns of those files is read.
+    The table is plain Parquet, divided by the ``month`` of ``timestamp`` and by ``batch``, and is
+    itself the memory of what was seen, however long ago. ``timestamp`` is part of the key, so only
+    the key columns of the times that the batch covers in each month have to be read.
     """
-    unseen = one_per_key(load, key)
-    if table.version:
-        ends = [F.min(timestamp).cast("string"), F.max(timestamp).cast("string")]
-        spans = load.groupBy(F.expr(_month(timestamp))).agg(*ends).collect()
-        covered = [f"`{timestamp}` BETWEEN '{first}' AND '{last}'" for _, first, last in spans]
-        seen = table.read({month for month, _, _ in spans}).where(" OR ".join(["false", *covered]))
-        unseen = unseen.join(seen, list(key), "left_anti").select(load.columns)
-    table.commit(unseen, _month(timestamp))
+    divided = batch.selectExpr("*", f"{_month(timestamp)} AS month", f"{batch_id}L AS batch")
+    seen = _stored_in_same_times(path, divided, timestamp).where(f"batch < {batch_id}").select(*key)
+    unseen = one_per_key(divided, key).join(prefilter(seen, batch, key), list(key), "left_anti")
+    write_partitions(unseen.select(divided.columns), path, ["month", "batch"], keep_others=True)
+
+
+def _stored_in_same_times(path: str, divided: DataFrame, timestamp: str) -> DataFrame:
+    """The stored rows from a batch's first to its last time in each month."""
+    spark = divided.sparkSession
+    stored = list_names(spark, path)
+    ends = [F.min(timestamp).cast("string"), F.max(timestamp).cast("string")]
+    spans = {
+        f"{path}/month={month}": f"`{timestamp}` BETWEEN '{first}' AND '{last}'"
+        for month, first, last in divided.groupBy("month").agg(*ends).collect()
+        if f"month={month}" in stored
+    }
+    if not spans:
+        return divided.where("false")
+    reader = spark.read.schema(divided.schema).option("basePath", path)
+    return reader.parquet(*spans).where(" OR ".join(spans.values()))
 
 
 def add_totals(

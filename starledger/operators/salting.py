@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.deduplication import one_per_key
+from starledger.operators.keys import one_per_key
 from starledger.runtime import shuffle_partitions
 
 _SALT = "_salt"

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.deduplication import one_per_key
+from starledger.operators.keys import one_per_key, prefilter
 from starledger.operators.salting import hot_keys, salted_lookup
 from starledger.runtime import fits_broadcast
 
@@ -114,7 +114,8 @@ def _join_by_shuffle(
     by_width = sorted(dimensions, key=lambda dimension: len(dimension.attributes))
     joined = rows
     for key in dict.fromkeys(dimension.key for dimension in by_width):
-        on_key = [_used_by(rows, dimension) for dimension in by_width if dimension.key == key]
+        used_members = partial(prefilter, load=rows, key=[key])
+        on_key = [each.transform(used_members) for each in by_width if each.key == key]
         if key == unique_key:
             for dimension in on_key:
                 joined = joined.join(dimension.members(), key, "left")
@@ -123,13 +124,19 @@ def _join_by_shuffle(
     return joined
 
 
-def _used_by(rows: DataFrame, dimension: Dimension) -> Dimension:
-    """A small load needs few members of a large dimension, so only those have to be shuffled."""
-    keys = rows.select(dimension.key)
-    if not fits_broadcast(keys):
-        return dimension
-    used = dimension.rows.join(F.broadcast(keys.distinct()), dimension.key, "left_semi")
-    return replace(dimension, rows=used)
+def count_per_member(
+    rows: DataFrame, dimensions: Sequence[Dimension], attributes: Collection[str] | None = None
+) -> list[DataFrame]:
+    """A table per foreign key of ``rows``: for each value, its ``count`` and its attributes.
+
+    Whatever concerns one attribute at a time can be measured on these, without joining ``rows``.
+    """
+    counted = []
+    for branch in _branches(rows, _narrowed(rows, dimensions, attributes)):
+        key = branch[0].key
+        per_key = rows.groupBy(key).count()
+        counted.append(join_dimensions(per_key, branch, attributes, unique_key=key).drop(key))
+    return counted
 
 
 def flag_matches(rows: DataFrame, flags: Mapping[str, Dimension]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.money import money_as_double
-from starledger.operators.deduplication import first_per_key
+from starledger.operators.keys import first_per_key
 from starledger.operators.merging import upsert_latest
 from starledger.operators.unions import union_all
 from starledger.plans.measures import loaded_before, sales_totals

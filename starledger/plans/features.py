@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starledger.operators import encoding, scaling
 from starledger.operators.cleaning import NUMERIC_TYPES, fill_by_type, with_date_parts
 from starledger.operators.encoding import Categories, index_column
-from starledger.operators.star import Dimension, join_dimensions
+from starledger.operators.star import Dimension, count_per_member, join_dimensions
 from starledger.operators.unions import union_all
 from starledger.operators.vectors import FEATURES, FeatureSpace
 from starledger.plans.customers import CustomerValues, with_customer_key
@@ -67,14 +67,9 @@ def categorical_columns(dimensions: Sequence[Dimension]) -> list[str]:
 
 def category_counts(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """The number of ``sales`` with each value of each categorical column."""
-    counts = []
-    for branch in (PRODUCT_BRANCH, CUSTOMER_BRANCH):
-        dimensions = warehouse.dimensions(branch)
-        if columns := categorical_columns(dimensions):
-            key = dimensions[0].key
-            per_key = sales.groupBy(key).count()
-            members = join_dimensions(per_key, dimensions, columns, unique_key=key)
-            counts.append(encoding.count_categories(members, columns, "count"))
+    dimensions = warehouse.dimensions(_CATEGORY_TABLES)
+    branches = count_per_member(sales, dimensions, CATEGORICAL_COLUMNS)
+    counts = [encoding.count_categories(each) for each in branches if each.columns != ["count"]]
     schema = "column_name string, category string, n_rows bigint"
     return union_all(counts or [literal_table(warehouse.spark, [], schema)])
 

@@ -122,7 +122,7 @@ def customer_level_predict(spark: SparkSession, folder: str, seed: int = SEED) -
     people = materialize(people.fillna(0, numeric))
 
     in_train = F.col("split") == TRAIN
-    counts = encoding.count_categories(people.where(in_train).withColumn("n", F.lit(1)), texts, "n")
+    counts = encoding.count_categories(people.where(in_train).selectExpr(*texts, "1 AS count"))
     space = FeatureSpace(numeric, encoding.collect_categories(counts, texts))
     vectors = space.store(encoding.index_categories(people, space.categories), labels.columns)
     return score(fit_logistic(vectors.where(in_train)), vectors, LOGISTIC_THRESHOLD)

@@ -1,9 +1,12 @@
 """Build and describe the wide fact."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starledger.operators.profiling import describe_columns
+from starledger.operators.cleaning import column_kind
+from starledger.operators.profiling import nulls_after_join
 from starledger.operators.star import flatten, shared_column_conflicts
+from starledger.runtime import literal_table
 from starledger.sources.schemas import DIMENSIONS, SALES
 from starledger.warehouse import CUSTOMER_BRANCH, PRODUCT_BRANCH, Warehouse
 
@@ -25,7 +28,15 @@ def star_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """Describe the wide fact: its shape, and each column's type and nulls."""
-    return describe_columns(star_fact(spark, folder))
+    warehouse = Warehouse.load(spark, folder)
+    sales, types = warehouse.clean(SALES), warehouse.wide_fact_columns()
+    columns = [(name, data_type, column_kind(data_type)) for name, data_type in types.items()]
+    return (
+        literal_table(spark, columns, "column_name string, data_type string, kind string")
+        .join(nulls_after_join(sales, warehouse.dimensions(DIMENSIONS)), "column_name")
+        .withColumn("n_rows", F.lit(sales.count()).cast("bigint"))
+        .withColumn("n_columns", F.lit(len(columns)))
+    )
 
 
 def duplicate_columns(spark: SparkSession, folder: str) -> DataFrame:

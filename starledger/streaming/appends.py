@@ -9,7 +9,7 @@ from starledger.plans import deliveries
 from starledger.plans.exports import EXPORT_COLUMNS, reporting_rows
 from starledger.plans.scoring import saved_scorecard, score_sales
 from starledger.sources.parquet_tables import write_parquet
-from starledger.sources.schemas import COLUMN_TYPES, DELIVERED_LINES, DELIVERY_KEY, SALES
+from starledger.sources.schemas import COLUMN_TYPES, DELIVERED_LINES, DELIVERY_KEY, SALES, ddl
 from starledger.streaming.job import StreamJob
 from starledger.warehouse import Warehouse
 
@@ -66,7 +66,8 @@ class DistinctFact(StreamJob):
     """Pass on each arriving fact row once, dropping exact repeats however late they come."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(self.table("distinct_sales"), batch, DELIVERY_KEY, "loaded_at")
+        append_unseen(f"{self.output}/distinct_sales", batch, DELIVERY_KEY, "loaded_at", batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("distinct_sales").read()
+        reader = self.spark.read.schema(ddl(COLUMN_TYPES[SALES]))
+        return reader.parquet(f"{self.output}/distinct_sales").drop("month", "batch")

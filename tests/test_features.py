@@ -31,7 +31,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def counts(rows):
-    return encoding.count_categories(rows.withColumn("n", F.lit(1)), TEXTS, "n")
+    return encoding.count_categories(rows.groupBy(TEXTS).count())
 
 
 @pytest.fixture(scope="module")

@@ -16,7 +16,7 @@ from starledger.sources.schemas import CUSTOMER, DATE, PRODUCT, SALES
 from starledger.streaming import appends, totals
 from starledger.streaming.job import read_arrivals
 from tests.awkward_warehouse import awkward_tables, write_table
-from tests.helpers import assert_matches_sql, bag
+from tests.helpers import NO_BROADCAST, assert_matches_sql, bag, session_settings
 
 STATEMENTS = {
     appends.CsvIngest: f"""SELECT * REPLACE (if(status = 'good', NULL, raw_line) AS raw_line)
@@ -98,3 +98,10 @@ def test_a_return_can_cost_a_product_its_lead(deliver):
     assert leaders == [("Americas", "plain", 50.0)]
     leaders = deliver(totals.TopProductPerRegion, [sale(9, -25.0)]).collect()
     assert leaders == [("Americas", "Unknown", 30.0)]
+
+
+def test_repeats_are_dropped_when_the_stored_keys_cannot_be_broadcast(spark, deliver):
+    rows = awkward_tables()[SALES]
+    with session_settings(spark, NO_BROADCAST):
+        deliver(appends.DistinctFact, rows[:400])
+        assert bag(deliver(appends.DistinctFact, rows[200:])) == Counter(set(rows))
