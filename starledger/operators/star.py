@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starledger.operators.keys import one_per_key, prefilter
 from starledger.operators.salting import hot_keys, salted_lookup
-from starledger.runtime import fits_broadcast
+from starledger.runtime import concurrently, fits_broadcast
+from starledger.sources.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,9 +63,9 @@ def join_dimensions(
         attributes: the dimension columns to add; all of them by default.
         unique_key: a column in which ``rows`` has no value twice, and which needs no salting.
     """
-    dimensions = _narrowed(rows, dimensions, attributes)
+    dimensions = _narrowed(rows.columns, dimensions, attributes)
     shuffled, broadcast = [], []
-    for root, *outer in _branches(rows, dimensions):
+    for root, *outer in _branches(rows.columns, dimensions):
         if all(fits_broadcast(dimension.rows) for dimension in outer):
             (broadcast if fits_broadcast(root.rows) else shuffled).append(root)
             broadcast += outer
@@ -80,11 +81,11 @@ def join_dimensions(
 
 
 def _narrowed(
-    rows: DataFrame, dimensions: Sequence[Dimension], attributes: Collection[str] | None
+    columns: Collection[str], dimensions: Sequence[Dimension], attributes: Collection[str] | None
 ) -> list[Dimension]:
     """The dimensions with just the new columns that are wanted or lead to another dimension."""
     needed = {*(attributes or ()), *(dimension.key for dimension in dimensions)}
-    taken = set(rows.columns)
+    taken = set(columns)
     narrowed = []
     for dimension in dimensions:
         new = [name for name in dimension.attributes if name not in taken]
@@ -94,11 +95,11 @@ def _narrowed(
     return narrowed
 
 
-def _branches(rows: DataFrame, dimensions: Sequence[Dimension]) -> list[list[Dimension]]:
-    """Each dimension that ``rows`` refers to, followed by those that are reached through it."""
+def _branches(columns: Collection[str], dimensions: Sequence[Dimension]) -> list[list[Dimension]]:
+    """Each dimension that one of the columns refers to, followed by those reached through it."""
     branches, branch_with_column = [], {}
     for dimension in dimensions:
-        if dimension.key in rows.columns:
+        if dimension.key in columns:
             branches.append(branch := [])
         elif (branch := branch_with_column.get(dimension.key)) is None:
             raise ValueError(f"No column {dimension.key} refers to {dimension.name}")
@@ -132,7 +133,7 @@ def count_per_member(
     Whatever concerns one attribute at a time can be measured on these, without joining ``rows``.
     """
     counted = []
-    for branch in _branches(rows, _narrowed(rows, dimensions, attributes)):
+    for branch in _branches(rows.columns, _narrowed(rows.columns, dimensions, attributes)):
         key = branch[0].key
         per_key = rows.groupBy(key).count()
         counted.append(join_dimensions(per_key, branch, attributes, unique_key=key).drop(key))
@@ -145,10 +146,27 @@ def flag_matches(rows: DataFrame, flags: Mapping[str, Dimension]) -> DataFrame:
     return join_dimensions(rows, marked, flags).fillna(False, list(flags))
 
 
-def flatten(dimensions: Sequence[Dimension]) -> DataFrame:
+def flatten(branch: Sequence[Dimension]) -> DataFrame:
     """One row per key of the first dimension, with the columns of those it leads to."""
-    first, *others = dimensions
-    return join_dimensions(first.members(), others)
+    root, *outer = branch
+    return join_dimensions(root.members(), outer)
+
+
+def store_flattened(
+    columns: Collection[str], dimensions: Sequence[Dimension], attributes: Collection[str]
+) -> list[Dimension]:
+    """Store the ``attributes`` as one table per foreign key among the fact's ``columns``.
+
+    Joining these gives the same rows as joining the dimensions. It pays when many loads follow, as
+    cleaning, de-duplicating and flattening are then not repeated for each.
+    """
+
+    def store(branch: Sequence[Dimension]) -> Dimension:
+        return replace(branch[0], rows=materialize(flatten(branch)), unique=True)
+
+    branches = _branches(columns, _narrowed(columns, dimensions, attributes))
+    writes = [partial(store, branch) for branch in branches]
+    return concurrently(dimensions[0].rows.sparkSession, writes) if writes else []
 
 
 def shared_column_conflicts(

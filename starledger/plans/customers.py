@@ -19,7 +19,7 @@ from starledger.operators.splitting import SEED, TEST, TRAIN, check_split, exact
 from starledger.operators.star import Dimension, join_dimensions
 from starledger.operators.unions import stack
 from starledger.plans.measures import NEW_SALES_FROM, identity_columns, loaded_before
-from starledger.plans.reports import INCOME_REGION, with_region
+from starledger.plans.reports import INCOME_REGION, regional_dimensions
 from starledger.runtime import concurrently
 from starledger.sources.folders import read_table
 from starledger.sources.parquet_tables import write_parquet
@@ -137,8 +137,9 @@ def high_value_by_income_region(spark: SparkSession, folder: str) -> DataFrame:
     """Show in which income groups and regions the high-value customers are, and their revenue."""
     warehouse = Warehouse.open(spark, folder)
     customers = CustomerValues.exact(warehouse.raw(SALES)).labelled()
+    dimensions = regional_dimensions(warehouse)
     return (
-        with_region(warehouse, customers, INCOME_REGION, unique_key="customer_key")
+        join_dimensions(customers, dimensions, INCOME_REGION, unique_key="customer_key")
         .dropna(subset=INCOME_REGION)
         .groupBy(*INCOME_REGION)
         .agg(

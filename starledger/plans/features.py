@@ -22,7 +22,7 @@ from starledger.plans.measures import NEW_SALES_FROM, identity_columns, loaded_b
 from starledger.runtime import concurrently, literal_table, use_all_cores
 from starledger.sources.schemas import DIMENSIONS, SALES
 from starledger.sources.scratch import materialize
-from starledger.warehouse import CUSTOMER_BRANCH, PRODUCT_BRANCH, Warehouse
+from starledger.warehouse import BOTH_BRANCHES, Warehouse
 
 # The text columns that become features, in the order of their slots.
 CATEGORICAL_COLUMNS = (
@@ -56,8 +56,6 @@ LEAKING_MEASURES = ("order_quantity", "sales_amount")
 
 DATE_PARTS = ("order_year", "order_month", "order_day")
 
-_CATEGORY_TABLES = (*PRODUCT_BRANCH, *CUSTOMER_BRANCH)
-
 
 def categorical_columns(dimensions: Sequence[Dimension]) -> list[str]:
     """Those of ``CATEGORICAL_COLUMNS`` that the dimensions have."""
@@ -67,7 +65,7 @@ def categorical_columns(dimensions: Sequence[Dimension]) -> list[str]:
 
 def category_counts(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """The number of ``sales`` with each value of each categorical column."""
-    dimensions = warehouse.dimensions(_CATEGORY_TABLES)
+    dimensions = warehouse.dimensions(BOTH_BRANCHES)
     branches = count_per_member(sales, dimensions, CATEGORICAL_COLUMNS)
     counts = [encoding.count_categories(each) for each in branches if each.columns != ["count"]]
     schema = "column_name string, category string, n_rows bigint"
@@ -175,7 +173,7 @@ def feature_statistics(warehouse: Warehouse) -> DataFrame:
 def string_index(spark: SparkSession, folder: str) -> DataFrame:
     """Number the values of each categorical column, most frequent first and null last."""
     warehouse = Warehouse.open(spark, folder)
-    columns = categorical_columns(warehouse.dimensions(_CATEGORY_TABLES))
+    columns = categorical_columns(warehouse.dimensions(BOTH_BRANCHES))
     counts = category_counts(warehouse, warehouse.clean(SALES))
     nulls = literal_table(spark, [(name, 0) for name in columns], "column_name string, n_rows long")
     return encoding.number_categories(
@@ -194,7 +192,7 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
         encoding.one_hot_array(index_column(name), len(values)).alias(f"{name}_vec")
         for name, values in categories.items()
     ]
-    dimensions = warehouse.dimensions(_CATEGORY_TABLES)
+    dimensions = warehouse.dimensions(BOTH_BRANCHES)
     indexed = _join_indexed(use_all_cores(sales), dimensions, categories, [])
     return indexed.select(*identity_columns(sales), *vectors)
 
@@ -208,7 +206,7 @@ def encode_new_rows(spark: SparkSession, folder: str, new_from: str = NEW_SALES_
         f"int({name} IS NOT NULL AND {index_column(name)} = {len(values)})"
         for name, values in categories.items()
     ]
-    dimensions = warehouse.dimensions(_CATEGORY_TABLES)
+    dimensions = warehouse.dimensions(BOTH_BRANCHES)
     indexed = _join_indexed(sales.where(~is_old), dimensions, categories, list(categories))
     n_unseen = F.expr(" + ".join(["0", *unseen])).alias("n_unseen")
     return indexed.select(*identity_columns(sales), *map(index_column, categories), n_unseen)

@@ -1,5 +1,6 @@
 """Fit the logistic regression once, save it, and score later sales with it."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.operators.classifiers import LOGISTIC_THRESHOLD, fit_logistic
 from starledger.operators.scaling import fit_scaler
 from starledger.operators.scorecard import Scorecard
+from starledger.operators.star import Dimension
 from starledger.plans.features import Examples, encode_sales
 from starledger.plans.measures import NEW_SALES_FROM, identity_columns, loaded_before
 from starledger.runtime import concurrently, literal_table
@@ -31,11 +33,12 @@ def saved_scorecard(warehouse: Warehouse, folder: str, sales: DataFrame | None =
     return Scorecard.load(warehouse.spark, folder)
 
 
-def score_sales(warehouse: Warehouse, sales: DataFrame, scorecard: Scorecard) -> DataFrame:
+def score_sales(
+    sales: DataFrame, dimensions: Sequence[Dimension], scorecard: Scorecard
+) -> DataFrame:
     """Score raw fact rows. Nothing is learned from them."""
     space = scorecard.space
-    encoded = encode_sales(sales, warehouse.dimensions(DIMENSIONS), space.categories, space.numeric)
-    scored = scorecard.score(encoded)
+    scored = scorecard.score(encode_sales(sales, dimensions, space.categories, space.numeric))
     return scored.select(*identity_columns(sales), "customer_key", "probability", "prediction")
 
 
@@ -59,4 +62,4 @@ def saved_model_scoring(
     output = output or scratch_folder(spark)
     sales, is_old = warehouse.clean(SALES), loaded_before(new_from)
     scorecard = saved_scorecard(warehouse, f"{output}/model", sales.where(is_old))
-    return score_sales(warehouse, sales.where(~is_old), scorecard)
+    return score_sales(sales.where(~is_old), warehouse.dimensions(DIMENSIONS), scorecard)

@@ -9,9 +9,16 @@ from starledger.plans import deliveries
 from starledger.plans.exports import EXPORT_COLUMNS, reporting_rows
 from starledger.plans.scoring import saved_scorecard, score_sales
 from starledger.sources.parquet_tables import write_parquet
-from starledger.sources.schemas import COLUMN_TYPES, DELIVERED_LINES, DELIVERY_KEY, SALES, ddl
-from starledger.streaming.job import StreamJob
-from starledger.warehouse import Warehouse
+from starledger.sources.schemas import (
+    COLUMN_TYPES,
+    DELIVERED_LINES,
+    DELIVERY_KEY,
+    DIMENSIONS,
+    SALES,
+    ddl,
+)
+from starledger.streaming.job import Lookups, StreamJob
+from starledger.warehouse import BOTH_BRANCHES, Warehouse
 
 
 class CsvIngest(StreamJob):
@@ -35,8 +42,11 @@ class FactExport(StreamJob):
 
     source_columns = tuple(name for name in EXPORT_COLUMNS if name in COLUMN_TYPES[SALES])
 
+    def lookups(self) -> Lookups:
+        return self.warehouse.dimensions(BOTH_BRANCHES), EXPORT_COLUMNS
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = reporting_rows(self.warehouse, batch)
+        rows = reporting_rows(batch, self.dimensions)
         write_parquet(rows, self.batch_path("reporting_sales", batch_id))
 
     def result(self) -> DataFrame:
@@ -51,11 +61,15 @@ class ScoreSales(StreamJob):
     """
 
     def __init__(self, warehouse: Warehouse, output: str):
-        super().__init__(warehouse, output)
         self.scorecard = saved_scorecard(warehouse, f"{output}/model")
+        super().__init__(warehouse, output)
+
+    def lookups(self) -> Lookups:
+        space = self.scorecard.space
+        return self.warehouse.dimensions(DIMENSIONS), [*space.numeric, *space.categories]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        scored = score_sales(self.warehouse, batch, self.scorecard)
+        scored = score_sales(batch, self.dimensions, self.scorecard)
         write_parquet(scored, self.batch_path("scored_sales", batch_id))
 
     def result(self) -> DataFrame:

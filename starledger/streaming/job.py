@@ -1,14 +1,18 @@
 """What all stream jobs share: their source, their checkpoint and their handling of replays."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starledger.operators.star import Dimension, store_flattened
 from starledger.sources.schemas import COLUMN_TYPES, SALES, ddl
 from starledger.sources.versioned import VersionedTable
 from starledger.warehouse import Warehouse
 
+Lookups = tuple[Sequence[Dimension], Collection[str]]
+
 
 def read_arrivals(spark: SparkSession, path: str, table: str, **options) -> DataFrame:
     """Stream the Parquet files of a raw table as they land in ``path``.
@@ -34,6 +38,14 @@ class StreamJob(ABC):
         self.spark = warehouse.spark
         self.output = output
         self._tables: dict[str, VersionedTable] = {}
+        self.dimensions = store_flattened(COLUMN_TYPES[self.source_table], *self.lookups())
+
+    def lookups(self) -> Lookups:
+        """The dimensions that batches are joined to, and the attributes needed of them.
+
+        They are read once per run, and kept ready for the batches as ``dimensions``.
+        """
+        return [], []
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: run a batch ``every`` so often ('5 minutes'), or catch up and stop."""

@@ -18,9 +18,9 @@ from starledger.plans.customers import (
     revenue_per_customer,
 )
 from starledger.runtime import literal_table
-from starledger.sources.schemas import CUSTOMER, DATE, PRODUCT
-from starledger.streaming.job import StreamJob
-from starledger.warehouse import Warehouse
+from starledger.sources.schemas import PRODUCT
+from starledger.streaming.job import Lookups, StreamJob
+from starledger.warehouse import FACT_KEYS, Warehouse
 
 
 class RunningTotals(StreamJob):
@@ -50,17 +50,19 @@ class QualityMonitor(RunningTotals):
 
     key = ("load_date",)
 
+    def lookups(self) -> Lookups:
+        return self.warehouse.dimensions(FACT_KEYS, cleaned=False), []
+
     def batch_totals(self, batch: DataFrame) -> DataFrame:
-        subjects = {PRODUCT: "product", CUSTOMER: "customer", DATE: "date"}
-        dimensions = self.warehouse.dimensions(subjects, cleaned=False)
+        flags = {dimension.name.removeprefix("dim_"): dimension for dimension in self.dimensions}
         rows = batch.select(
             F.to_date("loaded_at").alias("load_date"),
             null_cells(batch.columns).alias("nulls"),
-            *[dimension.key for dimension in dimensions],
+            *FACT_KEYS.values(),
         )
-        orphans = [F.expr(f"count_if(NOT `{name}`) AS orphan_{name}") for name in subjects.values()]
+        orphans = [F.count_if(~F.col(flag)).alias(f"orphan_{flag}") for flag in flags]
         return (
-            flag_matches(rows, {subjects[dimension.name]: dimension for dimension in dimensions})
+            flag_matches(rows, flags)
             .groupBy("load_date")
             .agg(F.count("*").alias("n_rows"), F.sum("nulls").alias("n_missing"), *orphans)
         )
@@ -72,8 +74,11 @@ class SalesByIncomeRegion(RunningTotals):
     key = reports.INCOME_REGION
     source_columns = ("customer_key", "sales_amount")
 
+    def lookups(self) -> Lookups:
+        return reports.regional_dimensions(self.warehouse), self.key
+
     def batch_totals(self, batch: DataFrame) -> DataFrame:
-        return reports.income_region_totals(self.warehouse, batch)
+        return reports.income_region_totals(batch, self.dimensions)
 
 
 class TopProductPerRegion(RunningTotals):
@@ -85,8 +90,11 @@ class TopProductPerRegion(RunningTotals):
     key = reports.PRODUCT_REGION
     source_columns = ("product_key", "customer_key", "sales_amount")
 
+    def lookups(self) -> Lookups:
+        return reports.regional_dimensions(self.warehouse, PRODUCT), self.key
+
     def batch_totals(self, batch: DataFrame) -> DataFrame:
-        return reports.product_region_totals(self.warehouse, batch)
+        return reports.product_region_totals(batch, self.dimensions)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)

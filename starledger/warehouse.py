@@ -30,6 +30,7 @@ from starledger.sources.schemas import (
 
 PRODUCT_BRANCH = (PRODUCT, SUBCATEGORY, CATEGORY)
 CUSTOMER_BRANCH = (CUSTOMER, GEOGRAPHY)
+BOTH_BRANCHES = (*PRODUCT_BRANCH, *CUSTOMER_BRANCH)
 
 # The dimensions that the fact refers to directly, with the fact's column for each.
 FACT_KEYS = {PRODUCT: "product_key", CUSTOMER: "customer_key", DATE: "order_date_key"}

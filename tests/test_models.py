@@ -11,7 +11,7 @@ from starledger.operators.scorecard import Scorecard
 from starledger.plans import customers, customers_sql, features_sql, models, scoring, star_sql
 from starledger.plans.experiment import Experiment
 from starledger.plans.features import CATEGORICAL_COLUMNS
-from starledger.sources.schemas import CUSTOMER, DELIVERY_KEY, SALES
+from starledger.sources.schemas import CUSTOMER, DELIVERY_KEY, DIMENSIONS, SALES
 from tests.helpers import ExactLogistic, bag, confusion, pairwise_auc, run_sql
 
 TOLERANCE = 0.002
@@ -124,7 +124,7 @@ def test_with_a_single_class_every_sale_gets_that_class(spark, awkward):
     warehouse = Warehouse.open(spark, awkward)
     sales = warehouse.clean(SALES)
     scorecard = scoring.fit_scorecard(warehouse, sales.where("customer_key = 1"))
-    scored = scoring.score_sales(warehouse, sales, scorecard)
+    scored = scoring.score_sales(sales, warehouse.dimensions(DIMENSIONS), scorecard)
     assert scored.select("probability", "prediction").distinct().collect() == [(1.0, 1)]
 
 

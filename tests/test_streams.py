@@ -12,7 +12,7 @@ from starledger.plans.deliveries_sql import JUDGED_LINES
 from starledger.plans.exports_sql import REPORTING_ROWS
 from starledger.plans.reports_sql import SALES_BY_INCOME_REGION, TOP_PRODUCT_PER_REGION
 from starledger.plans.scoring import score_sales
-from starledger.sources.schemas import CUSTOMER, DATE, PRODUCT, SALES
+from starledger.sources.schemas import CUSTOMER, DATE, DIMENSIONS, PRODUCT, SALES
 from starledger.streaming import appends, totals
 from starledger.streaming.job import read_arrivals
 from tests.awkward_warehouse import awkward_tables, write_table
@@ -85,7 +85,8 @@ def test_a_resumed_stream_scores_with_the_saved_model(spark, deliver, awkward, t
     result = run_with_a_crash(deliver, appends.ScoreSales)
     warehouse = Warehouse.open(spark, awkward)
     scorecard = Scorecard.load(spark, f"{tmp_path}/output/model")
-    assert bag(result) == bag(score_sales(warehouse, warehouse.raw(SALES), scorecard))
+    in_one_go = score_sales(warehouse.raw(SALES), warehouse.dimensions(DIMENSIONS), scorecard)
+    assert bag(result) == bag(in_one_go)
 
 
 def test_a_return_can_cost_a_product_its_lead(deliver):
