@@ -100,8 +100,11 @@ def _branches(columns: Collection[str], dimensions: Sequence[Dimension]) -> list
     branches, branch_with_column = [], {}
     for dimension in dimensions:
         if dimension.key in columns:
-            branches.append(branch := [])
-        elif (branch := branch_with_column.get(dimension.key)) is None:
+            branch = []
+            branches.append(branch)
+        elif dimension.key in branch_with_column:
+            branch = branch_with_column[dimension.key]
+        else:
             raise ValueError(f"No column {dimension.key} refers to {dimension.name}")
         branch.append(dimension)
         branch_with_column |= dict.fromkeys(dimension.attributes, branch)

@@ -109,13 +109,13 @@ class CustomerLabels(RunningTotals):
 
     After every batch the exact threshold is found anew and stored in ``<output>/threshold``. Labels
     are derived from it on reading, so a moving threshold relabels everybody without a rewrite.
-    Choose ``n_buckets`` once per table, at roughly one per million customers.
     """
 
     key = ("customer_key",)
     source_columns = ("customer_key", "sales_amount")
 
     def __init__(self, warehouse: Warehouse, output: str, n_buckets: int = 8):
+        """``n_buckets`` is fixed per table. With more of them a small batch rewrites less."""
         super().__init__(warehouse, output)
         self.n_buckets = n_buckets
 
