@@ -48,6 +48,16 @@ def test_hot_and_null_keys_are_spread_over_the_partitions(spark, skewed, repeati
     assert max(size.n for size in sizes) < 2 * N_ROWS / 16
 
 
+def test_no_row_is_lost_or_repeated_when_shuffle_output_is_lost_midway(spark, skewed, repeating):
+    with session_settings(spark, NO_BROADCAST | FIXED_PARTITIONS):
+        joined = join_dimensions(skewed.repartition(12), [repeating]).rdd
+        before = spark.sparkContext.runJob(joined, list, list(range(8)))
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        after = spark.sparkContext.runJob(joined, list, list(range(8, 16)))
+    assert sorted(row.id for row in before + after) == list(range(N_ROWS))
+
+
 def test_a_small_load_takes_only_its_own_members_of_a_large_dimension(spark, repeating):
     load = spark.range(3998, 4002).selectExpr("id AS key")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
