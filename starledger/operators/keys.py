@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.runtime import fits_broadcast
+from starledger.runtime import fits_broadcast, free_name
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
@@ -14,8 +14,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
     Spark also reduces each input partition ahead of the shuffle, so a key with very many rows
     arrives as one row per partition.
     """
+    name = free_name(rows, "_position")
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+    return rows.withColumn(name, position).where(f"{name} = 1").drop(name)
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

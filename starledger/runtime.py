@@ -1,8 +1,9 @@
 """Helpers around the Spark session: side-by-side actions, size checks and literals."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -30,6 +31,17 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> lis
         return [future.result() for future in futures]
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``. It rests on file sizes and runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -67,6 +79,14 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks >= 2 * splits else rows
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def literal_array(values: Iterable, element_type: str) -> Column:
     """An array literal made in one call to Spark, where ``lit`` would make one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -6,12 +6,16 @@ later joins can decide whether to broadcast it.
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starledger.runtime import session_setting
 from starledger.sources.files import locate
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,9 +37,48 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _write(rows: DataFrame, folder: str, read_as: StructType | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
-    """Compute ``rows`` once, for a result that several later steps read."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(read_as or rows.schema).parquet(path)
+    """Compute ``rows`` once, for a result that is read until the application ends."""
+    return _write(rows, scratch_folder(rows.sparkSession), read_as)
+
+
+class Workspace:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    Once a table is stored, nothing needs the shuffle files that led to it. They are freed at once,
+    so a job of many steps takes the executors' disk for one step at a time.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return them as stored."""
+        folder = scratch_folder(self._spark)
+        with session_setting(self._spark, _FREE_SHUFFLE_FILES, "true"):
+            table = _write(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the block, until the application ends."""
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that nothing will read again."""
+        for table in tables:
+            file_system, location = locate(self._spark, self._folders.pop(table))
+            file_system.delete(location, True)
