@@ -1,5 +1,6 @@
 """Audit, clean, join, report on and learn from a sales star schema with Apache Spark."""
 
+from starledger.sources.scratch import Workspace
 from starledger.warehouse import Warehouse
 
-__all__ = ["Warehouse"]
+__all__ = ["Warehouse", "Workspace"]

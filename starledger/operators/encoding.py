@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.runtime import literal_array
+from starledger.settings import MAX_CATEGORIES
 
 # For each categorical column, its values in index order.
 Categories = Mapping[str, Sequence[str]]
 
-MAX_CATEGORIES = 100_000
-
 
 def index_column(column: str) -> str:
     """The name of the column that holds a categorical column's index."""
@@ -36,14 +35,16 @@ def number_categories(counts: DataFrame) -> DataFrame:
     return counts.withColumn("idx", F.row_number().over(order) - 1)
 
 
-def collect_categories(
-    counts: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES
-) -> Categories:
-    """The counted values in ``number_categories`` order. Over ``limit`` of them are an error."""
-    ordered = counts.dropna(subset="category").orderBy(F.desc("n_rows"), "category")
-    found = ordered.take(limit + 1)
+def collect_categories(counts: DataFrame, columns: Sequence[str]) -> Categories:
+    """The counted values in ``number_categories`` order. Over ``MAX_CATEGORIES`` are an error."""
+    limit = int(MAX_CATEGORIES.of(counts.sparkSession))
+    found = counts.dropna(subset="category").take(limit + 1)
     if len(found) > limit:
-        raise ValueError(f"Columns {list(columns)} have over {limit} values, too many to encode")
+        raise ValueError(
+            f"Columns {list(columns)} have over {limit} values, too many to encode "
+            f"unless {MAX_CATEGORIES.key} is raised"
+        )
+    found.sort(key=lambda row: (-row.n_rows, row.category))
     return {name: [row.category for row in found if row.column_name == name] for name in columns}
 
 

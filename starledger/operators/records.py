@@ -6,7 +6,7 @@ judged by itself, so it does not matter how large a file is or where its lines l
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.csv_fields import (
@@ -15,16 +15,13 @@ from starledger.functions.csv_fields import (
     split_fields,
     without_carriage_return,
 )
-from starledger.functions.parsing import ISO_DATE, cast_if_matches, matches
+from starledger.functions.inference import common_type, value_fit
 
 STATUSES = ("header", "blank", "malformed", "mistyped", "good")
 
 _IS_HEADER = "line_no = 1"
 _IS_BLANK = r"raw_line IN ('', '\r')"
 
-# Each numeric type holds all values of the ones before it.
-_INFERRED_TYPES = ("int", "bigint", "double", "date", "string")
-
 
 def _split_lines(lines: DataFrame, n_fields: int) -> DataFrame:
     """Add ``fields``, and a ``status`` for all lines but the well-formed records."""
@@ -60,38 +57,16 @@ def judge_lines(lines: DataFrame, field_types: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _narrowest_type(text: Column) -> Column:
-    """The position in ``_INFERRED_TYPES`` of the first type that a non-null text fits."""
-    whole_number = (
-        F.when(text.try_cast("int").isNotNull(), _INFERRED_TYPES.index("int"))
-        .when(text.try_cast("bigint").isNotNull(), _INFERRED_TYPES.index("bigint"))
-        .otherwise(_INFERRED_TYPES.index("double"))
-    )
-    return (
-        F.when(matches(text, "-?[0-9]+"), whole_number)
-        .when(matches(text, r"-?[0-9]+\.[0-9]+"), _INFERRED_TYPES.index("double"))
-        .when(cast_if_matches(text, ISO_DATE, "date").isNotNull(), _INFERRED_TYPES.index("date"))
-        .when(text.isNotNull(), _INFERRED_TYPES.index("string"))
-    )
-
-
 def infer_field_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per file and field, the narrowest type that fits all values of its well-formed records."""
     record = F.when(F.isnull("status"), F.col("fields"))
-    seen = (
+    return (
         _split_lines(lines, len(names))
         .select("file_name", F.posexplode(record).alias("position", "field"))
         .withColumn("text", field_text(F.col("field")))
-        .withColumn("fit", _narrowest_type(F.col("text")))
+        .withColumn("fit", value_fit(F.col("text")))
         .groupBy("file_name", "position")
-        .agg(F.min("fit").alias("first"), F.max("fit").alias("last"), F.count("fit").alias("n"))
-    )
-    first, last = F.col("first"), F.col("last")
-    compatible = (first == last) | (last <= _INFERRED_TYPES.index("double"))
-    widest = F.get(F.lit(list(_INFERRED_TYPES)), last)
-    return seen.select(
-        "file_name",
-        F.get(F.lit(list(names)), "position").alias("column_name"),
-        F.when(compatible, widest).otherwise("string").alias("inferred_type"),
-        F.col("n").alias("n_values"),
+        .agg(common_type("fit").alias("inferred_type"), F.count("fit").alias("n_values"))
+        .withColumn("column_name", F.get(F.lit(list(names)), "position"))
+        .select("file_name", "column_name", "inferred_type", "n_values")
     )

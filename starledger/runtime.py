@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -20,26 +21,31 @@ _MIN_SPLIT_BYTES = 4 * 2**20
 _MIN_TASK_BYTES = 128 * 2**10
 
 
-def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list:
+def concurrently(
+    spark: SparkSession, tasks: Iterable[Callable[[], Any]], at_most: int | None = None
+) -> list:
     """Run independent Spark actions side by side and return their results in order.
 
-    The actions inherit the caller's job group and scheduler pool, so cancelling still works.
+    The actions inherit the caller's workspace, job group and scheduler pool, so cancelling works.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inherit(task)) for task in tasks]
+    with ThreadPoolExecutor(at_most) as pool:
+        futures = [pool.submit(copy_context().run, inherit(task)) for task in tasks]
         return [future.result() for future in futures]
 
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of the session's settings for the length of a ``with`` block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        elif before != value:
+            spark.conf.set(name, before)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -49,17 +55,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
-
-
-def split_bytes(spark: SparkSession) -> int:
-    """The session's ``spark.sql.files.maxPartitionBytes``."""
-    return _settings(spark).filesMaxPartitionBytes()
-
-
-def _settings(spark: SparkSession) -> Any:
-    """The session's settings with sizes as numbers; ``spark.conf`` gives them as text."""
-    return spark._jsparkSession.sessionState().conf()
+    # The session's own settings give the size as a number; ``spark.conf`` gives it as text.
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

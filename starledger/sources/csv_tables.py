@@ -1,32 +1,23 @@
 """Headed UTF-8 CSV in and out, with every value kept as it was."""
 
-import csv
 import re
-from collections.abc import Mapping
-from functools import partial
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from starledger.runtime import concurrently, estimated_bytes, split_bytes
+from starledger.functions.inference import common_type, value_fit
+from starledger.functions.parsing import DECIMAL_NUMBER
+from starledger.sources.csv_records import read_header, read_records
 
 # Quotes are escaped by doubling, as in RFC 4180. Spark's defaults would eat backslashes and NULs.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file whose values may hold line breaks is read by one task, so written files stay moderate.
-_MAX_ROWS_PER_FILE = 2_000_000
-_MAX_SPLITS_PER_TASK = 8
-
-_LINE_END_PROBES = 32
-
 
 def snake_case(name: str) -> str:
     """'CustomerPONumber' and 'Customer PO Number' both become 'customer_po_number'."""
@@ -36,61 +27,39 @@ def snake_case(name: str) -> str:
 
 def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
     """Write a folder of headed CSV files, in one of Spark's save modes. Null is an empty field."""
-    rows.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).options(
-        **_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
-    ).csv(path, mode=mode)
+    writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer.csv(path, mode=mode, header=True)
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str], number: str = DECIMAL_NUMBER
+) -> DataFrame:
     """Read a headed CSV file, or a folder of such files, as a typed table.
 
     The header decides which columns there are; its names are put in snake case and looked up in
-    ``types``. The types of any further columns are inferred, which takes an extra pass. Empty
-    fields are null. A record of the wrong length, a file with another header or a value that does
-    not fit its type stops the read.
+    ``types``. The types of any further columns are inferred from all their values, which takes an
+    extra pass; ``number`` is the form that a double must have for that.
+
+    Records may end in LF or CRLF, in any mix, and values keep their own line breaks. Empty fields
+    are null, and a repeated header is skipped. A record of the wrong length, a file with another
+    header or a value that does not fit its type stops the read.
     """
-    header = _first_line(spark, path)
-    if not header:
-        raise FileNotFoundError(f"No CSV file with a header at {path}")
-    names = next(csv.reader([header.removesuffix("\r")]))
-    lines = spark.read.text(path)
-    whole_files = not _should_split(lines)
-    reader = spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False)
-    if whole_files and header.endswith("\r") and _files_agree_on_crlf(lines):
-        # Spark can detect line ends by itself, but then also rewrites those inside quoted values.
-        reader = reader.option("lineSep", "\r\n")
+    names = read_header(spark, path)
     columns = list(map(snake_case, names))
-    if not set(columns) <= set(types):
-        types = dict(reader.csv(path, inferSchema=True).toDF(*columns).dtypes) | dict(types)
-    all_text = StructType([StructField(name, StringType()) for name in names])
-    texts = reader.csv(path, all_text, mode="FAILFAST").toDF(*columns)
+    all_text = ", ".join(f"`{name}` string" for name in columns)
+    fields = F.from_csv("record", all_text, _DIALECT | {"mode": "FAILFAST"})
+    # Behind a generator, a record is parsed once however many filters are pushed towards it.
+    texts = read_records(spark, path, names).select(F.inline(F.array(fields)))
+    if undeclared := [name for name in columns if name not in types]:
+        types = {**types, **_infer_types(texts, undeclared, number)}
     typed = [name for name in columns if types[name] != "string"]
     return texts.withColumns({name: _typed(name, types[name]) for name in typed})
 
 
-def _first_line(spark: SparkSession, path: str) -> str:
-    """The first line at ``path`` with its carriage return, if any; empty if there is none."""
-    row = spark.read.text(path, lineSep="\n").first()
-    return row.value if row else ""
-
-
-def _should_split(lines: DataFrame) -> bool:
-    """Whether some file is too large for one task, and files can safely be cut at any line end.
-
-    They can unless a value holds a line break, which leaves a line with an odd number of quotes.
-    """
-    limit = _MAX_SPLITS_PER_TASK * split_bytes(lines.sparkSession)
-    if estimated_bytes(lines) <= limit or lines.where(f"_metadata.file_size > {limit}").isEmpty():
-        return False
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
-def _files_agree_on_crlf(lines: DataFrame) -> bool:
-    """Probe files from all over the folder. One that slips through fails the header check."""
-    spark, files = lines.sparkSession, lines.inputFiles()
-    probes = files[:: 1 + len(files) // _LINE_END_PROBES]
-    headers = concurrently(spark, [partial(_first_line, spark, unquote(file)) for file in probes])
-    return all(header.endswith("\r") for header in headers if header)
+def _infer_types(texts: DataFrame, columns: Sequence[str], number: str) -> dict[str, str]:
+    fits = [value_fit(F.col(name), number=number, timestamps=True).alias(name) for name in columns]
+    found = texts.select(*fits).agg(*map(common_type, columns)).first()
+    return dict(zip(columns, found, strict=True))
 
 
 def _typed(name: str, data_type: str) -> Column:

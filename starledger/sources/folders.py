@@ -1,7 +1,12 @@
 """Find and open the raw tables in a folder, whichever way they were exported."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from starledger.functions.inference import PLAIN_NUMBER
+from starledger.settings import CSV_SCHEMA, CSV_TYPES
 from starledger.sources.csv_tables import read_csv, snake_case
 from starledger.sources.files import list_names
 from starledger.sources.schemas import COLUMN_TYPES
@@ -12,7 +17,7 @@ class TableFolder:
     """A folder in which ``<table>.parquet`` is Parquet, and ``<table>.csv`` or ``<table>`` is CSV.
 
     Each may be a file or a folder of files, and the name may be in CamelCase. Parquet wins if both
-    are there.
+    are there. The settings ``CSV_TYPES`` and ``CSV_SCHEMA`` decide the types of CSV columns.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -20,15 +25,35 @@ class TableFolder:
         self._folder = folder
         self._paths = {snake_case(name): f"{folder}/{name}" for name in list_names(spark, folder)}
 
-    def read(self, table: str, *, staged: bool = False) -> DataFrame:
-        """Open one raw table. If ``staged``, CSV is parsed now and not on every use."""
+    def read(
+        self, table: str, *, staged: bool = False, columns: Collection[str] | None = None
+    ) -> DataFrame:
+        """Open one raw table, with those of ``columns`` that it has or else with all.
+
+        If ``staged``, CSV is parsed now and not on every use.
+        """
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if columns is None else rows.drop(*set(rows.columns).difference(columns))
+
         if path := self._paths.get(f"{table}_parquet"):
-            return self._spark.read.parquet(path)
+            return narrowed(self._spark.read.parquet(path))
         if path := self._paths.get(f"{table}_csv") or self._paths.get(table):
-            rows = read_csv(self._spark, path, COLUMN_TYPES[table])
+            rows = narrowed(self._read_csv(path, table))
             return materialize(rows) if staged else rows
         raise FileNotFoundError(f"Table {table} has no Parquet or CSV files in {self._folder}")
 
+    def _read_csv(self, path: str, table: str) -> DataFrame:
+        given, schema = CSV_TYPES.of(self._spark), CSV_SCHEMA.of(self._spark)
+        fields = StructType.fromDDL(given) if given else ()
+        types = {snake_case(field.name): field.dataType.simpleString() for field in fields}
+        if schema == "declared":
+            return read_csv(self._spark, path, COLUMN_TYPES.get(table, {}) | types)
+        if schema == "inferred":
+            # Codes such as '1E5' are among the columns now, so only plain digits make a number.
+            return read_csv(self._spark, path, types, PLAIN_NUMBER)
+        raise ValueError(f"{CSV_SCHEMA.key} must be 'declared' or 'inferred', not {schema!r}")
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Open a single raw table of a ``TableFolder``."""

@@ -6,6 +6,7 @@ later joins can decide whether to broadcast it.
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from starledger.sources.files import locate
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_current_workspace: ContextVar["Workspace | None"] = ContextVar("workspace", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -37,48 +40,56 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _write(rows: DataFrame, folder: str, read_as: StructType | None = None) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(f"{folder}/rows")
-
-
 def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
-    """Compute ``rows`` once, for a result that is read until the application ends."""
-    return _write(rows, scratch_folder(rows.sparkSession), read_as)
+    """Compute ``rows`` once, for a result that several later steps read.
+
+    It lasts as long as the enclosing ``Workspace``, or without one until the application ends.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(read_as or rows.schema).parquet(f"{folder}/rows")
+    if workspace := _current_workspace.get():
+        workspace.folders[table] = folder
+    return table
 
 
 class Workspace:
-    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+    """A ``with`` block that owns the tables materialized within it, and removes them at its end.
 
-    Once a table is stored, nothing needs the shuffle files that led to it. They are freed at once,
-    so a job of many steps takes the executors' disk for one step at a time.
+    Whatever leaves the block must therefore be stored elsewhere, collected, or passed to ``keep``.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folders: dict[DataFrame, str] = {}
+        self._outer = _current_workspace.get()
+        self.folders: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
+        _current_workspace.set(self)
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.release(*self._folders)
+        _current_workspace.set(self._outer)
+        self.release(*self.folders)
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return them as stored."""
-        folder = scratch_folder(self._spark)
-        with session_setting(self._spark, _FREE_SHUFFLE_FILES, "true"):
-            table = _write(rows, folder)
-        self._folders[table] = folder
-        return table
+        """Materialize ``rows``, and free the shuffle files that led to them at once.
+
+        A job of many steps then takes the executors' disks for one step at a time.
+        """
+        with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+            return materialize(rows)
 
     def keep(self, table: DataFrame) -> DataFrame:
-        """Let a stored table outlive the block, until the application ends."""
-        del self._folders[table]
+        """Let a table outlive the block, as if it had been materialized outside."""
+        folder = self.folders.pop(table)
+        if self._outer:
+            self._outer.folders[table] = folder
         return table
 
     def release(self, *tables: DataFrame) -> None:
-        """Remove stored tables that nothing will read again."""
+        """Remove tables that nothing will read again."""
         for table in tables:
-            file_system, location = locate(self._spark, self._folders.pop(table))
+            file_system, location = locate(self._spark, self.folders.pop(table))
             file_system.delete(location, True)

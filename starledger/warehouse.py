@@ -6,6 +6,7 @@
 """
 
 from collections.abc import Callable, Collection
+from contextvars import copy_context
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
         self.spark = spark
         self._read = read
+        self._opened_in = copy_context()
         self._raw: dict[str, DataFrame] = {}
         self._clean: dict[str, DataFrame] = {}
 
@@ -80,16 +82,27 @@ class Warehouse:
         return cls(spark, TableFolder(spark, folder).read)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Warehouse":
-        """Like ``open``, for work that reads the tables many times: CSV is parsed just once."""
-        warehouse = cls(spark, partial(TableFolder(spark, folder).read, staged=True))
-        warehouse.raw_tables(STAR_TABLES)
+    def load(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        tables: Collection[str] = STAR_TABLES,
+        columns: Collection[str] | None = None,
+    ) -> "Warehouse":
+        """Like ``open``, for work that reads ``tables`` many times: CSV is parsed just once.
+
+        If ``columns`` are given, the tables have no others.
+        """
+        read = partial(TableFolder(spark, folder).read, staged=True, columns=columns)
+        warehouse = cls(spark, read)
+        warehouse.raw_tables(tables)
         return warehouse
 
     def raw(self, table: str) -> DataFrame:
         """A table as it was delivered."""
         if table not in self._raw:
-            self._raw[table] = self._read(table)
+            # What reading stores belongs to the workspace of the warehouse, not of its first user.
+            self._raw[table] = self._opened_in.copy().run(self._read, table)
         return self._raw[table]
 
     def raw_tables(self, tables: Collection[str]) -> dict[str, DataFrame]:

@@ -2,15 +2,15 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from starledger.sources.schemas import COLUMN_TYPES
+from starledger.runtime import session_setting
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -22,7 +22,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a warehouse."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            if path.stem in COLUMN_TYPES:
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
@@ -67,14 +67,10 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Change settings of the session for a while."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
+    with ExitStack() as changes:
+        for name, value in settings.items():
+            changes.enter_context(session_setting(spark, name, value))
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -82,6 +78,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def record_written_plans(monkeypatch) -> list[str]:
+    """A list that receives the ``physical_plan`` of every table written from now on."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(physical_plan(rows))
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
 def bag(rows: DataFrame) -> Counter:
     """The rows with how often each occurs, for comparing in any order."""
     return Counter(map(tuple, rows.collect()))

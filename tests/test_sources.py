@@ -1,8 +1,9 @@
 """Tables survive CSV unchanged, and bad input is reported. The corrupt files are made up."""
 
 import csv
+import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,14 +11,19 @@ from types import SimpleNamespace
 import pytest
 
 from starledger import Warehouse
-from starledger.runtime import literal_table
+from starledger.runtime import concurrently, literal_table
 from starledger.sources.csv_tables import read_csv, snake_case, write_csv
 from starledger.sources.schemas import CATEGORY, CUSTOMER, SALES, STAR_TABLES
-from starledger.sources.scratch import materialize, scratch_folder
+from starledger.sources.scratch import Workspace, materialize, scratch_folder
 from tests.awkward_warehouse import TEXTS, awkward_tables
-from tests.helpers import bag, session_settings
+from tests.helpers import bag, physical_plan, session_settings
 
 TYPES = {"id": "int", "text": "string"}
+SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "1k",
+    "spark.sql.files.openCostInBytes": "1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def write_file(path: Path, rows, line_end="\n", encoding="utf-8") -> str:
@@ -46,21 +52,56 @@ def test_values_survive_either_line_end_and_a_byte_order_mark(spark, tmp_path, l
     assert bag(read_csv(spark, f"{tmp_path}/copy", TYPES)) == Counter(rows)
 
 
-def test_a_folder_may_mix_line_ends(spark, tmp_path):
-    rows = [(1, "plain"), (2, "two\nlines")]
-    for name, line_end in {"a": "\r\n", "b": "\n", "c": "\r\n"}.items():
-        write_file(tmp_path / f"{name}.csv", [list(TYPES), *rows], line_end)
-    assert bag(read_csv(spark, str(tmp_path), TYPES)) == Counter(rows * 3)
-
-
-@pytest.mark.parametrize(("last_text", "is_split"), [('a, "b"', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last_text, is_split):
-    rows = list(enumerate([' back\\, "slash" '] * 2000 + [last_text]))
+@pytest.mark.parametrize("settings", [{}, SMALL_SPLITS])
+def test_a_folder_of_many_files_may_mix_line_ends(spark, tmp_path, settings):
+    texts, rows = ["plain", "a\rb", "ends in\r", "a\nb", "a\r\nb", "\r\n\n"], []
+    for number in range(120):
+        own = [(number, text) for text in texts[: number % 7]]
+        write_file(tmp_path / f"{number} %.csv", [list(TYPES), *own], ["\r\n", "\n"][number % 2])
+        rows += own
+    with session_settings(spark, settings):
+        assert bag(read_csv(spark, str(tmp_path), TYPES)) == Counter(rows)
+
+
+@pytest.mark.parametrize("spans_lines", [False, True])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, spans_lines):
+    draw = random.Random(1)
+    bits = [" back\\", ",", '"', "slash", "\r", *["\n", "\r\n", "\nid,text\n"] * spans_lines]
+    lengths = [draw.choice([1, 2, 5, 9]) for _ in range(1500)] + [2000, 1]
+    texts = ["".join(draw.choices(bits, k=length)) for length in lengths]
+    rows = list(enumerate([*texts, ("no quote" + "\n" * spans_lines) * 500, "last"]))
     path = write_file(tmp_path / "rows.csv", [list(TYPES), *rows], "\r\n", "utf-8-sig")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+    with session_settings(spark, SMALL_SPLITS):
         table = read_csv(spark, path, TYPES)
-        assert (table.rdd.getNumPartitions() > 1) == is_split
         assert bag(table) == Counter(rows)
+        assert max(bag(table.selectExpr("spark_partition_id()")).values()) < len(rows) / 2
+        assert ("Exchange" in physical_plan(table)) == spans_lines
+
+
+def test_a_quote_within_a_field_opens_no_value(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text('"ID",text\n1,5" disk\n\n2,"two\nlines"\n3,8" disk')
+    rows = {(1, '5" disk'), (2, "two\nlines"), (3, '8" disk')}
+    assert bag(read_csv(spark, str(tmp_path), TYPES)) == Counter(rows)
+
+
+@pytest.mark.parametrize(
+    ("text", "message"), [('id,text\n1,"open\n2,b\n', "never closed"), ("text,id\n1,2\n", "header")]
+)
+def test_a_file_that_does_not_fit_stops_the_read(spark, tmp_path, text, message):
+    write_file(tmp_path / "good.csv", [list(TYPES), (1, "a")])
+    (tmp_path / "bad.csv").write_text(text)
+    with pytest.raises(Exception, match=message):
+        read_csv(spark, str(tmp_path), TYPES).collect()
+
+
+def test_types_are_inferred_from_all_files(spark, tmp_path):
+    header, moment = list("abcdefg"), datetime(2024, 3, 10, 2, 30, 0, 1)
+    write_file(tmp_path / "1.csv", [header, [1, 1, 1, "2024-02-29", moment, 1, ""]])
+    write_file(tmp_path / "2.csv", [header, [-7, 2**31, "2.5E-3", "", "", "NULL", ""]])
+    table = read_csv(spark, str(tmp_path), {})
+    types = ["int", "bigint", "double", "date", "timestamp_ntz", "string", "string"]
+    assert table.dtypes == list(zip(header, types, strict=True))
+    assert max(table.collect()) == (1, 1, 1.0, date(2024, 2, 29), moment, "1", None)
 
 
 def test_database_export_with_camel_case_names_and_further_columns(spark, tmp_path):
@@ -105,6 +146,27 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert stored.collect() == [(1,)]
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    def is_stored(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    earlier = materialize(spark.range(1))
+    with Workspace(spark):
+        with Workspace(spark) as inner:
+            kept = inner.keep(inner.store(spark.range(2)))
+            (in_thread,) = concurrently(spark, [lambda: materialize(spark.range(3))])
+        assert is_stored(kept) and not is_stored(in_thread)
+    assert is_stored(earlier) and not is_stored(kept)
+
+
+def test_a_warehouse_outlives_the_workspace_that_first_reads_it(spark, tmp_path):
+    write_file(tmp_path / f"{CUSTOMER}.csv", [["first_name"], ["two\nlines"]])
+    warehouse = Warehouse.open(spark, str(tmp_path))
+    with Workspace(spark):
+        warehouse.raw(CUSTOMER)
+    assert warehouse.raw(CUSTOMER).collect() == [("two\nlines",)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
