@@ -27,16 +27,16 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     """Keys that would fill over half a shuffle partition, with the number of pieces each needs.
 
     That number is a power of two. With P partitions there are at most 2P such keys, and at most
-    16P pieces in all.
+    16P pieces in all. They are picked on the executors, so no other key leaves them.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).dropna()
-    counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(2 * partitions + 1))
-    per_partition = counts.pop(None, 0) / partitions
+    counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).dropna().groupBy(key).count()
+    per_partition = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    filled = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).select(
+        key, (F.col("count") / per_partition).alias("partitions")
+    )
     return {
-        value: 2 ** math.ceil(math.log2(_PIECES_PER_PARTITION * count / per_partition))
-        for value, count in counts.items()
-        if count > per_partition / 2 and count >= _MIN_SAMPLED_ROWS
+        value: 2 ** math.ceil(math.log2(_PIECES_PER_PARTITION * partitions))
+        for value, partitions in filled.where("partitions > 0.5").collect()
     }
 
 

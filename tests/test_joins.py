@@ -1,6 +1,9 @@
 """Dimension joins keep every row, stay balanced under hot keys, and read only what they need."""
 
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +51,25 @@ def test_hot_and_null_keys_are_spread_over_the_partitions(spark, skewed, repeati
     assert max(size.n for size in sizes) < 2 * N_ROWS / 16
 
 
+def test_hot_keys_are_found_under_a_small_result_limit_with_many_partitions():
+    """The limit is fixed when an application starts, so this needs one of its own."""
+    script = """if True:
+        from pyspark.sql import SparkSession
+        from starledger.operators.salting import hot_keys
+        settings = {
+            "spark.master": "local[*]",
+            "spark.ui.enabled": "false",
+            "spark.driver.maxResultSize": "32m",
+            "spark.sql.shuffle.partitions": "800",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        rows = SparkSession.builder.config(map=settings).getOrCreate().range(300_000_000)
+        print(hot_keys(rows.selectExpr("if(id % 3 = 0, 7, id) AS key"), "key"))"""
+    root = Path(__file__).parents[1]
+    done = subprocess.run([sys.executable, "-c", script], cwd=root, capture_output=True, text=True)
+    assert done.stdout.strip() == "{7: 4096}", done.stderr
+
+
 def test_no_row_is_lost_or_repeated_when_shuffle_output_is_lost_midway(spark, skewed, repeating):
     with session_settings(spark, NO_BROADCAST | FIXED_PARTITIONS):
         joined = join_dimensions(skewed.repartition(12), [repeating]).rdd
