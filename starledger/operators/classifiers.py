@@ -8,11 +8,12 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from starledger.operators.evaluation import predict
 from starledger.operators.splitting import SEED
 from starledger.operators.vectors import FEATURES, TREE_FEATURES, VECTOR_COLUMNS
+from starledger.sources.scratch import scratch_folder
 
 # The models' settings, and the probability above which each predicts label 1.
 LOGISTIC_SETTINGS = {"maxIter": 100, "regParam": 0.05, "elasticNetParam": 0.0}
@@ -55,3 +56,18 @@ def log_loss_by_trees(model: GBTClassificationModel, examples: DataFrame) -> lis
     """The mean log loss of the first 1, 2, ... trees, all from one pass over the examples."""
     # MLlib reports the deviance, which is twice the log loss.
     return [deviance / 2 for deviance in model.evaluateEachIteration(examples)]
+
+
+def tree_splits(spark: SparkSession, model: GBTClassificationModel) -> list[Row]:
+    """The ``slot``, ``threshold`` and ``gain`` over its rows of every split in the trees.
+
+    They are read from the saved model, since MLlib shows Python no nodes.
+    """
+    path = f"{scratch_folder(spark)}/model"
+    model.save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("nodeData.*").where("leftChild >= 0")
+    return nodes.selectExpr(
+        "split.featureIndex AS slot",
+        "split.leftCategoriesOrThreshold[0] AS threshold",
+        "gain * rawCount AS gain",
+    ).collect()

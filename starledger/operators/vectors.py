@@ -95,6 +95,15 @@ class FeatureSpace:
             start += (size + 1) // 2
         return self._assemble(start, entries)
 
+    def slot_of_split(self, tree_slot: int, threshold: float) -> int:
+        """The slot of ``vector`` that a tree means when it splits a slot of ``tree_vector``."""
+        pair = tree_slot - len(self.numeric)
+        for _, start, size in self.one_hot_blocks():
+            if 0 <= pair < (size + 1) // 2:
+                return start + 2 * pair + (threshold > 0)
+            pair -= (size + 1) // 2
+        return tree_slot
+
     def store(
         self, rows: DataFrame, kept: Sequence[str], columns: Collection[str] = (FEATURES,)
     ) -> DataFrame:

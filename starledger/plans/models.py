@@ -2,6 +2,8 @@
 
 from functools import partial
 
+import numpy as np
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from starledger.operators.classifiers import (
     fit_logistic,
     log_loss_by_trees,
     score,
+    tree_splits,
 )
 from starledger.operators.labelling import class_weight
 from starledger.operators.splitting import SEED, TRAIN, exact_folds
@@ -24,21 +27,24 @@ from starledger.plans.experiment import Experiment
 from starledger.plans.features import Examples, categorical_columns
 from starledger.runtime import concurrently, literal_table
 from starledger.sources.schemas import SALES
-from starledger.sources.scratch import materialize
+from starledger.sources.scratch import Workspace, materialize
 from starledger.warehouse import CUSTOMER_BRANCH, Warehouse
 
 
 def model_metrics(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Compare logistic regression and boosted trees on one customer-disjoint split."""
-    return Experiment.prepare(Warehouse.load(spark, folder), seed).compare()
+    with Workspace(spark):
+        return Experiment.prepare(Warehouse.load(spark, folder), seed).compare()
 
 
 def model_metrics_leak_free(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Compare both classifiers without keys as features, learning nothing from the test side."""
-    experiment = Experiment.prepare_leak_free(Warehouse.load(spark, folder), seed)
+    with Workspace(spark):
+        experiment = Experiment.prepare_leak_free(Warehouse.load(spark, folder), seed)
+        metrics = experiment.compare()
     kinds = [slot.kind for slot in experiment.examples.space.slots()]
     slots = {f"n_{kind}_slots": F.lit(kinds.count(kind)) for kind in ("numeric", "one_hot")}
-    return experiment.compare().withColumns(slots)
+    return metrics.withColumns(slots)
 
 
 def lr_predict(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
@@ -64,9 +70,12 @@ def lr_threshold_sweep(spark: SparkSession, folder: str, seed: int = SEED) -> Da
 
 
 def lr_cross_validation(
-    spark: SparkSession, folder: str, n_folds: int = 5, seed: int = SEED
+    spark: SparkSession, folder: str, n_folds: int = 5, seed: int = SEED, parallelism: int = 2
 ) -> DataFrame:
-    """Score every sale with a logistic regression that never saw its customer."""
+    """Score every sale with a logistic regression that never saw its customer.
+
+    ``parallelism`` models are fitted at a time, and each caches its own train rows meanwhile.
+    """
     examples = Examples.learn(Warehouse.load(spark, folder))
     deal = partial(exact_folds, examples.customers.revenue, "customer_key", n_folds, seed)
     fold, vectors = concurrently(spark, [deal, examples.store])
@@ -76,24 +85,32 @@ def lr_cross_validation(
         return score(model, vectors.where(fold == number), LOGISTIC_THRESHOLD)
 
     numbers = range(1, n_folds + 1)
-    scored = concurrently(spark, [partial(hold_out, number) for number in numbers])
+    scored = concurrently(spark, [partial(hold_out, number) for number in numbers], parallelism)
     by_fold = stack(dict(zip(numbers, scored, strict=True)), "fold")
     return by_fold.select(*examples.header, "fold", "probability", "prediction")
 
 
+def _boosted_experiment(
+    spark: SparkSession, folder: str, seed: int
+) -> tuple[Experiment, GBTClassificationModel]:
+    """The one split and model that all jobs about the boosted trees describe."""
+    experiment = Experiment.prepare(Warehouse.load(spark, folder), seed, [TREE_FEATURES])
+    return experiment, fit_boosted_trees(experiment.train)
+
+
 def gbt_predict(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Train the boosted trees on the train customers' sales, and score every sale."""
-    experiment = Experiment.prepare(Warehouse.load(spark, folder), seed, [TREE_FEATURES])
-    return score(fit_boosted_trees(experiment.train), experiment.both_sides, BOOSTING_THRESHOLD)
+    experiment, model = _boosted_experiment(spark, folder, seed)
+    return score(model, experiment.both_sides, BOOSTING_THRESHOLD)
 
 
 def gbt_loss_by_round(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Trace train and test loss as trees are added, and mark where the test loss is least."""
-    experiment = Experiment.prepare(Warehouse.load(spark, folder), seed, [TREE_FEATURES])
-    model = fit_boosted_trees(experiment.train)
-    sides = (experiment.train, experiment.test)
-    traces = [partial(log_loss_by_trees, model, side) for side in sides]
-    train_losses, test_losses = concurrently(spark, traces)
+    with Workspace(spark):
+        experiment, model = _boosted_experiment(spark, folder, seed)
+        sides = (experiment.train, experiment.test)
+        traces = [partial(log_loss_by_trees, model, side) for side in sides]
+        train_losses, test_losses = concurrently(spark, traces)
     best = test_losses.index(min(test_losses))
     rows = [(at + 1, loss, test_losses[at], at == best) for at, loss in enumerate(train_losses)]
     schema = "n_trees int, train_log_loss double, test_log_loss double, is_best boolean"
@@ -101,13 +118,14 @@ def gbt_loss_by_round(spark: SparkSession, folder: str, seed: int = SEED) -> Dat
 
 
 def gbt_feature_importance(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
-    """Show each feature's share of the boosted trees' gain. A key that ranks high is a leak.
-
-    The trees learn from the plain vector here, so that each category's gain has its own slot.
-    """
-    experiment = Experiment.prepare(Warehouse.load(spark, folder), seed, [FEATURES])
-    importance = fit_boosted_trees(experiment.train, featuresCol=FEATURES).featureImportances
-    return experiment.examples.space.describe(spark, importance=importance).drop("kind")
+    """Show each feature's share of the boosted trees' gain. A key that ranks high is a leak."""
+    with Workspace(spark):
+        experiment, model = _boosted_experiment(spark, folder, seed)
+    space = experiment.examples.space
+    gains = np.zeros(len(space.slots()))
+    for split in tree_splits(spark, model):
+        gains[space.slot_of_split(split.slot, split.threshold)] += split.gain
+    return space.describe(spark, importance=gains / (gains.sum() or 1)).drop("kind")
 
 
 def customer_level_predict(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:

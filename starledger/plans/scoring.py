@@ -13,16 +13,17 @@ from starledger.plans.features import Examples, encode_sales
 from starledger.plans.measures import NEW_SALES_FROM, identity_columns, loaded_before
 from starledger.runtime import concurrently, literal_table
 from starledger.sources.schemas import DIMENSIONS, SALES
-from starledger.sources.scratch import scratch_folder
+from starledger.sources.scratch import Workspace, scratch_folder
 from starledger.warehouse import Warehouse
 
 
 def fit_scorecard(warehouse: Warehouse, sales: DataFrame | None = None) -> Scorecard:
     """Learn labels, encoders, scaling and the logistic regression from all of ``sales``."""
-    examples = Examples.learn(warehouse, sales)
-    vectors = examples.store()
-    fits = [partial(fit_logistic, vectors), partial(fit_scaler, vectors)]
-    regression, scaler = concurrently(warehouse.spark, fits)
+    with Workspace(warehouse.spark):
+        examples = Examples.learn(warehouse, sales)
+        vectors = examples.store()
+        fits = [partial(fit_logistic, vectors), partial(fit_scaler, vectors)]
+        regression, scaler = concurrently(warehouse.spark, fits)
     return Scorecard.from_models(examples.space, scaler, regression, LOGISTIC_THRESHOLD)
 
 

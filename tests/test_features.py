@@ -11,8 +11,9 @@ from starledger.operators import encoding
 from starledger.operators.classifiers import fit_boosted_trees, score
 from starledger.operators.vectors import VECTOR_COLUMNS, FeatureSpace
 from starledger.plans import features, features_sql
+from starledger.settings import MAX_CATEGORIES
 from starledger.sources.folders import read_table
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, session_settings
 
 TEXTS = ["colour", "shape"]
 
@@ -63,9 +64,22 @@ def test_trees_learn_the_same_from_paired_slots_as_from_one_hot_slots(vectors):
     np.testing.assert_allclose(*probabilities)
 
 
-def test_too_many_categories_are_an_error_rather_than_cut_off(counts):
-    with pytest.raises(ValueError, match="too many"):
-        encoding.collect_categories(counts, TEXTS, limit=6)
+def test_a_split_of_a_paired_slot_is_credited_to_the_category_that_it_splits_off(counts, vectors):
+    space = FeatureSpace(["size"], encoding.collect_categories(counts, TEXTS))
+    plain, paired = map(np.array, zip(*vectors.select(*VECTOR_COLUMNS).collect(), strict=True))
+    assert space.slot_of_split(0, 2.5) == 0
+    for tree_slot in range(1, paired.shape[1]):
+        for sign in set(paired[:, tree_slot]) - {0}:
+            slot = space.slot_of_split(tree_slot, sign / 2)
+            assert list(paired[:, tree_slot] == sign) == list(plain[:, slot] == 1)
+
+
+def test_too_many_categories_are_an_error_rather_than_cut_off(spark, counts):
+    with session_settings(spark, {MAX_CATEGORIES.key: "7"}):
+        assert sum(map(len, encoding.collect_categories(counts, TEXTS).values())) == 7
+        spark.conf.set(MAX_CATEGORIES.key, "6")
+        with pytest.raises(ValueError, match="too many"):
+            encoding.collect_categories(counts, TEXTS)
 
 
 @pytest.mark.parametrize(
