@@ -57,7 +57,12 @@ class CustomerValues:
     @classmethod
     def exact(cls, sales: DataFrame) -> "CustomerValues":
         """With the exact percentile as the threshold. It is some customer's revenue."""
-        revenue = materialize(revenue_per_customer(sales))
+        return cls.of_revenue(revenue_per_customer(sales))
+
+    @classmethod
+    def of_revenue(cls, revenue: DataFrame) -> "CustomerValues":
+        """Like ``exact``, from the rows of ``revenue_per_customer``."""
+        revenue = materialize(revenue)
         return cls(revenue, labelling.exact_percentile(revenue, REVENUE, HIGH_VALUE_PERCENTILE))
 
     @classmethod
@@ -71,6 +76,11 @@ class CustomerValues:
         """The revenue table with ``label``. A tie with the threshold is high-value."""
         return self.revenue.withColumn("label", labelling.reaches(REVENUE, self.threshold))
 
+    def label_table(self) -> DataFrame:
+        """Each customer's revenue, the ``threshold`` and the ``label``, for presentation."""
+        labelled = self.labelled().withColumn("threshold", F.lit(self.threshold).cast("double"))
+        return money_as_double(labelled.select("customer_key", REVENUE, "threshold", "label"))
+
     def label_dimension(self) -> Dimension:
         """The labels as one more dimension of the fact."""
         labels = self.labelled().select("customer_key", "label")
@@ -112,9 +122,7 @@ def revenue_threshold_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Label the top 30 percent of customers by revenue as high-value."""
-    customers = CustomerValues.exact(read_table(spark, folder, SALES))
-    threshold = F.lit(customers.threshold).cast("double").alias("threshold")
-    return money_as_double(customers.labelled().select("customer_key", REVENUE, threshold, "label"))
+    return CustomerValues.exact(read_table(spark, folder, SALES)).label_table()
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:

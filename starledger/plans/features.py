@@ -56,6 +56,8 @@ LEAKING_MEASURES = ("order_quantity", "sales_amount")
 
 DATE_PARTS = ("order_year", "order_month", "order_day")
 
+GIVEN_CUSTOMER_KEY = "given_customer_key"
+
 
 def categorical_columns(dimensions: Sequence[Dimension]) -> list[str]:
     """Those of ``CATEGORICAL_COLUMNS`` that the dimensions have."""
@@ -122,7 +124,10 @@ def encode_sales(
 
     Filling comes last, so that a missing category is not taken for the category 'Unknown'.
     """
-    indexed = _join_indexed(with_customer_key(sales), dimensions, categories, attributes)
+    return _filled(_join_indexed(with_customer_key(sales), dimensions, categories, attributes))
+
+
+def _filled(indexed: DataFrame) -> DataFrame:
     return fill_by_type(with_date_parts(indexed, "order_date", "order"))
 
 
@@ -150,15 +155,29 @@ class Examples:
         """What is kept of a sale beside its features: its identity, customer and label."""
         return [*identity_columns(self.sales), "customer_key", "label"]
 
+    def joined(self, attributes: Collection[str]) -> DataFrame:
+        """Each sale with dimension ``attributes``, category indexes and ``label``, not yet filled.
+
+        A missing ``customer_key`` has become 0, and ``given_customer_key`` is the key as it was.
+        """
+        dimensions = [*self.warehouse.dimensions(DIMENSIONS), self.customers.label_dimension()]
+        sales = use_all_cores(self.sales).withColumn(GIVEN_CUSTOMER_KEY, F.col("customer_key"))
+        wanted = [*attributes, "label"]
+        return _join_indexed(with_customer_key(sales), dimensions, self.space.categories, wanted)
+
     def table(self, attributes: Collection[str]) -> DataFrame:
         """One encoded and filled row per sale, with its ``label``."""
-        dimensions = [*self.warehouse.dimensions(DIMENSIONS), self.customers.label_dimension()]
-        sales = use_all_cores(self.sales)
-        return encode_sales(sales, dimensions, self.space.categories, [*attributes, "label"])
+        return _filled(self.joined(attributes).drop(GIVEN_CUSTOMER_KEY))
+
+    def store(
+        self, columns: Collection[str] = (FEATURES,), joined: DataFrame | None = None
+    ) -> DataFrame:
+        """Store the ``header`` and the given vector columns for the models to read.
 
-    def store(self, columns: Collection[str] = (FEATURES,)) -> DataFrame:
-        """Store the ``header`` and the given vector columns for the models to read."""
-        return self.space.store(self.table(self.space.numeric), self.header, columns)
+        A caller that has the rows of ``joined`` already can pass them, and spare their join.
+        """
+        rows = self.table(self.space.numeric) if joined is None else _filled(joined)
+        return self.space.store(rows, self.header, columns)
 
 
 def feature_statistics(warehouse: Warehouse) -> DataFrame:
