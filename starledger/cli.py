@@ -3,10 +3,12 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger import settings
 from starledger.operators import evaluation
 from starledger.plans import (
     cleaning,
@@ -15,26 +17,34 @@ from starledger.plans import (
     deliveries,
     exports,
     features,
+    forecasts,
     full_run,
+    intake,
     models,
     quality,
+    repairs,
     reports,
     scoring,
     star,
 )
+from starledger.runtime import literal_table, session_setting
 from starledger.sources.csv_tables import write_csv
+from starledger.sources.scratch import Workspace
+from starledger.sources.versioned import VersionedTable
 from starledger.streaming import appends, totals
-from starledger.streaming.job import StreamJob, read_arrivals
+from starledger.streaming.job import StreamJob
 from starledger.warehouse import Warehouse
 
-_WAREHOUSE_MODULES = (full_run, deliveries, quality, cleaning, star, corrections, exports, reports)
-_MODEL_MODULES = (customers, features, models, scoring)
+_WAREHOUSE_MODULES = (full_run, deliveries, quality, cleaning, star, exports, reports)
+_UPDATE_MODULES = (corrections, intake, repairs)
+_MODEL_MODULES = (customers, features, models, scoring, forecasts)
 
 BATCH_JOBS = {
     name: job
-    for module in (*_WAREHOUSE_MODULES, *_MODEL_MODULES)
+    for module in (*_WAREHOUSE_MODULES, *_UPDATE_MODULES, *_MODEL_MODULES)
     for name, job in vars(module).items()
     if inspect.isfunction(job)
+    and not name.startswith("_")
     and job.__module__ == module.__name__
     and list(inspect.signature(job).parameters)[:2] == ["spark", "folder"]
 }
@@ -65,7 +75,19 @@ _JOB_OPTIONS = {
     "seed": (int, "seed of the random split"),
     "new_from": (str, "the date from which loaded sales count as new"),
     "n_folds": (int, "number of folds"),
+    "parallelism": (int, "models to fit at a time"),
     "n_rows": (int, "rows per table"),
+    "load": (str, "name of this load; a known name repeats that load"),
+    "loaded_from": (str, "the load date from which products and places count as late"),
+    "first_purchase_from": (str, "the first purchase from which customers count as late"),
+    "train_year": (int, "the year to learn from; the year after it is the test"),
+}
+
+# The options that every job has, with the session settings behind them.
+_SETTING_OPTIONS = {
+    "--max-categories": settings.MAX_CATEGORIES,
+    "--csv-types": settings.CSV_TYPES,
+    "--csv-schema": settings.CSV_SCHEMA,
 }
 
 
@@ -73,7 +95,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     options = _parser().parse_args(arguments)
     builder = SparkSession.builder.appName("starledger").config("spark.ui.enabled", "false")
-    result = options.action(builder.getOrCreate(), options)
+    spark = builder.getOrCreate()
+    with Workspace(spark), ExitStack() as changes:
+        for setting in _SETTING_OPTIONS.values():
+            if value := getattr(options, setting.key):
+                changes.enter_context(session_setting(spark, setting.key, value))
+        _deliver(options.action(spark, options), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if not options.save:
         result.show(options.show, truncate=False)
     elif options.save.endswith(".csv"):
@@ -83,15 +113,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(job: Callable, spark: SparkSession, options: Namespace) -> DataFrame:
-    settings = {name: value for name, value in vars(options).items() if name in _JOB_OPTIONS}
-    return job(spark, options.folder, **settings)
+    given = {name: value for name, value in vars(options).items() if name in _JOB_OPTIONS}
+    return job(spark, options.folder, **given)
 
 
 def _stream(job_type: type[StreamJob], spark: SparkSession, options: Namespace) -> DataFrame:
     job = job_type(Warehouse.open(spark, options.folder), options.output)
-    arrivals = read_arrivals(
-        spark, options.landing, job.source_table, maxBytesPerTrigger=options.batch_bytes
-    )
+    arrivals = job.arrivals(options.landing, maxBytesPerTrigger=options.batch_bytes)
     job.start(arrivals, options.every).awaitTermination()
     return job.result()
 
@@ -100,6 +128,11 @@ def _evaluate(measure: Callable, spark: SparkSession, options: Namespace) -> Dat
     return measure(spark.read.parquet(options.scored).where(options.where))
 
 
+def _inspect(listing: Callable, spark: SparkSession, options: Namespace) -> DataFrame:
+    folders = listing(VersionedTable(spark, options.table))
+    return literal_table(spark, [[folder] for folder in folders], "folder string")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starledger", description="Jobs over a sales star schema.")
     commands = parser.add_subparsers(required=True)
@@ -115,6 +148,8 @@ def _parser() -> ArgumentParser:
             own.set_defaults(action=partial(action, job))
             own.add_argument("--save", help="new folder for the result: CSV if *.csv, else Parquet")
             own.add_argument("--show", type=int, default=50, help="rows to print without --save")
+            for flag, setting in _SETTING_OPTIONS.items():
+                own.add_argument(flag, dest=setting.key, metavar="VALUE", help=setting.purpose)
             parsers[job] = own
         return parsers
 
@@ -135,4 +170,8 @@ def _parser() -> ArgumentParser:
     for own in add_jobs("evaluate", "measure stored predictions", MEASURES, _evaluate).values():
         own.add_argument("scored", help="Parquet table with label, probability and prediction")
         own.add_argument("--where", default="true", help="rows to measure, e.g. \"split = 'test'\"")
+
+    listings = {"unused_folders": VersionedTable.unused_folders}
+    for own in add_jobs("inspect", "look into a stored table", listings, _inspect).values():
+        own.add_argument("table", help="folder of an upserted table or of running totals")
     return parser

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from starledger.runtime import fits_broadcast, free_name
 
+# A Bloom filter is a table of at most this many 64-bit words, whatever the number of keys. It lets
+# about 1% of other keys pass if it holds 10 million, and a third if it holds 50 million.
+_FILTER_WORDS = 2**21
+_BITS_PER_KEY = 4
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The row of each key that comes first in ``order``.
@@ -38,3 +43,40 @@ def prefilter(table: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFram
     if not fits_broadcast(keys) or fits_broadcast(table):
         return table
     return table.join(F.broadcast(keys.distinct()), list(key), "left_semi")
+
+
+def flag_possible(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: true for all rows that match a row of ``keys``, and for few others.
+
+    It comes from a Bloom filter of bounded size, so ``rows`` is not shuffled.
+    """
+    word, bits = free_name(rows, "_word"), free_name(rows, "_bits")
+    as_in_rows = ", ".join(f"CAST(`{name}` AS {dict(rows.dtypes)[name]})" for name in keys.columns)
+    hashed = f"xxhash64({as_in_rows})"
+    place = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
+    mask = " | ".join(
+        f"shiftleft(1L, int(shiftright({hashed}, {58 - 6 * number}) & 63))"
+        for number in range(_BITS_PER_KEY)
+    )
+    bloom = keys.groupBy(place.alias(word)).agg(F.expr(f"bit_or({mask})").alias(bits))
+    return (
+        rows.withColumn(word, place)
+        .join(F.broadcast(bloom), word, "left")
+        .withColumn(flag, F.expr(f"({bits} & ({mask})) <=> ({mask})"))
+        .drop(word, bits)
+    )
+
+
+def split_possible(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match a row of ``keys``, and those that cannot; see ``flag_possible``."""
+    flag = free_name(rows, "_possible")
+    flagged = flag_possible(rows, keys, flag)
+    return flagged.where(flag).drop(flag), flagged.where(f"NOT {flag}").drop(flag)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match no row of ``keys``. At most those that may match are shuffled."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti").select(rows.columns)
+    possible, others = split_possible(rows, keys)
+    return others.unionByName(possible.join(keys, keys.columns, "left_anti"))

@@ -8,13 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.keys import first_per_key, one_per_key, prefilter
+from starledger.operators.keys import (
+    first_per_key,
+    one_per_key,
+    prefilter,
+    split_possible,
+    without_keys,
+)
 from starledger.sources.files import list_names
 from starledger.sources.parquet_tables import write_partitions
+from starledger.sources.scratch import Workspace
 from starledger.sources.versioned import VersionedTable
 
 
-def _month(timestamp: str) -> str:
+def month_number(timestamp: str) -> str:
+    """SQL for the month of a timestamp column, as a number such as 202412."""
     return f"year(`{timestamp}`) * 100 + month(`{timestamp}`)"
 
 
@@ -23,26 +31,25 @@ def upsert_latest(
 ) -> None:
     """Keep in ``table`` only the row with the greatest ``timestamp`` per key; neither is ever null.
 
-    The table is divided by the month of ``timestamp``. A join of keys and timestamps alone finds
-    the months that hold a row of the load's keys, and only those are read in full and rewritten.
+    The table is divided by the month of ``timestamp``. Of its keys, only those in the load's range
+    are read, and only those that pass a Bloom filter of the load are shuffled. A month is rewritten
+    only if the load supersedes one of its rows, and its other rows are copied without a shuffle.
     """
-    months = set()
-    if table.version:
-        stored = table.read().select(*key, F.col(timestamp).alias("_stored"))
-        is_newer = F.isnull("_stored") | (F.col("_arrived") > F.col("_stored"))
-        has_news = dict(
-            load.groupBy(*key)
-            .agg(F.max(timestamp).alias("_arrived"))
-            .join(prefilter(stored, load, key), list(key), "left")
-            .groupBy(F.expr(_month("_stored")))
-            .agg(F.bool_or(is_newer))
-            .collect()
-        )
-        if not any(has_news.values()):
-            return
-        months = has_news.keys() - {None}
-        load = load.unionByName(table.read(months))
-    table.commit(first_per_key(load, key, F.desc(timestamp)), _month(timestamp), replacing=months)
+    latest, by_month = first_per_key(load, key, F.desc(timestamp)), month_number(timestamp)
+    if not table.version:
+        table.commit(latest, by_month)
+        return
+    lowest, highest = load.agg(F.min(key[0]), F.max(key[0])).first()
+    in_range = table.read().where(F.col(key[0]).between(lowest, highest))
+    stored, _ = split_possible(in_range.select(*key, timestamp), load.select(*key))
+    with Workspace(load.sparkSession) as workspace:
+        compared = latest.join(stored.withColumnRenamed(timestamp, "_stored"), list(key), "left")
+        winners = workspace.store(compared.where(f"_stored IS NULL OR `{timestamp}` > _stored"))
+        touched = winners.selectExpr(month_number("_stored")).distinct()
+        if months := {month for (month,) in touched.collect()}:
+            superseded = winners.where("_stored IS NOT NULL").select(*key)
+            kept = without_keys(table.read(months), superseded)
+            table.commit(winners.select(load.columns), by_month, months, carried=kept)
 
 
 def append_unseen(
@@ -54,7 +61,7 @@ def append_unseen(
     itself the memory of what was seen, however long ago. ``timestamp`` is part of the key, so only
     the key columns of the times that the batch covers in each month have to be read.
     """
-    divided = batch.selectExpr("*", f"{_month(timestamp)} AS month", f"{batch_id}L AS batch")
+    divided = batch.selectExpr("*", f"{month_number(timestamp)} AS month", f"{batch_id}L AS batch")
     seen = _stored_in_same_times(path, divided, timestamp).where(f"batch < {batch_id}").select(*key)
     unseen = one_per_key(divided, key).join(prefilter(seen, batch, key), list(key), "left_anti")
     write_partitions(unseen.select(divided.columns), path, ["month", "batch"], keep_others=True)
@@ -74,23 +81,3 @@ def _stored_in_same_times(path: str, divided: DataFrame, timestamp: str) -> Data
         return divided.where("false")
     reader = spark.read.schema(divided.schema).option("basePath", path)
     return reader.parquet(*spans).where(" OR ".join(spans.values()))
-
-
-def add_totals(
-    table: VersionedTable, totals: DataFrame, key: Sequence[str], batch_id: int, n_buckets: int = 1
-) -> None:
-    """Add a stream batch's ``totals`` to the stored ones; all columns but the key are summed.
-
-    A table with many keys is divided into ``n_buckets`` by their hash, and only the buckets that
-    the batch touches are rewritten. That number must stay the same for the life of the table.
-    """
-    if table.has_batch(batch_id):
-        return
-    bucket = f"pmod(xxhash64({', '.join(key)}), {n_buckets})"
-    sums = [F.sum(name).cast(kind).alias(name) for name, kind in totals.dtypes if name not in key]
-    touched = set(table.partitions)
-    if len(touched) > 1:
-        touched = {number for (number,) in totals.selectExpr(bucket).distinct().collect()}
-    if table.version:
-        totals = totals.unionByName(table.read(touched)).groupBy(*key).agg(*sums)
-    table.commit(totals, bucket, replacing=touched, batch_id=batch_id)

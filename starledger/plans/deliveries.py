@@ -7,6 +7,7 @@ from starledger.functions.money import money_total
 from starledger.operators.records import STATUSES, infer_field_types, judge_lines, records_only
 from starledger.runtime import use_all_cores
 from starledger.sources.folders import read_table
+from starledger.sources.parquet_tables import read_stored
 from starledger.sources.schemas import COLUMN_TYPES, DELIVERED_LINES, ddl
 from starledger.sources.scratch import scratch_folder
 
@@ -54,7 +55,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_loaded(spark: SparkSession, path: str, table: str) -> DataFrame:
     columns = COLUMN_TYPES[DELIVERED_LINES] | SALES_FIELDS | {"status": "string", "table": "string"}
-    return spark.read.schema(ddl(columns)).parquet(path).where(F.col("table") == table)
+    return read_stored(spark, path, ddl(columns)).where(F.col("table") == table)
 
 
 def csv_sales_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

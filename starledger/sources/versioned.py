@@ -65,26 +65,30 @@ class VersionedTable:
     def commit(
         self,
         rows: DataFrame,
-        partition: str,
+        partition: str | int,
         replacing: Collection[int] = (),
         batch_id: int | None = None,
+        carried: DataFrame | None = None,
     ) -> None:
         """In one step, drop the partitions ``replacing`` and add ``rows``.
 
         Args:
-            partition: SQL for each row's partition, a non-null integer; the same in every commit.
+            partition: the partition of all rows. Or else SQL for that of each row, a non-null
+                integer, which must then be the same in every commit.
             batch_id: the stream batch that this commit stores, for ``has_batch``.
+            carried: rows of the replaced partitions that stay. They are copied without a shuffle.
         """
-        if self.version and partition != self._state["partition"]:
+        division = partition if isinstance(partition, str) else "the numbers that its writer gives"
+        if self.version and division != self._state["partition"]:
             raise ValueError(f"{self._folder} is divided by {self._state['partition']}")
         partitions = {key: old for key, old in self.partitions.items() if key not in replacing}
-        for number, folder in self._write(rows, partition).items():
+        for number, folder in self._write(rows, str(partition), carried).items():
             partitions[number] = [*partitions.get(number, []), folder]
         state = {
             "version": self.version + 1,
             "batch_id": self._state["batch_id"] if batch_id is None else batch_id,
             "schema": rows.schema.toNullable().toDDL(),
-            "partition": partition,
+            "partition": division,
             "partitions": partitions,
         }
         commit_file = f"{self._folder}/commits/{state['version']:012d}.json"
@@ -95,7 +99,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """In one step, make ``rows`` the whole table, as a single partition."""
-        self.commit(rows, "0", replacing=self.partitions)
+        self.commit(rows, 0, replacing=self.partitions)
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest commit does not use, for a retention job to delete.
@@ -109,10 +113,12 @@ class VersionedTable:
         }
         return [f"{self._folder}/{folder}" for folder in sorted(stored - self._live_folders())]
 
-    def _write(self, rows: DataFrame, partition: str) -> dict[int, str]:
+    def _write(self, rows: DataFrame, partition: str, carried: DataFrame | None) -> dict[int, str]:
         """Write to a new folder. Rebalancing merges small files and splits a hot partition."""
         write = f"data/{uuid.uuid4().hex}"
         divided = rows.withColumn(_PARTITION, F.expr(partition)).hint("rebalance", _PARTITION)
+        if carried is not None:
+            divided = divided.unionByName(carried.withColumn(_PARTITION, F.expr(partition)))
         divided.write.partitionBy(_PARTITION).parquet(f"{self._folder}/{write}")
         folders = {
             int(name.partition("=")[2]): f"{write}/{name}" for name in self._partition_names(write)

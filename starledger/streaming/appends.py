@@ -1,5 +1,7 @@
 """Stream jobs that append rows to a table."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,14 +10,13 @@ from starledger.operators.unions import union_all
 from starledger.plans import deliveries
 from starledger.plans.exports import EXPORT_COLUMNS, reporting_rows
 from starledger.plans.scoring import saved_scorecard, score_sales
-from starledger.sources.parquet_tables import write_parquet
+from starledger.sources.parquet_tables import read_stored, write_parquet
 from starledger.sources.schemas import (
     COLUMN_TYPES,
     DELIVERED_LINES,
     DELIVERY_KEY,
     DIMENSIONS,
     SALES,
-    ddl,
 )
 from starledger.streaming.job import Lookups, StreamJob
 from starledger.warehouse import BOTH_BRANCHES, Warehouse
@@ -37,29 +38,45 @@ class CsvIngest(StreamJob):
         )
 
 
-class FactExport(StreamJob):
+class RowByRow(StreamJob):
+    """Appends the ``rows_for`` each batch to the table ``<output>/<table_name>``."""
+
+    table_name: str
+
+    @abstractmethod
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The output rows of a batch, which depend on no other batch."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        write_parquet(self.rows_for(batch), self.batch_path(self.table_name, batch_id))
+
+    def result(self) -> DataFrame:
+        schema = self.rows_for(self.empty_batch()).schema.toNullable().toDDL()
+        return read_stored(self.spark, f"{self.output}/{self.table_name}", schema).drop("batch")
+
+
+class FactExport(RowByRow):
     """Enrich arriving sales with product, category and country for the reporting table."""
 
+    table_name = "reporting_sales"
     source_columns = tuple(name for name in EXPORT_COLUMNS if name in COLUMN_TYPES[SALES])
 
     def lookups(self) -> Lookups:
         return self.warehouse.dimensions(BOTH_BRANCHES), EXPORT_COLUMNS
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = reporting_rows(batch, self.dimensions)
-        write_parquet(rows, self.batch_path("reporting_sales", batch_id))
-
-    def result(self) -> DataFrame:
-        return self.read_batches("reporting_sales")
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        return reporting_rows(batch, self.dimensions)
 
 
-class ScoreSales(StreamJob):
+class ScoreSales(RowByRow):
     """Score arriving sales for coming from a high-value customer.
 
     The model is the one in ``<output>/model``. If there is none, it is fitted on the warehouse's
     fact and saved before the stream starts, so a resumed stream scores with the same model.
     """
 
+    table_name = "scored_sales"
+
     def __init__(self, warehouse: Warehouse, output: str):
         self.scorecard = saved_scorecard(warehouse, f"{output}/model")
         super().__init__(warehouse, output)
@@ -68,12 +85,8 @@ class ScoreSales(StreamJob):
         space = self.scorecard.space
         return self.warehouse.dimensions(DIMENSIONS), [*space.numeric, *space.categories]
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        scored = score_sales(batch, self.dimensions, self.scorecard)
-        write_parquet(scored, self.batch_path("scored_sales", batch_id))
-
-    def result(self) -> DataFrame:
-        return self.read_batches("scored_sales")
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        return score_sales(batch, self.dimensions, self.scorecard)
 
 
 class DistinctFact(StreamJob):
@@ -83,5 +96,5 @@ class DistinctFact(StreamJob):
         append_unseen(f"{self.output}/distinct_sales", batch, DELIVERY_KEY, "loaded_at", batch_id)
 
     def result(self) -> DataFrame:
-        reader = self.spark.read.schema(ddl(COLUMN_TYPES[SALES]))
-        return reader.parquet(f"{self.output}/distinct_sales").drop("month", "batch")
+        stored = read_stored(self.spark, f"{self.output}/distinct_sales", self.source_schema())
+        return stored.drop("month", "batch")

@@ -3,25 +3,19 @@
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.operators.star import Dimension, store_flattened
+from starledger.runtime import literal_table
 from starledger.sources.schemas import COLUMN_TYPES, SALES, ddl
+from starledger.sources.scratch import Workspace
 from starledger.sources.versioned import VersionedTable
 from starledger.warehouse import Warehouse
 
 Lookups = tuple[Sequence[Dimension], Collection[str]]
 
 
-def read_arrivals(spark: SparkSession, path: str, table: str, **options) -> DataFrame:
-    """Stream the Parquet files of a raw table as they land in ``path``.
-
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
-    """
-    return spark.readStream.schema(ddl(COLUMN_TYPES[table])).options(**options).parquet(path)
-
-
 class StreamJob(ABC):
     """Applies each batch of a stream to tables in ``output``, with static dimensions.
 
@@ -47,12 +41,37 @@ class StreamJob(ABC):
         """
         return [], []
 
+    def source_schema(self) -> str:
+        """The columns of the warehouse's own source table, or the declared ones if it has none."""
+        try:
+            return self.warehouse.raw(self.source_table).schema.toNullable().toDDL()
+        except FileNotFoundError:
+            return ddl(COLUMN_TYPES[self.source_table])
+
+    def arrivals(self, landing: str, **options: object) -> DataFrame:
+        """Stream the Parquet files that land in a folder, with the ``source_schema``.
+
+        ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+        """
+        reader = self.spark.readStream.schema(self.source_schema())
+        return reader.options(**options).parquet(landing)
+
+    def empty_batch(self) -> DataFrame:
+        """A batch without rows, from which a job that has seen none derives its empty result."""
+        return literal_table(self.spark, [], self.source_schema()).select(*self.source_columns)
+
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: run a batch ``every`` so often ('5 minutes'), or catch up and stop."""
+
+        def process_and_clear_up(batch: DataFrame, batch_id: int) -> None:
+            with Workspace(self.spark):
+                self.process(batch, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # Spark cannot prune columns through a batch function, so they are chosen ahead of it.
-        writer = arrivals.select(*self.source_columns).writeStream.foreachBatch(self.process)
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoint")
+        writer = arrivals.select(*self.source_columns).writeStream.trigger(**trigger)
+        writer = writer.foreachBatch(process_and_clear_up)
+        return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the ``result``."""
@@ -65,7 +84,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """What the job has stored so far."""
+        """What the job has stored so far; no rows before its first batch."""
 
     def table(self, name: str) -> VersionedTable:
         """One of the job's tables whose batches depend on, or replace, what is stored."""
@@ -76,7 +95,3 @@ class StreamJob(ABC):
     def batch_path(self, table: str, batch_id: int) -> str:
         """Where a batch appends to a table: in a folder of its own, which a replay overwrites."""
         return f"{self.output}/{table}/batch={batch_id}"
-
-    def read_batches(self, table: str) -> DataFrame:
-        """All rows that batches have appended to a table."""
-        return self.spark.read.parquet(f"{self.output}/{table}").drop("batch")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starledger.functions.money import MONEY, money_as_double
 from starledger.operators.labelling import exact_percentile
-from starledger.operators.merging import add_totals
 from starledger.operators.profiling import null_cells
 from starledger.operators.star import flag_matches
+from starledger.operators.totals import add_totals, read_totals
 from starledger.plans import reports
 from starledger.plans.customers import (
     HIGH_VALUE_PERCENTILE,
@@ -20,26 +20,26 @@ from starledger.plans.customers import (
 from starledger.runtime import literal_table
 from starledger.sources.schemas import PRODUCT
 from starledger.streaming.job import Lookups, StreamJob
-from starledger.warehouse import FACT_KEYS, Warehouse
+from starledger.warehouse import FACT_KEYS
 
 
 class RunningTotals(StreamJob):
     """Keeps the sums of ``batch_totals`` per ``key`` in the table ``<output>/totals``."""
 
     key: tuple[str, ...]
-    n_buckets = 1
 
     @abstractmethod
     def batch_totals(self, batch: DataFrame) -> DataFrame:
         """One row per key, whose other columns can be added across batches."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self.batch_totals(batch)
-        add_totals(self.table("totals"), totals, self.key, batch_id, self.n_buckets)
+        add_totals(self.table("totals"), self.batch_totals(batch), self.key, batch_id)
 
     def totals(self) -> DataFrame:
         """The exact totals so far."""
-        return self.table("totals").read()
+        if not self.table("totals").version:
+            return self.batch_totals(self.empty_batch())
+        return read_totals(self.table("totals"), self.key)
 
     def result(self) -> DataFrame:
         return money_as_double(self.totals())
@@ -98,10 +98,14 @@ class TopProductPerRegion(RunningTotals):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
-        self.table("leaders").replace(reports.best_sellers(self.totals()).drop("n_rows"))
+        self.table("leaders").replace(self._leaders())
 
     def result(self) -> DataFrame:
-        return money_as_double(self.table("leaders").read())
+        stored = self.table("leaders")
+        return money_as_double(stored.read() if stored.version else self._leaders())
+
+    def _leaders(self) -> DataFrame:
+        return reports.best_sellers(self.totals()).drop("n_rows")
 
 
 class CustomerLabels(RunningTotals):
@@ -114,11 +118,6 @@ class CustomerLabels(RunningTotals):
     key = ("customer_key",)
     source_columns = ("customer_key", "sales_amount")
 
-    def __init__(self, warehouse: Warehouse, output: str, n_buckets: int = 8):
-        """``n_buckets`` is fixed per table. With more of them a small batch rewrites less."""
-        super().__init__(warehouse, output)
-        self.n_buckets = n_buckets
-
     def batch_totals(self, batch: DataFrame) -> DataFrame:
         return revenue_per_customer(batch)
 
@@ -128,5 +127,6 @@ class CustomerLabels(RunningTotals):
         self.table("threshold").replace(literal_table(self.spark, [[threshold]], f"value {MONEY}"))
 
     def result(self) -> DataFrame:
-        threshold = self.table("threshold").read().first().value
+        stored = self.table("threshold")
+        threshold = stored.read().first().value if stored.version else None
         return money_as_double(CustomerValues(self.totals(), threshold).labelled())

@@ -1,5 +1,6 @@
 """The command line, and the full run from CSV files that is its main use."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -8,21 +9,34 @@ import pytest
 from starledger import Warehouse, cli
 from starledger.operators.evaluation import CELLS
 from starledger.plans import customers_sql, exports_sql, quality_sql, reports_sql, star_sql
-from starledger.plans.exports import EXPORT_COLUMNS
+from starledger.plans.exports import EXPORT_COLUMNS, fact_export
 from starledger.runtime import literal_table
 from starledger.sources.csv_tables import read_csv, write_csv
-from starledger.sources.schemas import COUNTRY, SALES, STAR_TABLES
-from tests.helpers import assert_matches_sql, run_sql, sql_rows
-
-
-def test_full_run_from_csv_files(spark, awkward, tmp_path):
+from starledger.sources.schemas import COUNTRY, CUSTOMER, SALES, STAR_TABLES
+from starledger.sources.versioned import VersionedTable
+from tests.helpers import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    record_written_plans,
+    run_sql,
+    session_settings,
+    sql_rows,
+)
+
+
+def test_full_run_from_csv_files(spark, awkward, tmp_path, monkeypatch):
     for table, rows in Warehouse.open(spark, awkward).raw_tables(STAR_TABLES).items():
         # CSV cannot tell empty text from null, so the tables to compare with do not either.
         rows.replace("", None).write.parquet(f"{tmp_path}/tables/{table}.parquet")
         write_csv(rows, f"{tmp_path}/csv/{table}")
     tables, output = f"{tmp_path}/tables", f"{tmp_path}/output"
 
-    cli.main(["run", "warehouse_full_run", f"{tmp_path}/csv", "--output", output])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    plans, scratch_before = record_written_plans(monkeypatch), set(scratch.glob("starledger-*"))
+    with session_settings(spark, NO_BROADCAST):
+        cli.main(["run", "warehouse_full_run", f"{tmp_path}/csv", "--output", output])
+    assert sum(bool(re.search(r"Join \[customer_key#\w+, _salt", plan)) for plan in plans) == 1
+    assert set(scratch.glob("starledger-*")) == scratch_before
 
     stored = {
         "audit": quality_sql.QUALITY_AUDIT,
@@ -57,6 +71,42 @@ def test_full_run_from_csv_files(spark, awkward, tmp_path):
     assert len(learned) == 15
 
 
+def test_the_export_parses_each_csv_table_once(spark, awkward, tmp_path, monkeypatch):
+    for table, rows in Warehouse.open(spark, awkward).raw_tables(STAR_TABLES).items():
+        write_csv(rows, f"{tmp_path}/{table}")
+    plans = record_written_plans(monkeypatch)
+    with session_settings(spark, NO_BROADCAST):
+        export = fact_export(spark, str(tmp_path))
+    parsing = [plan for plan in plans if "from_csv" in plan]
+    assert len(parsing) == 6 and not any("_salt" in plan for plan in parsing)
+    assert_matches_sql(export, awkward, exports_sql.FACT_EXPORT)
+
+
+def test_declared_csv_types_are_strict_unless_overridden_or_inferred(spark, small, tmp_path):
+    def run(job: str, *options: str):
+        saved = f"{tmp_path}/{job}{''.join(options[:1])}"
+        cli.main(["run", job, f"{tmp_path}/csv", "--save", saved, *options])
+        return spark.read.parquet(saved)
+
+    warehouse = Warehouse.open(spark, small)
+    for table, rows in warehouse.raw_tables(STAR_TABLES).items():
+        if table == CUSTOMER:
+            rows = rows.withColumn("yearly_income", rows.yearly_income.cast("decimal(12,2)"))
+        write_csv(rows, f"{tmp_path}/csv/{table}")
+    with pytest.raises(Exception, match="yearly_income needs"):
+        run("clean_customer")
+    wanted = sorted(sql_rows(small, reports_sql.SALES_BY_INCOME_REGION))
+    for options in (["--csv-types", "YearlyIncome double"], ["--csv-schema", "inferred"]):
+        assert sorted(run("sales_by_income_region", *options).collect()) == wanted
+    vectors = run("assemble_features", "--csv-schema", "inferred")
+    assert vectors.count() == warehouse.raw(SALES).count()
+
+
+def test_the_category_limit_is_an_option(spark, small):
+    with pytest.raises(ValueError, match="over 3 values"):
+        cli.main(["run", "feature_columns", small, "--max-categories", "3"])
+
+
 def test_jobs_run_on_plain_exports_without_load_times(spark, small, tmp_path):
     def camel_case(name: str) -> str:
         return name.title().replace("_", "")
@@ -94,6 +144,13 @@ def test_a_stream_catches_up_and_stops(spark, small, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), small, exports_sql.REPORTING_ROWS)
 
 
+def test_folders_that_earlier_runs_left_are_listed(spark, tmp_path, capsys):
+    for _ in range(2):
+        VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
+    cli.main(["inspect", "unused_folders", str(tmp_path)])
+    assert capsys.readouterr().out.count(f"{tmp_path}/data/") == 1
+
+
 def test_stored_predictions_are_evaluated_and_shown(spark, tmp_path, capsys):
     rows = [(1, 0.9, "test"), (1, 0.4, "test"), (0, 0.4, "test"), (0, 1.0, "train")]
     scored = literal_table(spark, rows, "label int, probability double, split string")

@@ -1,18 +1,38 @@
 """Logistic regressions against the exact minimiser, and boosted trees by held-out accuracy."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from starledger import Warehouse
+from starledger.operators.classifiers import fit_boosted_trees
 from starledger.operators.evaluation import CELLS
 from starledger.operators.scorecard import Scorecard
-from starledger.plans import customers, customers_sql, features_sql, models, scoring, star_sql
+from starledger.plans import (
+    customers,
+    customers_sql,
+    features_sql,
+    forecasts,
+    forecasts_sql,
+    models,
+    scoring,
+    star_sql,
+)
 from starledger.plans.experiment import Experiment
-from starledger.plans.features import CATEGORICAL_COLUMNS
+from starledger.plans.features import CATEGORICAL_COLUMNS, learn_feature_space
 from starledger.sources.schemas import CUSTOMER, DELIVERY_KEY, DIMENSIONS, SALES
-from tests.helpers import ExactLogistic, bag, confusion, pairwise_auc, run_sql
+from tests.helpers import (
+    NO_BROADCAST,
+    ExactLogistic,
+    bag,
+    confusion,
+    pairwise_auc,
+    run_sql,
+    session_settings,
+)
 
 TOLERANCE = 0.002
 
@@ -172,14 +192,66 @@ def test_both_models_recognise_held_out_customers(spark, medium):
     assert areas["lr"] >= 0.65 and areas["gbt"] >= 0.65
 
 
-def test_the_trees_rely_on_income(spark, medium):
+@pytest.mark.parametrize(
+    ("job", "part"),
+    [
+        (models.lr_weighted_predict, "split"),
+        (models.customer_level_predict, "split"),
+        (models.lr_cross_validation, "fold"),
+    ],
+)
+def test_other_regressions_recognise_held_out_customers(spark, medium, job, part):
+    for _, rows in job(spark, medium).toPandas().groupby(part):
+        assert pairwise_auc(rows.label, rows.probability) >= 0.65
+
+
+def test_fifty_trees_bring_the_train_loss_down(spark, small):
+    losses = models.gbt_loss_by_round(spark, small).toPandas().set_index("n_trees").train_log_loss
+    assert losses[50] < min(0.6, losses[10]) and losses[10] < losses[1]
+
+
+def test_importances_are_those_of_the_model_that_predicts(spark, medium, monkeypatch):
+    def recording(train):
+        fitted.append(fit_boosted_trees(train))
+        return fitted[-1]
+
+    fitted = []
+    monkeypatch.setattr(models, "fit_boosted_trees", recording)
+    assert models.gbt_predict(spark, medium).where("split = 'test'").count() > 0
     found = in_order(models.gbt_feature_importance(spark, medium).toPandas())
+    split = re.compile(r"If \(feature (\d+) <= (.+)\)")
+    predicting, described = (split.findall(model.toDebugString) for model in fitted)
+    assert predicting == described and fitted[0].getNumTrees == 50
+
+    warehouse = Warehouse.open(spark, medium)
+    space = learn_feature_space(warehouse, warehouse.clean(SALES))
+    used = {space.slot_of_split(int(slot), float(threshold)) for slot, threshold in predicting}
+    assert set(found.slot[found.importance > 0]) == used
     slots = table_of(medium, features_sql.FEATURE_COLUMNS)
     assert list(found.source_column) == list(slots.source_column)
     assert found.importance.min() >= 0 and found.importance.sum() == pytest.approx(1)
     assert "yearly_income" in set(found.nlargest(10, "importance").source_column)
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_the_forecast_learns_from_one_year_and_ranks_both(spark, small, tmp_path, settings):
+    key = ["target_year", "customer_key"]
+    with session_settings(spark, settings):
+        found = forecasts.next_year_value_backtest(spark, small, str(tmp_path)).toPandas()
+    found = found.sort_values(key, ignore_index=True)
+    wanted = table_of(small, forecasts_sql.CUSTOMER_HISTORIES).sort_values(key, ignore_index=True)
+    pd.testing.assert_frame_equal(found[wanted.columns], wanted, check_exact=True)
+
+    features = wanted[list(forecasts.HISTORY_FEATURES)].to_numpy(float)
+    train = (wanted.target_year == 2023).to_numpy()
+    exact = ExactLogistic(features[train], wanted.label[train].to_numpy())
+    np.testing.assert_allclose(found.probability, exact.probabilities(features), atol=TOLERANCE)
+    ranks = found.groupby("target_year").probability.rank(method="min", ascending=False)
+    assert list(found.value_rank) == list(ranks)
+    auc = spark.read.parquet(f"{tmp_path}/backtest_auc").first().auc
+    assert auc == pytest.approx(pairwise_auc(found.label[~train], found.probability[~train]))
+
+
 def test_leak_free_models_see_no_keys_and_no_categories_of_the_test_side(spark, medium):
     sides = {key: side for key, _, side in customers.split_assignment(spark, medium).collect()}
     star = table_of(medium, star_sql.STAR_FACT)

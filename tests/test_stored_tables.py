@@ -6,17 +6,23 @@ from pathlib import Path
 import pytest
 
 from starledger import Warehouse
-from starledger.operators.merging import add_totals
-from starledger.plans import cleaning, corrections, deliveries, exports, reports
+from starledger.operators import totals
+from starledger.operators.keys import split_possible
+from starledger.operators.merging import upsert_latest
+from starledger.operators.totals import add_totals, read_totals
+from starledger.plans import cleaning, corrections, deliveries, exports, intake, repairs, reports
 from starledger.plans.cleaning_sql import CLEAN_CUSTOMER
 from starledger.plans.corrections_sql import LATEST_SALES
 from starledger.plans.deliveries_sql import JUDGED_LINES
-from starledger.plans.exports_sql import FACT_EXPORT, REPORTING_ROWS
+from starledger.plans.exports_sql import EXPORT_INCREMENTAL_REFRESH, FACT_EXPORT, REPORTING_ROWS
+from starledger.plans.intake_sql import DELIVERY_CHANGES
+from starledger.plans.star_sql import STAR_FACT
 from starledger.runtime import literal_table
 from starledger.sources import versioned
-from starledger.sources.schemas import SALES
+from starledger.sources.schemas import CUSTOMER, DELIVERED_LINES, GEOGRAPHY, PRODUCT, SALES
 from starledger.sources.versioned import VersionedTable
-from tests.helpers import assert_matches_sql, bag, sql_rows
+from tests.awkward_warehouse import awkward_tables, write_tables
+from tests.helpers import NO_BROADCAST, assert_matches_sql, bag, session_settings, sql_rows
 
 
 @pytest.fixture
@@ -28,6 +34,10 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def stop(*_, **__):
+    raise InterruptedError
+
+
 def test_loads_may_come_in_any_order_and_more_than_once(spark, awkward, sales, tmp_path):
     loads = [sales.where(f"pmod(hash(loaded_at), 3) = {number}") for number in (2, 0, 1)]
     for load in loads:
@@ -41,9 +51,6 @@ def test_loads_may_come_in_any_order_and_more_than_once(spark, awkward, sales, t
 def test_a_merge_that_stops_midway_leaves_the_table_as_it_was(
     spark, awkward, sales, tmp_path, monkeypatch
 ):
-    def stop(*_):
-        raise InterruptedError
-
     folder = f"{tmp_path}/latest_sales"
     corrections.merge_load(VersionedTable(spark, folder), sales.where("year(loaded_at) = 2023"))
     before = bag(VersionedTable(spark, folder).read())
@@ -66,17 +73,119 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert VersionedTable(spark, str(tmp_path)).read().count() == 1
 
 
-def test_totals_are_added_once_and_only_to_the_buckets_they_touch(spark, tmp_path):
+def test_a_load_too_large_to_broadcast_moves_few_stored_rows(spark, tmp_path, monkeypatch):
+    def recording(rows, keys):
+        possible, others = split_possible(rows, keys)
+        moved.append(possible.count())
+        return possible, others
+
+    def rows(ids, month: str):
+        return ids.selectExpr("id", f"make_timestamp_ntz(2024, {month}, 1, 0, 0, 0) AS at")
+
+    moved, table = [], VersionedTable(spark, str(tmp_path))
+    upsert_latest(table, rows(spark.range(100_000), "1 + id % 2"), ["id"], "at")
+    february = table.partitions[202402]
+    for module in ("keys", "merging"):
+        monkeypatch.setattr(f"starledger.operators.{module}.split_possible", recording)
+    with session_settings(spark, NO_BROADCAST):
+        upsert_latest(table, rows(spark.range(0, 100_000, 100), "3"), ["id"], "at")
+    assert len(moved) == 2 and all(1000 <= count < 1100 for count in moved)
+    assert table.partitions[202402] == february
+    assert bag(table.read().selectExpr("month(at)")) == {(1,): 49_000, (2,): 50_000, (3,): 1000}
+
+
+@pytest.mark.parametrize("limit", ["-1", "5k"])
+def test_totals_are_added_once_and_settled_when_increments_have_grown(
+    spark, tmp_path, monkeypatch, limit
+):
+    def add(batch_id: int, keys: range) -> VersionedTable:
+        table = VersionedTable(spark, str(tmp_path))
+        ones = literal_table(spark, [(key, 1) for key in keys], "id long, n long")
+        add_totals(table, ones, ["id"], batch_id)
+        return table
+
+    monkeypatch.setattr(totals, "_MAX_INCREMENTS", 2)
+    batches = [range(5000), *[range(4990, 5010)] * 3, range(20_000), range(1)]
+    folders, expected = [], Counter()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        for batch_id, keys in enumerate(batches):
+            add(batch_id, keys)
+            table = add(batch_id, keys)
+            expected.update(keys)
+            assert dict(read_totals(table, ["id"]).collect()) == expected
+            folders.append(sum(map(len, table.partitions.values())))
+    assert folders == [1, 2, 3, 2, 3, 1]
+
+
+def test_a_table_keeps_its_division(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
-    add_totals(table, spark.range(100).selectExpr("id", "1L AS n"), ["id"], 0, n_buckets=4)
-    before = table.partitions
-    one_more = literal_table(spark, [(7, 5)], "id long, n long")
-    for _ in range(2):
-        add_totals(table, one_more, ["id"], 1, n_buckets=4)
-    assert dict(table.read().collect()) == dict.fromkeys(range(100), 1) | {7: 6}
-    assert sum(table.partitions[bucket] != before[bucket] for bucket in range(4)) == 1
+    table.commit(spark.range(4), "id % 2")
     with pytest.raises(ValueError, match="is divided by"):
-        add_totals(table, one_more, ["id"], 2, n_buckets=5)
+        table.commit(spark.range(4), "id % 3")
+
+
+def test_the_history_survives_interrupted_and_repeated_refreshes(
+    spark, awkward, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(exports, "refresh_monthly_table", stop)
+        exports.export_incremental_refresh(spark, awkward, str(tmp_path))
+    history = data_files(tmp_path)
+    for _ in range(2):
+        months = exports.export_incremental_refresh(spark, awkward, str(tmp_path))
+        assert_matches_sql(months, awkward, EXPORT_INCREMENTAL_REFRESH)
+        assert history and history < data_files(tmp_path)
+
+
+def test_named_loads_bring_each_sale_once(spark, awkward, tmp_path):
+    def assert_complete():
+        stored = exports.read_monthly_table(spark, f"{output}/sales_by_order_month")
+        assert_matches_sql(stored.select(*exports.EXPORT_COLUMNS), awkward, REPORTING_ROWS)
+
+    tables, output = awkward_tables(), f"{tmp_path}/output"
+    tables[SALES] = [row for row in tables[SALES] if row[-1].year < 2025]
+    exports.export_incremental_refresh(spark, write_tables(tmp_path, tables), output, load="first")
+    for load in ("second", "first"):
+        exports.export_incremental_refresh(spark, awkward, output, load=load)
+        assert_complete()
+    exports.export_incremental_refresh(spark, awkward, output, new_from="2024-01-01")
+    assert_complete()
+
+
+@pytest.mark.parametrize("order", [(GEOGRAPHY, CUSTOMER, PRODUCT), (PRODUCT, CUSTOMER, GEOGRAPHY)])
+def test_late_dimension_rows_may_arrive_in_any_order_and_twice(spark, awkward, tmp_path, order):
+    def known(table: str):
+        return whole.raw(table).where("hash(*) % 2 = 0" if table in missing else "true")
+
+    whole, missing = Warehouse.open(spark, awkward), set(order)
+    table = VersionedTable(spark, str(tmp_path))
+    repairs.store_wide_fact(table, Warehouse(spark, known))
+    for name in (*order, order[0]):
+        missing.discard(name)
+        arrived = {name: whole.raw(name).where("hash(*) % 2 <> 0")}
+        repairs.repair_wide_fact(table, Warehouse(spark, known), arrived)
+    assert_matches_sql(table.read(), awkward, STAR_FACT)
+
+
+def test_a_stopped_intake_is_completed_and_takes_no_file_twice(
+    spark, awkward, tmp_path, monkeypatch
+):
+    warehouse, output = Warehouse.open(spark, awkward), str(tmp_path)
+    lines = warehouse.raw(DELIVERED_LINES)
+    intake.SalesIntake(warehouse, output).take_in(lines.limit(0))
+    export = data_files(tmp_path / "reporting_sales")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(intake.SalesIntake, "_update_labels", stop)
+        intake.SalesIntake(warehouse, output).take_in(lines.where("file_name < 'b'"))
+
+    resumed = intake.delivered_sales_refresh(spark, awkward, output)
+    assert_matches_sql(resumed, awkward, DELIVERY_CHANGES)
+    assert export < data_files(tmp_path / "reporting_sales")
+    rejected = f"SELECT line_id FROM ({JUDGED_LINES}) WHERE status IN ('malformed', 'mistyped')"
+    quarantine = deliveries.read_quarantine(spark, f"{output}/deliveries").select("line_id")
+    assert_matches_sql(quarantine, awkward, rejected)
+    again = intake.delivered_sales_refresh(spark, awkward, output).collect()
+    assert again and all(row.value_before == row.value_after for row in again)
 
 
 def test_a_refresh_keeps_stored_files_and_adds_nothing_twice(spark, awkward, sales, tmp_path):

@@ -14,7 +14,6 @@ from starledger.plans.reports_sql import SALES_BY_INCOME_REGION, TOP_PRODUCT_PER
 from starledger.plans.scoring import score_sales
 from starledger.sources.schemas import CUSTOMER, DATE, DIMENSIONS, PRODUCT, SALES
 from starledger.streaming import appends, totals
-from starledger.streaming.job import read_arrivals
 from tests.awkward_warehouse import awkward_tables, write_table
 from tests.helpers import NO_BROADCAST, assert_matches_sql, bag, session_settings
 
@@ -29,6 +28,11 @@ STATEMENTS = {
 }
 
 
+def catch_up(job_type, warehouse, folder):
+    job = job_type(warehouse, f"{folder}/output")
+    return job.catch_up(job.arrivals(f"{folder}/landing"))
+
+
 @pytest.fixture
 def deliver(spark, awkward, tmp_path):
     """Land rows in a new file, then let a new instance of a job catch up."""
@@ -37,8 +41,7 @@ def deliver(spark, awkward, tmp_path):
     def land_and_run(job_type, rows):
         file = landing / f"{len(list(landing.glob('*')))}.parquet"
         write_table(file, job_type.source_table, rows)
-        arrivals = read_arrivals(spark, str(landing), job_type.source_table)
-        return job_type(Warehouse.open(spark, awkward), f"{tmp_path}/output").catch_up(arrivals)
+        return catch_up(job_type, Warehouse.open(spark, awkward), tmp_path)
 
     return land_and_run
 
@@ -70,6 +73,39 @@ def test_an_empty_batch_gives_an_empty_table(deliver, job_type):
     assert deliver(job_type, []).isEmpty()
 
 
+@pytest.mark.parametrize("job_type", [*STATEMENTS, totals.QualityMonitor, appends.ScoreSales])
+def test_an_empty_landing_folder_gives_an_empty_table(spark, awkward, tmp_path, job_type):
+    (tmp_path / "landing").mkdir()
+    assert catch_up(job_type, Warehouse.open(spark, awkward), tmp_path).collect() == []
+
+
+@pytest.mark.parametrize("job_type", [appends.DistinctFact, appends.ScoreSales])
+def test_streams_read_the_further_columns_of_the_warehouse(spark, awkward, tmp_path, job_type):
+    plain = Warehouse.open(spark, awkward)
+    sales = plain.raw(SALES).distinct().selectExpr("*", "1.25D * order_quantity AS freight")
+    sales.write.parquet(f"{tmp_path}/landing")
+    warehouse = Warehouse(spark, lambda table: sales if table == SALES else plain.raw(table))
+    result = catch_up(job_type, warehouse, tmp_path)
+    if job_type is appends.ScoreSales:
+        scorecard = Scorecard.load(spark, f"{tmp_path}/output/model")
+        assert "freight" in scorecard.space.numeric
+        sales = score_sales(sales, warehouse.dimensions(DIMENSIONS), scorecard)
+    assert bag(result) == bag(sales)
+
+
+def test_ten_small_catch_ups_write_their_own_customers_and_no_copy(spark, deliver, tmp_path):
+    def sales_of(customers: range) -> list:
+        return [(*template[:3], key, *template[4:7], 1.0 * key, *template[8:]) for key in customers]
+
+    template = awkward_tables()[SALES][0]
+    deliver(totals.CustomerLabels, sales_of(range(30_000)))
+    for run in range(10):
+        result = deliver(totals.CustomerLabels, sales_of(range(run, 30_000, 600)))
+    ever_written = spark.read.parquet(f"{tmp_path}/output/totals/data", recursiveFileLookup=True)
+    assert ever_written.count() == 30_000 + 10 * 50
+    assert result.selectExpr("count(*)", "sum(n_rows)").first() == (30_000, 30_500)
+
+
 def test_daily_counts_equal_those_of_a_plain_loop(deliver):
     tables = awkward_tables()
     members = [{row[0] for row in tables[table]} for table in (PRODUCT, CUSTOMER, DATE)]
