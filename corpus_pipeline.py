@@ -61,7 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Workspace(spark) as workspace:
         superseded = []
         for _, stage in STAGES:
-            docs = workspace.store(stage(spark, docs, sf_dir))
+            with Workspace(spark) as own:
+                docs = own.keep(own.store(stage(spark, docs, sf_dir)))
             workspace.release(*superseded)
             superseded = [docs]
         return workspace.keep(docs)
