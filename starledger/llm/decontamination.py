@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.arrays import Ragged, find_sorted, odd_multipliers, offsets_of, ranges
+from starledger.llm.arrays import Ragged, find_sorted, odd_multipliers, ranges
 from starledger.llm.columns import batch_udf, document_key, struct_of
 from starledger.llm.words import shingles, split_terms
 from starledger.runtime import free_name
@@ -172,7 +172,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **search: float) ->
 
 def _item_blocks(benchmark: DataFrame, limit: int) -> list[DataFrame]:
     """The distinct items in blocks that are measured to be within ``limit``, or a single item."""
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text <> ''").distinct()
+    items = benchmark.selectExpr("bigint(item_id) item_id", "text").where("text <> ''").distinct()
     weight = F.sum(F.octet_length("text") + _ITEM_BYTES).alias("weight")
     n_blocks = 1
     while True:

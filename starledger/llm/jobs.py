@@ -1,13 +1,15 @@
 """The text operators as jobs: functions of a session and a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang) and, for the jobs that need them, ``benchmark``
-(item_id, text) and ``labels`` (doc_id, quality). Every job returns one row per document.
+(item_id, text), ``labels`` (doc_id, quality) or ``conversations`` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.llm.chat import format_conversations, text_parts
 from starledger.llm.decontamination import find_contamination
+from starledger.llm.fingerprints import add_fingerprint, build_lexicon
 from starledger.llm.jaccard import jaccard_components
 from starledger.llm.language import fit_language_model, identify_language
 from starledger.llm.licenses import scan_licenses
@@ -93,6 +95,20 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, under the lexicon of the whole corpus."""
+    docs = read_documents(spark, folder)
+    return add_fingerprint(docs, build_lexicon(docs)).select("doc_id", "fingerprint")
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training text, from its turns' ``parts`` or else their ``text``."""
+    turns = read_table(spark, folder, "conversations")
+    if "parts" not in turns.columns:
+        turns = turns.withColumn("parts", text_parts("text"))
+    return format_conversations(turns)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those it keeps."""
     single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))

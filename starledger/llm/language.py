@@ -153,7 +153,8 @@ def _landmarks(examples: DataFrame, count: int) -> np.ndarray:
     """The cells of the first examples of each language, one bit per cell."""
 
     def cell_bits(texts: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(row > 0).tobytes() for rows in _presence(texts) for row in rows])
+        packed = [np.packbits(rows > 0, axis=1) for rows in _presence(texts)]
+        return pa.array([row.tobytes() for row in np.vstack(packed)])
 
     first = examples.where(F.col("rank") <= count).where("rank % 2 <> is_excerpt")
     bits = first.select("rank", "lang", batch_udf(cell_bits, "binary")("text").alias("bits"))

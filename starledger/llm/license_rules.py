@@ -50,12 +50,12 @@ _CLAUSES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "this permission notice shall be included in all copies",
     "mit_as_is": "software is provided as is without warranty of any kind",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any",
     "isc_as_is": "provided as is and the authors? disclaims? all warranties",
     "bsd_grant": "redistribution and use in source and binary forms",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
-    "bsd_endorsement": "endorse or promote products derived from this software without .{0,30}permission",
+    "bsd_endorsement": "promote products derived from this software without .{0,30}permission",
     "zlib_as_is": "provided as is without any express or implied warranty",
     "zlib_grant": "permission is granted to anyone to use this software for any purpose",
     "no_liability": "in no event (?:shall|will) .{0,80}?liable",

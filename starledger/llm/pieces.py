@@ -2,7 +2,7 @@
 
 A batch of texts is cut wherever no piece can span, and its distinct segments are concatenated and
 indexed by a suffix array. Two binary searches per piece give all its occurrences. These are the
-edges of a lattice, which are sorted by position and relaxed in that order, for all segments at once.
+edges of a lattice. They are sorted by position and relaxed in that order, in all segments at once.
 
 Scores in a BPE model are merge ranks, so the path with the best sum is not the model's encoding.
 Relaxation follows ``Vocabulary.may_follow`` instead, which leaves exactly the model's own path.
@@ -76,7 +76,7 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text of a column of ids; null for null.
 
     It undoes ``encode``, except that the space mark U+2581 comes back as a space. Control ids give
-    nothing, ids that are null or out of range give the unknown piece, and broken UTF-8 gives U+FFFD.
+    nothing, null ids and those out of range give the unknown piece, and broken UTF-8 gives U+FFFD.
     """
 
     def decode_batch(ids: pa.ListArray) -> pa.Array:
@@ -102,8 +102,8 @@ def decode_ids(vocabulary: Vocabulary, lists: pa.ListArray) -> pa.Array:
     data, offsets = Ragged.of_texts(vocabulary.surfaces.take(ids))
     texts = Ragged(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
     texts = texts.to_binary().cast(pa.binary())
-    trimmed = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
-    return pc.if_else(lists.is_valid(), trimmed, None)
+    texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+    return pc.if_else(lists.is_valid(), texts, None)
 
 
 def _cut_segments(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -170,7 +170,11 @@ def _match_edges(vocabulary: Vocabulary, text: Ragged) -> tuple[np.ndarray, ...]
 
 
 def _link_edges(
-    vocabulary: Vocabulary, starts: np.ndarray, ends: np.ndarray, ids: np.ndarray, depths: np.ndarray
+    vocabulary: Vocabulary,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    ids: np.ndarray,
+    depths: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of adjoining edges that may follow each other, by the depth at which they meet."""
     first_edges = offsets_of(np.bincount(starts, minlength=len(depths)))

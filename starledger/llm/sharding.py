@@ -57,6 +57,15 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     )
 
 
+def write_shards(rows: DataFrame, path: str, n_shards: int, seed: int = 0) -> None:
+    """Store ``shuffle_into_shards`` as Parquet in a new folder, with one ``shard=N`` folder each.
+
+    A shard is several files, and each file is in ``slot`` order.
+    """
+    placed = shuffle_into_shards(rows, n_shards, seed).sortWithinPartitions("shard", "slot")
+    placed.write.partitionBy("shard").parquet(path)
+
+
 def communication_matrix(
     source_sizes: np.ndarray, shard_sizes: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:

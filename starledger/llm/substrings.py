@@ -57,7 +57,9 @@ def remove_repeated_passages(
     return with_fields(marked, cut).drop(*working_columns)
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 50, *, bucket_runs: int = 256) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, window: int = 50, *, bucket_runs: int = 256
+) -> DataFrame:
     """Like ``remove_repeated_passages``, but add no column and drop rows that lose every word."""
     marked, cut, working_columns = _with_spans(docs, window, bucket_runs)
     name = free_name(marked, "_cut")

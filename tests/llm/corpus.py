@@ -12,7 +12,7 @@ from starledger.runtime import literal_table
 ODD_TEXTS = (None, "", " \t\r\n", "x", "12 34 !?", "nul\x00 byte\x00", "a b c 語 😀 é")
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING_NAMES = ("_key", "key", "_spans", "_cut", "_found", "_fields", "_position", "row", "lot", "a.b")
+CLASHING_NAMES = "_key key _spans _cut _found _fields _position row lot a.b".split()
 
 
 def words(random_source: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
@@ -39,4 +39,4 @@ def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
 def assert_clashing_columns_survive(rows: Iterable) -> None:
     """The columns of ``with_clashing_columns`` are as they were."""
     for row in rows:
-        assert [row[name] for name in CLASHING_NAMES] == list(CLASHING_NAMES)
+        assert [row[name] for name in CLASHING_NAMES] == CLASHING_NAMES

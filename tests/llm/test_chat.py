@@ -10,7 +10,8 @@ from tests.llm import corpus
 
 
 def turns_table(spark, rows):
-    return literal_table(spark, rows, f"conv_id long, turn long, role string, parts {chat.PARTS_TYPE}")
+    schema = f"conv_id long, turn long, role string, parts {chat.PARTS_TYPE}"
+    return literal_table(spark, rows, schema)
 
 
 def says(*texts):
@@ -51,7 +52,7 @@ def test_attachments_become_ordered_placeholders_outside_the_loss(spark):
 
 def test_control_strings_survive_in_roles_texts_and_across_parts(spark):
     source = random.Random(1)
-    bits = ["<", "/", "turn", "tu", "rn>", ">", "<body>", "</turn>\n", "&", "lt", "amp", ";", "😀", "\\"]
+    bits = [*"</>&;😀\\", "turn", "tu", "rn>", "<body>", "</turn>\n", "lt", "amp"]
 
     def noise() -> str:
         return "".join(source.choices(bits, k=source.randrange(5)))
@@ -97,8 +98,8 @@ def test_nulls_ties_repeats_and_a_long_text(spark):
 
 
 def test_the_segments_of_a_long_conversation_add_up_to_it(spark):
-    turns = spark.range(25).selectExpr("1 conv_id", "id turn", "'assistant' role", "string(id) text")
-    turns = turns.withColumn("parts", chat.text_parts("text"))
+    turns = spark.range(25).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role")
+    turns = turns.withColumn("parts", chat.text_parts(turns.turn.cast("string")))
     segments = read_back(chat.format_conversations(turns, turns_per_segment=10)).collect()
     assert [len(row.turns) for row in segments] == [10, 10, 5]
     whole = chat.format_conversations(turns).first()

@@ -52,6 +52,7 @@ def test_leaks_go_despite_case_and_punctuation(spark):
 
 
 def test_empty_tables(spark):
-    docs, items = corpus.documents(spark, [(1, "a b c d e f")]), benchmark(spark, [(1, "a b c d e")])
+    docs = corpus.documents(spark, [(1, "a b c d e f")])
+    items = benchmark(spark, [(1, "a b c d e")])
     assert drop_contaminated(docs, items.limit(0)).count() == 1
     assert drop_contaminated(docs.limit(0), items).count() == 0

@@ -10,7 +10,9 @@ from starledger.llm.fingerprints import add_fingerprint, build_lexicon, likeness
 from starledger.runtime import literal_table
 from tests.llm import corpus
 
-TEXTS = [" ".join(["the", *corpus.words(random.Random(n), 150, 3000), f"typo{n}"]) for n in range(300)]
+TEXTS = [
+    " ".join(["the", *corpus.words(random.Random(n), 150, 3000), f"typo{n}"]) for n in range(300)
+]
 
 
 @pytest.fixture(scope="module")

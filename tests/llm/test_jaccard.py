@@ -64,7 +64,8 @@ def families(seed: int) -> list[tuple]:
     texts = [" ".join(own) for own in texts]
     texts += [texts[30].upper(), texts[30].replace(" ", "\n "), *texts[:40], *corpus.ODD_TEXTS * 2]
     ids = source.sample(range(-500, 500), len(texts))
-    return [*zip(ids, texts), (ids[50], texts[50]), (ids[50], texts[7]), (None, texts[9]), (None, "y")]
+    odd_ids = [(ids[50], texts[50]), (ids[50], texts[7]), (None, texts[9]), (None, "y")]
+    return [*zip(ids, texts), *odd_ids]
 
 
 def test_components_equal_those_of_all_pairs(spark, monkeypatch):

@@ -52,7 +52,8 @@ def test_held_out_documents_get_their_language(spark, medium):
 
 
 def test_odd_texts_and_the_end_of_a_long_one(spark, model):
-    texts = [None, "", "12 34 !?", "😀", "1 " * 400_000 + SENTENCES[2][1], "they were with the other"]
+    long = "1 " * 400_000 + SENTENCES[2][1]
+    texts = [None, "", "12 34 !?", "😀", long, "they were with the other"]
     docs = corpus.with_clashing_columns(corpus.documents(spark, enumerate(texts)), "score")
     rows = identify_language(docs, model).collect()
     assert [row.lang_pred for row in rows] == ["und"] * 4 + ["de", "en"]

@@ -15,7 +15,7 @@ BSD_NAME = """\
  * 3. Neither the name of the holder nor those of contributors may be used to endorse or
  *    promote products derived from this software without specific prior written permission.
 """
-MIT_GRANT = "Permission is hereby granted, free of charge, to any\r\nperson obtaining a copy of it. "
+MIT_GRANT = "Permission is hereby granted, free of charge, to any\r\nperson obtaining a copy. "
 MIT_NOTICE = "The above notice and this permission notice shall be included in all copies. "
 MIT_AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU = """\

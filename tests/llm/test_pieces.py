@@ -13,7 +13,7 @@ from starledger.llm.vocabulary import default_model_path
 from starledger.runtime import literal_table
 from tests.llm import corpus
 
-FRAGMENTS = st.sampled_from([" ", "    ", "a", "aa", "th", "e", "ing", "-", "=", "\n", "▁", "ла", "語"])
+FRAGMENTS = st.sampled_from([*" ae-=\n▁語", "    ", "aa", "th", "ing", "ла"])
 TEXTS = st.text() | st.lists(FRAGMENTS, max_size=60).map("".join)
 
 

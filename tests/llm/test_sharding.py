@@ -4,11 +4,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starledger.llm import jobs, sharding
-from starledger.llm.sharding import communication_matrix, shuffle_into_shards
+from starledger.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.llm import corpus
 
 
@@ -39,7 +40,7 @@ def test_the_shuffle_is_uniform_and_follows_the_seed_alone(spark):
     assert ids.tolist() == list(range(6001))
     assert np.abs(np.corrcoef([ids, shards, slots]) - np.eye(3)).max() < 0.05
     assert np.mean(shards[1:] == shards[:-1]) == pytest.approx(1 / 7, abs=0.02)
-    assert sorted(shuffle_into_shards(spark.range(6001).repartition(5), 7).collect()) == sorted(rows)
+    assert {*shuffle_into_shards(spark.range(6001).repartition(5), 7).collect()} == {*rows}
     assert len({*shuffle_into_shards(spark.range(6001), 7, seed=1).collect()} & {*rows}) < 10
 
 
@@ -58,6 +59,14 @@ def test_copies_of_one_row_do_not_share_a_source_partition(spark):
     assert sharding._with_lots(rows, 0, max_copies=10).select("lot").distinct().count() == 900
 
 
+def test_stored_shards_are_folders_of_files_in_slot_order(spark, tmp_path):
+    write_shards(spark.range(500), f"{tmp_path}/shards", 3)
+    assert_even_and_gapless(spark.read.parquet(f"{tmp_path}/shards").collect(), 3)
+    for file in tmp_path.glob("shards/shard=*/*.parquet"):
+        slots = pq.read_table(file, columns=["slot"])["slot"].to_pylist()
+        assert slots == sorted(slots)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert shuffle_into_shards(corpus.documents(spark, []), 4).collect() == []
 

@@ -9,7 +9,7 @@ from starledger.llm.arrays import Ragged, bounded_slices
 from starledger.llm.words import shingles, split_terms, split_words
 from tests.llm.corpus import split
 
-PIECES = st.sampled_from(["a", "b", "\x00", "é", "abcdefgh", " ", " ", "\n", "\x0b", "\x1c", "\xa0"])
+PIECES = st.sampled_from([*"ab\x00é  \n\x0b\x1c\xa0", "abcdefgh"])
 TEXTS = st.lists(st.none() | st.lists(PIECES, max_size=25).map("".join), max_size=8)
 
 
