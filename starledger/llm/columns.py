@@ -16,6 +16,8 @@ SLICE_SIZE = 2**19
 # What a row counts for besides its length, so that a slice of empty texts is bounded too.
 _ROW_SIZE = 64
 
+KEY_TYPE = "struct<id long, text_hash int>"
+
 
 def row_slices(values: pa.Array, limit: int = SLICE_SIZE) -> list[slice]:
     """Cut texts or lists into runs of whole rows with about ``limit`` bytes or elements each."""
@@ -55,6 +57,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def document_key() -> Column:
     """What identifies a document in joins: its ``doc_id`` and a hash of its ``text``.
 
-    The key is never null, and tells apart different texts that were delivered under one id.
+    The key is never null, and tells apart different texts that were delivered under one id. Its
+    fields are nullable as they are once stored, since a join would otherwise cast and reshuffle.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("text_hash"))
+    return F.struct("doc_id", F.hash("text")).cast(KEY_TYPE)

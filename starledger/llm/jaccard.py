@@ -89,14 +89,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(document_key().alias("key"), "text")
     with Workspace(docs.sparkSession) as workspace:
         store = workspace.store
-        sketches = store(_sketches(texts, similarity))
-        members = store(sketches.drop("prefix"))
-        classes = store(
-            first_per_key(sketches.where("size > 0"), ["digest"], F.isnull("key.id"), "key")
-            .withColumn("set_id", F.monotonically_increasing_id())
-        )
-        workspace.release(sketches)
-        sets = store(_whole_sets(texts, store(_screened(classes, similarity)), similarity))
+        members, classes, screened = _classify_and_screen(texts, similarity)
+        sets = store(_whole_sets(texts, screened, similarity))
         postings = _rarest_first_postings(sets, similarity, workspace)
 
         leader_links = _verified(_leader_pairs(postings, similarity), sets, similarity)
@@ -115,6 +109,19 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return workspace.keep(store(grouped))
 
 
+def _classify_and_screen(texts: DataFrame, similarity: Similarity) -> list[DataFrame]:
+    """Three narrow tables: every row, one row per distinct set, and the sets worth joining."""
+    with Workspace(texts.sparkSession) as workspace:
+        sketches = workspace.store(_sketches(texts, similarity))
+        members = workspace.store(sketches.drop("prefix"))
+        firsts = first_per_key(sketches.where("size > 0"), ["digest"], F.isnull("key.id"), "key")
+        prefixes = workspace.store(firsts.withColumn("set_id", F.monotonically_increasing_id()))
+        workspace.release(sketches)
+        classes = workspace.store(prefixes.drop("prefix"))
+        screened = workspace.store(_screened(prefixes, similarity))
+        return [workspace.keep(table) for table in (members, classes, screened)]
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's set in brief: its ``size``, ``digest`` and screening ``prefix``."""
 

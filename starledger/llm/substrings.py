@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import Ragged, offsets_of, ranges
-from starledger.llm.columns import batch_udf, document_key, row_slices, struct_of, with_fields
+from starledger.llm.columns import (
+    KEY_TYPE,
+    batch_udf,
+    document_key,
+    row_slices,
+    struct_of,
+    with_fields,
+)
 from starledger.llm.words import shingles, split_words
 from starledger.runtime import free_name
 from starledger.sources.scratch import Workspace
@@ -31,10 +38,9 @@ _MINIMISER_WORDS = 14
 # Only a text that repeats itself has longer runs; they are cut to keep packed strings short.
 _MAX_RUN_WINDOWS = 128
 
-_KEY = "key struct<id long, text_hash int>"
 _RUNS = "array<struct<minimiser long, first long, n_windows long>>"
-_PACKED = f"{_KEY}, bucket long, is_split boolean, first long, packed binary"
-_FINDINGS = f"{_KEY}, start long, stop long, digest binary"
+_PACKED = f"key {KEY_TYPE}, bucket long, is_split boolean, first long, packed binary"
+_FINDINGS = f"key {KEY_TYPE}, start long, stop long, digest binary"
 
 
 def remove_repeated_passages(
