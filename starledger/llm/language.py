@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starledger.llm.arrays import Ragged
 from starledger.llm.columns import batch_udf, row_slices, struct_of, with_fields
+from starledger.llm.words import lower_case
 from starledger.operators.keys import first_per_key
 from starledger.runtime import literal_table
 from starledger.sources.scratch import Workspace
@@ -107,7 +108,7 @@ def fit_language_model(
 def _presence(texts: pa.Array) -> Iterator[np.ndarray]:
     """For a few texts at a time, rows of unit length that mark the cells of their n-grams."""
     for start in range(0, len(texts), _ROWS_PER_PRODUCT):
-        lowered = pc.utf8_lower(texts[start : start + _ROWS_PER_PRODUCT]).cast(pa.string())
+        lowered = lower_case(texts[start : start + _ROWS_PER_PRODUCT]).cast(pa.string())
         text = Ragged.of_texts(pc.binary_join_element_wise(" ", lowered, " ", ""))
         padded = np.concatenate([text.values, np.zeros(3, np.uint8)])
         fours = np.ndarray(len(text.values), "<u4", padded, strides=1).copy()

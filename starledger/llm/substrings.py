@@ -260,7 +260,7 @@ def _cut_spans(texts: pa.Array, starts: pa.ListArray, stops: pa.ListArray) -> pa
     lost = offsets_of(Ragged(lengths, removed.offsets).sums())
     kept = Ragged(np.delete(data, ranges(begins, lengths)), offsets - lost).to_binary()
     return struct_of(
-        text=pc.if_else(texts.is_valid(), kept.cast(pa.string()), None),
+        text=pc.if_else(texts.is_valid(), kept.cast(pa.binary()).view(pa.string()), None),
         n_words=np.diff(words.offsets),
         n_removed=removed.lengths,
     )

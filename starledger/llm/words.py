@@ -55,9 +55,19 @@ def split_words(texts: pa.Array) -> Words:
     return _split(Ragged.of_texts(texts))
 
 
+def lower_case(texts: pa.Array) -> pa.Array:
+    """The texts in lower case. Spark lets broken UTF-8 pass as text; here it becomes U+FFFD."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        texts = pa.array([each.decode(errors="replace") for each in raw], pa.string())
+    return pc.utf8_lower(texts)
+
+
 def split_terms(texts: pa.Array) -> Words:
     """The words of each text in lower case, with ASCII punctuation counted as white space."""
-    text = Ragged.of_texts(pc.utf8_lower(texts))
+    text = Ragged.of_texts(lower_case(texts))
     spaced = text.values.tobytes().translate(_PUNCTUATION_TO_SPACE)
     return _split(Ragged(np.frombuffer(spaced, np.uint8), text.offsets))
 

@@ -4,9 +4,11 @@ import threading
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from starledger.llm import jobs, jobs_sql
-from starledger.llm.__main__ import main
+from starledger.llm.__main__ import JOBS, main
+from starledger.sources.scratch import materialize
 from tests.helpers import NO_BROADCAST, assert_matches_sql, bag, physical_plan, session_settings
 
 STATEMENTS = {
@@ -67,3 +69,23 @@ def test_a_job_can_be_run_by_name(spark, small, tmp_path, job, table, key):
     main([job, small, f"{tmp_path}/result"])
     stored = spark.read.parquet(f"{tmp_path}/result").select(key)
     assert_matches_sql(stored, small, f"SELECT DISTINCT {key} FROM {table}")
+
+
+@pytest.fixture(scope="module")
+def damaged(spark, small, tmp_path_factory) -> str:
+    """Tables in which every text was given broken UTF-8 on purpose."""
+    folder = tmp_path_factory.mktemp("damaged")
+    for table in ("documents", "benchmark", "labels", "conversations"):
+        rows = spark.read.parquet(f"{small}/{table}.parquet")
+        if "text" in rows.columns:
+            rows = rows.withColumn("text", F.expr("string(x'FF20' || binary(text) || x'20E8AA')"))
+        rows.write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_broken_utf8_stops_no_job(spark, damaged, job):
+    table = "conversations" if job is jobs.formatted_conversations else "documents"
+    given = spark.read.parquet(f"{damaged}/{table}.parquet")
+    key = given.columns[0]
+    assert bag(materialize(job(spark, damaged)).select(key)) == bag(given.select(key).distinct())
