@@ -128,7 +128,7 @@ _NAMES = {
 # What turns a name into a grant. A mere mention, or a denial, is none.
 _GRANT = (
     r"(?:spdx license identifier (?:[a-z0-9.+ ]{1,60} (?:or|and) )?"
-    r"|(?<!\bnot [a-z]{1,12} )\b(?:under|subject to|governed by) "
+    r"|\b(?:under|subject to|governed by) (?<!\bnot [a-z]{1,12} [a-z]{2,5} )"
     r"(?:the terms (?:and conditions )?of )?(?:the |an? )?)"
 )
 

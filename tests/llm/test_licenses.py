@@ -49,6 +49,7 @@ NOTICES = {
     "This is free and unencumbered software released into the public domain.": ["Unlicense"],
     "© 2020 Example Ltd\nAll rights reserved.": ["all-rights-reserved"],
     "This is not licensed under the MIT License.": [],
+    "These files are not subject to the MIT License.": [],
     "The MIT License is shorter than the GNU General Public License, version 3.": [],
     "Some words. " * 100_000 + "Licensed under CC0.": ["CC0-1.0"],
     "license " * 20_000: [],
