@@ -80,22 +80,25 @@ def add_fingerprint(
     return docs.withColumn(column, batch_udf(fingerprints, "string")(text))
 
 
-def likeness(one: str, other: str) -> Column:
+def likeness(one: Column | str, other: Column | str) -> Column:
     """From two fingerprint columns, an estimate of the Jaccard similarity of their kept terms.
 
     The number of equal hashes grows with the logarithm of 1 / (1 - similarity), which is inverted
     here. Equal fingerprints give 1, and those without an equal non-empty subset give 0.
     """
 
-    def count(condition: str) -> Column:
-        parts = [f"substring(`{name}`, at, {_DIGITS})" for name in (one, other)]
-        test = condition.format(*parts, empty=f"'{'0' * _DIGITS}'")
-        return F.expr(f"size(filter(sequence(1, {_N_SUBSETS * _DIGITS}, {_DIGITS}), at -> {test}))")
+    def agrees(left: Column, right: Column) -> Column:
+        return F.when(F.greatest(left, right) != "0" * _DIGITS, left == right)
 
-    equal = count("{0} = {1} AND {0} <> {empty}")
-    filled = count("{0} <> {empty} OR {1} <> {empty}")
-    estimate = (1 - F.pow(F.lit(_SHRINKAGE), equal)) / (1 - F.pow(F.lit(_SHRINKAGE), filled))
-    return F.when(F.col(one) == F.col(other), 1.0).when(F.col(one) != F.col(other), estimate)
+    def estimate(verdicts: Column) -> Column:
+        equal, filled = F.size(F.array_remove(verdicts, False)), F.size(verdicts)
+        share = (1 - F.pow(F.lit(_SHRINKAGE), equal)) / (1 - F.pow(F.lit(_SHRINKAGE), filled))
+        return F.when(equal == filled, 1.0).otherwise(share)
+
+    hashes = [F.regexp_extract_all(name, F.lit(f".{{{_DIGITS}}}"), 0) for name in (one, other)]
+    verdicts = F.array_compact(F.zip_with(*hashes, agrees))
+    # As the argument of a function, the verdicts are computed once for all their uses.
+    return F.transform(F.array(verdicts), estimate)[0]
 
 
 def _distinct_terms(texts: pa.Array) -> Ragged:
