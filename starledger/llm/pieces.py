@@ -1,14 +1,16 @@
 """SentencePiece encoding and decoding, by matching the vocabulary against a suffix array.
 
 A batch of texts is cut wherever no piece can span, and its distinct segments are concatenated and
-indexed by a suffix array. Two binary searches per piece give all its occurrences. These are the
-edges of a lattice. They are sorted by position and relaxed in that order, in all segments at once.
+indexed by a suffix array, a stretch of bounded size at a time. Two binary searches per piece give
+all its occurrences. These are the edges of a lattice. They are sorted by position and relaxed in
+that order, in all segments at once.
 
 Scores in a BPE model are merge ranks, so the path with the best sum is not the model's encoding.
 Relaxation follows ``Vocabulary.may_follow`` instead, which leaves exactly the model's own path.
 """
 
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,14 @@ _BEYOND_TEXT = 0xFF
 _PROBE = "  Ｕnbelievably ﬁne,  naïve tokenisation\tof 12345 words… 語\n"
 
 
+class Edges(NamedTuple):
+    """Pieces in a text, by ascending start: the byte range and the id of each."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    ids: np.ndarray
+
+
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a BPE model with byte fallback that leaves text unnormalised; others are refused."""
     model = SentencePieceProcessor(model_file=path or default_model_path())
@@ -88,9 +98,7 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     """The ids of a batch of texts."""
     distinct, first_segments = _cut_segments(vocabulary, texts)
-    parts = bounded_slices(pc.binary_length(distinct.dictionary).to_numpy(), _INDEX_BYTES)
-    encoded = [_encode_segments(vocabulary, distinct.dictionary[part]) for part in parts]
-    ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded]).take(distinct.indices)
+    ids = _encode_segments(vocabulary, distinct.dictionary).take(distinct.indices)
     offsets = ids.offsets.take(first_segments)
     return pa.ListArray.from_arrays(offsets, ids.values, mask=texts.is_null())
 
@@ -120,32 +128,37 @@ def _cut_segments(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.Dictionar
 
 
 def _encode_segments(vocabulary: Vocabulary, segments: pa.Array) -> pa.ListArray:
-    """Each segment's ids: the edges that can be reached from its start and lead to its end."""
+    """Each segment's ids: find the last piece of every prefix, and follow those from the end."""
     values, offsets = Ragged.of_texts(segments)
-    text = Ragged(np.insert(values, offsets[1:], _BEYOND_TEXT), offsets + np.arange(len(offsets)))
-    depths = np.append(text.positions, 0).astype(np.int32)
-    starts, ends, ids = _match_edges(vocabulary, text)
-    before, after = _link_edges(vocabulary, starts, ends, ids, depths)
-
-    changes = np.flatnonzero(np.diff(depths[ends[before]], prepend=-1, append=-1)).tolist()
-    reached, finishing = depths[starts] == 0, depths[ends + 1] == 0
-    for first, last in pairwise(changes):
-        reached[after[first:last][reached[before[first:last]]]] = True
-    for last, first in pairwise(reversed(changes)):
-        finishing[before[first:last][finishing[after[first:last]]]] = True
-    return Ragged(ids, np.searchsorted(starts, text.offsets)).where(reached & finishing).to_lists()
-
-
-def _match_edges(vocabulary: Vocabulary, text: Ragged) -> tuple[np.ndarray, ...]:
-    """The start, end and id of every occurrence of a piece, by ascending start.
-
-    The bytes of a character that is no piece become edges too.
-    """
-    lengths = pc.binary_length(vocabulary.surfaces).to_numpy().astype(np.int32)
-    pieces = Ragged.of_texts(vocabulary.surfaces.take(vocabulary.piece_ids))
-    width = int(pieces.lengths.max())
-    padded = np.concatenate([text.values, np.zeros(width, np.uint8)])
-    suffixes = np.ndarray(len(text.values), f"S{width}", padded, strides=1)
+    text = np.insert(values, offsets, _BEYOND_TEXT)
+    gaps = offsets + np.arange(len(offsets))
+    is_gap = np.zeros(len(text), bool)
+    is_gap[gaps] = True
+
+    last_pieces = np.full(len(text) + 1, -1, np.int32)
+    # A stretch takes in the pieces that end in it, those before them, and whole characters.
+    margin = 2 * int(vocabulary.lengths.max())
+    for start in range(0, len(text), _INDEX_BYTES):
+        first, stop = max(start - margin, 0), start + _INDEX_BYTES
+        seen = slice(first, stop + margin)
+        edges = _match_edges(vocabulary, text[seen], is_gap[seen])
+        within = Edges(*(column[edges.ends <= stop - first] for column in edges))
+        _relax(vocabulary, within, is_gap[seen], last_pieces[first:])
+
+    on_path, ends = np.zeros(len(last_pieces), bool), gaps[1:]
+    while len(ends):
+        on_path[ends] = True
+        ends = ends - vocabulary.lengths[last_pieces[ends]]
+        ends = ends[~is_gap[ends - 1]]
+    return Ragged(last_pieces, gaps + 1).where(on_path).to_lists()
+
+
+def _match_edges(vocabulary: Vocabulary, text: np.ndarray, is_gap: np.ndarray) -> Edges:
+    """Every occurrence of a piece, and every byte of a character that is no piece."""
+    pieces, lengths = vocabulary.pieces, vocabulary.lengths
+    width = int(lengths.max())
+    padded = np.concatenate([text, np.zeros(width, np.uint8)])
+    suffixes = np.ndarray(len(text), f"S{width}", padded, strides=1)
     suffix_array = np.argsort(suffixes, kind="stable").astype(np.int32)
     ordered = suffixes[suffix_array]
 
@@ -159,32 +172,42 @@ def _match_edges(vocabulary: Vocabulary, text: Ragged) -> tuple[np.ndarray, ...]
     starts, ids = suffix_array[ranges(first, counts)], np.repeat(vocabulary.piece_ids, counts)
 
     characters = vocabulary.is_character[ids]
-    is_unknown = np.ones(len(text.values), bool)
+    is_unknown = ~is_gap
     is_unknown[ranges(starts[characters], lengths[ids[characters]])] = False
-    is_unknown[text.offsets[1:] - 1] = False
-    starts = np.append(starts, np.flatnonzero(is_unknown).astype(np.int32))
-    ids = np.append(ids, vocabulary.byte_ids[text.values[is_unknown]])
-    edges = np.sort(starts.astype(np.int64) << 32 | ids)
-    starts, ids = (edges >> 32).astype(np.int32), edges.astype(np.int32)
-    return starts, starts + lengths[ids], ids
-
-
-def _link_edges(
-    vocabulary: Vocabulary,
-    starts: np.ndarray,
-    ends: np.ndarray,
-    ids: np.ndarray,
-    depths: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of adjoining edges that may follow each other, by the depth at which they meet."""
-    first_edges = offsets_of(np.bincount(starts, minlength=len(depths)))
-    by_depth = np.argsort(depths[ends], kind="stable").astype(np.int32)
-    n_next = np.diff(first_edges)[ends[by_depth]]
-    links = []
+    starts = np.append(starts, np.flatnonzero(is_unknown))
+    ids = np.append(ids, vocabulary.byte_ids[text[is_unknown]])
+    by_position = np.sort(starts << 32 | ids)
+    starts, ids = (by_position >> 32).astype(np.int32), by_position.astype(np.int32)
+    return Edges(starts, starts + lengths[ids], ids)
+
+
+def _relax(
+    vocabulary: Vocabulary, edges: Edges, is_gap: np.ndarray, last_pieces: np.ndarray
+) -> None:
+    """Fill in ``last_pieces``: per position, the one edge that ends there and can be reached.
+
+    An edge is reached if it starts a segment, or may follow an edge that is reached.
+    """
+    positions = np.arange(len(is_gap), dtype=np.int32)
+    depths = np.append(0, positions - np.maximum.accumulate(np.where(is_gap, positions, 0)))
+    end_depths = depths[edges.ends]
+    before, after = _link_edges(vocabulary, edges, np.argsort(end_depths).astype(np.int32))
+    reached = np.append(False, is_gap)[edges.starts] | (last_pieces[edges.ends] == edges.ids)
+    changes = np.flatnonzero(np.diff(end_depths[before], prepend=-1, append=-1))
+    for first, stop in pairwise(changes.tolist()):
+        reached[after[first:stop][reached[before[first:stop]]]] = True
+    last_pieces[edges.ends[reached]] = edges.ids[reached]
+
+
+def _link_edges(vocabulary: Vocabulary, edges: Edges, order: np.ndarray) -> np.ndarray:
+    """Two rows: edges in the given order, and for each the adjoining ones that may follow it."""
+    n_starting = np.bincount(edges.starts, minlength=edges.ends.max(initial=0) + 1)
+    meeting = edges.ends[order]
+    first_next, n_next = offsets_of(n_starting)[meeting], n_starting[meeting]
+    links = [np.empty((2, 0), np.int32)]
     for part in bounded_slices(n_next, _LINKS_AT_ONCE):
-        before = np.repeat(by_depth[part], n_next[part])
-        after = ranges(first_edges[ends[by_depth[part]]], n_next[part]).astype(np.int32)
-        allowed = np.flatnonzero(vocabulary.may_follow(ids[before], ids[after]))
+        before = np.repeat(order[part], n_next[part])
+        after = ranges(first_next[part], n_next[part]).astype(np.int32)
+        allowed = np.flatnonzero(vocabulary.may_follow(edges.ids[before], edges.ids[after]))
         links.append([before[allowed], after[allowed]])
-    before, after = np.hstack(links)
-    return before, after
+    return np.hstack(links)

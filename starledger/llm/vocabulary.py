@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from starledger.llm.arrays import find_sorted
+from starledger.llm.arrays import Ragged, find_sorted
 
 SPACE_MARK = "▁"
 
@@ -43,7 +43,9 @@ class Vocabulary:
 
     Attributes:
         surfaces: the UTF-8 bytes of each id; none for control ids.
+        lengths: the number of those bytes.
         piece_ids: the ids that can result from merging, in the order of their bytes.
+        pieces: the bytes of the ``piece_ids``.
         is_character: whether an id is a single character.
         byte_ids: the fallback id of each byte value.
         is_inner_pair: for two bytes as a little-endian number, whether some piece has them.
@@ -80,6 +82,8 @@ class Vocabulary:
         self._histories = _merge_histories(pieces, scores, len(ids), self.unknown_id)
         whole = np.flatnonzero(self._histories.starts).tolist()
         self.piece_ids = np.int32(sorted(whole, key=surfaces.get))
+        self.pieces = Ragged.of_texts(self.surfaces.take(self.piece_ids))
+        self.lengths = Ragged.of_texts(self.surfaces).lengths.astype(np.int32)
 
     def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs of ids, whether BPE builds both pieces without a merge across their border.

@@ -43,6 +43,14 @@ def test_every_piece_beside_another_and_long_runs_without_a_break(vocabulary, li
     assert pieces.encode_texts(vocabulary, pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_segments_and_characters_may_cross_the_stretches_of_the_index(
+    vocabulary, library, monkeypatch
+):
+    monkeypatch.setattr(pieces, "_INDEX_BYTES", 37)
+    texts = ["ла語𝔘é" * 60, " " * 300, "internationalisation" * 20, "=" * 201 + "\n\n" + "-" * 99]
+    assert pieces.encode_texts(vocabulary, pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_all_documents_get_the_ids_of_the_library(spark, small, library):
     rows = jobs.token_ids(spark, small).join(jobs.read_documents(spark, small), "doc_id").collect()
     assert [row.token_ids for row in rows] == library.encode([row.text for row in rows])
