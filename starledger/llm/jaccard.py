@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import Ragged
-from starledger.llm.columns import batch_udf, document_key, struct_of
+from starledger.llm.columns import batch_udf, document_key, struct_of, with_fields
 from starledger.llm.components import component_roots, with_root
 from starledger.llm.words import shingles, split_words
 from starledger.operators.keys import first_per_key
@@ -38,6 +38,9 @@ _SCREEN_EXTENSION = 12
 # A shingle's list of sets is cut into blocks of this size, which are joined independently.
 _BLOCK_SETS = 512
 
+# Every shingle flips one bit in a set's bitmap of this many 64-bit words.
+_BITMAP_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -96,7 +99,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         leader_links = _verified(_leader_pairs(postings, similarity), sets, similarity)
         near_roots = component_roots(leader_links, workspace)
         placed = store(with_root(postings.withColumn("part", F.col("set_id")), "part", near_roots))
-        other_links = _verified(_open_pairs(placed, similarity, workspace), sets, similarity)
+        other_links = _verified(_open_pairs(placed, sets, similarity, workspace), sets, similarity)
         far_roots = component_roots(other_links.selectExpr("part_a a", "part_b b"), workspace)
 
         parts = classes.selectExpr("digest", "key", "set_id AS part")
@@ -156,11 +159,18 @@ def _screened(classes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, chosen: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``shingles`` and the ``bitmap`` of each chosen set."""
+
     def shingle_sets(batch: pa.Array) -> pa.Array:
-        return similarity.sets(batch).to_lists()
+        sets = similarity.sets(batch)
+        bitmaps = np.zeros((len(batch), _BITMAP_WORDS), np.int64)
+        words = (sets.values >> 6) % _BITMAP_WORDS
+        np.bitwise_xor.at(bitmaps, (sets.owners, words), 1 << (sets.values & 63))
+        return struct_of(shingles=sets.to_lists(), bitmap=pa.array(list(bitmaps)))
 
-    whole = batch_udf(shingle_sets, "array<long>")("text").alias("shingles")
-    return first_per_key(texts, ["key"], "key").join(chosen, "key").select("set_id", "size", whole)
+    whole = batch_udf(shingle_sets, "shingles array<long>, bitmap array<long>")("text")
+    own_texts = first_per_key(texts, ["key"], "key").join(chosen, "key")
+    return with_fields(own_texts, whole).drop("key", "text")
 
 
 def _rarest_first_postings(
@@ -199,10 +209,14 @@ def _leader_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.where("a <> b").distinct()
 
 
-def _open_pairs(postings: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+def _open_pairs(
+    postings: DataFrame, sets: DataFrame, similarity: Similarity, workspace: Workspace
+) -> DataFrame:
     """All candidates whose sets lie in different connected parts.
 
-    Of each shingle's list, only the sets outside its largest part look for partners.
+    Of each shingle's list, only the sets outside its largest part look for partners. In a large
+    group most of those are too heavily edited to have one. Two sets differ in at least as many
+    shingles as their bitmaps do in bits, which rules such pairs out before they become rows.
     """
     mixed = workspace.store(
         postings.groupBy("shingle", "part")
@@ -215,7 +229,10 @@ def _open_pairs(postings: DataFrame, similarity: Similarity, workspace: Workspac
         )
         .where("n_parts > 1")
     )
-    listed = workspace.store(postings.drop("leader").join(mixed, "shingle"))
+    bitmaps = sets.select("set_id", "bitmap")
+    listed = workspace.store(postings.drop("leader").join(mixed, "shingle").join(bitmaps, "set_id"))
+    flipped = [f"bit_count(get(x.bitmap, {n}) ^ get(y.bitmap, {n}))" for n in range(_BITMAP_WORDS)]
+    largest_overlap = F.expr(f"shiftright(x.size + y.size - ({' + '.join(flipped)}), 1)")
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     seekers = listed.where("part <> largest").withColumn("block", every_block)
     targets = listed.withColumn("block", F.pmod(F.xxhash64("set_id"), "n_blocks"))
@@ -224,6 +241,7 @@ def _open_pairs(postings: DataFrame, similarity: Similarity, workspace: Workspac
         .join(targets.alias("y"), ["shingle", "block"])
         .where("y.part = y.largest OR x.part < y.part")
         .where(similarity.suffices(F.least("x.reach", "y.reach"), "x.size", "y.size"))
+        .where(similarity.suffices(largest_overlap, "x.size", "y.size"))
         .selectExpr("sort_array(array(struct(x.set_id, x.part), struct(y.set_id, y.part))) ends")
         .selectExpr("ends[0].set_id", "ends[1].set_id", "ends[0].part", "ends[1].part")
         .toDF("a", "b", "part_a", "part_b")
@@ -245,5 +263,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     )
     joined = pairs
     for end in "ab":
-        joined = joined.join(sets.toDF(end, f"size_{end}", f"shingles_{end}"), end)
+        joined = joined.join(sets.drop("bitmap").toDF(end, f"size_{end}", f"shingles_{end}"), end)
     return joined.where(links).select(pairs.columns)
