@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import bounded_slices
@@ -16,9 +16,22 @@ SLICE_SIZE = 2**19
 # What a row counts for besides its length, so that a slice of empty texts is bounded too.
 _ROW_SIZE = 64
 
+ARROW_BATCH_BYTES = 2**23
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 KEY_TYPE = "struct<id long, text_hash int>"
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python ``ARROW_BATCH_BYTES`` at a time, unless the session sets its own size.
+
+    Batches of long texts fill Spark's default size, and each task holds several copies of one
+    outside the heap. Plans run later than they are built, so the setting has to stay.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def row_slices(values: pa.Array, limit: int = SLICE_SIZE) -> list[slice]:
     """Cut texts or lists into runs of whole rows with about ``limit`` bytes or elements each."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -30,12 +43,17 @@ def batch_udf(
 ) -> Callable[..., Column]:
     """An Arrow UDF that calls ``function`` on the ``row_slices`` of its first argument.
 
-    Working memory then follows ``limit`` or the longest row, whatever batches Spark sends.
+    Working memory then follows ``limit`` or the longest row, whatever batches Spark sends. It is
+    given back after each batch, since a worker lives on while later stages fill the heap.
     """
+    limit_arrow_batches(SparkSession.active())
 
     def sliced(*columns: pa.Array) -> pa.Array:
         parts = row_slices(columns[0], limit)
-        return pa.concat_arrays([function(*(each[part] for each in columns)) for part in parts])
+        result = pa.concat_arrays([function(*(each[part] for each in columns)) for part in parts])
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return result
 
     sliced.__name__ = function.__name__
     return F.arrow_udf(sliced, return_type)

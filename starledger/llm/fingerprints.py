@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import Ragged, find_sorted, odd_multipliers
-from starledger.llm.columns import batch_udf, row_slices
+from starledger.llm.columns import batch_udf, limit_arrow_batches, row_slices
 from starledger.llm.words import split_terms
 from starledger.runtime import free_name
 from starledger.sources.scratch import materialize
@@ -51,6 +51,7 @@ def build_lexicon(
         max_sent_terms: a lexicon up to this size is sent to the executors, and a larger one is
             joined to the documents' terms. Fingerprints are the same either way.
     """
+    limit_arrow_batches(docs.sparkSession)
     n_rows = docs.count()
     most, fewest = (n_rows ** (1 - bound) for bound in band)
     counts = docs.select("text").mapInArrow(_count_terms, "term long, n_rows long")

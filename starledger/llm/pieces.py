@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starledger.llm.arrays import Ragged, bounded_slices, offsets_of, ranges
-from starledger.llm.columns import batch_udf, row_slices, struct_of, with_fields
+from starledger.llm.columns import ARROW_BATCH_BYTES, batch_udf, row_slices, struct_of, with_fields
 from starledger.llm.vocabulary import SPACE_MARK, Vocabulary, default_model_path
 
 # The more text is cut at once, the more of its segments are repeats that need no encoding.
-_BATCH_BYTES = 2**23
+_BATCH_BYTES = ARROW_BATCH_BYTES * 5 // 4
 
 _INDEX_BYTES = 2**18
 _LINKS_AT_ONCE = 2**20

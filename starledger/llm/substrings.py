@@ -69,7 +69,9 @@ def drop_repeated_passages(
     """Like ``remove_repeated_passages``, but add no column and drop rows that lose every word."""
     marked, cut, working_columns = _with_spans(docs, window, bucket_runs)
     name = free_name(marked, "_cut")
-    left = marked.withColumn(name, cut).where(f"{name}.n_removed < greatest({name}.n_words, 1)")
+    # A generator keeps the filter from being pushed down with a second copy of the cutting.
+    whole = marked.withColumn(name, F.explode(F.array(cut)))
+    left = whole.where(f"{name}.n_removed < greatest({name}.n_words, 1)")
     return left.withColumn("text", F.col(name)["text"]).drop(name, *working_columns)
 
 

@@ -9,6 +9,7 @@ import corpus_pipeline
 from starledger.llm.pieces import decoded, load_vocabulary
 from starledger.runtime import literal_table
 from starledger.sources.scratch import materialize
+from tests.helpers import physical_plan
 from tests.llm import corpus
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -57,7 +58,9 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, planted):
     columns, dropped = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before = {row.doc_id for row in docs.collect()}
-        docs = materialize(stage(spark, docs, planted))
+        result = stage(spark, docs, planted)
+        assert physical_plan(result).count("ArrowEvalPython") <= 1
+        docs = materialize(result)
         dropped.append(before - {row.doc_id for row in docs.collect()})
         assert docs.dtypes == columns
     assert dropped == [{40, 41, 42}, {43, 44}, {47}, {48}]
