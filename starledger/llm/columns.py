@@ -19,7 +19,7 @@ _ROW_SIZE = 64
 ARROW_BATCH_BYTES = 2**23
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-KEY_TYPE = "struct<id long, text_hash int>"
+KEY_TYPE = "struct<id long, text_hash long>"
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
@@ -78,4 +78,4 @@ def document_key() -> Column:
     The key is never null, and tells apart different texts that were delivered under one id. Its
     fields are nullable as they are once stored, since a join would otherwise cast and reshuffle.
     """
-    return F.struct("doc_id", F.hash("text")).cast(KEY_TYPE)
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
