@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starledger.runtime import session_setting
+from starledger.runtime import session_setting, shuffle_partitions
 from starledger.sources.files import locate
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -81,6 +81,12 @@ class Workspace:
         with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
             return materialize(rows)
 
+    def store_narrow(self, rows: DataFrame) -> DataFrame:
+        """Like ``store``, for keys and counts: in one file per core, not per shuffle partition."""
+        cores = self._spark.sparkContext.defaultParallelism
+        is_scattered = shuffle_partitions(rows.sparkSession) > cores
+        return self.store(rows.repartition(cores) if is_scattered else rows)
+
     def keep(self, table: DataFrame) -> DataFrame:
         """Let a table outlive the block, as if it had been materialized outside."""
         folder = self.folders.pop(table)

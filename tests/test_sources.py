@@ -159,6 +159,14 @@ def test_a_workspace_removes_its_own_tables_and_no_others(spark):
     assert is_stored(earlier) and not is_stored(kept)
 
 
+def test_a_narrow_table_has_no_more_files_than_there_are_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    settings = SMALL_SPLITS | {"spark.sql.shuffle.partitions": str(3 * cores)}
+    with session_settings(spark, settings), Workspace(spark) as workspace:
+        table = workspace.store_narrow(spark.range(1000).selectExpr("id % 500 AS key").distinct())
+        assert (len(table.inputFiles()), table.count()) == (cores, 500)
+
+
 def test_a_warehouse_outlives_the_workspace_that_first_reads_it(spark, tmp_path):
     write_file(tmp_path / f"{CUSTOMER}.csv", [["first_name"], ["two\nlines"]])
     warehouse = Warehouse.open(spark, str(tmp_path))
