@@ -14,16 +14,17 @@ def component_roots(links: DataFrame, workspace: Workspace) -> DataFrame:
     parents of its ends. Links never multiply, and a chain halves with every pass. Parents are found
     by partial aggregation and stored, so that adaptive execution can split the joins at a hub.
     """
+    store = workspace.store_narrow
     ends = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")]
-    edges = workspace.store(links.where("a <> b").select(*ends))
+    edges = store(links.where("a <> b").select(*ends))
     while not _are_stars(edges):
-        parents = workspace.store(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = store(edges.groupBy("node").agg(F.min("root").alias("parent")))
         moved = (
             edges.join(parents, "node")
             .join(parents.toDF("root", "above_root"), "root", "left")
             .selectExpr("if(root = parent, node, parent) AS a", "coalesce(above_root, root) AS b")
         )
-        earlier, edges = edges, workspace.store(moved.where("a <> b").select(*ends).distinct())
+        earlier, edges = edges, store(moved.where("a <> b").select(*ends).distinct())
         workspace.release(earlier, parents)
     return edges
 

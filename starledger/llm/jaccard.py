@@ -91,9 +91,9 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per input row: its ``key``, the ``size`` of its set, and the ``first_key`` of its group."""
     texts = docs.select(document_key().alias("key"), "text")
     with Workspace(docs.sparkSession) as workspace:
-        store = workspace.store
+        store = workspace.store_narrow
         members, classes, screened = _classify_and_screen(texts, similarity)
-        sets = store(_whole_sets(texts, screened, similarity))
+        sets = workspace.store(_whole_sets(texts, screened, similarity))
         postings = _rarest_first_postings(sets, similarity, workspace)
 
         leader_links = _verified(_leader_pairs(postings, similarity), sets, similarity)
@@ -116,12 +116,12 @@ def _classify_and_screen(texts: DataFrame, similarity: Similarity) -> list[DataF
     """Three narrow tables: every row, one row per distinct set, and the sets worth joining."""
     with Workspace(texts.sparkSession) as workspace:
         sketches = workspace.store(_sketches(texts, similarity))
-        members = workspace.store(sketches.drop("prefix"))
+        members = workspace.store_narrow(sketches.drop("prefix"))
         firsts = first_per_key(sketches.where("size > 0"), ["digest"], F.isnull("key.id"), "key")
         prefixes = workspace.store(firsts.withColumn("set_id", F.monotonically_increasing_id()))
         workspace.release(sketches)
-        classes = workspace.store(prefixes.drop("prefix"))
-        screened = workspace.store(_screened(prefixes, similarity))
+        classes = workspace.store_narrow(prefixes.drop("prefix"))
+        screened = workspace.store_narrow(_screened(prefixes, similarity))
         return [workspace.keep(table) for table in (members, classes, screened)]
 
 
@@ -181,7 +181,7 @@ def _rarest_first_postings(
     A posting's ``reach`` counts the set's shingles from this one on. It is the largest overlap
     possible with a set that shares no rarer shingle.
     """
-    store = workspace.store
+    store = workspace.store_narrow
     occurrences = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     counts = store(occurrences.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.xxhash64("shingle"))
@@ -218,7 +218,7 @@ def _open_pairs(
     group most of those are too heavily edited to have one. Two sets differ in at least as many
     shingles as their bitmaps do in bits, which rules such pairs out before they become rows.
     """
-    mixed = workspace.store(
+    mixed = workspace.store_narrow(
         postings.groupBy("shingle", "part")
         .count()
         .groupBy("shingle")
@@ -229,8 +229,8 @@ def _open_pairs(
         )
         .where("n_parts > 1")
     )
-    bitmaps = sets.select("set_id", "bitmap")
-    listed = workspace.store(postings.drop("leader").join(mixed, "shingle").join(bitmaps, "set_id"))
+    in_mixed = postings.drop("leader").join(mixed, "shingle")
+    listed = workspace.store_narrow(in_mixed.join(sets.select("set_id", "bitmap"), "set_id"))
     flipped = [f"bit_count(get(x.bitmap, {n}) ^ get(y.bitmap, {n}))" for n in range(_BITMAP_WORDS)]
     largest_overlap = F.expr(f"shiftright(x.size + y.size - ({' + '.join(flipped)}), 1)")
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
