@@ -90,7 +90,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, *, bucket_runs: int = 256)
         raise ValueError("A window needs at least one word")
     texts = docs.where("doc_id IS NOT NULL").select(document_key().alias("key"), "text")
     with Workspace(docs.sparkSession) as workspace:
-        store = workspace.store
+        store = workspace.store_narrow
         findings = store(
             texts.join(_shared_runs(texts, window, bucket_runs, workspace), "key")
             .mapInArrow(partial(_pack_runs, window=window), _PACKED)
@@ -115,7 +115,7 @@ def _shared_runs(
         return _find_runs(batch, window)
 
     runs = workspace.store(texts.select("key", F.inline(batch_udf(minimiser_runs, _RUNS)("text"))))
-    shared = workspace.store(
+    shared = workspace.store_narrow(
         runs.groupBy("minimiser")
         .agg(
             F.ceil(F.count("*") / bucket_runs).alias("n_buckets"),
@@ -124,7 +124,7 @@ def _shared_runs(
         .where("is_shared")
     )
     own = F.collect_set(F.struct("minimiser", "n_buckets", "first", "n_windows")).alias("runs")
-    per_document = workspace.store(runs.join(shared, "minimiser").groupBy("key").agg(own))
+    per_document = workspace.store_narrow(runs.join(shared, "minimiser").groupBy("key").agg(own))
     workspace.release(runs, shared)
     return per_document
 
