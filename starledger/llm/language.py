@@ -26,6 +26,7 @@ from starledger.sources.scratch import Workspace
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+_VERDICT = "lang_pred string, score double"
 _CELL_BITS = 16
 _ROWS_PER_PRODUCT = 32
 _FITTING_TASKS = 16
@@ -61,12 +62,17 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score, from 0 to 1, is low both for a mix of languages and for a text unlike any. A text
     that is null or has no letter is 'und' with score 0, as is every text if nothing was learned.
     """
-    return with_fields(docs, batch_udf(model.classify, "lang_pred string, score double")("text"))
+    return with_fields(docs, batch_udf(model.classify, _VERDICT)("text"))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The unchanged rows that have a language with at least ``min_score``."""
-    verdict = batch_udf(model.classify, "lang_pred string, score double")("text")
+    """The unchanged rows that have a language with at least ``min_score``.
+
+    A model that has learned nothing rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
+    verdict = batch_udf(model.classify, _VERDICT)("text")
     return docs.where((verdict.lang_pred != UNDETERMINED) & (verdict.score >= min_score))
 
 

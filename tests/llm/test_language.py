@@ -68,10 +68,11 @@ def test_texts_in_no_known_language_are_rejected(spark, model):
     assert keep_identified(docs.limit(0), model).collect() == []
 
 
-def test_without_labels_everything_is_undetermined(spark):
+def test_without_labels_texts_are_undetermined_but_kept(spark):
     nothing = fit_language_model(labelled(spark, []))
-    row = identify_language(corpus.documents(spark, [(1, "text")]), nothing).first()
-    assert (row.lang_pred, row.score) == ("und", 0)
+    docs = corpus.documents(spark, [(1, "text"), (2, "42"), (3, None)])
+    assert {row[2:] for row in identify_language(docs, nothing).collect()} == {("und", 0)}
+    assert keep_identified(docs, nothing).collect() == [(1, "text")]
 
 
 def test_the_sample_is_bounded_whatever_the_layout_and_copies(spark):
