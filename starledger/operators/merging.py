@@ -15,6 +15,7 @@ from starledger.operators.keys import (
     split_possible,
     without_keys,
 )
+from starledger.runtime import fits_broadcast
 from starledger.sources.files import list_names
 from starledger.sources.parquet_tables import write_partitions
 from starledger.sources.scratch import Workspace
@@ -40,8 +41,9 @@ def upsert_latest(
         table.commit(latest, by_month)
         return
     lowest, highest = load.agg(F.min(key[0]), F.max(key[0])).first()
-    in_range = table.read().where(F.col(key[0]).between(lowest, highest))
-    stored, _ = split_possible(in_range.select(*key, timestamp), load.select(*key))
+    stored = table.read().where(F.col(key[0]).between(lowest, highest)).select(*key, timestamp)
+    if not fits_broadcast(stored):
+        stored, _ = split_possible(stored, load.select(*key))
     with Workspace(load.sparkSession) as workspace:
         compared = latest.join(stored.withColumnRenamed(timestamp, "_stored"), list(key), "left")
         winners = workspace.store(compared.where(f"_stored IS NULL OR `{timestamp}` > _stored"))

@@ -22,6 +22,8 @@ _OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
 _CLOSED_FIELD = rf'{_OPEN_FIELD}"[^,]*+|(?!")[^,]*+'
 
 _IS_FILLED = r"value NOT IN ('', '\r')"
+_SPLIT = ["file", "split"]
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -80,28 +82,45 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     steps = {"from_outside": _ends_inside_quotes(value), "from_inside": stays_inside}
     lines = materialize(_numbered(lines).withColumns(steps))
 
-    split = ["file", "split"]
-    in_split = Window.partitionBy(*split).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    per_split = (
-        _chained(lines.where("from_outside OR NOT from_inside"), in_split)
-        .groupBy(*split)
-        .agg(*[F.max_by(name, "line").alias(name) for name in steps])
+    # One row per split, which is no more than Spark itself keeps to schedule the scan.
+    borders = F.broadcast(_open_borders(lines))
+    home = F.expr("if(line > first_end, split, coalesce(opened_in, split))")
+    at_home = Window.partitionBy("file", "home").orderBy("split", "line").rowsBetween(*_SO_FAR)
+    ends = F.expr("int(NOT from_outside)")
+    ordered = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
+    unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file"))
+    record = F.when(F.max(ends) == 1, F.array_join(ordered["value"], "\n")).otherwise(unclosed)
+    return (
+        _chained(lines.join(borders, _SPLIT, "left").withColumn("home", home), at_home)
+        .withColumn("record", F.sum(ends).over(at_home) - ends)
+        .groupBy("file", "home", "record")
+        .agg(record.alias("value"))
+        .select("value")
     )
+
+
+def _open_borders(lines: DataFrame) -> DataFrame:
+    """The splits that begin inside a record.
+
+    That record was ``opened_in`` an earlier split, and has the lines up to ``first_end``, or all.
+    """
+    in_split = Window.partitionBy(_SPLIT).orderBy("line").rowsBetween(*_SO_FAR)
     unchanged = {"from_outside": False, "from_inside": True}
-    splits = lines.select(*split).distinct().join(per_split, split, "left").fillna(unchanged)
+    as_one_step = [F.max_by(name, "line").alias(name) for name in unchanged]
+    with_quotes = (
+        _chained(lines.where("from_outside OR NOT from_inside"), in_split)
+        .groupBy(_SPLIT)
+        .agg(*as_one_step, F.expr("min(line) FILTER (WHERE NOT from_inside) AS first_end"))
+    )
+    splits = lines.select(_SPLIT).distinct().join(with_quotes, _SPLIT, "left").fillna(unchanged)
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per split, which is no more than Spark itself keeps to schedule the scan.
-    starts = _chained(splits, earlier).selectExpr(*split, "from_outside AS starts_inside")
-
-    pieces = (
-        _chained(lines.join(F.broadcast(starts), split), in_split)
-        .withColumn("ends", F.expr("int(NOT if(starts_inside, from_inside, from_outside))"))
-        .withColumn("piece", F.sum("ends").over(in_split) - F.col("ends"))
-        .groupBy(*split, "starts_inside", "piece")
-        .agg(_in_order("line"), F.max("ends").alias("ends"))
+    opener = F.expr("if(from_outside AND first_end IS NULL, NULL, split)")
+    return (
+        _chained(splits, earlier)
+        .withColumn("opened_in", F.max(opener).over(earlier))
+        .where("from_outside")
+        .select(*_SPLIT, "opened_in", "first_end")
     )
-    is_whole = F.expr("ends = 1 AND (piece > 0 OR NOT starts_inside)")
-    return pieces.where(is_whole).select("value").union(_join_pieces(pieces.where(~is_whole)))
 
 
 def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
@@ -119,20 +138,3 @@ def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
             for start, name in enumerate(["from_outside", "from_inside"])
         }
     )
-
-
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Join the pieces of the records that cross a border between splits."""
-    in_file = Window.partitionBy("file").orderBy("split", "piece")
-    unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file"))
-    return (
-        pieces.withColumn("record", F.sum("ends").over(in_file) - F.col("ends"))
-        .groupBy("file", "record")
-        .agg(_in_order("split"), F.max("ends").alias("ends"))
-        .select(F.when(F.col("ends") == 1, F.col("value")).otherwise(unclosed))
-    )
-
-
-def _in_order(position: str) -> Column:
-    ordered = F.sort_array(F.collect_list(F.struct(position, "value")))
-    return F.array_join(ordered["value"], "\n").alias("value")
