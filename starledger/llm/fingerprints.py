@@ -91,15 +91,15 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     def agrees(left: Column, right: Column) -> Column:
         return F.when(F.greatest(left, right) != "0" * _DIGITS, left == right)
 
-    def estimate(verdicts: Column) -> Column:
-        equal, filled = F.size(F.array_remove(verdicts, False)), F.size(verdicts)
+    def estimate(agreements: Column) -> Column:
+        equal, filled = F.size(F.array_remove(agreements, False)), F.size(agreements)
         share = (1 - F.pow(F.lit(_SHRINKAGE), equal)) / (1 - F.pow(F.lit(_SHRINKAGE), filled))
         return F.when(equal == filled, 1.0).otherwise(share)
 
     hashes = [F.regexp_extract_all(name, F.lit(f".{{{_DIGITS}}}"), 0) for name in (one, other)]
-    verdicts = F.array_compact(F.zip_with(*hashes, agrees))
-    # As the argument of a function, the verdicts are computed once for all their uses.
-    return F.transform(F.array(verdicts), estimate)[0]
+    agreements = F.array_compact(F.zip_with(*hashes, agrees))
+    # As the argument of a function, the agreements are computed once for all their uses.
+    return F.transform(F.array(agreements), estimate)[0]
 
 
 def _distinct_terms(texts: pa.Array) -> Ragged:

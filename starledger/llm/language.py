@@ -26,7 +26,7 @@ from starledger.sources.scratch import Workspace
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_VERDICT = "lang_pred string, score double"
+_PREDICTION = "lang_pred string, score double"
 _CELL_BITS = 16
 _ROWS_PER_PRODUCT = 32
 _FITTING_TASKS = 16
@@ -62,7 +62,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score, from 0 to 1, is low both for a mix of languages and for a text unlike any. A text
     that is null or has no letter is 'und' with score 0, as is every text if nothing was learned.
     """
-    return with_fields(docs, batch_udf(model.classify, _VERDICT)("text"))
+    return with_fields(docs, batch_udf(model.classify, _PREDICTION)("text"))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -72,8 +72,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
-    verdict = batch_udf(model.classify, _VERDICT)("text")
-    return docs.where((verdict.lang_pred != UNDETERMINED) & (verdict.score >= min_score))
+    guess = batch_udf(model.classify, _PREDICTION)("text")
+    return docs.where((guess.lang_pred != UNDETERMINED) & (guess.score >= min_score))
 
 
 def fit_language_model(

@@ -4,6 +4,7 @@ Patterns are searched in normalised sentences: lower case, "licence" spelt "lice
 space for all punctuation but the dots in version numbers and a plus sign.
 """
 
+import re
 from typing import NamedTuple
 
 # A sentence is only looked at if it has one of these, so every pattern below must need one.
@@ -92,11 +93,14 @@ def _gnu(kind: str, abbreviation: str, version: str) -> str:
     return f"(?:gnu )?(?:{kind}general public license|{abbreviation}){publisher}{_version(version)}"
 
 
-def _creative_commons(*terms: str) -> str:
-    spellings = {"nc": "nc|non ?commercial", "sa": "sa|share ?alike", "nd": "nd|no ?deriv[a-z]*"}
+def _creative_commons(license_class: str, *terms: str) -> dict[str, tuple[str, str]]:
+    """The attribution licence with these further terms, in each version and without one."""
+    spellings = {"NC": "nc|non ?commercial", "SA": "sa|share ?alike", "ND": "nd|no ?deriv[a-z]*"}
     wanted = "".join(f" (?:{spellings[term]})" for term in terms)
-    no_more = rf"\b(?! (?:{'|'.join(spellings.values())})\b)"
-    return f"(?:cc by|creative commons (?:attribution|by)){wanted}{no_more}"
+    endings = {f"-{number}": _version(re.escape(number)) for number in ("2.0", "3.0", "4.0")}
+    endings[""] = rf"\b(?! (?:{'|'.join(spellings.values())})\b|{'|'.join(endings.values())})"
+    name, start = "-".join(["CC-BY", *terms]), "(?:cc by|creative commons (?:attribution|by))"
+    return {name + suffix: (license_class, start + wanted + end) for suffix, end in endings.items()}
 
 
 # Licences that one sentence grants by name: their class and the ways to write that name.
@@ -115,12 +119,12 @@ _NAMES = {
     "BSD-2-Clause": ("permissive", "(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
     "ISC": ("permissive", r"isc\b"),
     "Zlib": ("permissive", r"zlib\b"),
-    "CC-BY-NC-ND": ("non_commercial", _creative_commons("nc", "nd")),
-    "CC-BY-NC-SA": ("non_commercial", _creative_commons("nc", "sa")),
-    "CC-BY-NC": ("non_commercial", _creative_commons("nc")),
-    "CC-BY-ND": ("no_derivatives", _creative_commons("nd")),
-    "CC-BY-SA": ("copyleft", _creative_commons("sa")),
-    "CC-BY": ("permissive", _creative_commons()),
+    **_creative_commons("non_commercial", "NC", "ND"),
+    **_creative_commons("non_commercial", "NC", "SA"),
+    **_creative_commons("non_commercial", "NC"),
+    **_creative_commons("no_derivatives", "ND"),
+    **_creative_commons("copyleft", "SA"),
+    **_creative_commons("permissive"),
     "CC0-1.0": ("public_domain", r"(?:cc0|creative commons (?:zero|cc0))\b"),
     "Unlicense": ("public_domain", r"unlicense\b"),
 }

@@ -42,9 +42,9 @@ NOTICES = {
     "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
     "Released under the MIT Licence. Released under the MIT License.": ["MIT"],
     "Available under GPLv3.": ["GPL-3.0"],
-    "Licensed under CC BY-NC 4.0.": ["CC-BY-NC"],
-    "Shared under CC-BY-NC-SA 3.0": ["CC-BY-NC-SA"],
-    "Licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY"],
+    "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+    "Shared under CC-BY-NC-SA 3.0": ["CC-BY-NC-SA-3.0"],
+    "Licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
     "Available under the Creative Commons Attribution-ShareAlike License.": ["CC-BY-SA"],
     "This is free and unencumbered software released into the public domain.": ["Unlicense"],
     "© 2020 Example Ltd\nAll rights reserved.": ["all-rights-reserved"],
@@ -68,6 +68,6 @@ def test_the_most_restrictive_license_leads_and_the_evidence_is_in_order(spark):
     both = "Code is under the MIT License. Ask for another license. Text is under CC BY-NC 4.0."
     docs = corpus.documents(spark, [(1, both), (2, None)])
     assert scan_licenses(docs).select("license", "license_class", "sentence_ids").collect() == [
-        ("CC-BY-NC", "non_commercial", ["grants_MIT", "unknown", "grants_CC-BY-NC"]),
+        ("CC-BY-NC-4.0", "non_commercial", ["grants_MIT", "unknown", "grants_CC-BY-NC-4.0"]),
         (None, None, []),
     ]
