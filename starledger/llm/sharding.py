@@ -3,13 +3,16 @@
 Rows are dealt into source partitions and counted. How many rows each partition sends to each shard
 is drawn just as a uniform permutation would make it. Each partition is then permuted and cut by
 those counts, the rows are exchanged, and each shard is permuted again. No step sorts the whole
-table, and a shard is permuted in many lanes, so neither does any task hold a whole shard.
+table. A source is permuted in piles and a shard in lanes, so no task holds a whole one of either:
+piles and lanes grow with the square root of the table, whatever the number of shards.
 
 All randomness is a hash of the seed and the rows' content. The result therefore does not depend on
 files, cluster size or retried tasks.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +20,11 @@ from pyspark.sql import functions as F
 
 from starledger.runtime import literal_array
 
-# The matrix is drawn in one place and broadcast, so its size is bounded whatever the table's.
+# The matrix is drawn in one place and broadcast pile by pile, so both have a fixed bound.
 _MAX_MATRIX_CELLS = 2**21
+_MAX_PILES = 2**19
+
+_PILE_PLAN = "struct<size long, first_shard int, cuts array<long>>"
 
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
@@ -32,27 +38,28 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
         raise ValueError(f"There must be 1 to {_MAX_MATRIX_CELLS} shards")
     rows = rows.drop("shard", "slot")
     total = rows.count()
-    n_sources = min(4 * math.isqrt(total) + 1, _MAX_MATRIX_CELLS // n_shards)
-    n_lanes = math.ceil(n_sources / n_shards)
-    dealt = _with_lots(rows, seed, max_copies=total // n_sources + 1)
-    dealt = dealt.withColumn("source", F.pmod("lot", F.lit(n_sources)).cast("int"))
-
-    counts = dict(dealt.groupBy("source").count().collect())
-    source_sizes = np.array([counts.get(source, 0) for source in range(n_sources)])
+    wanted_piles = min(4 * math.isqrt(total) + 1, _MAX_PILES)
+    n_sources = min(wanted_piles, _MAX_MATRIX_CELLS // n_shards)
+    n_piles = wanted_piles - wanted_piles % n_sources
+    n_lanes = math.ceil(n_piles / n_shards)
+    dealt = _with_lots(rows, seed, max_copies=total // n_piles + 1)
+    dealt = dealt.withColumn("pile", F.pmod("lot", F.lit(n_piles)).cast("int"))
+
+    counts = dict(dealt.groupBy("pile").count().collect())
+    pile_sizes = np.array([counts.get(pile, 0) for pile in range(n_piles)]).reshape(n_sources, -1)
     shard_sizes = total // n_shards + (np.arange(n_shards) < total % n_shards)
-    matrix = communication_matrix(source_sizes, shard_sizes, np.random.default_rng(seed))
-    cuts = rows.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(literal_array(matrix.cumsum(axis=1).tolist(), "array<long>"))
-    )
-    cuts = cuts.toDF("source", "cuts")
-
-    rank = F.row_number().over(Window.partitionBy("source").orderBy("lot")).cast("long") - 1
-    ranked = dealt.withColumn("rank", rank).join(F.broadcast(cuts), "source")
-    in_lane = Window.partitionBy("shard", "lane").orderBy("second_lot", "source", "rank")
+    matrix = communication_matrix(pile_sizes.sum(axis=1), shard_sizes, np.random.default_rng(seed))
+    plans = F.posexplode(literal_array(_pile_plans(pile_sizes, matrix), _PILE_PLAN))
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    piles = one_row.select(plans.alias("pile", "plan")).select("pile", "plan.*")
+
+    rank = F.row_number().over(Window.partitionBy("pile").orderBy("lot")).cast("long") - 1
+    ranked = dealt.withColumn("rank", rank).join(F.broadcast(piles), "pile")
+    in_lane = Window.partitionBy("shard", "lane").orderBy("second_lot", "pile", "rank")
     return (
         _routed(ranked, n_shards, n_lanes, seed)
         .withColumn("position", F.row_number().over(in_lane) - 1)
-        .join(F.broadcast(_lane_starts(cuts, n_shards, n_lanes, seed)), ["shard", "lane"])
+        .join(F.broadcast(_lane_starts(piles, n_shards, n_lanes, seed)), ["shard", "lane"])
         .select("row.*", "shard", (F.col("lane_start") + F.col("position")).alias("slot"))
     )
 
@@ -94,7 +101,7 @@ def _hypergeometric(room: np.ndarray, size: int, random: np.random.Generator) ->
 def _with_lots(rows: DataFrame, seed: int, max_copies: int) -> DataFrame:
     """Each ``row`` with a random ``lot``. The copies of a much repeated row get one each.
 
-    Fewer rows than there are source partitions can have over ``max_copies`` copies.
+    Fewer rows than there are piles can have over ``max_copies`` copies.
     """
     content = F.col("row")
     if any("map<" in kind or "variant" in kind for _, kind in rows.dtypes):
@@ -117,30 +124,43 @@ def _with_lots(rows: DataFrame, seed: int, max_copies: int) -> DataFrame:
     return hashed.where(~is_repeated).unionByName(copies)
 
 
+def _pile_plans(pile_sizes: np.ndarray, matrix: np.ndarray) -> Iterator[dict]:
+    """Per pile: the shard of its first row, and the ranks at which each following shard begins.
+
+    A source is its piles end to end, so they share out its row of the matrix among them.
+    """
+    for sizes, counts in zip(pile_sizes, matrix, strict=True):
+        ends = counts.cumsum()
+        for start, stop in pairwise([0, *sizes.cumsum().tolist()]):
+            first = int(ends.searchsorted(start, "right"))
+            cuts = ends[first : ends.searchsorted(stop)] - start
+            yield {"size": stop - start, "first_shard": first, "cuts": cuts.tolist()}
+
+
 def _routed(ranked: DataFrame, n_shards: int, n_lanes: int, seed: int) -> DataFrame:
-    """Add where the row with a ``rank`` in a ``source`` goes, by binary search in its ``cuts``."""
+    """Add where the row with a ``rank`` in a ``pile`` goes, by binary search in its ``cuts``."""
 
-    def advance(shard: Column, step: Column) -> Column:
-        is_beyond = F.get("cuts", shard + step - 1) <= F.col("rank")
-        return F.when(is_beyond, shard + step).otherwise(shard)
+    def advance(passed: Column, step: Column) -> Column:
+        is_beyond = F.get("cuts", passed + step - 1) <= F.col("rank")
+        return F.when(is_beyond, passed + step).otherwise(passed)
 
     steps = F.lit([2**power for power in reversed(range(n_shards.bit_length()))])
-    second_lot = F.xxhash64(F.lit(seed), "source", "rank")
+    second_lot = F.xxhash64(F.lit(seed), "pile", "rank")
     return ranked.withColumns(
         {
-            "shard": F.aggregate(steps, F.lit(0), advance),
+            "shard": F.col("first_shard") + F.aggregate(steps, F.lit(0), advance),
             "second_lot": second_lot,
             "lane": F.pmod(second_lot, F.lit(n_lanes)),
         }
     ).drop("cuts")
 
 
-def _lane_starts(cuts: DataFrame, n_shards: int, n_lanes: int, seed: int) -> DataFrame:
+def _lane_starts(piles: DataFrame, n_shards: int, n_lanes: int, seed: int) -> DataFrame:
     """The first slot of every lane. Routes follow from the matrix, so no row is read for this."""
     ranks = (
-        cuts.where("element_at(cuts, -1) > 0")
-        .repartition(cuts.sparkSession.sparkContext.defaultParallelism, "source")
-        .selectExpr("*", "explode(sequence(0L, element_at(cuts, -1) - 1)) AS rank")
+        piles.where("size > 0")
+        .repartition(piles.sparkSession.sparkContext.defaultParallelism, "pile")
+        .selectExpr("*", "explode(sequence(0L, size - 1)) AS rank")
     )
     sizes = _routed(ranks, n_shards, n_lanes, seed).groupBy("shard", "lane").count()
     ends = F.sum("count").over(Window.partitionBy("shard").orderBy("lane"))

@@ -44,6 +44,25 @@ def test_the_shuffle_is_uniform_and_follows_the_seed_alone(spark):
     assert len({*shuffle_into_shards(spark.range(6001), 7, seed=1).collect()} & {*rows}) < 10
 
 
+@pytest.mark.parametrize("n_shards", [3, 50, 100])
+def test_sources_are_sorted_in_small_piles_when_the_matrix_allows_few(spark, monkeypatch, n_shards):
+    plan_piles, seen = sharding._pile_plans, []
+
+    def recorded(pile_sizes, matrix):
+        seen.append(pile_sizes)
+        return plan_piles(pile_sizes, matrix)
+
+    monkeypatch.setattr(sharding, "_MAX_MATRIX_CELLS", 100)
+    monkeypatch.setattr(sharding, "_pile_plans", recorded)
+    rows = shuffle_into_shards(spark.range(6001), n_shards).collect()
+    (pile_sizes,) = seen
+    assert len(pile_sizes) == 100 // n_shards and pile_sizes.max() < 50
+    assert_even_and_gapless(rows, n_shards)
+    ids, shards, slots = np.array(sorted(rows)).T
+    assert ids.tolist() == list(range(6001))
+    assert np.abs(np.corrcoef([ids, shards, slots]) - np.eye(3)).max() < 0.05
+
+
 @pytest.mark.parametrize("n_shards", [1, 8, 1000])
 def test_odd_and_repeated_rows_are_all_kept(spark, n_shards):
     rows = [*enumerate(corpus.ODD_TEXTS), (7, "long " * 200_000), *[(None, None), (1, "a")] * 150]
