@@ -15,6 +15,7 @@ JOBS = (
     jobs.benchmark_contamination,
     jobs.document_fingerprints,
     jobs.near_duplicate_groups,
+    jobs.near_duplicate_links,
     jobs.repeated_passages,
     jobs.token_ids,
     jobs.formatted_conversations,

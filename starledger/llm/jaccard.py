@@ -9,13 +9,15 @@ shingles overlap. Three orders are used, and a pair is verified only if it passe
    comes last in this order and so proposes none.
 3. Descending hash is checked, like the first, on each candidate pair.
 
-Equal sets are joined as one. Groups of near copies are never expanded into pairs: each set is first
-tried against one leader per prefix shingle, and then only against sets it is not yet connected to.
+Equal sets are joined as one. ``jaccard_links`` lists the links between all others. To find groups,
+near copies are not expanded into pairs: each set is first tried against one leader per prefix
+shingle, and then only against sets it is not yet connected to.
 Shingles are compared by their 64-bit hashes, and whole sets by a 128-bit digest.
 """
 
 import hashlib
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +68,50 @@ class Similarity:
         return (100 + self.percent) * overlap >= self.percent * (F.col(size) + F.col(other_size))
 
 
+class Links(NamedTuple):
+    """The result of the join. A class is the documents with one set, named by their smallest id.
+
+    Attributes:
+        members: per input row, its ``doc_id``, ``n_shingles`` and ``class_id``, and in ``n_links``
+            the number of other rows that it links with, those of its own class included.
+        pairs: every two classes that link, once: ``class_a`` up to ``class_b``, with the exact
+            ``n_shared`` and ``n_union`` of their shingles and the ``jaccard`` ratio of the two.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """Every link between documents with different sets, and which documents have equal ones.
+
+    A text that is null or has no words is a class of its own without links. Rows that repeat an id
+    are each judged by their own text, and a class with only null ids has a null ``class_id``. Many
+    variants of one text give many links; ``jaccard_components`` groups them without listing those.
+    """
+    texts = docs.select(document_key().alias("key"), "text")
+    with Workspace(docs.sparkSession) as workspace:
+        members, classes, screened = _classify_and_screen(texts, similarity)
+        sets = workspace.store(_whole_sets(texts, screened, similarity))
+        postings = _rarest_first_postings(sets, similarity, workspace)
+        unconnected = postings.withColumn("part", F.col("set_id"))
+        candidates = _open_pairs(unconnected, sets, similarity, workspace).select("a", "b")
+        links = workspace.store(_verified(candidates, sets, similarity, measured=True))
+
+        n_rows = members.groupBy("digest").agg(F.count("*").alias("n_rows"))
+        names = classes.selectExpr("digest", "set_id", "key.id AS class_id")
+        names = workspace.store_narrow(names.join(n_rows, "digest"))
+        counted = workspace.store_narrow(names.join(_link_counts(links, names), "set_id"))
+        named = members.join(counted, "digest", "left").selectExpr(
+            "key.id AS doc_id",
+            "size AS n_shingles",
+            "if(size > 0, class_id, key.id) AS class_id",
+            "zeroifnull(n_links) AS n_links",
+        )
+        results = (named, _between_classes(links, names))
+        return Links(*(workspace.keep(workspace.store(table)) for table in results))
+
+
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group documents that are connected by links: ``doc_id``, ``n_shingles``, ``component_id``.
 
@@ -87,6 +133,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return distinct.join(firsts, key, "left_semi").drop(key)
 
 
+def _link_counts(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per ``set_id``, ``n_links``: the other rows of its class, and all rows of its partners."""
+    sizes = classes.select("set_id", "n_rows")
+    directed = links.selectExpr("stack(2, a, b, b, a) AS (set_id, partner)")
+    partners = directed.join(sizes.toDF("partner", "n_rows"), "partner").drop("partner")
+    return sizes.union(partners).groupBy("set_id").agg((F.sum("n_rows") - 1).alias("n_links"))
+
+
+def _between_classes(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """Measured links of sets as ``Links.pairs``."""
+    for end in "ab":
+        links = links.join(classes.select("set_id", "class_id").toDF(end, f"id_{end}"), end)
+    return links.withColumn("ids", F.sort_array(F.array("id_a", "id_b"))).selectExpr(
+        "ids[0] class_a", "ids[1] class_b", "n_shared", "n_union", "n_shared / n_union AS jaccard"
+    )
+
+
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per input row: its ``key``, the ``size`` of its set, and the ``first_key`` of its group."""
     texts = docs.select(document_key().alias("key"), "text")
@@ -249,8 +312,13 @@ def _open_pairs(
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs ``a``, ``b`` whose prefixes meet under both hash orders, and which then link."""
+def _verified(
+    pairs: DataFrame, sets: DataFrame, similarity: Similarity, *, measured: bool = False
+) -> DataFrame:
+    """The pairs ``a``, ``b`` whose prefixes meet under both hash orders, and which then link.
+
+    If ``measured``, they gain the sizes ``n_shared`` and ``n_union``.
+    """
     percent = similarity.percent
     needed = f"({percent} * (size_a + size_b) + {99 + percent}) div {100 + percent}"
     lengths = {end: F.expr(f"int(greatest(1, size_{end} - {needed} + 1))") for end in "ab"}
@@ -264,4 +332,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     joined = pairs
     for end in "ab":
         joined = joined.join(sets.drop("bitmap").toDF(end, f"size_{end}", f"shingles_{end}"), end)
-    return joined.where(links).select(pairs.columns)
+    union = F.col("size_a") + F.col("size_b") - overlap
+    sizes = [overlap.alias("n_shared"), union.alias("n_union")] if measured else []
+    return joined.where(links).select(*pairs.columns, *sizes)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starledger.llm.chat import format_conversations, text_parts
 from starledger.llm.decontamination import find_contamination
 from starledger.llm.fingerprints import add_fingerprint, build_lexicon
-from starledger.llm.jaccard import jaccard_components
+from starledger.llm.jaccard import jaccard_components, jaccard_links
 from starledger.llm.language import fit_language_model, identify_language
 from starledger.llm.licenses import scan_licenses
 from starledger.llm.pieces import encode_checked, load_vocabulary
@@ -120,3 +120,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group, when texts that share 75% of their five-word shingles are linked."""
     return jaccard_components(read_documents(spark, folder))
+
+
+def near_duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
+    """With how many others each document is linked, and the first one with the same shingles."""
+    return jaccard_links(read_documents(spark, folder)).members

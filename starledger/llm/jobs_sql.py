@@ -55,16 +55,18 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
 FROM split LEFT JOIN kept USING (doc_id)
 """
 
-NEAR_DUPLICATE_GROUPS = f"""
-WITH RECURSIVE sets AS MATERIALIZED (
+_LINKS = f"""sets AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
     FROM ({_shingles("documents", "doc_id", _ASCII_LOWER)})
 ), links AS MATERIALIZED (
-    SELECT one.doc_id, other.doc_id AS partner
+    SELECT one.doc_id, other.doc_id AS partner, 2 * count(*) = one.size + other.size AS is_equal
     FROM sets one JOIN sets other USING (shingle)
     GROUP BY one.doc_id, other.doc_id, one.size, other.size
     HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))
-), reached AS (
+)"""
+
+NEAR_DUPLICATE_GROUPS = f"""
+WITH RECURSIVE {_LINKS}, reached AS (
     SELECT doc_id, doc_id AS origin FROM documents
     UNION
     SELECT partner, origin FROM reached JOIN links USING (doc_id)
@@ -72,3 +74,12 @@ WITH RECURSIVE sets AS MATERIALIZED (
 SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(origin) AS component_id
 FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sets) USING (doc_id) GROUP BY doc_id
 """
+
+NEAR_DUPLICATE_LINKS = f"""
+WITH {_LINKS}
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles,
+    coalesce(min(partner) FILTER (is_equal), doc_id) AS class_id,
+    count(*) FILTER (partner <> doc_id) AS n_links
+FROM documents LEFT JOIN links USING (doc_id)
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM sets) USING (doc_id) GROUP BY doc_id
+"""

@@ -8,7 +8,12 @@ import pytest
 
 from starledger.llm import jaccard
 from starledger.llm.components import component_roots
-from starledger.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
+from starledger.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    jaccard_components,
+    jaccard_links,
+)
 from starledger.runtime import literal_table
 from starledger.sources.scratch import Workspace
 from tests.llm import corpus
@@ -24,7 +29,8 @@ def connected(nodes, links) -> dict:
     return groups
 
 
-def all_pairs_components(rows, similarity: Similarity) -> Counter:
+def sets_and_links(rows, similarity: Similarity) -> tuple[list[set], list[tuple]]:
+    """The shingles of each row, and the numbers of every two rows that link."""
     sets = []
     for _, text in rows:
         own = [word.encode().lower() for word in corpus.split(text)]
@@ -35,6 +41,11 @@ def all_pairs_components(rows, similarity: Similarity) -> Counter:
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
         if a and 100 * len(a & b) >= similarity.percent * len(a | b)
     ]
+    return sets, links
+
+
+def all_pairs_components(rows, similarity: Similarity) -> Counter:
+    sets, links = sets_and_links(rows, similarity)
     expected = Counter()
     for number, group in connected(range(len(rows)), links).items():
         ids = {rows[member][0] for member in group} - {None}
@@ -75,6 +86,31 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch):
     assert Counter(map(tuple, found.collect())) == all_pairs_components(rows, Similarity())
 
 
+def test_every_link_is_listed_once_with_its_exact_overlap(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BLOCK_SETS", 8)
+    rows = families(seed=4)
+    sets, links = sets_and_links(rows, Similarity())
+    n_links = Counter(number for link in links for number in link)
+
+    def class_id(number: int) -> int | None:
+        equal = [at for at, own in enumerate(sets) if at == number or own and own == sets[number]]
+        return min({rows[at][0] for at in equal} - {None}, default=None)
+
+    def measured(one: int, other: int) -> tuple:
+        ids = sorted(map(class_id, (one, other)), key=lambda each: (each is not None, each or 0))
+        shared, union = len(sets[one] & sets[other]), len(sets[one] | sets[other])
+        return *ids, shared, union, shared / union
+
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows), "class_id", "n_links")
+    members, pairs = (Counter(map(tuple, table.collect())) for table in jaccard_links(docs))
+    assert members == Counter(
+        (doc_id, len(sets[at]), class_id(at), n_links[at]) for at, (doc_id, _) in enumerate(rows)
+    )
+    firsts = {sets.index(own) for own in sets}
+    assert pairs == Counter(measured(*link) for link in links if firsts.issuperset(link))
+    assert len(pairs) > 100
+
+
 @pytest.mark.parametrize("similarity", [Similarity(1, 60), Similarity(2, 30)])
 def test_links_that_no_leader_has_are_found(spark, similarity):
     source = random.Random(2)
@@ -104,8 +140,9 @@ def test_one_whole_row_of_each_group_stays_and_the_threshold_itself_links(spark)
     corpus.assert_clashing_columns_survive(kept.collect())
 
 
-def test_an_empty_table_has_no_groups(spark):
+def test_an_empty_table_has_no_groups_and_no_links(spark):
     assert jaccard_components(corpus.documents(spark, [])).collect() == []
+    assert [table.collect() for table in jaccard_links(corpus.documents(spark, []))] == [[], []]
 
 
 def test_a_threshold_of_zero_is_refused():

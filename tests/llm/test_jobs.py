@@ -15,6 +15,7 @@ STATEMENTS = {
     jobs.benchmark_contamination: jobs_sql.BENCHMARK_CONTAMINATION,
     jobs.repeated_passages: jobs_sql.REPEATED_PASSAGES,
     jobs.near_duplicate_groups: jobs_sql.NEAR_DUPLICATE_GROUPS,
+    jobs.near_duplicate_links: jobs_sql.NEAR_DUPLICATE_LINKS,
 }
 
 
