@@ -5,8 +5,8 @@ indexed by a suffix array, a stretch of bounded size at a time. Two binary searc
 all its occurrences. These are the edges of a lattice. They are sorted by position and relaxed in
 that order, in all segments at once.
 
-Scores in a BPE model are merge ranks, so the path with the best sum is not the model's encoding.
-Relaxation follows ``Vocabulary.may_follow`` instead, which leaves exactly the model's own path.
+A unigram model's encoding is the path with the best sum of scores. Scores in a BPE model are merge
+ranks, so there relaxation follows ``MergeRule.may_follow``, which leaves just the model's own path.
 """
 
 from itertools import pairwise
@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from starledger.llm.arrays import Ragged, bounded_slices, offsets_of, ranges
 from starledger.llm.columns import ARROW_BATCH_BYTES, batch_udf, row_slices, struct_of, with_fields
-from starledger.llm.vocabulary import SPACE_MARK, Vocabulary, default_model_path
+from starledger.llm.vocabulary import MergeRule, Vocabulary, default_model_path
 
 # The more text is cut at once, the more of its segments are repeats that need no encoding.
 _BATCH_BYTES = ARROW_BATCH_BYTES * 5 // 4
@@ -32,7 +32,7 @@ _LINKS_AT_ONCE = 2**20
 # No UTF-8 text holds this byte, so it separates segments and ends a range of suffixes.
 _BEYOND_TEXT = 0xFF
 
-# Text on which a model shows whether it normalises, trims spaces or is not BPE.
+# Text on which a model of another type gives other ids.
 _PROBE = "  Ｕnbelievably ﬁne,  naïve tokenisation\tof 12345 words… 語\n"
 
 
@@ -43,13 +43,19 @@ class Edges(NamedTuple):
     ends: np.ndarray
     ids: np.ndarray
 
+    def where(self, chosen: np.ndarray | slice) -> "Edges":
+        """The edges that a mask, a slice or an order picks."""
+        return Edges(*(column[chosen] for column in self))
+
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """Read a BPE model with byte fallback that leaves text unnormalised; others are refused."""
+    """Read a BPE or unigram model. Other types are refused, as is BPE with symbols of its user."""
     model = SentencePieceProcessor(model_file=path or default_model_path())
     vocabulary = Vocabulary(model)
-    if encode_texts(vocabulary, pa.array([_PROBE])).to_pylist() != [model.encode(_PROBE)]:
-        raise ValueError("The model is not BPE on unnormalised text with a leading space")
+    unscored = np.flatnonzero(vocabulary.scores[: vocabulary.size] == 0).tolist()
+    probes = [_PROBE, *model.id_to_piece(unscored)]
+    if encode_texts(vocabulary, pa.array(probes)).to_pylist() != model.encode(probes):
+        raise ValueError("The model is not BPE or unigram, or has symbols that are kept whole")
     return vocabulary
 
 
@@ -57,7 +63,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, column: str = "token_ids") -
     """Add ``column``, or replace it, with the ids of each whole ``text``.
 
     They are those of the SentencePiece library, without ids for the start and end. An empty text
-    has no ids, and a null text gives null.
+    has no ids, and a null text gives null. The library adds unigram scores over a whole text in
+    single precision, so of two paths within that rounding it may choose the slightly worse.
     """
 
     def encode_batch(texts: pa.Array) -> pa.Array:
@@ -69,7 +76,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, column: str = "token_ids") -
 def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Like ``encode``, and also add ``round_trip``: whether the ids decode to the text again.
 
-    Both happen in one call on the executors, which spares the ids a second trip from Spark.
+    Both happen in one call on the executors, which spares the ids a second trip from Spark. A text
+    that the model normalises, or has no ids for, does not come back.
     """
 
     def encode_and_decode(texts: pa.Array) -> pa.Array:
@@ -99,26 +107,27 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     """The ids of a batch of texts."""
     distinct, first_segments = _cut_segments(vocabulary, texts)
     ids = _encode_segments(vocabulary, distinct.dictionary).take(distinct.indices)
-    offsets = ids.offsets.take(first_segments)
-    return pa.ListArray.from_arrays(offsets, ids.values, mask=texts.is_null())
+    per_text = Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[first_segments])
+    values, offsets = vocabulary.without_stand_ins(per_text)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=texts.is_null())
 
 
 def decode_ids(vocabulary: Vocabulary, lists: pa.ListArray) -> pa.Array:
-    """The bytes of a batch of id lists, less the space that encoding puts in front."""
+    """The bytes of a batch of id lists, less any space that encoding puts in front."""
     ids = lists.flatten().fill_null(-1).to_numpy()
-    ids = np.where((ids >= 0) & (ids < len(vocabulary.surfaces)), ids, vocabulary.unknown_id)
+    ids = np.where((ids >= 0) & (ids < vocabulary.size), ids, vocabulary.unknown_id)
     data, offsets = Ragged.of_texts(vocabulary.surfaces.take(ids))
     texts = Ragged(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
     texts = texts.to_binary().cast(pa.binary())
-    texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+    if vocabulary.adds_space:
+        shortened = pc.binary_replace_slice(texts, 0, 1, "")
+        texts = pc.if_else(pc.starts_with(texts, " "), shortened, texts)
     return pc.if_else(lists.is_valid(), texts, None)
 
 
 def _cut_segments(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All texts' segments, and the number of the first segment of each text."""
-    spaced = pc.replace_substring(texts.cast(pa.binary()), SPACE_MARK, " ")
-    prefixed = pc.binary_replace_slice(spaced, 0, 0, " ")
-    data, offsets = Ragged.of_texts(pc.if_else(pc.equal(spaced, b""), spaced, prefixed))
+    data, offsets = vocabulary.normalised(texts)
     is_cut = np.ones(len(data) + 1, bool)
     if len(data):
         is_cut[1:-1] = ~vocabulary.is_inner_pair[np.ndarray(len(data) - 1, "<u2", data, strides=1)]
@@ -136,14 +145,20 @@ def _encode_segments(vocabulary: Vocabulary, segments: pa.Array) -> pa.ListArray
     is_gap[gaps] = True
 
     last_pieces = np.full(len(text) + 1, -1, np.int32)
+    if vocabulary.merges is None:
+        best_sums = np.where(np.append(False, is_gap), 0, -np.inf)
     # A stretch takes in the pieces that end in it, those before them, and whole characters.
     margin = 2 * int(vocabulary.lengths.max())
     for start in range(0, len(text), _INDEX_BYTES):
         first, stop = max(start - margin, 0), start + _INDEX_BYTES
         seen = slice(first, stop + margin)
         edges = _match_edges(vocabulary, text[seen], is_gap[seen])
-        within = Edges(*(column[edges.ends <= stop - first] for column in edges))
-        _relax(vocabulary, within, is_gap[seen], last_pieces[first:])
+        edges = edges.where(edges.ends <= stop - first)
+        if vocabulary.merges is None:
+            new = edges.where(edges.ends > start - first)
+            _relax_sums(vocabulary, new, is_gap[seen], last_pieces[first:], best_sums[first:])
+        else:
+            _relax_merges(vocabulary.merges, edges, is_gap[seen], last_pieces[first:])
 
     on_path, ends = np.zeros(len(last_pieces), bool), gaps[1:]
     while len(ends):
@@ -181,17 +196,42 @@ def _match_edges(vocabulary: Vocabulary, text: np.ndarray, is_gap: np.ndarray) -
     return Edges(starts, starts + lengths[ids], ids)
 
 
-def _relax(
-    vocabulary: Vocabulary, edges: Edges, is_gap: np.ndarray, last_pieces: np.ndarray
+def _depths(is_gap: np.ndarray) -> np.ndarray:
+    """For each position, how many bytes of its segment lie before it."""
+    positions = np.arange(len(is_gap), dtype=np.int32)
+    return np.append(0, positions - np.maximum.accumulate(np.where(is_gap, positions, 0)))
+
+
+def _relax_sums(
+    vocabulary: Vocabulary,
+    edges: Edges,
+    is_gap: np.ndarray,
+    last_pieces: np.ndarray,
+    best_sums: np.ndarray,
+) -> None:
+    """Fill in, per position, the best sum of scores and its last piece; of equals, the longest.
+
+    Edges that start at the same depth all end in different places, so they are relaxed at once.
+    """
+    depths = _depths(is_gap)
+    edges = edges.where(np.argsort(depths[edges.starts]))
+    changes = np.flatnonzero(np.diff(depths[edges.starts], prepend=-1, append=-1))
+    for first, stop in pairwise(changes.tolist()):
+        starts, ends, ids = edges.where(slice(first, stop))
+        sums = best_sums[starts] + vocabulary.scores[ids]
+        better = sums > best_sums[ends]
+        best_sums[ends[better]], last_pieces[ends[better]] = sums[better], ids[better]
+
+
+def _relax_merges(
+    merges: MergeRule, edges: Edges, is_gap: np.ndarray, last_pieces: np.ndarray
 ) -> None:
     """Fill in ``last_pieces``: per position, the one edge that ends there and can be reached.
 
     An edge is reached if it starts a segment, or may follow an edge that is reached.
     """
-    positions = np.arange(len(is_gap), dtype=np.int32)
-    depths = np.append(0, positions - np.maximum.accumulate(np.where(is_gap, positions, 0)))
-    end_depths = depths[edges.ends]
-    before, after = _link_edges(vocabulary, edges, np.argsort(end_depths).astype(np.int32))
+    end_depths = _depths(is_gap)[edges.ends]
+    before, after = _link_edges(merges, edges, np.argsort(end_depths).astype(np.int32))
     reached = np.append(False, is_gap)[edges.starts] | (last_pieces[edges.ends] == edges.ids)
     changes = np.flatnonzero(np.diff(end_depths[before], prepend=-1, append=-1))
     for first, stop in pairwise(changes.tolist()):
@@ -199,7 +239,7 @@ def _relax(
     last_pieces[edges.ends[reached]] = edges.ids[reached]
 
 
-def _link_edges(vocabulary: Vocabulary, edges: Edges, order: np.ndarray) -> np.ndarray:
+def _link_edges(merges: MergeRule, edges: Edges, order: np.ndarray) -> np.ndarray:
     """Two rows: edges in the given order, and for each the adjoining ones that may follow it."""
     n_starting = np.bincount(edges.starts, minlength=edges.ends.max(initial=0) + 1)
     meeting = edges.ends[order]
@@ -208,6 +248,6 @@ def _link_edges(vocabulary: Vocabulary, edges: Edges, order: np.ndarray) -> np.n
     for part in bounded_slices(n_next, _LINKS_AT_ONCE):
         before = np.repeat(order[part], n_next[part])
         after = ranges(first_next[part], n_next[part]).astype(np.int32)
-        allowed = np.flatnonzero(vocabulary.may_follow(edges.ids[before], edges.ids[after]))
+        allowed = np.flatnonzero(merges.may_follow(edges.ids[before], edges.ids[after]))
         links.append([before[allowed], after[allowed]])
     return np.hstack(links)

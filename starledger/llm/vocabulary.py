@@ -1,4 +1,4 @@
-"""The pieces of a SentencePiece BPE model, and the rule for which may stand side by side.
+"""The pieces of a SentencePiece model, and BPE's rule for which may stand side by side.
 
 BPE merges the adjacent pair with the best score until none is left. Its result is the one and only
 sequence of pieces in which every piece, and every two neighbours, come out unchanged when encoded
@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from starledger.llm.arrays import Ragged, find_sorted
@@ -19,6 +20,11 @@ SPACE_MARK = "▁"
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
 
+# In a unigram model, an unknown character scores this much below the worst piece.
+_UNKNOWN_PENALTY = 10
+
+_CONTINUATION_BYTES = range(0x80, 0xC0)
+
 
 def default_model_path() -> str:
     """The default model file in the folder that the variable ``TOKENIZER_DIR`` names."""
@@ -39,29 +45,34 @@ class MergeHistories(NamedTuple):
 
 
 class Vocabulary:
-    """A BPE model with byte fallback as plain arrays. Spaces stand in for the model's space mark.
+    """A BPE or unigram model as plain arrays. Spaces stand in for the model's space mark.
 
     Attributes:
+        size: the number of the model's ids.
         surfaces: the UTF-8 bytes of each id; none for control ids.
         lengths: the number of those bytes.
-        piece_ids: the ids that can result from merging, in the order of their bytes.
+        piece_ids: the ids that can match in a text, in the order of their bytes.
         pieces: the bytes of the ``piece_ids``.
         is_character: whether an id is a single character.
-        byte_ids: the fallback id of each byte value.
+        byte_ids: the fallback id of each byte value; stand-ins from ``size`` on if there are none.
         is_inner_pair: for two bytes as a little-endian number, whether some piece has them.
+        scores: what each id adds to a unigram path. An unknown character's first byte pays for it.
+        merges: the ``MergeRule`` of a BPE model, and None for a unigram model.
+        adds_space: whether the model puts a space in front of a text.
     """
 
     def __init__(self, model: SentencePieceProcessor):
-        ids = list(range(model.get_piece_size()))
-        self.unknown_id = model.unk_id()
-        self.byte_ids = np.int32(model.piece_to_id([f"<0x{value:02X}>" for value in range(256)]))
-        if self.unknown_id in self.byte_ids:
-            raise ValueError("The model has no byte fallback")
-        special = [model.is_byte(ids), model.is_control(ids), model.is_unknown(ids)]
+        self.size, self.unknown_id = model.get_piece_size(), model.unk_id()
+        own = list(range(self.size))
+        special = [kind(own) for kind in (model.is_byte, model.is_control, model.is_unknown)]
         pieces = {
             model.id_to_piece(number).replace(SPACE_MARK, " "): number
             for number in np.flatnonzero(~np.any(special, axis=0)).tolist()
         }
+        self.byte_ids = np.int32(model.piece_to_id([f"<0x{value:02X}>" for value in range(256)]))
+        if self.unknown_id in self.byte_ids:
+            self.byte_ids = np.arange(self.size, self.size + 256, dtype=np.int32)
+        ids = range(max(self.size, self.byte_ids.max() + 1))
 
         surfaces = {number: piece.encode() for piece, number in pieces.items()}
         pairs = {low | high << 8 for each in surfaces.values() for low, high in pairwise(each)}
@@ -70,20 +81,80 @@ class Vocabulary:
         surfaces |= {number: bytes([value]) for value, number in enumerate(self.byte_ids.tolist())}
         surfaces[self.unknown_id] = model.decode([self.unknown_id]).encode()
         self.surfaces = pa.array([surfaces.get(number, b"") for number in ids], pa.large_binary())
+        self.lengths = Ragged.of_texts(self.surfaces).lengths.astype(np.int32)
 
         scores = {piece: model.get_score(number) for piece, number in pieces.items()}
+        self.scores = np.zeros(len(ids))
+        self.scores[list(pieces.values())] = list(scores.values())
+        first_bytes = np.delete(self.byte_ids, _CONTINUATION_BYTES)
+        self.scores[first_bytes] = min(scores.values()) - _UNKNOWN_PENALTY
+
+        self.merges, usable = None, pieces.values()
+        if not _is_unigram(model):
+            self.merges = MergeRule(pieces, scores, len(ids), self.unknown_id)
+            usable = self.merges.results()
+        self.piece_ids = np.int32(sorted(usable, key=surfaces.get))
+        self.pieces = Ragged.of_texts(self.surfaces.take(self.piece_ids))
+        self.adds_space = model.normalize("a").startswith(SPACE_MARK)
+        self._normaliser = None if _only_adds_space(model) else model
+
+    def normalised(self, texts: pa.Array) -> Ragged:
+        """The bytes in which the model looks for pieces. A null or empty text has none."""
+        texts = texts.cast(pa.binary())
+        if self._normaliser is None:
+            prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, b""), texts, prefixed)
+        else:
+            changed = map(self._normaliser.normalize, texts.fill_null(b"").to_pylist())
+            texts = pa.array(changed, pa.binary())
+        return Ragged.of_texts(pc.replace_substring(texts, SPACE_MARK, " "))
+
+    def without_stand_ins(self, ids: Ragged) -> Ragged:
+        """Replace each run of stand-in ``byte_ids`` by one unknown id."""
+        if len(self.lengths) == self.size:
+            return ids
+        is_unknown = ids.values >= self.size
+        continues = np.append(False, is_unknown) & np.append(is_unknown, False)
+        continues[ids.offsets] = False
+        known = np.where(is_unknown, self.unknown_id, ids.values)
+        return Ragged(known, ids.offsets).where(~continues[:-1])
+
+
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """The library does not name a model's type, but ranks paths for unigram models alone."""
+    try:
+        model.nbest_encode("a", nbest_size=2)
+    except RuntimeError:
+        return False
+    return True
+
+
+def _only_adds_space(model: SentencePieceProcessor) -> bool:
+    """Whether a space in front is the model's one change to spaces and to the basic plane."""
+    text = "  " + "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)])) + "  "
+    return model.normalize(text) == f" {text}".replace(" ", SPACE_MARK)
+
+
+class MergeRule:
+    """Which pieces BPE can build, and which of them it leaves side by side."""
+
+    def __init__(
+        self, pieces: dict[str, int], scores: dict[str, float], n_ids: int, unknown_id: int
+    ):
         merges = sorted(
             (pieces[piece[:cut]] << 32 | pieces[piece[cut:]], scores[piece])
             for piece in pieces
             for cut in range(1, len(piece))
             if piece[:cut] in pieces and piece[cut:] in pieces
         )
-        self._merge_pairs, self._merge_scores = map(np.array, zip(*merges, strict=True))
-        self._histories = _merge_histories(pieces, scores, len(ids), self.unknown_id)
-        whole = np.flatnonzero(self._histories.starts).tolist()
-        self.piece_ids = np.int32(sorted(whole, key=surfaces.get))
-        self.pieces = Ragged.of_texts(self.surfaces.take(self.piece_ids))
-        self.lengths = Ragged.of_texts(self.surfaces).lengths.astype(np.int32)
+        self._merge_pairs = np.int64([pair for pair, _ in merges])
+        # The extra score at the end is that of a pair which is not found.
+        self._merge_scores = np.array([*(score for _, score in merges), -np.inf])
+        self._histories = _merge_histories(pieces, scores, n_ids, unknown_id)
+
+    def results(self) -> list[int]:
+        """The ids that can result from merging."""
+        return np.flatnonzero(self._histories.starts).tolist()
 
     def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs of ids, whether BPE builds both pieces without a merge across their border.
@@ -96,8 +167,7 @@ class Vocabulary:
         allowed, waiting = np.zeros(len(on_left), bool), np.arange(len(on_left))
         while len(waiting):
             border = last_symbols[on_left] << 32 | first_symbols[on_right]
-            merge = find_sorted(self._merge_pairs, border)
-            across = np.where(merge >= 0, self._merge_scores[merge], -np.inf)
+            across = self._merge_scores[find_sorted(self._merge_pairs, border)]
             in_left, in_right = next_scores[on_left], next_scores[on_right]
             holds = (across <= in_left) | (across < in_right)
             is_whole = np.isneginf(np.maximum(in_left, in_right))

@@ -1,12 +1,14 @@
 """Encoding and decoding against the SentencePiece library."""
 
+import random
+import struct
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from starledger.llm import jobs, pieces
 from starledger.llm.vocabulary import default_model_path
@@ -82,9 +84,76 @@ def test_ids_that_no_text_gives_are_decoded(spark, vocabulary, library):
     assert texts == ["word", "word�", "word" + " ⁇ " * 3]
 
 
-def test_a_model_of_another_kind_is_refused(tmp_path):
-    # Made up for the test: these bytes overwrite the model's type with "unigram".
-    changed = tmp_path / "unigram.model"
-    changed.write_bytes(Path(default_model_path()).read_bytes() + b"\x12\x02\x18\x01")
+def field(number: int, content: bytes) -> bytes:
+    """A short nested field in the wire format of model files."""
+    return bytes([number << 3 | 2, len(content)]) + content
+
+
+def piece_field(piece: str, score: float, kind: int) -> bytes:
+    return field(1, field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+
+def model_file(library, *, unigram: bool, byte_fallback: bool, normalising: bool) -> bytes:
+    """A model made up for the test from the default one's pieces.
+
+    Its unigram scores are eighths, which add up without rounding and often tie.
+    """
+    source, entries = random.Random(0), []
+    kinds = {library.is_unknown: 2, library.is_control: 3, library.is_byte: 6}
+    for number in range(library.get_piece_size()):
+        kind = next((kind for applies, kind in kinds.items() if applies(number)), 1)
+        score = -source.randrange(24, 120) / 8 if unigram else library.get_score(number)
+        if byte_fallback or not library.is_byte(number):
+            entries.append(piece_field(library.id_to_piece(number), score, kind))
+    trainer = field(2, bytes([0x18, 1 if unigram else 2, 0x98, 0x02, byte_fallback]))
+    rule = SentencePieceNormalizer(rule_name="nmt_nfkc" if normalising else "identity")
+    spaces = field(3, bytes([0x18, normalising or byte_fallback, 0x20, normalising, 0x28, 1]))
+    return b"".join([*entries, trainer, rule.serialized_model_proto(), spaces])
+
+
+@pytest.fixture(
+    scope="module",
+    params=[(True, True, False), (True, False, True), (False, False, False), (False, True, True)],
+    ids=["unigram", "unigram_nfkc_no_bytes", "bpe_no_bytes_no_leading_space", "bpe_nfkc"],
+)
+def other_model(request, library, tmp_path_factory):
+    """A vocabulary, and the library's own reading of the same file."""
+    path = tmp_path_factory.mktemp("models") / "other.model"
+    options = dict(zip(("unigram", "byte_fallback", "normalising"), request.param, strict=True))
+    path.write_bytes(model_file(library, **options))
+    return pieces.load_vocabulary(str(path)), SentencePieceProcessor(model_file=str(path))
+
+
+@given(st.lists(TEXTS, min_size=1, max_size=20))
+@settings(deadline=None, max_examples=50)
+def test_other_models_encode_and_decode_as_in_the_library(other_model, texts):
+    vocabulary, library = other_model
+    ids = pieces.encode_texts(vocabulary, pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    again = pieces.decode_ids(vocabulary, ids).cast(pa.string()).to_pylist()
+    assert again == [library.decode(each) for each in ids.to_pylist()]
+
+
+def test_other_models_carry_their_paths_across_stretches(other_model, monkeypatch):
+    vocabulary, library = other_model
+    monkeypatch.setattr(pieces, "_INDEX_BYTES", 37)
+    texts = ["ла語𝔘🜁🜂é" * 40, "internationalisation" * 20, "=" * 201 + " " * 99, "🜁", "🜂"]
+    assert pieces.encode_texts(vocabulary, pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_other_models_reach_the_executors(spark, small, other_model):
+    vocabulary, library = other_model
+    odd = corpus.documents(spark, enumerate(corpus.ODD_TEXTS))
+    docs = jobs.read_documents(spark, small).select(odd.columns).union(odd)
+    rows = pieces.encode(docs, vocabulary).collect()
+    expected = [None if row.text is None else library.encode(row.text) for row in rows]
+    assert [row.token_ids for row in rows] == expected
+
+
+# Made up for the test: one ending changes the model's type to "word", and one adds a user's symbol.
+@pytest.mark.parametrize("ending", [field(2, b"\x18\x03"), piece_field("<|turn|>", 0, 4)])
+def test_a_model_of_another_kind_is_refused(tmp_path, ending):
+    changed = tmp_path / "changed.model"
+    changed.write_bytes(Path(default_model_path()).read_bytes() + ending)
     with pytest.raises(ValueError, match="not BPE"):
         pieces.load_vocabulary(str(changed))
