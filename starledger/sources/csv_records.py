@@ -21,6 +21,10 @@ from starledger.sources.scratch import materialize
 _OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
 _CLOSED_FIELD = rf'{_OPEN_FIELD}"[^,]*+|(?!")[^,]*+'
 
+# Up to this many files with values that span lines are picked out by name. Beyond that the lines of
+# all files are joined, which gives the same records.
+_MAX_LISTED_FILES = 10_000
+
 _IS_FILLED = r"value NOT IN ('', '\r')"
 _SPLIT = ["file", "split"]
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -53,15 +57,20 @@ def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFr
             F.bool_or(_ends_inside_quotes(F.col("value"))).alias("spans_lines"),
         )
         .where("spans_lines OR NOT has_header")
-        .collect()
     )
-    if strangers := [each.file for each in files if not each.has_header]:
+    listed = files.take(_MAX_LISTED_FILES + 1)
+    is_complete = len(listed) <= _MAX_LISTED_FILES
+    suspects = listed if is_complete else files.where("NOT has_header").take(1)
+    if strangers := [each.file for each in suspects if not each.has_header]:
         raise ValueError(f"{strangers[0]} does not start with the header {list(names)}")
-    records = lines.select("value")
-    if files:
-        spans_lines = F.col("file").isin([each.file for each in files])
+    if not is_complete:
+        records = _join_lines(lines)
+    elif listed:
+        spans_lines = F.col("file").isin([each.file for each in listed])
         whole = _join_lines(lines.where(spans_lines))
         records = lines.where(~spans_lines).select("value").union(whole)
+    else:
+        records = lines.select("value")
     data = records.where(_IS_FILLED).where(~is_header)
     return data.select(without_carriage_return(F.col("value")).alias("record"))
 
@@ -82,8 +91,8 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     steps = {"from_outside": _ends_inside_quotes(value), "from_inside": stays_inside}
     lines = materialize(_numbered(lines).withColumns(steps))
 
-    # One row per split, which is no more than Spark itself keeps to schedule the scan.
-    borders = F.broadcast(_open_borders(lines))
+    # Stored, they have a true size, by which Spark broadcasts them or joins split by split.
+    borders = materialize(_open_borders(lines))
     home = F.expr("if(line > first_end, split, coalesce(opened_in, split))")
     at_home = Window.partitionBy("file", "home").orderBy("split", "line").rowsBetween(*_SO_FAR)
     ends = F.expr("int(NOT from_outside)")

@@ -12,11 +12,12 @@ import pytest
 
 from starledger import Warehouse
 from starledger.runtime import concurrently, literal_table
+from starledger.sources import csv_records
 from starledger.sources.csv_tables import read_csv, snake_case, write_csv
 from starledger.sources.schemas import CATEGORY, CUSTOMER, SALES, STAR_TABLES
 from starledger.sources.scratch import Workspace, materialize, scratch_folder
 from tests.awkward_warehouse import TEXTS, awkward_tables
-from tests.helpers import bag, physical_plan, session_settings
+from tests.helpers import NO_BROADCAST, bag, physical_plan, session_settings
 
 TYPES = {"id": "int", "text": "string"}
 SMALL_SPLITS = {
@@ -78,6 +79,22 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, spans_lines):
         assert ("Exchange" in physical_plan(table)) == spans_lines
 
 
+def test_too_many_files_to_list_give_the_same_rows_without_a_broadcast(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(csv_records, "_MAX_LISTED_FILES", 2)
+    rows = list(enumerate(["plain", 'a "b"', "a\nb", "\r\n", "long\n" * 3000, "c\n", "last"]))
+    for row in rows:
+        write_file(tmp_path / f"{row[0]}.csv", [list(TYPES), row])
+    with session_settings(spark, SMALL_SPLITS | NO_BROADCAST):
+        table = read_csv(spark, str(tmp_path), TYPES)
+        assert bag(table) == Counter(rows)
+        assert "Broadcast" not in physical_plan(table)
+    write_file(tmp_path / "other.csv", [["text", "id"]])
+    with pytest.raises(ValueError, match="other.csv does not start with the header"):
+        read_csv(spark, str(tmp_path), TYPES)
+
+
 def test_a_quote_within_a_field_opens_no_value(spark, tmp_path):
     (tmp_path / "rows.csv").write_text('"ID",text\n1,5" disk\n\n2,"two\nlines"\n3,8" disk')
     rows = {(1, '5" disk'), (2, "two\nlines"), (3, '8" disk')}
