@@ -5,6 +5,9 @@ sequence of pieces in which every piece, and every two neighbours, come out unch
 by themselves. That local rule turns encoding into finding a path through a lattice of pieces.
 """
 
+# Evaluated annotations would travel with the tasks, and make every executor import the library.
+from __future__ import annotations
+
 import os
 from itertools import pairwise
 from typing import NamedTuple

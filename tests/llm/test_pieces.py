@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from starledger.llm import jobs, pieces
@@ -84,6 +85,10 @@ def test_ids_that_no_text_gives_are_decoded(spark, vocabulary, library):
     assert texts == ["word", "word�", "word" + " ⁇ " * 3]
 
 
+def test_executors_need_no_tokenizer_library_unless_the_model_normalises(vocabulary):
+    assert b"sentencepiece" not in cloudpickle.dumps([vocabulary, pieces.encode_texts])
+
+
 def field(number: int, content: bytes) -> bytes:
     """A short nested field in the wire format of model files."""
     return bytes([number << 3 | 2, len(content)]) + content
