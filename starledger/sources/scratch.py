@@ -27,19 +27,23 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starledger-"))
+    context.setCheckpointDir(_until_exit(spark, tempfile.mkdtemp(prefix="starledger-")))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``; it goes when the application ends."""
-    folder = f"{_shared_folder(spark)}/starledger-{uuid.uuid4().hex}"
+def _until_exit(spark: SparkSession, folder: str) -> str:
+    """Make a folder of a new, random name, and have it removed when the application ends."""
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder under ``spark.checkpoint.dir``; it goes when the application ends."""
+    return _until_exit(spark, f"{_shared_folder(spark)}/starledger-{uuid.uuid4().hex}")
+
+
 def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once, for a result that several later steps read.
 
