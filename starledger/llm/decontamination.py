@@ -12,6 +12,8 @@ searched block by block.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.arrays import Ragged, find_sorted, odd_multipliers, ranges
+from starledger.llm.arrays import Ragged, find_sorted, odd_multipliers, offsets_of, ranges
 from starledger.llm.columns import batch_udf, document_key, struct_of
 from starledger.llm.words import shingles, split_terms
 from starledger.runtime import free_name
@@ -51,22 +53,40 @@ class _Partition(NamedTuple):
     items: np.ndarray
     has_minimum: np.ndarray
 
-    def votes(self, texts: Ragged, multipliers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs as ``text << 32 | item``, with the number of hashes under which a block agrees."""
+    def candidates(
+        self, texts: Ragged, multipliers: np.ndarray, min_votes: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Texts by number, each with the items that a block agrees with under ``min_votes`` hashes.
+
+        Items written from one template share minima, so one agreement can name all of them. Votes
+        are therefore counted text by text, and never take more room than the index itself.
+        """
+        starts, lengths = self._agreements(texts, multipliers)
+        for row in np.flatnonzero(starts.lengths >= min_votes).tolist():
+            named = self.items.take(ranges(starts.row(row), lengths.row(row)))
+            items, votes = np.unique(named, return_counts=True)
+            if votes.max() >= min_votes:
+                yield row, items[votes >= min_votes]
+
+    def _agreements(self, texts: Ragged, multipliers: np.ndarray) -> tuple[Ragged, Ragged]:
+        """Per text, the starts and lengths of the runs in flat ``minima`` that equal a block's."""
         counts = -(-texts.lengths // self.block)
         owners = np.repeat(np.arange(len(counts)), counts)
         starts = texts.offsets[owners] + ranges(0, counts) * self.block
         members = np.minimum(starts + np.arange(self.block)[:, None], texts.offsets[owners + 1] - 1)
         blocks = texts.values.astype(np.uint32)[members]
-        pairs = [np.empty(0, np.int64)]
-        for multiplier, minima, items in zip(multipliers, self.minima, self.items, strict=True):
-            least = (blocks * multiplier).min(axis=0)
+        places, lengths = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for number, minima in enumerate(self.minima):
+            least = (blocks * multipliers[number]).min(axis=0)
             hits = np.flatnonzero(self.has_minimum.take(least & len(self.has_minimum) - 1))
             if len(hits):
                 first, last = (minima.searchsorted(least[hits], side) for side in ("left", "right"))
-                found = items[ranges(first, last - first)]
-                pairs.append(np.repeat(owners[hits], last - first) << 32 | found)
-        return np.unique(np.concatenate(pairs), return_counts=True)
+                places.append((owners[hits] << 32 | number * len(minima) + first)[first < last])
+                lengths.append((last - first)[first < last])
+        distinct, chosen = np.unique(np.concatenate(places), return_index=True)
+        rows, run_starts = np.divmod(distinct, 2**32)
+        offsets = np.searchsorted(rows, np.arange(len(counts) + 1))
+        return Ragged(run_starts, offsets), Ragged(np.concatenate(lengths)[chosen], offsets)
 
 
 class ContainmentIndex:
@@ -97,23 +117,28 @@ class ContainmentIndex:
     def search(self, batch: pa.Array) -> pa.Array:
         """For each text, the items that it contains, with their exact containment."""
         texts = shingles(split_terms(batch), self._width)
-        candidates = [np.empty(0, np.int64)]
+        verified = defaultdict(list)
         for partition in self._partitions:
-            pairs, votes = partition.votes(texts, self._multipliers)
-            candidates.append(pairs[votes >= self._min_votes])
-        rows, items = np.divmod(np.sort(np.concatenate(candidates)), 2**32)
-        per_text = Ragged(items, np.searchsorted(rows, np.arange(len(batch) + 1)))
-
-        shares = [np.empty(0)]
-        for row in np.flatnonzero(per_text.lengths):
-            wanted = self._sets.take(per_text.row(row))
-            is_present = find_sorted(np.sort(texts.row(row)), wanted.values) >= 0
-            shares.append(Ragged(is_present, wanted.offsets).sums() / wanted.lengths)
-        containment = np.concatenate(shares)
+            for row, items in partition.candidates(texts, self._multipliers, self._min_votes):
+                verified[row].append(self._verified(texts.row(row), items))
+
+        counts, items, shares = np.zeros(len(batch), int), [np.empty(0, int)], [np.empty(0)]
+        for row in sorted(verified):
+            for found, containment in verified[row]:
+                counts[row] += len(found)
+                items.append(found)
+                shares.append(containment)
+        ids = self._ids.take(np.concatenate(items))
+        matches = struct_of(item_id=ids, containment=np.concatenate(shares))
+        return Ragged(matches, offsets_of(counts)).to_lists()
+
+    def _verified(self, text: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the items that the shingles of a text contain, and how much of each."""
+        wanted = self._sets.take(items)
+        is_present = find_sorted(np.sort(text), wanted.values) >= 0
+        containment = Ragged(is_present, wanted.offsets).sums() / wanted.lengths
         is_match = containment >= self._threshold
-        items, offsets = per_text.where(is_match)
-        matches = struct_of(item_id=self._ids.take(items), containment=containment[is_match])
-        return Ragged(matches, offsets).to_lists()
+        return items[is_match], containment[is_match]
 
 
 def _binomial_quantile(trials: int, chance: float, tail: float) -> int:

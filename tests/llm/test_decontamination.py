@@ -1,10 +1,12 @@
 """The containment search against a comparison of every item with every text."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from starledger.llm.decontamination import drop_contaminated, find_contamination
+from starledger.llm.decontamination import ContainmentIndex, drop_contaminated, find_contamination
 from starledger.runtime import literal_table
 from tests.llm import corpus
 
@@ -51,6 +53,23 @@ def test_leaks_go_despite_case_and_punctuation(spark):
     assert [(row.doc_id, row.text) for row in kept.collect()] == [rows[1], rows[3], rows[4]]
 
 
+def test_a_template_that_all_items_and_texts_share_takes_little_memory():
+    source = random.Random(2)
+    template = corpus.words(source, 16)
+    items = [" ".join(template + corpus.words(source, 20)) for _ in range(1000)]
+    texts = [" ".join(template + corpus.words(source, 10)) for _ in range(500)]
+    batch = pa.array([*texts, " ".join(template * 2000), f"{texts[0]} {items[7]}"])
+    index = ContainmentIndex(pa.table({"item_id": range(1000), "text": items}), 5, 0.75)
+    tracemalloc.start()
+    try:
+        found = index.search(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [[]] * 501 + [[{"item_id": 7, "containment": 1.0}]]
+    assert peak < 32 * 2**20
+
+
 def test_empty_tables(spark):
     docs = corpus.documents(spark, [(1, "a b c d e f")])
     items = benchmark(spark, [(1, "a b c d e")])
