@@ -12,6 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.operators.ordering import running_totals
+from starledger.runtime import shuffle_partitions
+from starledger.sources.scratch import Workspace
+
 PARTS_TYPE = (
     "array<struct<"
     "type string, text string, uri string, width int, height int, seconds double, pages int>>"
@@ -20,6 +24,8 @@ ATTACHMENT_TYPES = ("image", "audio", "document")
 
 _TURN, _BODY, _END = "<turn>", "<body>", "</turn>\n"
 
+_TURN_ORDER = ("turn", "role", "parts")
+
 # What would start an escape or a control string, also with the help of the next part.
 _RISKY_AMPERSAND = r"&(?=amp;|lt;|[a-z]{0,3}\z)"
 _RISKY_BRACKET = rf"<(?=/?(?:turn|body|{'|'.join(ATTACHMENT_TYPES)}|[a-z]{{0,8}}\z))"
@@ -118,41 +124,46 @@ def format_conversations(
     *,
     trained_role: str = "assistant",
     turns_per_segment: int = 256,
+    rows_per_section: int = 1024,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, which has ``PARTS_TYPE``.
 
     Turn numbers are divided into segments, so that a very long conversation is neither one value
-    nor one task. Its segments' texts, in order, are the whole conversation.
+    nor one task. A segment that repeated, null or negative numbers have overfilled is cut further
+    into sections. The texts, in order of segment and section, are the whole conversation.
 
     Every row is a turn, repeated ones too. Rows go by ``turn``, null first, and then by role and
     content. A null role, text or list of parts is empty, and null ids form one conversation.
 
     Returns:
-        Per ``conv_id`` and ``segment``: the ``formatted`` text; ``loss_spans``, the ``offset`` from
-        0 and ``length`` in code points of each text of the ``trained_role``; ``attachments``, the
-        ``offset``, ``type``, ``uri`` and ``n_tokens`` of each placeholder in order; and the sum of
-        those, ``attachment_tokens``.
+        Per ``conv_id``, ``segment`` and ``section``: the segment's ``n_sections``; the
+        ``formatted`` text; ``loss_spans``, the ``offset`` from 0 and ``length`` in code points of
+        each text of the ``trained_role``; ``attachments``, the ``offset``, ``type``, ``uri`` and
+        ``n_tokens`` of each placeholder in order; and the sum of those, ``attachment_tokens``.
     """
-    segment = ["conv_id", "segment"]
+    if min(turns_per_segment, rows_per_section) < 1:
+        raise ValueError("Segments and sections need room for at least one turn")
+    section = ["conv_id", "segment", "section", "n_sections"]
     rows = turns.selectExpr(
-        "conv_id", f"greatest(turn, 0) div {turns_per_segment} AS segment", "turn", "role", "parts"
+        "conv_id", f"greatest(turn, 0) div {turns_per_segment} AS segment", *_TURN_ORDER
     )
-    in_segment = Window.partitionBy(*segment)
-    number = F.row_number().over(in_segment.orderBy("turn", "role", "parts"))
+    rows = _with_sections(rows, rows_per_section)
+    in_section = Window.partitionBy(*section)
+    number = F.row_number().over(in_section.orderBy(*_TURN_ORDER))
     pieces = rows.withColumn("number", number).select(
-        *segment, "number", F.posexplode(_pieces(costs, trained_role)).alias("index", "piece")
+        *section, "number", F.posexplode(_pieces(costs, trained_role)).alias("index", "piece")
     )
 
     length = F.length("piece.text")
-    up_to_here = in_segment.orderBy("number", "index").rowsBetween(Window.unboundedPreceding, 0)
+    up_to_here = in_section.orderBy("number", "index").rowsBetween(Window.unboundedPreceding, 0)
     offset = (F.sum(length).over(up_to_here) - length).cast("int").alias("offset")
-    placed = pieces.where(length > 0).select(*segment, offset, length.alias("length"), "piece.*")
+    placed = pieces.where(length > 0).select(*section, offset, length.alias("length"), "piece.*")
 
     def in_order(condition: Column, *fields: str) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.struct("offset", *fields))))
 
     is_attachment = F.col("type").isin(*ATTACHMENT_TYPES)
-    return placed.groupBy(*segment).agg(
+    return placed.groupBy(*section).agg(
         F.array_join(in_order(F.lit(True), "text")["text"], "").alias("formatted"),
         in_order(F.col("is_trained"), "length").alias("loss_spans"),
         in_order(is_attachment, "type", "uri", "n_tokens").alias("attachments"),
@@ -160,6 +171,44 @@ def format_conversations(
     )
 
 
+def _with_sections(rows: DataFrame, limit: int) -> DataFrame:
+    """Add ``section``, which rises after every ``limit`` rows of a segment, and ``n_sections``."""
+    only_one = {"section": F.expr("0L"), "n_sections": F.expr("1L")}
+    # As the field of a struct, a null id joins like any other.
+    placed = rows.select(F.struct("conv_id", "segment").alias("place"), *_TURN_ORDER)
+    with Workspace(rows.sparkSession) as workspace:
+        sizes = rows.groupBy("conv_id", "segment").count().where(F.col("count") > limit)
+        crowded = workspace.store_narrow(sizes.selectExpr("struct(conv_id, segment) AS place"))
+        if crowded.isEmpty():
+            return rows.withColumns(only_one)
+        others = placed.join(workspace.keep(crowded), "place", "left_anti").withColumns(only_one)
+        counted = _count_per_section(placed.join(crowded, "place", "left_semi"), limit, workspace)
+        workspace.keep(counted)
+    spread = counted.repartition(shuffle_partitions(rows.sparkSession), "place", "section")
+    copies = spread.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
+    return others.unionByName(copies).select("place.*", *only_one, *_TURN_ORDER)
+
+
+def _count_per_section(placed: DataFrame, limit: int, workspace: Workspace) -> DataFrame:
+    """Each distinct row, with the ``count`` of its copies in every ``section`` that has any.
+
+    Rows are numbered range by range and copies by their count, so no task meets a whole segment.
+    """
+    distinct = workspace.store(placed.groupBy(placed.columns).count())
+    numbered = running_totals(distinct, F.struct(*placed.columns), ["count"])
+    segments = numbered.groupBy("place").agg(
+        F.expr("min(running_count - count) AS base"),
+        F.expr(f"(sum(count) - 1) div {limit} + 1 AS n_sections"),
+    )
+    overlap = f"least(stop, (section + 1) * {limit}) - greatest(start, section * {limit})"
+    return workspace.store(
+        numbered.join(workspace.store_narrow(segments), "place")
+        .selectExpr("*", "running_count - count - base AS start", "running_count - base AS stop")
+        .selectExpr("*", f"explode(sequence(start div {limit}, (stop - 1) div {limit})) section")
+        .selectExpr(*placed.columns, "section", "n_sections", f"{overlap} AS count")
+    )
+
+
 def _pieces(costs: PartVisitor, trained_role: str) -> Column:
     """A turn as a list: its opening, what stands for each of its parts, and its end."""
 

@@ -2,10 +2,12 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from starledger.llm import chat
 from starledger.runtime import literal_table
+from tests.helpers import NO_BROADCAST, session_settings
 from tests.llm import corpus
 
 
@@ -24,7 +26,7 @@ def read_back(formatted):
             "turns": chat.read_turns("formatted"),
             "trained": chat.text_under_loss("formatted", "loss_spans"),
         }
-    ).orderBy("conv_id", "segment")
+    ).orderBy("conv_id", "segment", "section")
 
 
 def test_attachments_become_ordered_placeholders_outside_the_loss(spark):
@@ -104,3 +106,29 @@ def test_the_segments_of_a_long_conversation_add_up_to_it(spark):
     assert [len(row.turns) for row in segments] == [10, 10, 5]
     whole = chat.format_conversations(turns).first()
     assert "".join(row.formatted for row in segments) == whole.formatted
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_copies_and_shared_turn_numbers_are_cut_into_sections(spark, settings):
+    conversations = {
+        None: [(turn, "user", f"q{number:02}") for turn in (0, 1) for number in range(20)],
+        1: [(0, "user", "hi"), *[(1, "assistant", "again")] * 33, (2, "user", "stop")],
+        2: [(None, "assistant", f"a{number:02}") for number in range(11)] + [(300, "user", "z")],
+        3: [(0, "user", "just fits")] * 10,
+    }
+    rows = [
+        (conv_id, turn, role, says(text))
+        for conv_id, own in conversations.items()
+        for turn, role, text in own
+    ]
+    random.Random(1).shuffle(rows)
+    turns = corpus.with_clashing_columns(turns_table(spark, rows), "section", "place", "count")
+    with session_settings(spark, settings):
+        found = read_back(chat.format_conversations(turns, rows_per_section=10)).collect()
+    assert [(row.conv_id, row.section, row.n_sections, len(row.turns)) for row in found] == [
+        *[(None, section, 4, 10) for section in range(4)],
+        *[(1, section, 4, size) for section, size in enumerate([10, 10, 10, 5])],
+        *[(2, 0, 2, 10), (2, 1, 2, 1), (2, 0, 1, 1), (3, 0, 1, 10)],
+    ]
+    wanted = [(role, text) for own in conversations.values() for _, role, text in own]
+    assert [tuple(turn) for row in found for turn in row.turns] == wanted
