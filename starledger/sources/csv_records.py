@@ -55,6 +55,7 @@ def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFr
         .agg(
             F.min_by(is_header, in_first_split).alias("has_header"),
             F.bool_or(_ends_inside_quotes(F.col("value"))).alias("spans_lines"),
+            F.expr("max(split) > 0 AS is_split"),
         )
         .where("spans_lines OR NOT has_header")
     )
@@ -64,10 +65,11 @@ def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFr
     if strangers := [each.file for each in suspects if not each.has_header]:
         raise ValueError(f"{strangers[0]} does not start with the header {list(names)}")
     if not is_complete:
-        records = _join_lines(lines)
+        records = _join_lines(lines, across_splits=True)
     elif listed:
         spans_lines = F.col("file").isin([each.file for each in listed])
-        whole = _join_lines(lines.where(spans_lines))
+        any_split = any(each.is_split for each in listed)
+        whole = _join_lines(lines.where(spans_lines), across_splits=any_split)
         records = lines.where(~spans_lines).select("value").union(whole)
     else:
         records = lines.select("value")
@@ -84,23 +86,24 @@ def _ends_inside_quotes(text: Column) -> Column:
     return text.contains('"') & matches(text, f"(?:(?:{_CLOSED_FIELD}),)*+{_OPEN_FIELD}")
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record. They are stored first, so that their splits stay the same."""
+def _join_lines(lines: DataFrame, *, across_splits: bool) -> DataFrame:
+    """Join the lines of each record in its ``home``: the split where it begins.
+
+    If no file is larger than a split, each file is one home and no borders have to be found.
+    """
     value = F.col("value")
     stays_inside = ~value.contains('"') | _ends_inside_quotes(F.concat(F.lit('"'), value))
     steps = {"from_outside": _ends_inside_quotes(value), "from_inside": stays_inside}
-    lines = materialize(_numbered(lines).withColumns(steps))
+    lines = _numbered(lines).withColumns(steps)
+    lines = _with_homes(lines) if across_splits else lines.withColumn("home", F.lit(0))
 
-    # Stored, they have a true size, by which Spark broadcasts them or joins split by split.
-    borders = materialize(_open_borders(lines))
-    home = F.expr("if(line > first_end, split, coalesce(opened_in, split))")
     at_home = Window.partitionBy("file", "home").orderBy("split", "line").rowsBetween(*_SO_FAR)
     ends = F.expr("int(NOT from_outside)")
     ordered = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
     unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file"))
     record = F.when(F.max(ends) == 1, F.array_join(ordered["value"], "\n")).otherwise(unclosed)
     return (
-        _chained(lines.join(borders, _SPLIT, "left").withColumn("home", home), at_home)
+        _chained(lines, at_home)
         .withColumn("record", F.sum(ends).over(at_home) - ends)
         .groupBy("file", "home", "record")
         .agg(record.alias("value"))
@@ -108,6 +111,15 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_homes(lines: DataFrame) -> DataFrame:
+    """Add each line's ``home``. The lines are stored first, so that their splits stay the same."""
+    lines = materialize(lines)
+    # Stored, they have a true size, by which Spark broadcasts them or joins split by split.
+    borders = materialize(_open_borders(lines))
+    home = F.expr("if(line > first_end, split, coalesce(opened_in, split))")
+    return lines.join(borders, _SPLIT, "left").withColumn("home", home)
+
+
 def _open_borders(lines: DataFrame) -> DataFrame:
     """The splits that begin inside a record.
 

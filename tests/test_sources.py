@@ -79,6 +79,17 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, spans_lines):
         assert ("Exchange" in physical_plan(table)) == spans_lines
 
 
+def test_files_of_one_split_are_joined_without_being_stored(spark, tmp_path):
+    rows = [(number, "two\r\nlines") for number in range(500)]
+    path = write_file(tmp_path / "rows.csv", [list(TYPES), *rows])
+    with Workspace(spark) as workspace:
+        table = read_csv(spark, path, TYPES)
+        assert not workspace.folders
+        # The rows stay the same if the file is cut after all by the time that they are read.
+        with session_settings(spark, SMALL_SPLITS):
+            assert bag(table) == Counter(rows)
+
+
 def test_too_many_files_to_list_give_the_same_rows_without_a_broadcast(
     spark, tmp_path, monkeypatch
 ):
