@@ -16,6 +16,7 @@ from starledger.runtime import session_setting, shuffle_partitions
 from starledger.sources.files import locate
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 _current_workspace: ContextVar["Workspace | None"] = ContextVar("workspace", default=None)
 
@@ -86,9 +87,15 @@ class Workspace:
             return materialize(rows)
 
     def store_narrow(self, rows: DataFrame) -> DataFrame:
-        """Like ``store``, for keys and counts: in one file per core, not per shuffle partition."""
-        cores = self._spark.sparkContext.defaultParallelism
-        is_scattered = shuffle_partitions(rows.sparkSession) > cores
+        """Like ``store``, for keys and counts, which would make a tiny file per shuffle partition.
+
+        Adaptive execution sizes the files by their bytes. Only a session that has turned that off
+        pays a further shuffle, into one file per core.
+        """
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        is_adaptive = all(spark.conf.get(name).lower() == "true" for name in _COALESCING)
+        is_scattered = not is_adaptive and shuffle_partitions(spark) > cores
         return self.store(rows.repartition(cores) if is_scattered else rows)
 
     def keep(self, table: DataFrame) -> DataFrame:

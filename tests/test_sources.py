@@ -195,6 +195,21 @@ def test_a_narrow_table_has_no_more_files_than_there_are_cores(spark):
         assert (len(table.inputFiles()), table.count()) == (cores, 500)
 
 
+def test_a_narrow_table_takes_more_files_as_it_grows_under_adaptive_execution(spark):
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.shuffle.partitions": str(4 * cores),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+    with session_settings(spark, settings), Workspace(spark) as workspace:
+        small, large = (
+            workspace.store_narrow(spark.range(size).selectExpr("xxhash64(id) AS key").distinct())
+            for size in (100, 30_000 * cores)
+        )
+        assert len(small.inputFiles()) == 1 and len(large.inputFiles()) > cores
+
+
 def test_a_warehouse_outlives_the_workspace_that_first_reads_it(spark, tmp_path):
     write_file(tmp_path / f"{CUSTOMER}.csv", [["first_name"], ["two\nlines"]])
     warehouse = Warehouse.open(spark, str(tmp_path))
