@@ -22,6 +22,9 @@ FEATURES = "features"
 TREE_FEATURES = "tree_features"
 VECTOR_COLUMNS = (FEATURES, TREE_FEATURES)
 
+# A fit caches a task's vectors as one block, in which they take many times their stored size.
+_TASK_ROWS = 200_000
+
 
 class Slot(NamedTuple):
     """What one position of the feature vector holds."""
@@ -115,7 +118,8 @@ class FeatureSpace:
         layouts = {FEATURES: self.vector, TREE_FEATURES: self.tree_vector}
         stored = rows.select(*kept, *[layouts[name]().alias(name) for name in columns])
         vectors = [StructField(name, VectorUDT()) for name in columns]
-        return materialize(stored, read_as=StructType([*stored.schema[: len(kept)], *vectors]))
+        schema = StructType([*stored.schema[: len(kept)], *vectors])
+        return materialize(stored, read_as=schema, task_rows=_TASK_ROWS)
 
     def _assemble(self, size: int, entries: Sequence[_Entry]) -> Column:
         numeric_slots = [f"if(`{name}` = 0, -1, {at})" for at, name in enumerate(self.numeric)]

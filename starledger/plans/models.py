@@ -70,11 +70,12 @@ def lr_threshold_sweep(spark: SparkSession, folder: str, seed: int = SEED) -> Da
 
 
 def lr_cross_validation(
-    spark: SparkSession, folder: str, n_folds: int = 5, seed: int = SEED, parallelism: int = 2
+    spark: SparkSession, folder: str, n_folds: int = 5, seed: int = SEED, parallelism: int = 1
 ) -> DataFrame:
     """Score every sale with a logistic regression that never saw its customer.
 
-    ``parallelism`` models are fitted at a time, and each caches its own train rows meanwhile.
+    ``parallelism`` models are fitted at a time. Each caches its own train rows meanwhile, so raise
+    it only if the executors have memory for that many copies.
     """
     examples = Examples.learn(Warehouse.load(spark, folder))
     deal = partial(exact_folds, examples.customers.revenue, "customer_key", n_folds, seed)

@@ -17,6 +17,8 @@ from starledger.sources.files import locate
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_FILE_COST = "spark.sql.files.openCostInBytes"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 _current_workspace: ContextVar["Workspace | None"] = ContextVar("workspace", default=None)
 
@@ -45,20 +47,49 @@ def scratch_folder(spark: SparkSession) -> str:
     return _until_exit(spark, f"{_shared_folder(spark)}/starledger-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, read_as: StructType | None = None, task_rows: int | None = None
+) -> DataFrame:
     """Compute ``rows`` once, for a result that several later steps read.
 
     It lasts as long as the enclosing ``Workspace``, or without one until the application ends.
+
+    Args:
+        task_rows: the most rows that a task gets when the table is read. Otherwise Spark sizes
+            tasks by compressed bytes, which say little about what the rows take in memory.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(f"{folder}/rows")
-    table = spark.read.schema(read_as or rows.schema).parquet(f"{folder}/rows")
+    path, schema = f"{folder}/rows", read_as or rows.schema
+    if task_rows:
+        rows.write.option("maxRecordsPerFile", task_rows).parquet(path)
+        table = _read_file_by_file(spark, path, schema)
+    else:
+        rows.write.parquet(path)
+        table = spark.read.schema(schema).parquet(path)
     if workspace := _current_workspace.get():
         workspace.folders[table] = folder
     return table
 
 
+def _read_file_by_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table of which no task reads more than one file.
+
+    Files are packed into tasks by the settings of the session that opened them. A session of its
+    own opens these, so the tables that other threads read meanwhile are packed as always.
+    """
+    opener = spark.newSession()
+    for name, value in spark.conf.getAll.items() - opener.conf.getAll.items():
+        opener.conf.set(name, value)
+    opener.conf.set(_FILE_COST, opener.conf.get(_SPLIT_BYTES))
+    view = f"starledger_{uuid.uuid4().hex}"
+    opener.read.schema(schema).parquet(path).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 class Workspace:
     """A ``with`` block that owns the tables materialized within it, and removes them at its end.
 
