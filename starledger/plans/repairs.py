@@ -1,6 +1,6 @@
 """Keep a stored wide fact right when dimension rows arrive after the sales that refer to them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from starledger.operators.keys import flag_possible
 from starledger.operators.merging import month_number
 from starledger.operators.star import flag_matches
 from starledger.plans.measures import identity_columns, loaded_before
+from starledger.runtime import small_tasks
 from starledger.sources.schemas import (
     CATEGORY_NAME,
     COUNTRY,
@@ -38,10 +39,27 @@ _SHOWN = (
 )
 
 
+def _commit_joined(
+    table: VersionedTable,
+    warehouse: Warehouse,
+    sales: DataFrame,
+    replacing: Collection[int] = (),
+    carried: DataFrame | None = None,
+) -> None:
+    """Join ``sales`` to their dimensions, and let the joining tasks write them.
+
+    Sales are shuffled only while they are narrow. Moving them again once they are wide would give
+    fewer files, but cost several times the stored table. Small tasks sort by month in memory.
+    """
+    with small_tasks(warehouse.spark, sales):
+        wide = warehouse.enrich(sales, DIMENSIONS)
+        table.commit(wide, _LOAD_MONTH, replacing, carried=carried, rebalance=False)
+
+
 def store_wide_fact(table: VersionedTable, warehouse: Warehouse) -> None:
     """Fill an empty table with the wide fact, divided by load month. A filled one stays."""
     if not table.version:
-        table.commit(warehouse.wide_fact(), _LOAD_MONTH)
+        _commit_joined(table, warehouse, warehouse.clean(SALES))
 
 
 def repair_wide_fact(
@@ -67,7 +85,7 @@ def repair_wide_fact(
         sales = workspace.store(flagged(table.read()).where(is_reached).select(own_columns))
         if months := {month for (month,) in sales.selectExpr(_LOAD_MONTH).distinct().collect()}:
             others = flagged(table.read(months)).where(~is_reached).drop(*flags)
-            table.commit(warehouse.enrich(sales, DIMENSIONS), _LOAD_MONTH, months, carried=others)
+            _commit_joined(table, warehouse, sales, months, others)
 
 
 def late_dimension_repair(

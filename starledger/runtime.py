@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -20,6 +20,8 @@ _MIN_SPLIT_BYTES = 4 * 2**20
 # For less input than this, starting a task costs more than it saves.
 _MIN_TASK_BYTES = 128 * 2**10
 
+_SMALL_TASK_BYTES = 16 * 2**20
+
 
 def concurrently(
     spark: SparkSession, tasks: Iterable[Callable[[], Any]], at_most: int | None = None
@@ -66,6 +68,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, *inputs: DataFrame) -> Iterator[None]:
+    """Cut scans and shuffles finely, for actions that hold many times their input in memory.
+
+    Within the block the number of shuffle partitions grows with the ``inputs``, so the size of a
+    task does not. Settings of the session that are finer already stay as they are.
+    """
+    scanned = sum(map(_scanned_bytes, inputs))
+    partitions = max(shuffle_partitions(spark), 2 * scanned // _SMALL_TASK_BYTES)
+    settings = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+    }
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name in ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"):
+        size = spark.conf.get(f"spark.sql.{name}", None) or str(_SMALL_TASK_BYTES)
+        settings[f"spark.sql.{name}"] = min(as_bytes(size), _SMALL_TASK_BYTES)
+    with ExitStack() as changes:
+        for name, value in settings.items():
+            changes.enter_context(session_setting(spark, name, str(value)))
+        yield
+
+
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The size of the sources of ``rows`` that have one. Unlike estimates, joins leave it as is."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size())]
+    return sum(size for size in sizes if size < unknown)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan of only a few splits over the cluster, ahead of work that is heavy per row.
 

@@ -69,6 +69,8 @@ class VersionedTable:
         replacing: Collection[int] = (),
         batch_id: int | None = None,
         carried: DataFrame | None = None,
+        *,
+        rebalance: bool = True,
     ) -> None:
         """In one step, drop the partitions ``replacing`` and add ``rows``.
 
@@ -77,12 +79,14 @@ class VersionedTable:
                 integer, which must then be the same in every commit.
             batch_id: the stream batch that this commit stores, for ``has_batch``.
             carried: rows of the replaced partitions that stay. They are copied without a shuffle.
+            rebalance: whether ``rows`` are shuffled into few files. If not, each task writes a
+                file for every partition of which it has rows.
         """
         division = partition if isinstance(partition, str) else "the numbers that its writer gives"
         if self.version and division != self._state["partition"]:
             raise ValueError(f"{self._folder} is divided by {self._state['partition']}")
         partitions = {key: old for key, old in self.partitions.items() if key not in replacing}
-        for number, folder in self._write(rows, str(partition), carried).items():
+        for number, folder in self._write(rows, str(partition), carried, rebalance).items():
             partitions[number] = [*partitions.get(number, []), folder]
         state = {
             "version": self.version + 1,
@@ -113,10 +117,14 @@ class VersionedTable:
         }
         return [f"{self._folder}/{folder}" for folder in sorted(stored - self._live_folders())]
 
-    def _write(self, rows: DataFrame, partition: str, carried: DataFrame | None) -> dict[int, str]:
+    def _write(
+        self, rows: DataFrame, partition: str, carried: DataFrame | None, rebalance: bool
+    ) -> dict[int, str]:
         """Write to a new folder. Rebalancing merges small files and splits a hot partition."""
         write = f"data/{uuid.uuid4().hex}"
-        divided = rows.withColumn(_PARTITION, F.expr(partition)).hint("rebalance", _PARTITION)
+        divided = rows.withColumn(_PARTITION, F.expr(partition))
+        if rebalance:
+            divided = divided.hint("rebalance", _PARTITION)
         if carried is not None:
             divided = divided.unionByName(carried.withColumn(_PARTITION, F.expr(partition)))
         divided.write.partitionBy(_PARTITION).parquet(f"{self._folder}/{write}")

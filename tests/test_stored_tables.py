@@ -16,13 +16,21 @@ from starledger.plans.corrections_sql import LATEST_SALES
 from starledger.plans.deliveries_sql import JUDGED_LINES
 from starledger.plans.exports_sql import EXPORT_INCREMENTAL_REFRESH, FACT_EXPORT, REPORTING_ROWS
 from starledger.plans.intake_sql import DELIVERY_CHANGES
+from starledger.plans.repairs_sql import REPAIRED_SALES
 from starledger.plans.star_sql import STAR_FACT
 from starledger.runtime import literal_table
 from starledger.sources import versioned
 from starledger.sources.schemas import CUSTOMER, DELIVERED_LINES, GEOGRAPHY, PRODUCT, SALES
 from starledger.sources.versioned import VersionedTable
 from tests.awkward_warehouse import awkward_tables, write_tables
-from tests.helpers import NO_BROADCAST, assert_matches_sql, bag, session_settings, sql_rows
+from tests.helpers import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    bag,
+    record_written_plans,
+    session_settings,
+    sql_rows,
+)
 
 
 @pytest.fixture
@@ -167,6 +175,15 @@ def test_late_dimension_rows_may_arrive_in_any_order_and_twice(spark, awkward, t
     assert_matches_sql(table.read(), awkward, STAR_FACT)
 
 
+def test_sales_are_not_shuffled_again_once_they_are_wide(spark, awkward, monkeypatch):
+    plans = record_written_plans(monkeypatch)
+    assert_matches_sql(repairs.late_dimension_repair(spark, awkward), awkward, REPAIRED_SALES)
+    stored, repaired = (plan for plan in plans if "table_partition" in plan)
+    for plan in (stored, repaired):
+        after_the_joins, join, _ = plan.partition("Join")
+        assert join and "Exchange" not in after_the_joins
+
+
 def test_a_stopped_intake_is_completed_and_takes_no_file_twice(
     spark, awkward, tmp_path, monkeypatch
 ):
