@@ -2,9 +2,11 @@
 
 import pytest
 
-from starledger import runtime
+from starledger import Warehouse, runtime
 from starledger.operators import profiling
 from starledger.plans import quality, quality_sql
+from starledger.sources.csv_tables import write_csv
+from starledger.sources.schemas import STAR_TABLES
 from tests.helpers import assert_matches_sql, session_settings
 
 
@@ -29,3 +31,14 @@ def test_control_totals_take_their_tasks_from_the_size_of_the_tables(spark, smal
         assert spark.conf.getAll == settings
     assert_matches_sql(totals, small, quality_sql.CONTROL_TOTALS)
     assert min(max(tasks)) > 1
+
+
+def test_csv_tables_take_their_tasks_from_the_size_of_the_files(spark, small, tmp_path, tasks):
+    tables = Warehouse.open(spark, small).raw_tables(STAR_TABLES)
+    for name, rows in tables.items():
+        write_csv(rows, f"{tmp_path}/{name}")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        totals = quality.control_totals(spark, str(tmp_path))
+    n_rows = {name: rows.count() for name, rows in tables.items()}
+    assert dict(totals.select("table_name", "n_rows").collect()) == n_rows
+    assert min(max(tasks)) > 4
