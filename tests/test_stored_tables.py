@@ -177,7 +177,9 @@ def test_late_dimension_rows_may_arrive_in_any_order_and_twice(spark, awkward, t
 
 def test_sales_are_not_shuffled_again_once_they_are_wide(spark, awkward, monkeypatch):
     plans = record_written_plans(monkeypatch)
-    assert_matches_sql(repairs.late_dimension_repair(spark, awkward), awkward, REPAIRED_SALES)
+    with session_settings(spark, {"spark.sql.debug.maxToStringFields": "200"}):
+        sales = repairs.late_dimension_repair(spark, awkward)
+    assert_matches_sql(sales, awkward, REPAIRED_SALES)
     stored, repaired = (plan for plan in plans if "table_partition" in plan)
     for plan in (stored, repaired):
         after_the_joins, join, _ = plan.partition("Join")
