@@ -3,7 +3,6 @@
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from starledger.operators.classifiers import (
     fit_boosted_trees,
     fit_logistic,
     log_loss_by_trees,
+    run_boosting,
     score,
     tree_splits,
 )
@@ -91,27 +91,24 @@ def lr_cross_validation(
     return by_fold.select(*examples.header, "fold", "probability", "prediction")
 
 
-def _boosted_experiment(
-    spark: SparkSession, folder: str, seed: int
-) -> tuple[Experiment, GBTClassificationModel]:
-    """The one split and model that all jobs about the boosted trees describe."""
-    experiment = Experiment.prepare(Warehouse.load(spark, folder), seed, [TREE_FEATURES])
-    return experiment, fit_boosted_trees(experiment.train)
+def _tree_experiment(spark: SparkSession, folder: str, seed: int) -> Experiment:
+    """The one split and layout of vectors that all jobs about the boosted trees learn from."""
+    return Experiment.prepare(Warehouse.load(spark, folder), seed, [TREE_FEATURES])
 
 
 def gbt_predict(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Train the boosted trees on the train customers' sales, and score every sale."""
-    experiment, model = _boosted_experiment(spark, folder, seed)
-    return score(model, experiment.both_sides, BOOSTING_THRESHOLD)
+    experiment = _tree_experiment(spark, folder, seed)
+    return score(fit_boosted_trees(experiment.train), experiment.both_sides, BOOSTING_THRESHOLD)
 
 
 def gbt_loss_by_round(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Trace train and test loss as trees are added, and mark where the test loss is least."""
     with Workspace(spark):
-        experiment, model = _boosted_experiment(spark, folder, seed)
-        sides = (experiment.train, experiment.test)
-        traces = [partial(log_loss_by_trees, model, side) for side in sides]
-        train_losses, test_losses = concurrently(spark, traces)
+        experiment = _tree_experiment(spark, folder, seed)
+        boosting = run_boosting(experiment.train)
+        on_test = partial(log_loss_by_trees, boosting.model, experiment.test)
+        train_losses, test_losses = concurrently(spark, [boosting.train_log_losses, on_test])
     best = test_losses.index(min(test_losses))
     rows = [(at + 1, loss, test_losses[at], at == best) for at, loss in enumerate(train_losses)]
     schema = "n_trees int, train_log_loss double, test_log_loss double, is_best boolean"
@@ -121,7 +118,8 @@ def gbt_loss_by_round(spark: SparkSession, folder: str, seed: int = SEED) -> Dat
 def gbt_feature_importance(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Show each feature's share of the boosted trees' gain. A key that ranks high is a leak."""
     with Workspace(spark):
-        experiment, model = _boosted_experiment(spark, folder, seed)
+        experiment = _tree_experiment(spark, folder, seed)
+        model = fit_boosted_trees(experiment.train)
     space = experiment.examples.space
     gains = np.zeros(len(space.slots()))
     for split in tree_splits(spark, model):
