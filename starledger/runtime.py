@@ -1,7 +1,8 @@
 """Helpers around the Spark session: side-by-side actions, size checks and literals."""
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
@@ -22,6 +23,8 @@ _MIN_TASK_BYTES = 128 * 2**10
 
 _SMALL_TASK_BYTES = 16 * 2**20
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 def concurrently(
     spark: SparkSession, tasks: Iterable[Callable[[], Any]], at_most: int | None = None
@@ -50,6 +53,26 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.set(name, before)
 
 
+def opened_with(
+    spark: SparkSession, settings: Mapping[str, str], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The table that ``read`` opens, with its files cut and packed into tasks by ``settings``.
+
+    Spark does that by the settings of the session that opened the files. A session of its own opens
+    these, so the tables that other threads read meanwhile are packed as always.
+    """
+    # Unlike a new session, a clone also has those settings that cannot be changed at run time.
+    opener = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        opener.conf.set(name, value)
+    view = f"starledger_{uuid.uuid4().hex}"
+    read(opener).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``. It rests on file sizes and runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -75,22 +98,36 @@ def small_tasks(spark: SparkSession, *inputs: DataFrame) -> Iterator[None]:
     Within the block the number of shuffle partitions grows with the ``inputs``, so the size of a
     task does not. Settings of the session that are finer already stay as they are.
     """
-    scanned = sum(map(_scanned_bytes, inputs))
-    partitions = max(shuffle_partitions(spark), 2 * scanned // _SMALL_TASK_BYTES)
+    partitions = max(shuffle_partitions(spark), small_partitions(*inputs))
     settings = {
         "spark.sql.shuffle.partitions": partitions,
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
     }
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    for name in ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"):
-        size = spark.conf.get(f"spark.sql.{name}", None) or str(_SMALL_TASK_BYTES)
-        settings[f"spark.sql.{name}"] = min(as_bytes(size), _SMALL_TASK_BYTES)
+    for name in (_SPLIT_BYTES, "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        settings[name] = _small_size(spark, name)
     with ExitStack() as changes:
         for name, value in settings.items():
             changes.enter_context(session_setting(spark, name, str(value)))
         yield
 
 
+def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The table that ``read`` opens, cut as in ``small_tasks`` whenever it is scanned."""
+    return opened_with(spark, {_SPLIT_BYTES: str(_small_size(spark, _SPLIT_BYTES))}, read)
+
+
+def small_partitions(*inputs: DataFrame) -> int:
+    """The number of shuffle partitions that gives each a small task's share of the ``inputs``."""
+    return 2 * sum(map(_scanned_bytes, inputs)) // _SMALL_TASK_BYTES
+
+
+def _small_size(spark: SparkSession, setting: str) -> int:
+    """The bytes of a small task, or those of the session's ``setting`` if that is finer."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    size = spark.conf.get(setting, None)
+    return min(as_bytes(size), _SMALL_TASK_BYTES) if size else _SMALL_TASK_BYTES
+
+
 def _scanned_bytes(rows: DataFrame) -> int:
     """The size of the sources of ``rows`` that have one. Unlike estimates, joins leave it as is."""
     unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()

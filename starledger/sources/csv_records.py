@@ -4,6 +4,7 @@ Spark's own reader needs one task per file for such values. Here all files are c
 and the lines of a record are put together again. Whether a line ends inside quotes depends only on
 the line and on whether it began inside them, so that state is a running sum: within each split, and
 then over the splits of a file. Only files in which some value spans lines are shuffled for this.
+A task holds the lines that it joins in memory, so the splits are small whatever the file's size.
 """
 
 import csv
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.csv_fields import without_carriage_return
 from starledger.functions.parsing import matches
+from starledger.runtime import in_small_splits, shuffle_partitions, small_partitions
 from starledger.sources.scratch import materialize
 
 # A quote opens a value only at the start of a field. Anywhere else it is an ordinary character.
@@ -43,8 +45,9 @@ def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFr
 
     Every file must start with a header of these ``names``.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value"
+    columns = ["_metadata.file_path AS file", "_metadata.file_block_start AS split", "value"]
+    lines = in_small_splits(
+        spark, lambda opener: opener.read.text(path, lineSep="\n").selectExpr(*columns)
     )
     header = ",".join(f'"?{re.escape(name.replace('"', '""'))}"?' for name in names)
     is_header = matches(F.col("value"), rf"(?iu){header}\r?")
@@ -94,8 +97,11 @@ def _join_lines(lines: DataFrame, *, across_splits: bool) -> DataFrame:
     value = F.col("value")
     stays_inside = ~value.contains('"') | _ends_inside_quotes(F.concat(F.lit('"'), value))
     steps = {"from_outside": _ends_inside_quotes(value), "from_inside": stays_inside}
+    partitions = small_partitions(lines)
     lines = _numbered(lines).withColumns(steps)
     lines = _with_homes(lines) if across_splits else lines.withColumn("home", F.lit(0))
+    if partitions > shuffle_partitions(lines.sparkSession):
+        lines = lines.repartition(partitions, "file", "home")
 
     at_home = Window.partitionBy("file", "home").orderBy("split", "line").rowsBetween(*_SO_FAR)
     ends = F.expr("int(NOT from_outside)")
@@ -126,14 +132,16 @@ def _open_borders(lines: DataFrame) -> DataFrame:
     That record was ``opened_in`` an earlier split, and has the lines up to ``first_end``, or all.
     """
     in_split = Window.partitionBy(_SPLIT).orderBy("line").rowsBetween(*_SO_FAR)
-    unchanged = {"from_outside": False, "from_inside": True}
+    unchanged = {"from_outside": F.lit(False), "from_inside": F.lit(True)}
     as_one_step = [F.max_by(name, "line").alias(name) for name in unchanged]
-    with_quotes = (
-        _chained(lines.where("from_outside OR NOT from_inside"), in_split)
+    # Each split starts with a step that changes nothing, so one without quotes also has a row.
+    starts = lines.select(_SPLIT).distinct().withColumns(unchanged | {"line": F.lit(-1)})
+    with_quotes = lines.where("from_outside OR NOT from_inside").select(starts.columns)
+    splits = (
+        _chained(starts.union(with_quotes), in_split)
         .groupBy(_SPLIT)
         .agg(*as_one_step, F.expr("min(line) FILTER (WHERE NOT from_inside) AS first_end"))
     )
-    splits = lines.select(_SPLIT).distinct().join(with_quotes, _SPLIT, "left").fillna(unchanged)
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     opener = F.expr("if(from_outside AND first_end IS NULL, NULL, split)")
     return (

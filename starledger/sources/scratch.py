@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starledger.runtime import session_setting, shuffle_partitions
+from starledger.runtime import opened_with, session_setting, shuffle_partitions
 from starledger.sources.files import locate
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -73,21 +73,9 @@ def materialize(
 
 
 def _read_file_by_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet table of which no task reads more than one file.
-
-    Files are packed into tasks by the settings of the session that opened them. A session of its
-    own opens these, so the tables that other threads read meanwhile are packed as always.
-    """
-    opener = spark.newSession()
-    for name, value in spark.conf.getAll.items() - opener.conf.getAll.items():
-        opener.conf.set(name, value)
-    opener.conf.set(_FILE_COST, opener.conf.get(_SPLIT_BYTES))
-    view = f"starledger_{uuid.uuid4().hex}"
-    opener.read.schema(schema).parquet(path).createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    """A Parquet table of which no task reads more than one file."""
+    settings = {_FILE_COST: spark.conf.get(_SPLIT_BYTES)}
+    return opened_with(spark, settings, lambda opener: opener.read.schema(schema).parquet(path))
 
 
 class Workspace:

@@ -1,11 +1,12 @@
 """Exact counts per value take more tasks for more input, and not larger ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starledger import Warehouse, runtime
 from starledger.operators import profiling
 from starledger.plans import quality, quality_sql
-from starledger.sources.csv_tables import write_csv
+from starledger.sources.csv_tables import read_csv, write_csv
 from starledger.sources.schemas import STAR_TABLES
 from tests.helpers import assert_matches_sql, session_settings
 
@@ -42,3 +43,23 @@ def test_csv_tables_take_their_tasks_from_the_size_of_the_files(spark, small, tm
     n_rows = {name: rows.count() for name, rows in tables.items()}
     assert dict(totals.select("table_name", "n_rows").collect()) == n_rows
     assert min(max(tasks)) > 4
+
+
+@pytest.mark.parametrize("n_rows", [5_000, 20_000])
+def test_the_lines_of_a_larger_file_are_joined_in_more_tasks(spark, tmp_path, monkeypatch, n_rows):
+    monkeypatch.setattr(runtime, "_SMALL_TASK_BYTES", 10_000)
+    notes = spark.range(n_rows, numPartitions=1).withColumn("note", F.lit("first line\nlast line"))
+    write_csv(notes, f"{tmp_path}/notes")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        loaded = read_csv(spark, f"{tmp_path}/notes", dict(notes.dtypes))
+        found = loaded.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(zip(found.id, found.note, strict=True)) == notes.collect()
+    assert found.task.value_counts().max() <= 2_000
+
+
+def test_csv_is_read_in_a_session_with_a_checkpoint_folder_of_its_own(spark, tmp_path):
+    session = spark.newSession()
+    settings = session._jsparkSession.sessionState().conf()
+    settings.setConfString("spark.checkpoint.dir", f"{tmp_path}/checkpoints")
+    write_csv(session.range(3), f"{tmp_path}/ids")
+    assert read_csv(session, f"{tmp_path}/ids", {"id": "bigint"}).count() == 3
